@@ -14,6 +14,7 @@ LAST_SEEN = "last_seen"
 SIDE = "side"
 TRAIN = "train"
 TEST = "test"
+SIDES = (TRAIN, TEST)
 
 # Which part of the training sessions a row belongs to.
 SPLIT = "split"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
@@ -19,6 +19,8 @@ def uniform_draw(identity: Column, seed: int) -> Column:
     return bits / F.lit(float(2**_DOUBLE_BITS))
 
 
-def stored_row_id() -> Column:
+def stored_row_id(scan: DataFrame) -> Column:
     """Tells apart the rows of a Parquet table, even identical ones, by where they are stored."""
+    if not scan.inputFiles():
+        return F.lit(0)
     return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")

@@ -49,7 +49,9 @@ def random_sessions(
 
 def approximate_time_cutoff(sessions: DataFrame, share: float = TIME_HOLDOUT_SHARE) -> Column:
     """The ``last_seen`` at or after which about ``share`` of the dated sessions lie."""
-    return sessions.agg(F.percentile_approx(LAST_SEEN, 1 - share)).scalar()
+    # Passed as text: PySpark would read a datetime literal in this machine's time zone.
+    cutoff = sessions.agg(F.percentile_approx(LAST_SEEN, 1 - share).cast("string")).first()[0]
+    return F.lit(cutoff).cast("timestamp_ntz")
 
 
 def split_name(is_held_out: Column) -> Column:

@@ -3,10 +3,12 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.quantiles import exact_medians
+from shelfrank.session import small_table
+
+_TABLE = "feature string, fill_value double"
 
 
 @dataclass(frozen=True)
@@ -24,11 +26,21 @@ class Imputer:
         known = {name: median.value for name, median in medians.items() if median.count}
         return cls({name: known.get(name, 0.0) for name in features})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Imputer":
+        """The imputer whose ``table`` was written to ``path``."""
+        return cls(dict(spark.read.schema(_TABLE).parquet(path).collect()))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``feature``, with its ``fill_value``."""
+        return small_table(spark, self.fill_values.items(), _TABLE)
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Make every feature a double without nulls. NaN is a value and stays."""
-        return rows.withColumns(
-            {
-                name: F.coalesce(F.col(name).cast("double"), F.lit(value))
-                for name, value in self.fill_values.items()
-            }
-        )
+        """Make every feature that ``rows`` has a double without nulls. NaN is a value and stays."""
+
+        def filled(name: str) -> str:
+            if name not in self.fill_values:
+                return f"`{name}`"
+            return f"coalesce(double(`{name}`), double('{self.fill_values[name]!r}')) AS `{name}`"
+
+        return rows.selectExpr(*map(filled, rows.columns))

@@ -1,9 +1,9 @@
 """Joins of large fact tables to lookup tables, safe against hot keys."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
@@ -34,23 +34,18 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
-    """Merge tables that each have one row per key into one, so that facts need a single join."""
-    if len(tables) < 2:
-        return tables[0] if tables else None
-    stacked = stack(tables)
-    values = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*[F.max(name).alias(name) for name in values])
-
-
 def join_coverage(
-    facts: Mapping[str, DataFrame], lookups: Mapping[str, DataFrame], keys: Sequence[str]
+    facts: Mapping[str, DataFrame],
+    lookups: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    rolled_up: Collection[str] = (),
 ) -> DataFrame:
     """What joining each lookup to each fact table on ``keys`` would do, without joining.
 
     One row per ``side`` (a fact table's name) and ``lookup``: the table's ``impressions``, how many
-    are ``matched``, and the ``extra_rows`` from matches beyond the first. All tables are reduced
-    to row counts per key in a single shuffle.
+    are ``matched``, and the ``extra_rows`` from matches beyond the first. Lookups that are
+    ``rolled_up`` before their join count once per key. All tables are reduced to row counts per key
+    in a single shuffle.
     """
     tables = {**facts, **lookups}
     counts = (
@@ -60,12 +55,13 @@ def join_coverage(
     )
     can_match = reduce(lambda a, b: a & b, map(F.isnotnull, keys))
 
-    def report(side: str, lookup: str):
+    def report(side: str, lookup: str) -> Column:
         found = can_match & (F.col(lookup) > 0)
+        further_matches = 0 if lookup in rolled_up else F.col(lookup) - 1
         figures = {
             "impressions": F.col(side),
             "matched": F.when(found, F.col(side)),
-            "extra_rows": F.when(found, F.col(side) * (F.col(lookup) - 1)),
+            "extra_rows": F.when(found, F.col(side) * further_matches),
         }
         return F.struct(
             F.lit(side).alias("side"),

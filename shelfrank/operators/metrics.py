@@ -1,44 +1,43 @@
 """How well scores order the rows of each session: NDCG@k and ROC AUC, for 0/1 labels.
 
 Both metrics follow from a session's score levels: for each distinct score, its rows and positives
-and how many of each score higher. Ties thus need no tie-break and no pairs are ever formed. Many
+and how many of each score higher. Ties thus need no tie-break and no pairs are ever formed. Several
 scorers and labels are judged together, after a single shuffle of the rows.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import SESSION
+from shelfrank.functions.literals import constant
 from shelfrank.operators import ordering
+from shelfrank.operators.joins import stack
+from shelfrank.session import small_table
 
 SCORER = "scorer"
 LABEL = "label"
 NDCG_DEPTH = 10
 
-# Fractions are added as whole multiples of this unit. Their sum is then the same in any order,
-# and an unchanged ranking can never look like a tiny improvement to early stopping.
+# Fractions are added as whole multiples of this unit, so that their sum is the same in any order.
 _UNIT = 2.0**-50
 
 
 def session_quality(
     rows: DataFrame,
-    scores: Column,
-    labels: Mapping[str, Column],
+    scorers: Sequence[str],
+    labels: Sequence[str],
     keys: Sequence[str] = (SESSION,),
     k: int = NDCG_DEPTH,
 ) -> DataFrame:
-    """One row per session (``keys``), ``scorer`` and ``label``.
-
-    ``scores`` is an array with one score per scorer, and ``scorer`` is the position in it. A label
-    expression may read ``scorer`` to give each scorer a label of its own; null counts as 0.
+    """One row per session (``keys``), ``scorer`` and ``label``, both given as column names.
 
     Beside ``impressions`` and ``positives`` the result has ``ndcg``, null unless the session has
     two rows and a positive, and ``auc``, null unless it has a positive and a negative. Tied rows
-    share their gain, and a tied pair counts half.
+    share their gain, and a tied pair counts half. A null label counts as 0.
     """
     group = [*keys, SCORER]
     hits = [f"_hits_{place}" for place in range(len(labels))]
@@ -46,26 +45,29 @@ def session_quality(
     best_first = [F.desc("_score")]
 
     def levels(sessions: DataFrame) -> DataFrame:
-        positives = [F.count_if(label > 0).alias(name) for name, label in zip(hits, labels.values())]
+        scores = F.posexplode(F.array(*scorers)).alias(SCORER, "_score")
+        positives = [F.count_if(F.col(label) > 0).alias(name) for name, label in zip(hits, labels)]
         return (
-            sessions.select("*", F.posexplode("_scores").alias(SCORER, "_score"))
+            sessions.select(*keys, *labels, scores)
             .groupBy(*group, "_score")
             .agg(F.count("*").alias("_rows"), *positives)
         )
 
     def judge(ranked_levels: DataFrame) -> DataFrame:
         verdicts = F.array(*[_verdict(label, name, k) for label, name in zip(labels, hits)])
+        scorer = constant(list(scorers), "array<string>")[F.col(SCORER)].alias(SCORER)
         judged = ranked_levels.groupBy(*group).agg(verdicts.alias("_verdicts"))
-        return judged.select(*group, F.inline("_verdicts"))
+        return judged.select(*keys, scorer, F.inline("_verdicts"))
 
     def ordinary(sessions: DataFrame) -> DataFrame:
-        together = levels(sessions.repartition(*keys))
+        # Rows multiply after the shuffle, so its size says nothing about the tasks it is worth.
+        together = levels(sessions.repartition(ordering.task_count(rows.sparkSession), *keys))
         return judge(ordering.totals_before(together, group, best_first, amounts))
 
     def long(sessions: DataFrame) -> DataFrame:
         return judge(ordering.sliced_totals_before(levels(sessions), group, best_first, amounts))
 
-    return ordering.by_group_size(rows.withColumn("_scores", scores), keys, ordinary, long)
+    return ordering.by_group_size(rows, keys, ordinary, long)
 
 
 def mean_over_sessions(metric: Column) -> Column:
@@ -74,29 +76,32 @@ def mean_over_sessions(metric: Column) -> Column:
     return F.zeroifnull(F.try_divide(units, F.count(metric)) * _UNIT)
 
 
-def mean_quality(quality: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mean NDCG and AUC, with the sessions that count for each, per scorer, label and ``by``."""
-    return quality.groupBy(*by, SCORER, LABEL).agg(
-        mean_over_sessions(F.col("ndcg")).alias("mean_ndcg"),
-        F.count("ndcg").alias("ndcg_sessions"),
-        mean_over_sessions(F.col("auc")).alias("mean_auc"),
-        F.count("auc").alias("auc_sessions"),
+def mean_quality(rows: DataFrame, scorers: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Mean NDCG@10 and AUC of every ``label`` and ``scorer``, and the sessions that count."""
+    wanted = [(label, scorer) for label in labels for scorer in scorers]
+    blank = small_table(rows.sparkSession, wanted, f"{LABEL} string, {SCORER} string")
+    return (
+        stack([session_quality(rows, scorers, labels), blank])
+        .groupBy(LABEL, SCORER)
+        .agg(
+            mean_over_sessions(F.col("ndcg")).alias("mean_ndcg"),
+            F.count("ndcg").alias("ndcg_sessions"),
+            mean_over_sessions(F.col("auc")).alias("mean_auc"),
+            F.count("auc").alias("auc_sessions"),
+        )
     )
 
 
-def own_label(labels_by_scorer: Sequence[str]) -> dict[str, Column]:
-    """The ``labels`` with which each scorer is judged on the column named at its position."""
-    names = list(dict.fromkeys(labels_by_scorer))
-    choices = _array_literal([names.index(name) for name in labels_by_scorer], "int")
-    return {"own": F.array(*names)[choices[F.col(SCORER)]]}
+def cumulative_discounts(k: int) -> list[float]:
+    """The DCG of 0 to ``k`` positives at the top of a list."""
+    return list(accumulate((1 / math.log2(place + 2) for place in range(k)), initial=0.0))
 
 
 def _verdict(label: str, hits: str, k: int) -> Column:
     """Aggregate over a session's levels: its counts and metrics for one label."""
     rows, rows_before = F.col("_rows"), F.col("_rows_before")
     positives, positives_before = F.col(hits), F.col(f"{hits}_before")
-    discounts = (1 / math.log2(position + 1) for position in range(1, k + 1))
-    cumulative = _array_literal(list(accumulate(discounts, initial=0.0)), "double")
+    cumulative = constant(cumulative_discounts(k), "array<double>")
 
     def discount_up_to(position: Column) -> Column:
         return cumulative[F.least(position, F.lit(k)).cast("int")]
@@ -110,14 +115,10 @@ def _verdict(label: str, hits: str, k: int) -> Column:
         F.lit(label).alias(LABEL),
         all_rows.alias("impressions"),
         all_positives.alias("positives"),
-        F.when(all_rows > 1, ndcg).alias("ndcg"),
+        F.when((all_rows > 1) & (all_positives > 0), F.least(ndcg, F.lit(1.0))).alias("ndcg"),
         F.try_divide(F.sum(pairs_won), all_pairs).alias("auc"),
     )
 
 
 def _in_units(fraction: Column) -> Column:
     return F.rint(fraction / _UNIT).cast("bigint")
-
-
-def _array_literal(values: Sequence[float], element_type: str) -> Column:
-    return F.from_json(F.lit(repr(list(values))), f"array<{element_type}>")

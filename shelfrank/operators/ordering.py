@@ -5,9 +5,10 @@ for a crawler's session or for a whole table. Such long groups are cut into slic
 rows; a window runs in each slice, and the totals of the earlier slices are added to it.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import key_hash
@@ -22,15 +23,28 @@ SLICE = "_slice"
 Step = Callable[[DataFrame], DataFrame]
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, long: Step) -> DataFrame:
-    """Apply ``ordinary`` to the groups that one task can take and ``long`` to the others.
+def long_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(LONG_GROUP_SETTING, str(LONG_GROUP_ROWS)))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], ordinary: Step, long: Step, at_most: float = math.inf
+) -> DataFrame:
+    """Apply ``long`` to groups of over ``long_group_rows`` or ``at_most`` rows, else ``ordinary``.
 
     Finding the long groups costs one pass over the key columns. If there are too many to name in
     a filter, all rows take the ``long`` way, which is right for any size.
     """
-    limit = int(rows.sparkSession.conf.get(LONG_GROUP_SETTING, str(LONG_GROUP_ROWS)))
+    limit = min(long_group_rows(rows.sparkSession), at_most)
     sizes = rows.groupBy(key_hash(keys).alias("group")).count()
-    found = sizes.where(F.col("count") > limit).limit(MAX_LISTED_GROUPS + 1).collect()
+    found = sizes.where(F.col("count") > limit).orderBy("group").take(MAX_LISTED_GROUPS + 1)
     if not found:
         return ordinary(rows)
     if len(found) > MAX_LISTED_GROUPS:
@@ -112,11 +126,14 @@ def break_ties(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, lis
 def nth_greatest(rows: DataFrame, key: Sequence[Column], nth: int) -> tuple:
     """The ``nth`` greatest value of a composite key, counting from 1.
 
-    Slices are only counted; just the one that holds the answer is sorted.
+    If one task could not hold that many rows, the table is cut into slices. These are only
+    counted; just the one that holds the answer is sorted.
     """
     names = [f"_key_{place}" for place in range(len(key))]
-    descending = [F.desc(name) for name in names]
-    sliced = cut_into_slices(rows.select(*key).toDF(*names), [], descending)
+    keyed, descending = rows.select(*key).toDF(*names), [F.desc(name) for name in names]
+    if nth <= long_group_rows(rows.sparkSession):
+        return tuple(keyed.orderBy(*descending).offset(nth - 1).take(1)[0])
+    sliced = cut_into_slices(keyed, [], descending)
     for slice_no, size in sorted(sliced.groupBy(SLICE).count().collect()):
         if nth <= size:
             number = F.row_number().over(Window.partitionBy(SLICE).orderBy(*descending))

@@ -1,12 +1,13 @@
-"""Behaviour signals: a log's counters summed per key, with rates and flags derived from the sums."""
+"""Behaviour signals: a log's counters summed per key, with rates and flags made from the sums."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import flag, smoothed_ratio
+from shelfrank.operators.joins import stack
 from shelfrank.sources.schemas import SchemaError, Table
 
 
@@ -15,7 +16,8 @@ class Signal:
     """How a log is rolled up.
 
     ``totals`` maps each sum to the counter it adds up, ``rates`` each rate to the sums above and
-    below the line, and ``flags`` each flag to the sum that must be positive for it.
+    below the line, and ``flags`` each flag to the sum that must be positive for it. The table of a
+    signal that is ``session_pairs_only`` is kept just for the keys that occur in a session.
     """
 
     name: str
@@ -31,20 +33,26 @@ class Signal:
         """The signal's columns other than its keys."""
         return [*self.totals, *self.rates, *self.flags]
 
-    def sum_up(self, log: DataFrame) -> DataFrame:
-        """The totals per key of a batch or stream. Null keys group; null counters count as 0."""
-        sums = [F.zeroifnull(F.sum(counter)).alias(name) for name, counter in self.totals.items()]
-        return log.groupBy(*self.keys).agg(*sums)
+    def sums(self) -> list[Column]:
+        """The aggregates for the totals. Null counters count as 0."""
+        return [F.zeroifnull(F.sum(counter)).alias(name) for name, counter in self.totals.items()]
 
-    def derive(self, totals: DataFrame) -> DataFrame:
-        """Add the rates and flags to rows that have the totals."""
+    def derived(self) -> dict[str, Column]:
+        """The rates and flags, for rows that have the totals."""
         rates = {name: smoothed_ratio(*map(F.col, sums)) for name, sums in self.rates.items()}
-        flags = {name: flag(F.col(total) > 0) for name, total in self.flags.items()}
-        return totals.withColumns(rates | flags)
+        return rates | {name: flag(F.col(total) > 0) for name, total in self.flags.items()}
 
     def roll_up(self, log: DataFrame) -> DataFrame:
-        """The signal table. Tasks sum their rows before the shuffle, so hot keys cost nothing."""
-        return self.derive(self.sum_up(log))
+        """The signal table of a batch or stream, in which a null key is a key like any other.
+
+        Tasks sum their rows before the shuffle, so hot keys cost nothing.
+        """
+        return log.groupBy(*self.keys).agg(*self.sums()).withColumns(self.derived())
+
+    def merge(self, tables: DataFrame, *extra: Column) -> DataFrame:
+        """One signal table from the stacked ones of several parts of the log."""
+        sums = [F.sum(name).alias(name) for name in self.totals]
+        return tables.groupBy(*self.keys).agg(*sums, *extra).withColumns(self.derived())
 
     def with_counters(self, renamed: Mapping[str, str]) -> "Signal":
         """The signal for a log that has only some counters, under the names in ``renamed``.
@@ -60,8 +68,23 @@ class Signal:
         )
 
 
+def roll_up_together(signals: Sequence[Signal], logs: Sequence[DataFrame]) -> DataFrame:
+    """Signals with the same keys as one table, from a single shuffle.
+
+    A signal's columns are null for the keys that its own log does not have.
+    """
+    keys = signals[0].keys
+    counters = stack(
+        log.select(*keys, *[F.zeroifnull(c).alias(name) for name, c in signal.totals.items()])
+        for signal, log in zip(signals, logs, strict=True)
+    )
+    sums = [F.sum(name).alias(name) for signal in signals for name in signal.totals]
+    derived = {name: value for signal in signals for name, value in signal.derived().items()}
+    return counters.groupBy(*keys).agg(*sums).withColumns(derived)
+
+
 def counters_by_keyword(columns: Iterable[str], keywords: Sequence[str]) -> dict[str, str]:
-    """The column for each keyword. A column belongs to the first keyword in its name, in any case."""
+    """The column for each keyword. A column goes to the first keyword in its name, in any case."""
     found: dict[str, str] = {}
     for column in columns:
         keyword = next((word for word in keywords if word in column.lower()), None)
@@ -72,11 +95,11 @@ def counters_by_keyword(columns: Iterable[str], keywords: Sequence[str]) -> dict
     return found
 
 
-def roll_up_export(export: DataFrame, signal: Signal, keywords: Collection[str]) -> DataFrame:
+def roll_up_export(export: DataFrame, signal: Signal, keywords: Sequence[str]) -> DataFrame:
     """Roll up a log whose counters are named freely, recognising each by a keyword in its name."""
     usual = counters_by_keyword(signal.totals.values(), keywords)
     present = counters_by_keyword((c for c in export.columns if c not in signal.keys), keywords)
-    if not present:
-        raise SchemaError(f"No column of {export.columns} counts any of {list(keywords)}")
-    renamed = {usual[keyword]: f"`{column}`" for keyword, column in present.items()}
+    renamed = {usual[word]: f"`{column}`" for word, column in present.items() if word in usual}
+    if not renamed:
+        raise SchemaError(f"No column of {export.columns} counts any of {list(usual)}")
     return signal.with_counters(renamed).roll_up(export)

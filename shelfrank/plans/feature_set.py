@@ -6,13 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import presets
 from shelfrank.columns import (
     DAY,
-    FIT,
     HOUR,
     LABELS,
     LAST_SEEN,
@@ -20,28 +19,29 @@ from shelfrank.columns import (
     PRODUCT,
     SESSION,
     SIDE,
-    SPLIT,
+    SIDES,
     TERM,
     TEST,
     TRAIN,
     USER,
-    VALIDATION,
 )
 from shelfrank.functions import features
 from shelfrank.functions.text import term_match_features
-from shelfrank.operators import holdout, zscores
+from shelfrank.operators import zscores
 from shelfrank.operators.imputation import Imputer
-from shelfrank.operators.joins import look_up, side_by_side
-from shelfrank.operators.signals import Signal
-from shelfrank.session import concurrently
+from shelfrank.operators.joins import look_up
+from shelfrank.operators.signals import Signal, roll_up_together
+from shelfrank.session import concurrently, over_all_cores
 from shelfrank.sources import schemas
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.shop import SESSION_TABLES, Shop
+from shelfrank.sources.shop import Shop
 
 logger = logging.getLogger(__name__)
 
 Keys = tuple[str, ...]
 
+PRICE_KEYS = (PRODUCT, DAY)
+
 _METADATA = {(PRODUCT,): schemas.CONTENT_METADATA, (USER,): schemas.USER_METADATA}
 
 
@@ -50,17 +50,26 @@ def daily_prices(shop: Shop) -> DataFrame:
     return shop.read(schemas.CONTENT_PRICE_REVIEWS).withColumn(DAY, F.to_date("update_date"))
 
 
+def with_daily_prices(impressions: DataFrame, shop: Shop) -> DataFrame:
+    """One row per impression and price update of its day, or one with nulls if there is none."""
+    return look_up(impressions.withColumn(DAY, F.to_date(HOUR)), daily_prices(shop), PRICE_KEYS)
+
+
+def available_signals(shop: Shop, signals: Sequence[Signal] = presets.SIGNALS) -> list[Signal]:
+    """Those of ``signals`` whose log is neither missing nor empty."""
+    logs = shop.with_rows([signal.log for signal in signals])
+    return [signal for signal in signals if signal.log in logs]
+
+
 def signals_by_key(shop: Shop, signals: Iterable[Signal]) -> dict[Keys, DataFrame]:
     """The signals as one table per distinct key."""
-    tables = defaultdict(list)
+    by_key = defaultdict(list)
     for signal in signals:
-        tables[signal.keys].append(signal.roll_up(shop.read(signal.log)))
-    return {keys: side_by_side(same_key, keys) for keys, same_key in tables.items()}
-
-
-def stored_session_summary(shop: Shop) -> DataFrame:
-    """The training sessions' sizes and latest times, stored for choosing a holdout from them."""
-    return materialize(holdout.summarize_sessions(shop.read(schemas.TRAIN_SESSIONS)), "sessions")
+        by_key[signal.keys].append(signal)
+    return {
+        keys: roll_up_together(same_key, [shop.read(signal.log) for signal in same_key])
+        for keys, same_key in by_key.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -75,19 +84,13 @@ class Lookups:
     @classmethod
     def of(cls, shop: Shop, wanted: Sequence[str] = presets.FEATURES) -> "Lookups":
         """The lookups for the ``wanted`` features, without those of missing or empty logs."""
+        shop.open([*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS])
         needed = [s for s in presets.SIGNALS if not set(wanted).isdisjoint(s.value_columns)]
-        shop.check([*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS, *(s.log for s in needed)])
         tables = signals_by_key(shop, available_signals(shop, needed))
         for keys, table in _METADATA.items():
-            metadata = shop.read(table)
-            tables[keys] = metadata.join(tables[keys], [*keys], "full") if keys in tables else metadata
-        return cls({**tables, (PRODUCT, DAY): daily_prices(shop)})
-
-    def stored(self) -> "Lookups":
-        """The same lookups computed once, for callers that join them again and again."""
-        spark = self.tables[PRODUCT, DAY].sparkSession
-        writes = [partial(materialize, table, "lookup") for table in self.tables.values()]
-        return Lookups(dict(zip(self.tables, concurrently(spark, writes))))
+            known = shop.read(table)
+            tables[keys] = known.join(tables[keys], [*keys], "full") if keys in tables else known
+        return cls({**tables, PRICE_KEYS: daily_prices(shop)})
 
     def add_to(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Join the table with these keys, if there is one."""
@@ -103,20 +106,21 @@ def raw_features(
     """One row per impression and same-day price update, with its features still unfilled.
 
     Of the ``wanted`` features it has those whose inputs exist. Beside them stand the side,
-    session, product and term, the session's ``last_seen``, and any labels of ``impressions``.
+    session, product and term, the session's ``last_seen``, and any labels of ``impressions``,
+    which should come straight from files.
     """
     session = [SIDE, SESSION]
     dated = impressions.withColumns(features.time_features(F.col(HOUR)))
     sessions = (
-        lookups.add_to(dated, PRODUCT, DAY)
+        lookups.add_to(dated, *PRICE_KEYS)
         .groupBy(*session)
         .agg(F.max(HOUR).alias(LAST_SEEN), *zscores.moments([*presets.SESSION_ZSCORES.values()]))
     )
 
     # The long tag texts are used up right after their join, so that no shuffle carries them.
-    rows = lookups.add_to(lookups.add_to(_over_all_cores(dated), PRODUCT, TERM), PRODUCT)
+    rows = lookups.add_to(lookups.add_to(over_all_cores(dated), PRODUCT, TERM), PRODUCT)
     rows = rows.withColumns(term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms))
-    for keys in [(USER,), PAIR, (PRODUCT, DAY)]:
+    for keys in [(USER,), PAIR, PRICE_KEYS]:
         rows = lookups.add_to(rows, *keys)
     rows = look_up(rows, sessions, session).withColumns(
         features.product_features(F.col(DAY))
@@ -128,48 +132,36 @@ def raw_features(
     return rows.select(*session, PRODUCT, TERM, LAST_SEEN, *present)
 
 
-def available_signals(shop: Shop, signals: Iterable[Signal]) -> list[Signal]:
-    """Those of ``signals`` whose log has rows; each of the others is reported."""
-    available = []
-    for signal in signals:
-        if shop.has_rows(signal.log):
-            available.append(signal)
-        else:
-            log = shop.layout.source_of(signal.log)
-            logger.warning("Skipping %s: log %s is missing or empty", signal.name, log.name)
-    return available
-
-
 def shop_features(
     shop: Shop,
-    sides: Sequence[str] = (TRAIN, TEST),
+    sides: Sequence[str] = SIDES,
     wanted: Sequence[str] = presets.FEATURES,
     literal_terms: bool = False,
 ) -> DataFrame:
     """``raw_features`` of the shop's own impressions."""
-    shop.check(SESSION_TABLES[side] for side in sides)
-    return raw_features(shop.impressions(sides), Lookups.of(shop, wanted), wanted, literal_terms)
+    inputs = [partial(shop.impressions, sides), partial(Lookups.of, shop, wanted)]
+    return raw_features(*concurrently(shop.spark, inputs), wanted, literal_terms)
 
 
 class FeatureSet:
     """A shop's feature rows, computed once and stored, and the views of them that jobs need.
 
     Both sides go through one plan, so each log is rolled up only once. Rows are stored unfilled;
-    filling and splitting are cheap expressions that are applied on reading.
+    filling is a cheap expression that is applied on reading.
     """
 
     def __init__(
         self,
         shop: Shop,
-        sides: Sequence[str] = (TRAIN, TEST),
+        sides: Sequence[str] = SIDES,
         wanted: Sequence[str] = presets.FEATURES,
         literal_terms: bool = False,
     ):
-        self.shop = shop
-        self.raw = materialize(shop_features(shop, sides, wanted, literal_terms), "features", [SIDE])
-        self.names = [name for name in wanted if name in self.raw.columns]
+        rows = shop_features(shop, sides, wanted, literal_terms)
+        self.names = [name for name in wanted if name in rows.columns]
         level = logging.INFO if len(self.names) == len(wanted) else logging.WARNING
         logger.log(level, "Using %d of %d features", len(self.names), len(wanted))
+        self.raw = materialize(rows, "features", [SIDE])
 
     @cached_property
     def imputer(self) -> Imputer:
@@ -179,7 +171,8 @@ class FeatureSet:
     @cached_property
     def train(self) -> DataFrame:
         """The filled training rows, with a null label as 0."""
-        return self.imputer.transform(self._side(TRAIN)).fillna(0, list(LABELS))
+        labels = {name: F.zeroifnull(name) for name in LABELS}
+        return self.imputer.transform(self._side(TRAIN)).withColumns(labels)
 
     @cached_property
     def test(self) -> DataFrame:
@@ -188,47 +181,3 @@ class FeatureSet:
 
     def _side(self, side: str) -> DataFrame:
         return self.raw.where(F.col(SIDE) == side)
-
-
-@dataclass(frozen=True)
-class Splits:
-    """A feature set whose training sessions are divided into fit and validation."""
-
-    features: FeatureSet
-    is_held_out: Column
-
-    @classmethod
-    def of(
-        cls,
-        shop: Shop,
-        sides: Sequence[str] = (TRAIN,),
-        choose=holdout.latest_sessions,
-        literal_terms: bool = False,
-    ) -> "Splits":
-        """Build the features and, meanwhile, ``choose`` the holdout from the session summary."""
-        tasks = [
-            lambda: FeatureSet(shop, sides, literal_terms=literal_terms),
-            lambda: choose(stored_session_summary(shop)),
-        ]
-        return cls(*concurrently(shop.spark, tasks))
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        """All filled training rows, each with its ``split``."""
-        return self.features.train.withColumn(SPLIT, holdout.split_name(self.is_held_out))
-
-    @property
-    def fit(self) -> DataFrame:
-        """The rows that rankers learn from."""
-        return self.rows.where(F.col(SPLIT) == FIT)
-
-    @property
-    def validation(self) -> DataFrame:
-        """The rows that rankers are judged on."""
-        return self.rows.where(F.col(SPLIT) == VALIDATION)
-
-
-def _over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of very few files, whose joins might otherwise run in as few tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -1,14 +1,14 @@
 """The standard set-up of a run: which signals, features, rankers and blend it uses."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from typing import Any
 
 from shelfrank.columns import OBJECTIVE_LABELS, OBJECTIVES, PAIR, PRODUCT, TERM, USER
 from shelfrank.operators.signals import Signal
 from shelfrank.ranking.spec import RankerSpec
 from shelfrank.sources import schemas
 
+SEED = 42
+
 
 def _search_signal(name: str, log: schemas.Table, keys: tuple[str, ...], prefix: str) -> Signal:
     shown, clicked = f"{prefix}_impr", f"{prefix}_click"
@@ -31,12 +31,16 @@ CONTENT_SITEWIDE = _sitewide_signal(
 TERM_CONTENT = _search_signal(
     "term_content_signals", schemas.CONTENT_TOP_TERMS_LOG, (PRODUCT, TERM), "term_content"
 )
-USER_SITEWIDE = _sitewide_signal("user_sitewide_signals", schemas.USER_SITEWIDE_LOG, (USER,), "user")
+USER_SITEWIDE = _sitewide_signal(
+    "user_sitewide_signals", schemas.USER_SITEWIDE_LOG, (USER,), "user"
+)
 USER_SEARCH = replace(
     _search_signal("user_search_signals", schemas.USER_SEARCH_LOG, (USER,), "user_search"),
     flags={"has_user_search_history": "user_search_impr"},
 )
-USER_TERM = _search_signal("user_term_signals", schemas.USER_TOP_TERMS_LOG, (USER, TERM), "user_term")
+USER_TERM = _search_signal(
+    "user_term_signals", schemas.USER_TOP_TERMS_LOG, (USER, TERM), "user_term"
+)
 TERM_SEARCH = _search_signal("term_search_signals", schemas.TERM_SEARCH_LOG, (TERM,), "term")
 USER_CONTENT_SEARCH = replace(
     _search_signal(
@@ -116,6 +120,13 @@ LOG_FEATURES = (
 )
 FEATURES = BASE_FEATURES + LOG_FEATURES
 
+_PAIR_LOG_COLUMNS = USER_CONTENT_SEARCH.value_columns + USER_CONTENT_SITEWIDE.value_columns
+FEATURES_BY_LOG_USE = {
+    "no_logs": BASE_FEATURES,
+    "no_pair_logs": tuple(name for name in FEATURES if name not in _PAIR_LOG_COLUMNS),
+    "all_logs": FEATURES,
+}
+
 # The features whose nulls become the training median. All others become 0.
 MEDIAN_FILLED = (
     "selling_price",
@@ -151,6 +162,7 @@ def _ranker(objective: str, leaves: int, rate: float, rounds: int, fraction: flo
         max_rounds=rounds,
         feature_fraction=fraction,
         row_fraction=fraction,
+        seed=SEED,
     )
 
 
@@ -161,12 +173,22 @@ RANKERS = {
     "cart": _ranker("cart", leaves=47, rate=0.04, rounds=125, fraction=0.75),
     "fav": _ranker("fav", leaves=47, rate=0.04, rounds=125, fraction=0.75),
 }
-ENSEMBLE_SEEDS = (42, 43, 44, 45, 46)
+EARLY_STOPPED_ORDER_RANKER = replace(
+    _ranker("order", leaves=31, rate=0.03, rounds=300, fraction=0.8), l2=1.0
+)
+
+# Five members per objective, which differ only in their seed.
+ENSEMBLE = tuple(
+    replace(ranker, member_no=member_no, seed=seed)
+    for ranker in RANKERS.values()
+    for member_no, seed in enumerate(range(SEED, SEED + 5), 1)
+)
 BLEND_WEIGHTS = {"click": 0.25, "order": 0.45, "cart": 0.20, "fav": 0.10}
 
 # The objectives that are tuned and reported on.
 MAIN_OBJECTIVES = ("click", "order")
 MAIN_LABELS = tuple(OBJECTIVE_LABELS[objective] for objective in MAIN_OBJECTIVES)
+TUNED_RANKERS = tuple(RANKERS[objective] for objective in MAIN_OBJECTIVES)
 
 TUNING_GRID = {
     "leaves": (31, 63),
@@ -180,20 +202,3 @@ TUNING_GRID = {
 
 # What the final rankers take over from a search's winner. Leaf size and L2 keep their defaults.
 ADOPTED_PARAMETERS = ("leaves", "learning_rate", "max_rounds", "feature_fraction", "row_fraction")
-
-
-def ensemble_specs(
-    rankers: Sequence[RankerSpec] = tuple(RANKERS.values()),
-    seeds: Sequence[int] = ENSEMBLE_SEEDS,
-    tuned: Mapping[str, Mapping[str, Any]] | None = None,
-) -> list[RankerSpec]:
-    """One member per ranker and seed, with the adopted parameters of its ``tuned`` objective."""
-    specs = []
-    for ranker in rankers:
-        winner = (tuned or {}).get(ranker.objective, {})
-        adopted = {name: winner[name] for name in ADOPTED_PARAMETERS if name in winner}
-        specs += [
-            replace(ranker, member_no=member_no, seed=seed, **adopted)
-            for member_no, seed in enumerate(seeds, 1)
-        ]
-    return specs

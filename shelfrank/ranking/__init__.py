@@ -1,6 +1,7 @@
 """Boosted-tree rankers (LambdaMART), trained and applied as Spark jobs.
 
-``training_set`` bins the rows and shuffles them into blocks of whole sessions, ``boosting`` grows
-trees from histograms that Spark sums over those blocks, ``early_stopping`` and ``tuning`` judge
-them on held-out sessions, and ``scoring`` applies the resulting ``model``.
+``training_set`` bins the rows and shuffles them into ``blocks`` of sessions. ``boosting`` grows
+trees in ``passes`` over those blocks: tasks turn ``lambdarank`` gradients into ``histograms``, and
+shuffles add up these ``partials``. ``early_stopping`` and ``tuning`` judge the trees on held-out
+sessions. ``scoring`` applies the resulting ``model``, and ``sweeps`` compares many variants of it.
 """

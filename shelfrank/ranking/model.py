@@ -1,18 +1,20 @@
 """Rankers, and the table with one row per tree in which they are saved."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.ranking.tree import Tree, tree_columns
 from shelfrank.session import small_table
 from shelfrank.sources import files
 from shelfrank.sources.shop import MissingTableError
-from shelfrank.ranking.tree import TREE_COLUMNS, Tree
 
-TREE_TABLE = f"tree_id bigint, objective string, member_no int, round_no int, {TREE_COLUMNS}"
+TREE_TABLE = f"tree_id bigint, objective string, member_no int, round_no int, {tree_columns()}"
 
 # Rankers are sent whole to every executor. Their size is set by their parameters, not by the
 # data; this bound is about twenty times the largest ensemble that the standard run trains.
@@ -32,9 +34,38 @@ class Ranker:
         """The features that the trees split on."""
         return {name for tree in self.trees.values() for name in tree.split_feature}
 
+    @property
+    def leaves(self) -> int:
+        """The number of leaves in all trees."""
+        return sum(len(tree.leaf_value) for tree in self.trees.values())
+
     def up_to(self, last_round: int) -> "Ranker":
         """The ranker as it was after ``last_round``."""
-        return replace(self, trees={no: tree for no, tree in self.trees.items() if no <= last_round})
+        return replace(self, trees={no: t for no, t in self.trees.items() if no <= last_round})
+
+    def running_scores(self, columns: Mapping[str, np.ndarray], rows: int) -> Iterator[np.ndarray]:
+        """The rows' raw scores after each round."""
+        return accumulate(tree.predict(columns, rows) for tree in self.trees.values())
+
+
+def mean_score(
+    rankers: Sequence[Ranker], columns: Mapping[str, np.ndarray], rows: int
+) -> np.ndarray:
+    """The mean of the rankers' raw scores for each row, or 0 if there are no rankers."""
+    total = np.zeros(rows)
+    for ranker in rankers:
+        for tree in ranker.trees.values():
+            total += tree.predict(columns, rows)
+    return total / max(len(rankers), 1)
+
+
+def check_size(leaves: int) -> None:
+    """Fail if rankers with this many leaves are too large to be sent to the executors."""
+    if leaves > MAX_LEAVES:
+        raise ValueError(
+            f"The rankers have {leaves:,} leaves, more than the {MAX_LEAVES:,} that can be sent to "
+            "the executors at once; filter their table and score with a part of them at a time"
+        )
 
 
 def tree_table(spark: SparkSession, rankers: Iterable[Ranker]) -> DataFrame:
@@ -51,20 +82,15 @@ def read_tree_table(spark: SparkSession, path: str) -> DataFrame:
     """The saved trees at ``path``."""
     if not files.exists(spark, path):
         raise MissingTableError(f"There are no saved rankers at {path}")
-    return spark.read.parquet(path)
+    return spark.read.schema(TREE_TABLE).parquet(path)
 
 
 def load_rankers(trees: DataFrame) -> list[Ranker]:
     """The rankers in a table of trees, by objective and member."""
-    leaves = trees.agg(F.zeroifnull(F.sum(F.size("leaf_value")))).first()[0]
-    if leaves > MAX_LEAVES:
-        raise ValueError(
-            f"The rankers have {leaves:,} leaves, more than the {MAX_LEAVES:,} that can be sent to "
-            "the executors at once; filter the table and score with a part of them at a time"
-        )
-    columns = trees.select("objective", "member_no", "round_no", *Tree._fields).toArrow().to_pydict()
+    check_size(trees.agg(F.zeroifnull(F.sum(F.size("leaf_value")))).first()[0])
+    table = trees.select("objective", "member_no", "round_no", *Tree._fields).toArrow()
     found = defaultdict(dict)
-    for objective, member_no, round_no, *fields in sorted(zip(*columns.values())):
+    for objective, member_no, round_no, *fields in sorted(zip(*table.to_pydict().values())):
         found[objective, member_no][round_no] = Tree(*fields)
     return [Ranker(*name, by_round) for name, by_round in found.items()]
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfrank.columns import FINAL_SCORE, score_column
-from shelfrank.functions.numeric import add_up, weighted_sum
-from shelfrank.ranking.model import Ranker
+from shelfrank.functions.numeric import weighted_sum
+from shelfrank.ranking.model import Ranker, check_size, mean_score
 from shelfrank.shipping import ship_package
 
 
@@ -17,44 +17,38 @@ class MissingFeatureError(ValueError):
     """A ranker needs a feature that the rows do not have."""
 
 
-def staged_scores(rows: DataFrame, stages: Sequence[tuple[Ranker, Sequence[int]]]) -> Column:
-    """An array for ``rows`` with each ranker's raw score after each of its ascending rounds."""
-    features = sorted(set().union(*(ranker.features for ranker, _ in stages)))
-    if missing := [name for name in features if name not in rows.columns]:
+def required_features(rows: DataFrame, rankers: Sequence[Ranker]) -> list[str]:
+    """The features that the rankers split on. Fails unless ``rows`` has them all."""
+    features = sorted({name for ranker in rankers for name in ranker.features})
+    if missing := sorted(set(features).difference(rows.columns)):
         raise MissingFeatureError(f"The rankers need features that are absent: {missing}")
+    return features
+
+
+def with_scores(rows: DataFrame, ensembles: Mapping[str, Sequence[Ranker]]) -> DataFrame:
+    """Add a column for each ensemble: the mean raw score of its rankers, or 0 if it has none."""
+    everyone = [ranker for rankers in ensembles.values() for ranker in rankers]
+    features, names = required_features(rows, everyone), list(ensembles)
+    check_size(sum(ranker.leaves for ranker in everyone))
     ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(list(stages))
+    shared = rows.sparkSession.sparkContext.broadcast(list(ensembles.values()))
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
     def score(*columns: pa.Array) -> pa.Array:
         values = {name: c.to_numpy(zero_copy_only=False) for name, c in zip(features, columns)}
-        table = _score_table(shared.value, values, len(columns[0]))
-        offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
-        return pa.ListArray.from_arrays(offsets, table.ravel())
-
-    return score(*[F.col(name).cast("double") for name in features] or [F.lit(0.0)])
-
+        means = [mean_score(rankers, values, len(columns[0])) for rankers in shared.value]
+        return pa.StructArray.from_arrays(means, names)
 
-def ranker_scores(rows: DataFrame, rankers: Sequence[Ranker]) -> Column:
-    """An array for ``rows`` with each ranker's raw score: the sum of the leaf values reached."""
-    return staged_scores(rows, [(ranker, [max(ranker.trees, default=0)]) for ranker in rankers])
+    scored = rows.withColumn("_scores", score(*features or [F.lit(0.0)]))
+    return scored.withColumns({name: F.col("_scores")[name] for name in names}).drop("_scores")
 
 
 def with_objective_scores(
     rows: DataFrame, rankers: Sequence[Ranker], objectives: Sequence[str]
 ) -> DataFrame:
-    """Add ``<objective>_score``: the mean raw score of its rankers, or 0 if it has none."""
-    used = [ranker for ranker in rankers if ranker.objective in objectives]
-
-    def mean(objective: str) -> Column:
-        own = [F.col("_raw")[at] for at, ranker in enumerate(used) if ranker.objective == objective]
-        return add_up(own) / len(own) if own else F.lit(0.0)
-
-    return (
-        rows.withColumn("_raw", ranker_scores(rows, used))
-        .withColumns({score_column(objective): mean(objective) for objective in objectives})
-        .drop("_raw")
-    )
+    """Add ``<objective>_score`` for each of ``objectives``: the mean raw score of its rankers."""
+    ensembles = {score_column(o): [r for r in rankers if r.objective == o] for o in objectives}
+    return with_scores(rows, ensembles)
 
 
 def with_blended_score(
@@ -63,16 +57,3 @@ def with_blended_score(
     """Add the score of each objective in ``weights`` and their weighted sum, ``final_score``."""
     blend = weighted_sum({score_column(objective): w for objective, w in weights.items()})
     return with_objective_scores(rows, rankers, list(weights)).withColumn(FINAL_SCORE, blend)
-
-
-def _score_table(
-    stages: Sequence[tuple[Ranker, Sequence[int]]], values: Mapping[str, np.ndarray], rows: int
-) -> np.ndarray:
-    columns = []
-    for ranker, rounds in stages:
-        total, waiting = np.zeros(rows), sorted(ranker.trees, reverse=True)
-        for last_round in rounds:
-            while waiting and waiting[-1] <= last_round:
-                total = total + ranker.trees[waiting.pop()].predict(values, rows)
-            columns.append(total)
-    return np.array(columns).reshape(len(columns), rows).T

@@ -5,10 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-TREE_COLUMNS = (
-    "split_feature array<string>, threshold array<double>, "
-    "left_child array<int>, right_child array<int>, leaf_value array<double>"
-)
+
+def tree_columns(threshold_type: str = "double") -> str:
+    """The columns that store a tree, in Spark's DDL notation."""
+    return (
+        f"split_feature array<string>, threshold array<{threshold_type}>, "
+        "left_child array<int>, right_child array<int>, leaf_value array<double>"
+    )
 
 
 class Tree(NamedTuple):
@@ -43,9 +46,11 @@ class Tree(NamedTuple):
             outcome[node] = right ^ (goes_left.view(np.uint8) * (left ^ right))
         return outcome[0]
 
-    def predict(self, columns: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
+    def predict(
+        self, columns: Mapping[str, np.ndarray], rows: int, precision: type = np.float64
+    ) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        return np.array(self.leaf_value).take(self.leaves_of(columns, rows))
+        return np.array(self.leaf_value, precision).take(self.leaves_of(columns, rows))
 
     def with_splits(
         self, splits: Iterable[tuple[int, str, float]], leaf_value: Sequence[float]

@@ -45,8 +45,16 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> lis
         return [future.result() for future in futures]
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of very few file splits, whose joins might otherwise run in as few tasks."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
+) -> DataFrame:
     """A report or model as a local relation, which Spark reads without Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

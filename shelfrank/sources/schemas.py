@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.columns import DAY, HOUR, LABELS, PRODUCT, SESSION, TERM, USER
 
@@ -54,8 +53,8 @@ class Table:
             if found != "void" and found not in _USABLE[expected]:
                 raise SchemaError(f"Column {name} of table {self.name} is {found}, not {expected}")
             fractional_count = expected == "bigint" and found in _FRACTIONS
-            selected.append(F.col(name).cast("double" if fractional_count else expected))
-        return stored.select(*selected)
+            selected.append(f"CAST({name} AS {'double' if fractional_count else expected})")
+        return stored.selectExpr(*selected)
 
 
 def _strings(*names: str) -> dict[str, str]:

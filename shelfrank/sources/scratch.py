@@ -6,7 +6,9 @@ costs only a re-read, and later steps get column pruning and true sizes to plan
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from shelfrank.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -21,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
     return context.getCheckpointDir()
@@ -54,5 +58,16 @@ class Scratch:
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and keep them for the rest of the application."""
-    return Scratch(rows.sparkSession, purpose).store(rows, partition_by)
+    """Compute ``rows`` once and keep them until the application or a ``short_lived`` block ends."""
+    scratch = Scratch(rows.sparkSession, purpose)
+    if cleanup := _cleanup.get():
+        cleanup.callback(scratch.remove)
+    return scratch.store(rows, partition_by)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Free what this block materializes when it ends, so that an endless stream leaves no trail."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

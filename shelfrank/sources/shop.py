@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.columns import SIDE, TEST, TRAIN
+from shelfrank.columns import SIDE, SIDES, TEST, TRAIN
+from shelfrank.operators.joins import stack
 from shelfrank.session import concurrently, small_table
 from shelfrank.sources import files, schemas
 from shelfrank.sources.schemas import Layout, Table
@@ -40,13 +42,8 @@ class Shop:
         return f"{self.folder}/{self.layout.path_of(table)}"
 
     def holds(self, table: Table) -> bool:
-        """Whether the table is there. Fails if it is required and is not."""
-        if files.exists(self.spark, self.path(table)):
-            return True
-        if table.required:
-            raise MissingTableError(f"Required table {table.name} is missing: {self.path(table)}")
-        logger.warning("Log %s is absent: %s", table.name, self.path(table))
-        return False
+        """Whether the table is there, with or without rows."""
+        return files.exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's expected columns in their expected types."""
@@ -55,32 +52,40 @@ class Shop:
             self._opened[source.name] = self._open(source)
         return self._opened[source.name]
 
-    def has_rows(self, table: Table) -> bool:
-        """Whether the table is there and holds at least one row."""
-        source = self.layout.source_of(table)
-        if source.name not in self._has_rows:
-            self._has_rows[source.name] = not self.read(source).isEmpty()
-        return self._has_rows[source.name]
-
-    def check(self, tables: Iterable[Table]) -> None:
+    def open(self, tables: Iterable[Table]) -> None:
         """Open several tables at once, so that a bad input fails a job before any heavy work."""
-        sources = {source.name: source for source in map(self.layout.source_of, tables)}
-        concurrently(
-            self.spark,
-            [
-                partial(self.read if source.required else self.has_rows, source)
-                for source in sources.values()
-            ],
-        )
-
-    def impressions(self, sides: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
+        concurrently(self.spark, [partial(self.read, table) for table in self._sources(tables)])
+
+    def with_rows(self, logs: Sequence[Table]) -> list[Table]:
+        """Those of ``logs`` that are there and hold a row. Each of the others is reported once."""
+        unknown = [log for log in self._sources(logs) if log.name not in self._has_rows]
+        concurrently(self.spark, [partial(self._probe, log) for log in unknown])
+        return [log for log in logs if self._has_rows[self.layout.source_of(log).name]]
+
+    def impressions(self, sides: Sequence[str] = SIDES) -> DataFrame:
         """The session tables stacked, with a ``side`` column. Test rows have null labels."""
-        marked = [self.read(SESSION_TABLES[side]).withColumn(SIDE, F.lit(side)) for side in sides]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
+        self.open(SESSION_TABLES[side] for side in sides)
+        return stack(self.read(SESSION_TABLES[s]).withColumn(SIDE, F.lit(s)) for s in sides)
+
+    def _sources(self, tables: Iterable[Table]) -> list[Table]:
+        return list({source.name: source for source in map(self.layout.source_of, tables)}.values())
+
+    def _probe(self, log: Table) -> None:
+        self._has_rows[log.name] = not self.read(log).isEmpty()
+        if not self._has_rows[log.name]:
+            logger.warning("Skipping log %s, which is missing or empty", log.name)
 
     def _open(self, table: Table) -> DataFrame:
         if self.holds(table):
-            return table.conform(self.spark.read.parquet(self.path(table)))
+            try:
+                return table.conform(self.spark.read.parquet(self.path(table)))
+            except AnalysisException as error:
+                has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+                if not has_no_files:
+                    raise
+        if table.required:
+            raise MissingTableError(f"Required table {table.name} is missing: {self.path(table)}")
+        logger.warning("Log %s is absent: %s", table.name, self.path(table))
         return small_table(self.spark, [], table.ddl)
 
     def _detect_layout(self) -> Layout:
