@@ -20,11 +20,11 @@ def flag(condition: Column) -> Column:
     return condition.cast("tinyint")
 
 
-def add_up(terms: Iterable[Column]) -> Column:
-    """The terms added from left to right."""
-    return reduce(operator.add, terms)
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """Each named column times its weight, added in the order given."""
+    return reduce(operator.add, (F.col(name) * weight for name, weight in weights.items()))
 
 
-def weighted_sum(weights: Mapping[str, float | Column]) -> Column:
-    """Each named column times its weight, added in the order given."""
-    return add_up(F.col(name) * weight for name, weight in weights.items())
+def as_doubles(columns: Iterable[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
-
 
 def look_up(
     rows: DataFrame, table: DataFrame | None, keys: Sequence[str], how: str = "left"
@@ -17,16 +15,21 @@ def look_up(
     Null keys never match. A column that both sides have comes from ``table`` as ``<name>_right``.
 
     Spark picks a broadcast or a shuffle from the table's size. When it shuffles, adaptive
-    execution spreads a hot key over many tasks, but only if both sides come straight from a
-    shuffle, which a table that was just aggregated by ``keys`` does not. Joining on the keys' hash
-    as well gives that table, and the output of an earlier join, a shuffle of their own.
+    execution splits a hot key over many tasks, but only if both sides come straight from a shuffle,
+    which a table that was just aggregated by ``keys`` does not. So the sides are matched on a hash
+    of the keys, which gives each a shuffle of its own and sorts faster than text. The keys
+    themselves are then compared in a form that Spark does not take for a further join key.
     """
     if table is None:
         return rows
-    clashes = set(table.columns).intersection(rows.columns).difference(keys)
-    table = table.withColumnsRenamed({name: f"{name}_right" for name in clashes})
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    left_types, right_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"The join keys {unlike} must have the same type on both sides")
+    right = table.withColumnsRenamed({c: f"{c}_right" for c in right_types if c in left_types})
+    right_keys = [f"{key}_right" for key in keys]
+    same_keys = " AND ".join(f"`{a}` <= `{b}` AND `{a}` >= `{b}`" for a, b in zip(keys, right_keys))
+    matches = (F.xxhash64(*keys) == F.xxhash64(*right_keys)) & F.expr(same_keys)
+    return rows.join(right, matches, how).drop(*right_keys)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

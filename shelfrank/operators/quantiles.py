@@ -15,12 +15,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.literals import constant
+from shelfrank.functions.numeric import as_doubles
 from shelfrank.session import small_table
 
-# Bands are about 0.4% of their value wide, and 0.004 wide near zero.
-_BANDS_PER_LOG_UNIT = 256
-_MEDIAN_CUTS = 1024
-_CELLS_PER_BIN = 4
+# On either side of zero. From a millionth to a million, a band is 2% to 3% of its values wide.
+_BANDS = 2048
+_MEDIAN_PARTS = 4096
+
+# Cells are cut much finer than evenly spread values would need, so that few need cutting twice.
+_SPARE_PARTS = 32
+
+# Only parts with rows are counted, so a cell with few rows can be cut into as many as this.
+_FINEST_PARTS = 2**30
 
 
 class Cell(NamedTuple):
@@ -51,18 +58,14 @@ def value_cells(
 
     Nulls and NaN are left out. A cell's ``sums`` add up the ``summed`` columns over its rows.
     """
-    cells = _count_cells(_banded_values(rows, columns, summed), columns, [], summed)
+    cells = _count_cells(_banded(_values(rows, columns, summed)), columns, [], summed)
     while True:
         cuts = {name: _possible_cuts(cells[name], refine) for name in columns}
         unfinished = [name for name in columns if cuts[name]]
         if not unfinished:
             return {name: cells[name] for name in columns}
-        coarse = [
-            (place, cells[name][at].band, cells[name][at].low, cells[name][at].high, parts)
-            for place, name in enumerate(unfinished)
-            for at, parts in cuts[name].items()
-        ]
-        inside = _values_in_parts(_banded_values(rows, unfinished, summed), coarse)
+        coarse = [[(cells[n][at], parts) for at, parts in cuts[n].items()] for n in unfinished]
+        inside = _values_in_parts(_values(rows, unfinished, summed), coarse)
         finer = _count_cells(inside, unfinished, ["start", "part"], summed)
         for name in unfinished:
             kept = [cell for at, cell in enumerate(cells[name]) if at not in cuts[name]]
@@ -74,9 +77,8 @@ def at_most_share(share: float) -> Refinement:
 
     def refine(cells: list[Cell]) -> dict[int, int]:
         limit = share * sum(cell.rows for cell in cells)
-        return {
-            at: math.ceil(8 * cell.rows / limit) for at, cell in enumerate(cells) if cell.rows > limit
-        }
+        too_full = ((at, cell.rows / limit) for at, cell in enumerate(cells) if cell.rows > limit)
+        return {at: math.ceil(_SPARE_PARTS * excess) for at, excess in too_full}
 
     return refine
 
@@ -93,7 +95,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """Each column's middle value, or the mean of the two middle ones for an even count."""
 
     def refine(cells: list[Cell]) -> dict[int, int]:
-        return {at: _MEDIAN_CUTS for at, nth in _middle(cells) if 0 < nth < cells[at].rows - 1}
+        return {at: _MEDIAN_PARTS for at, nth in _middle(cells) if 0 < nth < cells[at].rows - 1}
 
     def median(cells: list[Cell]) -> Median:
         middle = [cells[at].high if nth else cells[at].low for at, nth in _middle(cells)]
@@ -133,7 +135,7 @@ def quantile_bins(rows: DataFrame, columns: Sequence[str], max_bins: int) -> dic
         runs = ([cell for _, cell in run] for _, run in groupby(by_middle_rank, lambda e: e[0]))
         return [Cell(run[0].low, run[-1].high, sum(cell.rows for cell in run)) for run in runs]
 
-    refine = at_most_share(1 / (max_bins * _CELLS_PER_BIN))
+    refine = at_most_share(1 / max_bins)
     return {name: bins(cells) for name, cells in value_cells(rows, columns, refine).items()}
 
 
@@ -149,28 +151,38 @@ def _middle(cells: list[Cell]) -> list[tuple[int, int]]:
 
 
 def _possible_cuts(cells: list[Cell], refine: Refinement) -> dict[int, int]:
-    return {at: parts for at, parts in refine(cells).items() if cells[at].low < cells[at].high}
+    return {
+        at: _FINEST_PARTS if cells[at].rows <= 4 * parts else parts
+        for at, parts in refine(cells).items()
+        if cells[at].low < cells[at].high
+    }
 
 
-def _banded_values(rows: DataFrame, columns: Sequence[str], summed: Sequence[str]) -> DataFrame:
-    values = F.posexplode(F.array(*[F.col(name).cast("double") for name in columns]))
-    band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT)
-    return (
-        rows.select(values.alias("place", "value"), *summed)
-        .where(F.isnotnull("value") & ~F.isnan("value"))
-        .withColumn("band", band)
-    )
+def _values(rows: DataFrame, columns: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    values = F.posexplode(as_doubles(columns)).alias("place", "value")
+    return rows.select(values, *summed).where("value IS NOT NULL AND NOT isnan(value)")
+
 
+def _banded(values: DataFrame) -> DataFrame:
+    """Add a ``band`` that never falls as the value rises. Roots are cheaper than logarithms."""
+    size = "1 - 1 / (1 + sqrt(sqrt(sqrt(abs(value)))))"
+    return values.selectExpr("*", f"int(signum(value) * ({size}) * {_BANDS}) AS band")
 
-def _values_in_parts(values: DataFrame, coarse: list[tuple]) -> DataFrame:
-    """The values inside the ``coarse`` cells, each with the part of its cell that it falls in."""
-    schema = "place int, band bigint, start double, end double, parts int"
-    bounds = small_table(values.sparkSession, coarse, schema)
-    value, start, end = F.col("value"), F.col("start"), F.col("end")
+
+def _values_in_parts(values: DataFrame, coarse: list[list[tuple[Cell, int]]]) -> DataFrame:
+    """The values inside each column's ``coarse`` cells, each with its part of the cell."""
+    spans = [[min(c.low for c, _ in own), max(c.high for c, _ in own)] for own in coarse]
+    span = constant(spans, "array<array<double>>")[F.col("place")]
+    bounds = small_table(
+        values.sparkSession,
+        [(at, c.band, c.low, c.high, parts) for at, own in enumerate(coarse) for c, parts in own],
+        "place int, band int, start double, end double, parts int",
+    )
     return (
-        values.join(F.broadcast(bounds), ["place", "band"])
-        .where(value.between(start, end))
-        .withColumn("part", F.floor((value - start) / (end - start) * F.col("parts")))
+        _banded(values.where(F.col("value").between(span[0], span[1])))
+        .join(F.broadcast(bounds), ["place", "band"])
+        .where("value BETWEEN start AND end")
+        .selectExpr("*", "floor((value - start) / (end - start) * parts) AS part")
     )
 
 

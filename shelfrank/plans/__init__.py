@@ -1,5 +1,6 @@
 """Batch jobs. Each takes a Spark session and a data folder and returns a DataFrame.
 
-Jobs that store something also take ``output_dir``. Beside each module of jobs, a ``*_sql`` module
-states their results in plain SQL for DuckDB, which the tests hold them to.
+A module lists its jobs in ``JOBS``, from which the command line offers them. Jobs that store
+something also take ``output_dir``. Beside a module of jobs, a ``*_sql`` module states their results
+in plain SQL for DuckDB, which the tests hold them to.
 """

@@ -58,7 +58,9 @@ def session_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.where(F.isnotnull("auc")).select(SESSION, "positives", negatives, "auc")
 
 
-def ranking_report(spark: SparkSession, data_dir: str, rankers_path: str | None = None) -> DataFrame:
+def ranking_report(
+    spark: SparkSession, data_dir: str, rankers_path: str | None = None
+) -> DataFrame:
     """AUC on both splits and validation NDCG of the saved click and order ensembles."""
     return reports.quality_report(*_splits_and_rankers(spark, data_dir, rankers_path))
 
@@ -215,3 +217,17 @@ def _scored_training_rows(shop: Shop, rankers_path: str | None) -> DataFrame:
     trees = saved_trees(shop, rankers_path)
     tasks = [lambda: FeatureSet(shop, [TRAIN]).train, partial(load_rankers, trees)]
     return scoring.with_blended_score(*concurrently(shop.spark, tasks), presets.BLEND_WEIGHTS)
+
+
+JOBS = (
+    session_ndcg,
+    session_auc,
+    ranking_report,
+    saved_feature_importance,
+    blend_against_baseline,
+    blend_weight_search,
+    validation_curve,
+    trim_saved_rankers,
+    ranking_quality_by_user_band,
+    ranking_quality_by_term,
+)

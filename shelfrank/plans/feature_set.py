@@ -110,18 +110,18 @@ def raw_features(
     which should come straight from files.
     """
     session = [SIDE, SESSION]
-    dated = impressions.withColumns(features.time_features(F.col(HOUR)))
+    times = features.time_features(F.col(HOUR))
     sessions = (
-        lookups.add_to(dated, *PRICE_KEYS)
+        lookups.add_to(impressions.withColumns(times), *PRICE_KEYS)
         .groupBy(*session)
         .agg(F.max(HOUR).alias(LAST_SEEN), *zscores.moments([*presets.SESSION_ZSCORES.values()]))
     )
 
     # The long tag texts are used up right after their join, so that no shuffle carries them.
-    rows = lookups.add_to(lookups.add_to(over_all_cores(dated), PRODUCT, TERM), PRODUCT)
+    rows = lookups.add_to(lookups.add_to(over_all_cores(impressions), PRODUCT, TERM), PRODUCT)
     rows = rows.withColumns(term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms))
-    for keys in [(USER,), PAIR, PRICE_KEYS]:
-        rows = lookups.add_to(rows, *keys)
+    rows = lookups.add_to(lookups.add_to(rows, USER), *PAIR)
+    rows = lookups.add_to(rows.withColumns(times), *PRICE_KEYS)
     rows = look_up(rows, sessions, session).withColumns(
         features.product_features(F.col(DAY))
         | features.price_features()

@@ -90,7 +90,9 @@ def feature_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_quantile_bins(spark: SparkSession, data_dir: str, max_bins: int = MAX_BINS) -> DataFrame:
+def feature_quantile_bins(
+    spark: SparkSession, data_dir: str, max_bins: int = MAX_BINS
+) -> DataFrame:
     """The bins of about equal size into which training cuts each feature of the fit rows."""
     splits = Splits.open(spark, data_dir)
     rows = [
@@ -100,3 +102,13 @@ def feature_quantile_bins(spark: SparkSession, data_dir: str, max_bins: int = MA
     ]
     schema = "feature string, bin_no int, min_value double, max_value double, row_count bigint"
     return small_table(spark, rows, schema)
+
+
+JOBS = (
+    build_feature_tables,
+    write_training_splits,
+    train_medians,
+    approx_train_medians,
+    feature_fill_report,
+    feature_quantile_bins,
+)

@@ -85,3 +85,15 @@ def _term_matches(shop: Shop, literal: bool) -> DataFrame:
     rows = look_up(over_all_cores(shop.impressions()), shop.read(CONTENT_METADATA), [PRODUCT])
     matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal)
     return rows.withColumns(matches).select(*_IDS, TERM, *matches)
+
+
+JOBS = (
+    impression_time_features,
+    impression_product_features,
+    impression_price_features,
+    impression_user_features,
+    impression_signal_features,
+    term_tag_match,
+    term_tag_match_literal,
+    session_zscores,
+)

@@ -1,6 +1,7 @@
 """Jobs that look over the input tables before a run."""
 
 from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from shelfrank.columns import DAY, HOUR, PRODUCT, TERM, USER
 from shelfrank.functions.hashing import key_hash
 from shelfrank.operators.joins import join_coverage, stack
 from shelfrank.plans.feature_set import PRICE_KEYS, daily_prices
-from shelfrank.session import small_table
+from shelfrank.session import concurrently, small_table
 from shelfrank.sources import schemas
 from shelfrank.sources.schemas import SchemaError, Table
 from shelfrank.sources.shop import SESSION_TABLES, Shop
@@ -27,22 +28,17 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     No column is read: the counts come from the Parquet footers and the sizes from the listing.
     """
     shop = _opened(spark, data_dir)
-    names = [(table.name, table.required) for table in shop.layout.tables]
-    figures = [small_table(spark, names, "table_name string, is_required boolean")]
-    for table in filter(shop.holds, shop.layout.tables):
+
+    def profile(table: Table) -> tuple:
+        if not shop.holds(table):
+            return table.name, table.required, None, None
         listing = spark.read.load(shop.path(table), "binaryFile", recursiveFileLookup=True)
-        name = F.lit(table.name).alias("table_name")
-        figures += [shop.read(table).select(name, F.lit(1).alias("row")), listing.select(name, "length")]
-    is_present = F.col("table_name").isin([t.name for t in shop.layout.tables if shop.holds(t)])
-    return (
-        stack(figures)
-        .groupBy("table_name")
-        .agg(
-            F.max("is_required").alias("is_required"),
-            F.when(is_present, F.count("row")).alias("row_count"),
-            F.when(is_present, F.zeroifnull(F.sum("length")) / 2**20).alias("size_mib"),
-        )
-    )
+        size = listing.agg(F.zeroifnull(F.sum("length"))).first()[0]
+        return table.name, table.required, shop.read(table).count(), size / 2**20
+
+    rows = concurrently(spark, [partial(profile, table) for table in shop.layout.tables])
+    schema = "table_name string, is_required boolean, row_count bigint, size_mib double"
+    return small_table(spark, rows, schema)
 
 
 def validate_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +80,9 @@ def approx_signal_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def estimates(log: Table) -> DataFrame:
-        own = [estimate(log, s.keys) for s in presets.SIGNALS if shop.layout.source_of(s.log) == log]
-        return shop.read(log).agg(F.array(*own).alias("estimates")).select(F.inline("estimates"))
+        keys = [s.keys for s in presets.SIGNALS if shop.layout.source_of(s.log) == log]
+        own = F.array(*[estimate(log, key) for key in keys])
+        return shop.read(log).agg(own.alias("estimates")).select(F.inline("estimates"))
 
     return stack(map(estimates, logs))
 
@@ -111,3 +108,6 @@ def _opened(spark: SparkSession, data_dir: str) -> Shop:
     shop = Shop(spark, data_dir)
     shop.open(shop.layout.tables)
     return shop
+
+
+JOBS = (source_profile, validate_input_tables, approx_signal_key_counts, join_coverage_report)

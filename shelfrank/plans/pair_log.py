@@ -59,3 +59,12 @@ def _marked_log(shop: Shop, rate: float, seed: int) -> DataFrame:
     numbered = log.withColumn("_row_id", stored_row_id(log))
     pairs = sampling.distinct_pairs(shop.impressions())
     return sampling.mark_priority_sample(numbered, pairs, "_row_id", rate, seed)
+
+
+JOBS = (
+    session_pairs,
+    session_pair_log_rows,
+    priority_sample,
+    priority_sampled_totals,
+    priority_sample_audit,
+)

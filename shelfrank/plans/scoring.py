@@ -122,7 +122,17 @@ def _test_rows_and_rankers(
         if not fill_values_path:
             return FeatureSet(shop, literal_terms=literal_terms).test
         imputer = Imputer.load(spark, fill_values_path)
-        return imputer.transform(FeatureSet(shop, [TEST], [*imputer.fill_values], literal_terms).raw)
+        features = FeatureSet(shop, [TEST], list(imputer.fill_values), literal_terms)
+        return imputer.transform(features.raw)
 
     trees = saved_trees(shop, rankers_path)
     return tuple(concurrently(spark, [test_rows, partial(load_rankers, trees)]))
+
+
+JOBS = (
+    score_saved_ranker,
+    ensemble_blend_scores,
+    rank_within_session,
+    write_ranked_lists,
+    ctr_baseline_lists,
+)

@@ -35,3 +35,6 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_auc",
         F.col("auc_sessions").alias("session_count"),
     )
+
+
+JOBS = (feature_spearman, approx_feature_spearman, single_feature_auc)

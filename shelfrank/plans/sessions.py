@@ -17,7 +17,9 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.summarize_sessions(Shop(spark, data_dir).read(TRAIN_SESSIONS))
 
 
-def time_holdout(spark: SparkSession, data_dir: str, share: float = TIME_HOLDOUT_SHARE) -> DataFrame:
+def time_holdout(
+    spark: SparkSession, data_dir: str, share: float = TIME_HOLDOUT_SHARE
+) -> DataFrame:
     """Exactly the latest ``share`` of the training sessions, ties going to the greater id."""
     sessions = stored_session_summary(Shop(spark, data_dir))
     return sessions.where(holdout.latest_sessions(sessions, share)).select(SESSION, LAST_SEEN)
@@ -43,3 +45,6 @@ def approx_time_holdout(
     cutoff = holdout.approximate_time_cutoff(sessions, share)
     split = holdout.split_name(F.col(LAST_SEEN) >= cutoff)
     return sessions.select(SESSION, LAST_SEEN, cutoff.alias("cutoff"), split)
+
+
+JOBS = (session_summary, time_holdout, random_holdout, approx_time_holdout)

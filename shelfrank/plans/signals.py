@@ -147,3 +147,20 @@ def merge_log_delivery(
     table = KeyedTable(delivery.sparkSession, table_dir, totals.schema, merge, snapshot_every=1)
     table.upsert(totals, name)
     return table.read()
+
+
+JOBS = (
+    content_search_signals,
+    content_sitewide_signals,
+    term_content_signals,
+    user_sitewide_signals,
+    user_search_signals,
+    user_term_signals,
+    term_search_signals,
+    user_content_search_signals,
+    user_content_sitewide_signals,
+    build_signal_tables,
+    term_content_signals_before_holdout,
+    pair_signals_from_export,
+    merge_log_delivery,
+)

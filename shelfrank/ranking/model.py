@@ -1,11 +1,9 @@
 """Rankers, and the table with one row per tree in which they are saved."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from shelfrank.sources.shop import MissingTableError
 TREE_TABLE = f"tree_id bigint, objective string, member_no int, round_no int, {tree_columns()}"
 
 # Rankers are sent whole to every executor. Their size is set by their parameters, not by the
-# data; this bound is about twenty times the largest ensemble that the standard run trains.
-MAX_LEAVES = 5_000_000
+# data; this bound is four times the largest ensemble that the standard run trains.
+MAX_LEAVES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -43,21 +41,6 @@ class Ranker:
         """The ranker as it was after ``last_round``."""
         return replace(self, trees={no: t for no, t in self.trees.items() if no <= last_round})
 
-    def running_scores(self, columns: Mapping[str, np.ndarray], rows: int) -> Iterator[np.ndarray]:
-        """The rows' raw scores after each round."""
-        return accumulate(tree.predict(columns, rows) for tree in self.trees.values())
-
-
-def mean_score(
-    rankers: Sequence[Ranker], columns: Mapping[str, np.ndarray], rows: int
-) -> np.ndarray:
-    """The mean of the rankers' raw scores for each row, or 0 if there are no rankers."""
-    total = np.zeros(rows)
-    for ranker in rankers:
-        for tree in ranker.trees.values():
-            total += tree.predict(columns, rows)
-    return total / max(len(rankers), 1)
-
 
 def check_size(leaves: int) -> None:
     """Fail if rankers with this many leaves are too large to be sent to the executors."""

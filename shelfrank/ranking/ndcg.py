@@ -49,7 +49,7 @@ class Judge:
         self._starts = starts_of(sizes)
         self._session_of_row = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
         position = np.arange(len(is_positive)) - np.repeat(self._starts, sizes)
-        ideal = np.repeat(_best_gain(count_per_session(sizes, is_positive)), sizes)
+        ideal = np.repeat(_best_gain(count_per_session(sizes, is_positive).clip(min=1)), sizes)
         self._worth = np.rint((_best_gain(position + 1) - _best_gain(position)) / ideal * _BASE**2)
 
     def partial(self, scorer: int, scores: np.ndarray) -> tuple[Key, np.ndarray]:

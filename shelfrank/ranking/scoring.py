@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfrank.columns import FINAL_SCORE, score_column
 from shelfrank.functions.numeric import weighted_sum
-from shelfrank.ranking.model import Ranker, check_size, mean_score
+from shelfrank.ranking.forest import Forest
+from shelfrank.ranking.model import Ranker, check_size
 from shelfrank.shipping import ship_package
 
 
@@ -31,12 +33,20 @@ def with_scores(rows: DataFrame, ensembles: Mapping[str, Sequence[Ranker]]) -> D
     features, names = required_features(rows, everyone), list(ensembles)
     check_size(sum(ranker.leaves for ranker in everyone))
     ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(list(ensembles.values()))
+    forests = [
+        (Forest([tree for ranker in own for tree in ranker.trees.values()]), max(len(own), 1))
+        for own in ensembles.values()
+    ]
+    shared = rows.sparkSession.sparkContext.broadcast(forests)
 
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
     def score(*columns: pa.Array) -> pa.Array:
         values = {name: c.to_numpy(zero_copy_only=False) for name, c in zip(features, columns)}
-        means = [mean_score(rankers, values, len(columns[0])) for rankers in shared.value]
+        zeros = np.zeros(len(columns[0]))
+        means = [
+            sum(forest.leaf_values(values, len(zeros)), zeros) / members
+            for forest, members in shared.value
+        ]
         return pa.StructArray.from_arrays(means, names)
 
     scored = rows.withColumn("_scores", score(*features or [F.lit(0.0)]))

@@ -27,8 +27,16 @@ class Tree(NamedTuple):
     right_child: Sequence[int] = ()
     leaf_value: Sequence[float] = (0.0,)
 
+    def top_down(self) -> list[tuple[int, int]]:
+        """Each inner node with its depth, by ascending depth."""
+        found = [(0, 0)] if self.threshold else []
+        for node, depth in found:
+            children = self.left_child[node], self.right_child[node]
+            found += [(child, depth + 1) for child in children if child >= 0]
+        return found
+
     def leaves_of(self, columns: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
-        """The leaf that each row reaches.
+        """The leaf that each row reaches. For many trees at once, ``Forest`` is faster.
 
         Works from the leaves up on whole columns, choosing between each node's two outcomes with
         bit operations. In NumPy that is several times faster than following the rows down.
@@ -36,11 +44,8 @@ class Tree(NamedTuple):
         leaf_number = np.min_scalar_type(len(self.leaf_value)).type
         if not self.threshold:
             return np.zeros(rows, leaf_number)
-        top_down = [0]
-        for node in top_down:
-            top_down += [c for c in (self.left_child[node], self.right_child[node]) if c >= 0]
         outcome = {~leaf: leaf_number(leaf) for leaf in range(len(self.leaf_value))}
-        for node in reversed(top_down):
+        for node, _ in reversed(self.top_down()):
             left, right = outcome.pop(self.left_child[node]), outcome.pop(self.right_child[node])
             goes_left = columns[self.split_feature[node]] <= self.threshold[node]
             outcome[node] = right ^ (goes_left.view(np.uint8) * (left ^ right))

@@ -19,8 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Training runs one short Python stage per tree; these two cut the fixed cost of each.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # The feature plan alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

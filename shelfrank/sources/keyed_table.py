@@ -42,17 +42,19 @@ class KeyedTable:
         self._spark, self._schema, self._merge = spark, schema, merge
         self._versions, self._snapshot_every = Versions(spark, folder), snapshot_every
 
-    def upsert(self, rows: DataFrame, delivery: str) -> None:
-        """Merge in ``rows``, one per key, unless a ``delivery`` of this name already was."""
+    def upsert(self, rows: DataFrame, delivery: str) -> bool:
+        """Merge in ``rows``, one per key, unless this ``delivery`` already was. Says if it did."""
         versions = self._versions.complete()
-        current = _since_snapshot(versions)
         if any(version.name.partition("-")[2] == delivery for version in versions):
             logger.info("Delivery %s is already in %s", delivery, self._versions.folder)
-        elif 0 < len(current) < self._snapshot_every:
+            return False
+        current = _since_snapshot(versions)
+        if 0 < len(current) < self._snapshot_every:
             self._versions.add(rows, f"{_CHANGES}-{delivery}")
         else:
             table = self._merged([rows, *map(self._rows_of, reversed(current))])
             self._versions.add(table, f"{_SNAPSHOT}-{delivery}")
+        return True
 
     def read(self) -> DataFrame:
         """The table after its latest finished upsert; empty before the first."""

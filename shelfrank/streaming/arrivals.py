@@ -12,7 +12,9 @@ from shelfrank.sources.sinks import Output
 FILES_PER_BATCH = 1_000
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int
+) -> DataFrame:
     """The rows of ``table`` in the Parquet files below ``folder``, oldest files first."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder), recursiveFileLookup=True)
@@ -21,7 +23,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batc
 def run(writer: DataStreamWriter, output: Output, every: str | None) -> None:
     """Run a stream until it has caught up or, at the interval ``every``, until it is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).option("checkpointLocation", output.path("checkpoint")).start()
+    query = writer.trigger(**trigger).start(checkpointLocation=output.path("checkpoint"))
     try:
         query.awaitTermination()
     finally:
@@ -36,7 +38,9 @@ def upsert_batches(
     """A writer that upserts each batch's ``changes``. One that is delivered again does nothing."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(changes(batch), batch_name(batch_id))
+        if not table.upsert(changes(batch), batch_name(batch_id)):
+            # Spark saves a batch's state only as a side effect of computing its rows.
+            batch.write.format("noop").mode("append").save()
 
     return stream.writeStream.outputMode("update").foreachBatch(upsert)
 

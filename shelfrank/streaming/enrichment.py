@@ -46,3 +46,6 @@ def enrich(impressions: DataFrame, shop: Shop) -> DataFrame:
     derived = features.product_features(F.col(DAY)) | features.price_features()
     rows = rows.withColumns(derived | {"user_age": features.user_age()})
     return rows.select(*impressions.columns, *ADDED_COLUMNS)
+
+
+JOBS = (stream_enrich_impressions,)

@@ -121,3 +121,6 @@ def _static_inputs(shop: Shop, output: Output) -> tuple[Lookups, Imputer]:
         imputer = Imputer.fit(stored, features, with_medians)
     output.write_table(FILL_VALUES, imputer.table(spark))
     return lookups, imputer
+
+
+JOBS = (stream_ranked_lists,)

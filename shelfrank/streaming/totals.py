@@ -42,8 +42,9 @@ def stream_session_summary(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each training session's size and latest time up to date, ready for the next holdout."""
-    sessions = summarize_sessions(read_arrivals(spark, arrivals_dir, TRAIN_SESSIONS, files_per_batch))
-    return _store_aggregate(sessions, [SESSION], Output(spark, output_dir), "session_summary", every)
+    impressions = read_arrivals(spark, arrivals_dir, TRAIN_SESSIONS, files_per_batch)
+    sessions, output = summarize_sessions(impressions), Output(spark, output_dir)
+    return _store_aggregate(sessions, [SESSION], output, "session_summary", every)
 
 
 def stream_pair_sitewide_upsert(
@@ -92,3 +93,11 @@ def _store_aggregate(
     table = KeyedTable(output.spark, output.path(name), totals.schema, newest_wins(keys))
     run(upsert_batches(totals, table), output, every)
     return table.read()
+
+
+JOBS = (
+    stream_content_search_signals,
+    stream_session_summary,
+    stream_pair_sitewide_upsert,
+    stream_session_pair_signals,
+)
