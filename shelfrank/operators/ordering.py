@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import key_hash
+from shelfrank.operators.joins import look_up
 from shelfrank.sources.scratch import materialize
 
 LONG_GROUP_SETTING = "spark.shelfrank.longGroupRows"
@@ -39,18 +40,23 @@ def by_group_size(
 ) -> DataFrame:
     """Apply ``long`` to groups of over ``long_group_rows`` or ``at_most`` rows, else ``ordinary``.
 
-    Finding the long groups costs one pass over the key columns. If there are too many to name in
-    a filter, all rows take the ``long`` way, which is right for any size.
+    Finding the long groups costs one pass over the key columns. A few are then named in a filter;
+    more are stored and joined.
     """
-    limit = min(long_group_rows(rows.sparkSession), at_most)
-    sizes = rows.groupBy(key_hash(keys).alias("group")).count()
-    found = sizes.where(F.col("count") > limit).orderBy("group").take(MAX_LISTED_GROUPS + 1)
-    if not found:
+    limit, group = min(long_group_rows(rows.sparkSession), at_most), key_hash(keys)
+    sizes = rows.groupBy(group.alias("_group")).count()
+    long_groups = sizes.where(F.col("count") > limit).select("_group")
+    listed = [found for (found,) in long_groups.orderBy("_group").take(MAX_LISTED_GROUPS + 1)]
+    if not listed:
         return ordinary(rows)
-    if len(found) > MAX_LISTED_GROUPS:
-        return long(rows)
-    is_long = key_hash(keys).isin([row["group"] for row in found])
-    return ordinary(rows.where(~is_long)).unionByName(long(rows.where(is_long)))
+    if len(listed) <= MAX_LISTED_GROUPS:
+        in_long, others = rows.where(group.isin(listed)), rows.where(~group.isin(listed))
+    else:
+        marked, stored = rows.withColumn("_group", group), materialize(long_groups, "long-keys")
+        in_long, others = (
+            look_up(marked, stored, ["_group"], how).drop("_group") for how in ("semi", "anti")
+        )
+    return ordinary(others).unionByName(long(in_long))
 
 
 def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -25,6 +25,7 @@ from shelfrank.columns import (
 from shelfrank.functions.features import band_name, user_bands
 from shelfrank.operators import metrics
 from shelfrank.operators.joins import look_up
+from shelfrank.operators.quantiles import exact_medians
 from shelfrank.operators.signals import Signal
 from shelfrank.plans import reports
 from shelfrank.plans.feature_set import FeatureSet
@@ -76,6 +77,34 @@ def saved_feature_importance(
     return reports.top_importances(trees, presets.FEATURES, top)
 
 
+def feature_ablation_report(
+    spark: SparkSession, data_dir: str, rankers_path: str | None = None
+) -> DataFrame:
+    """The validation NDCG that the saved click and order ensembles lose without each feature.
+
+    Split counts say how often a feature is used, not whether it helps. Here each feature in turn
+    is held at its median over the fit rows, as if its source had stopped delivering.
+    """
+    splits, rankers = _splits_and_rankers(spark, data_dir, rankers_path)
+    medians = exact_medians(splits.fit, splits.features)
+    constants = {name: median.value or 0.0 for name, median in medians.items()}
+    ensembles = {
+        OBJECTIVE_LABELS[objective]: [ranker for ranker in rankers if ranker.objective == objective]
+        for objective in presets.MAIN_OBJECTIVES
+    }
+    qualities = sweeps.ablation_qualities(splits.validation, ensembles, constants)
+    rows = [
+        (objective, feature, without.ndcg, whole.ndcg - without.ndcg, whole.sessions)
+        for objective, (whole, *ablated) in zip(presets.MAIN_OBJECTIVES, qualities)
+        for feature, without in zip(constants, ablated)
+    ]
+    schema = (
+        "objective string, feature string, "
+        "validation_ndcg double, ndcg_loss double, validation_sessions bigint"
+    )
+    return small_table(spark, rows, schema)
+
+
 def blend_against_baseline(
     spark: SparkSession, data_dir: str, rankers_path: str | None = None
 ) -> DataFrame:
@@ -224,6 +253,7 @@ JOBS = (
     session_auc,
     ranking_report,
     saved_feature_importance,
+    feature_ablation_report,
     blend_against_baseline,
     blend_weight_search,
     validation_curve,

@@ -1,10 +1,10 @@
 """What the jobs in ``evaluation`` return, in SQL for DuckDB."""
 
-from shelfrank.columns import LABELS
+from shelfrank.columns import LABELS, OBJECTIVES
 from shelfrank.plans import signals_sql
 from shelfrank.plans.features_sql import TRAINING_ROWS, VALIDATION_ROWS
 from shelfrank.plans.scoring_sql import REACHED_LEAVES, over_numbered_rows, with_blended_score
-from shelfrank.plans.sql_parts import auc_per_group, ndcg_per_group, with_views
+from shelfrank.plans.sql_parts import auc_per_group, every_combination, ndcg_per_group, with_views
 from shelfrank.presets import FEATURES
 
 SESSION_NDCG = ndcg_per_group(
@@ -32,8 +32,9 @@ RANKING_REPORT = with_views(
         count(auc) FILTER (split = 'validation') AS validation_auc_sessions,
         coalesce(avg(ndcg) FILTER (split = 'validation'), 0) AS validation_ndcg,
         count(ndcg) FILTER (split = 'validation') AS validation_ndcg_sessions
-    FROM (FROM aucs UNION ALL BY NAME FROM ndcgs) GROUP BY objective
+    FROM (FROM aucs UNION ALL BY NAME FROM ndcgs UNION ALL BY NAME FROM wanted) GROUP BY objective
     """,
+    wanted=every_combination(objective=["click", "order"]),
     scored=f"""
     SELECT objective, split, session_id, score, hit FROM ({with_blended_score(TRAINING_ROWS)})
     UNPIVOT (
@@ -56,28 +57,25 @@ FROM (
             sum(len(list_filter(split_feature, lambda name: name = feature)))
                 / count(DISTINCT member_no), 0
         ) AS importance
-    FROM (
-        SELECT objective, unnest({list(FEATURES)}) AS feature
-        FROM (VALUES ('click'), ('order')) AS wanted(objective)
-    )
+    {every_combination(objective=["click", "order"], feature=FEATURES)}
     LEFT JOIN ranker_trees USING (objective) GROUP BY objective, feature
 )
 """
 
+_SCORERS = [f"{name}_score" for name in ("final", *OBJECTIVES)] + ["content_ctr", "constant"]
+
 BLEND_AGAINST_BASELINE = with_views(
     """
     SELECT label, scorer, coalesce(avg(ndcg), 0) AS mean_ndcg, count(ndcg) AS ndcg_sessions,
         coalesce(avg(auc), 0) AS mean_auc, count(auc) AS auc_sessions
-    FROM (FROM aucs UNION ALL BY NAME FROM ndcgs UNION ALL BY NAME SELECT label, scorer FROM scored)
+    FROM (FROM aucs UNION ALL BY NAME FROM ndcgs UNION ALL BY NAME FROM wanted)
     GROUP BY label, scorer
     """,
+    wanted=every_combination(label=LABELS, scorer=_SCORERS),
     scored=f"""
     SELECT label, scorer, session_id, score, hit
     FROM (SELECT *, 0::DOUBLE AS constant FROM ({with_blended_score(VALIDATION_ROWS)}))
-    UNPIVOT (
-        score FOR scorer
-        IN (final_score, click_score, order_score, cart_score, fav_score, content_ctr, constant)
-    )
+    UNPIVOT (score FOR scorer IN ({", ".join(_SCORERS)}))
     UNPIVOT (hit FOR label IN ({", ".join(LABELS)}))
     """,
     aucs=auc_per_group("FROM scored", "label, scorer, session_id"),

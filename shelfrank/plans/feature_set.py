@@ -72,6 +72,14 @@ def signals_by_key(shop: Shop, signals: Iterable[Signal]) -> dict[Keys, DataFram
     }
 
 
+def with_signals(impressions: DataFrame, shop: Shop, signals: Sequence[Signal]) -> DataFrame:
+    """Add all columns of ``signals``, which are null where their log does not have the key."""
+    shop.open(signal.log for signal in signals)
+    for keys, table in signals_by_key(shop, signals).items():
+        impressions = look_up(impressions, table, keys)
+    return impressions
+
+
 @dataclass(frozen=True)
 class Lookups:
     """Everything that features take from outside the impressions, as one table per join key.

@@ -45,13 +45,16 @@ def write_training_splits(
     output_dir: str | None = None,
     holdout_by: str = "time",
     literal_terms: bool = False,
+    logs_before: str | None = None,
 ) -> DataFrame:
     """Store the training features as a fit and a validation table, divided by whole sessions.
 
     Training, tuning and screening jobs take ``output_dir`` as their ``data_dir`` and then skip the
-    feature work. Returns each session's split, number of rows and positives per objective.
+    feature work. A day in ``logs_before`` keeps later log rows out of the signals. Returns each
+    session's split, number of rows and positives per objective.
     """
-    features, splits = split_features(Shop(spark, data_dir), [TRAIN], holdout_by, literal_terms)
+    shop = Shop(spark, data_dir, logs_before=logs_before)
+    features, splits = split_features(shop, [TRAIN], holdout_by, literal_terms)
     output = Output(spark, output_dir)
     output.write_table(FILL_VALUES, features.imputer.table(spark))
     positives = [F.sum(label).alias(f"{name}_rows") for name, label in OBJECTIVE_LABELS.items()]

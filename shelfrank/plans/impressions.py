@@ -12,7 +12,7 @@ from shelfrank.functions import features
 from shelfrank.functions.text import term_match_features
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.zscores import with_zscores
-from shelfrank.plans.feature_set import signals_by_key, with_daily_prices
+from shelfrank.plans.feature_set import with_daily_prices, with_signals
 from shelfrank.session import over_all_cores
 from shelfrank.sources.schemas import CONTENT_METADATA, CONTENT_PRICE_REVIEWS, USER_METADATA
 from shelfrank.sources.shop import Shop
@@ -55,10 +55,7 @@ def impression_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def impression_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every impression with the totals, rates and flags of all nine behaviour signals."""
     shop = Shop(spark, data_dir)
-    shop.open(signal.log for signal in presets.SIGNALS)
-    rows = over_all_cores(shop.impressions())
-    for keys, table in signals_by_key(shop, presets.SIGNALS).items():
-        rows = look_up(rows, table, keys)
+    rows = with_signals(over_all_cores(shop.impressions()), shop, presets.SIGNALS)
     values = [name for signal in presets.SIGNALS for name in signal.value_columns]
     return rows.select(*_IDS_WITH_USER, TERM, *values)
 

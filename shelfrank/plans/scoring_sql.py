@@ -57,7 +57,10 @@ def with_blended_score(rows: str) -> str:
     SELECT *, 0.25 * click_score + 0.45 * order_score + 0.20 * cart_score + 0.10 * fav_score
         AS final_score
     FROM numbered
-    JOIN (SELECT row_no, {", ".join(means)} FROM ({REACHED_LEAVES}) GROUP BY row_no) USING (row_no)
+    JOIN (
+        SELECT row_no, {", ".join(means)}
+        FROM ({REACHED_LEAVES} UNION ALL BY NAME SELECT row_no FROM numbered) GROUP BY row_no
+    ) USING (row_no)
     """
     return over_numbered_rows(select, rows)
 

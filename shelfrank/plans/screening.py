@@ -1,16 +1,26 @@
 """Jobs that measure each feature on its own, to find strong, useless or leaking ones.
 
-They look at the fit rows of ``data_dir``, which holds raw tables or written training splits.
+Those that look at the fit rows take raw tables or written training splits as their ``data_dir``.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank import presets
-from shelfrank.columns import LABELS
+from shelfrank.columns import LABELS, PRODUCT, SESSION
 from shelfrank.operators import correlation, metrics
+from shelfrank.operators.joins import look_up
 from shelfrank.plans import reports
+from shelfrank.plans.feature_set import with_signals
+from shelfrank.plans.sessions import first_day_of, time_holdout
 from shelfrank.plans.splits import Splits
+from shelfrank.session import concurrently
+from shelfrank.sources.schemas import TRAIN_SESSIONS
+from shelfrank.sources.scratch import materialize
+from shelfrank.sources.shop import Shop
 
 
 def feature_spearman(
@@ -29,12 +39,38 @@ def approx_feature_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean session AUC for clicks and orders when one feature alone is taken as the score."""
     splits = Splits.open(spark, data_dir)
-    return metrics.mean_quality(splits.fit, splits.features, presets.MAIN_LABELS).select(
+    return _feature_aucs(splits.fit, splits.features, "mean_auc")
+
+
+def signal_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product rate's session AUC on held-out impressions comes from their future.
+
+    Signals sum their whole log, which includes the very clicks that they are to predict. Beside
+    that ``whole_log_auc`` stands the ``earlier_log_auc`` of the log days before the holdout, which
+    is what to expect in service. An unknown rate scores 0.
+    """
+    held_out, shop = time_holdout(spark, data_dir), Shop(spark, data_dir)
+    impressions = look_up(shop.read(TRAIN_SESSIONS), held_out, [SESSION], "left_semi")
+    signals = [signal for signal in presets.SIGNALS if PRODUCT in signal.keys]
+    rates = [name for signal in signals for name in signal.rates]
+
+    def measure(logs: Shop, name: str) -> DataFrame:
+        rated = with_signals(impressions, logs, signals).select(SESSION, *LABELS, *rates)
+        return _feature_aucs(materialize(rated.fillna(0), "rates"), rates, name)
+
+    earlier = Shop(spark, data_dir, logs_before=first_day_of(held_out))
+    tasks = [partial(measure, shop, "whole_log_auc"), partial(measure, earlier, "earlier_log_auc")]
+    with_future, without = concurrently(spark, tasks)
+    return with_future.join(without, ["label", "feature", "session_count"])
+
+
+def _feature_aucs(rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    return metrics.mean_quality(rows, features, presets.MAIN_LABELS).select(
         metrics.LABEL,
         F.col(metrics.SCORER).alias("feature"),
-        "mean_auc",
+        F.col("mean_auc").alias(name),
         F.col("auc_sessions").alias("session_count"),
     )
 
 
-JOBS = (feature_spearman, approx_feature_spearman, single_feature_auc)
+JOBS = (feature_spearman, approx_feature_spearman, single_feature_auc, signal_leakage_report)

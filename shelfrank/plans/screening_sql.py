@@ -2,7 +2,9 @@
 
 from shelfrank.columns import LABELS
 from shelfrank.plans.features_sql import FIT_ROWS
-from shelfrank.plans.sql_parts import auc_per_group
+from shelfrank.plans.impressions_sql import with_signals
+from shelfrank.plans.sessions_sql import TIME_HOLDOUT
+from shelfrank.plans.sql_parts import auc_per_group, every_combination, with_views
 from shelfrank.presets import FEATURES
 
 _VALUES = f"""
@@ -36,7 +38,48 @@ FROM ({ALL_SPEARMAN}) WHERE label IN ('clicked', 'ordered') QUALIFY rank_no <= 2
 """
 
 SINGLE_FEATURE_AUC = f"""
-SELECT label, feature, avg(auc) AS mean_auc, count(*) AS session_count
-FROM ({auc_per_group(_VALUES, "label, feature, session_id")})
-WHERE label IN ('clicked', 'ordered') GROUP BY label, feature
+SELECT label, feature, coalesce(avg(auc), 0) AS mean_auc, count(auc) AS session_count
+{every_combination(label=["clicked", "ordered"], feature=FEATURES)}
+LEFT JOIN ({auc_per_group(_VALUES, "label, feature, session_id")}) USING (label, feature)
+GROUP BY label, feature
+"""
+
+_PRODUCT_RATES = (
+    "content_ctr",
+    "content_cvr",
+    "term_content_ctr",
+    "user_content_ctr",
+    "user_content_cvr",
+    "user_content_cart_ratio",
+    "user_content_fav_ratio",
+)
+
+_HELD_OUT_RATES = f"""
+SELECT label, feature, session_id, coalesce(rate, 0) AS score, coalesce(outcome, 0) AS hit
+FROM ({with_signals(f"FROM train_sessions SEMI JOIN ({TIME_HOLDOUT}) USING (session_id)")})
+UNPIVOT INCLUDE NULLS (rate FOR feature IN ({", ".join(_PRODUCT_RATES)}))
+UNPIVOT INCLUDE NULLS (outcome FOR label IN (clicked, ordered))
+"""
+
+_RATE_AUCS = f"""
+SELECT label, feature, count(auc) AS session_count, coalesce(avg(auc), 0) AS auc
+{every_combination(label=["clicked", "ordered"], feature=_PRODUCT_RATES)}
+LEFT JOIN ({auc_per_group(_HELD_OUT_RATES, "label, feature, session_id")}) USING (label, feature)
+GROUP BY label, feature
+"""
+
+_EARLIER_LOGS = {
+    log: f"FROM main.{log} WHERE {time} < (SELECT min(last_seen)::DATE FROM ({TIME_HOLDOUT}))"
+    for log, time in [
+        ("content_top_terms_log", "ts_date"),
+        ("content_sitewide_log", "ts_date"),
+        ("user_content_search_log", "ts_hour"),
+        ("user_content_sitewide_log", "ts_hour"),
+    ]
+}
+
+SIGNAL_LEAKAGE = f"""
+SELECT label, feature, session_count, whole.auc AS whole_log_auc, earlier.auc AS earlier_log_auc
+FROM ({_RATE_AUCS}) AS whole JOIN ({with_views(_RATE_AUCS, **_EARLIER_LOGS)}) AS earlier
+    USING (label, feature, session_count)
 """

@@ -1,5 +1,7 @@
 """Jobs that summarise the training sessions and choose some of them for validation."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,4 +49,9 @@ def approx_time_holdout(
     return sessions.select(SESSION, LAST_SEEN, cutoff.alias("cutoff"), split)
 
 
+def first_day_of(sessions: DataFrame) -> date:
+    """The day on which the first of some sessions ends; ``date.min`` if none is dated."""
+    return sessions.agg(F.to_date(F.min(LAST_SEEN))).first()[0] or date.min
+
+
 JOBS = (session_summary, time_holdout, random_holdout, approx_time_holdout)

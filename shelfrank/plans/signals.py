@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank import presets
-from shelfrank.columns import DAY, LAST_SEEN, OBJECTIVES, PRODUCT, TERM, USER
-from shelfrank.operators import holdout
+from shelfrank.columns import OBJECTIVES, PRODUCT, TERM, USER
 from shelfrank.operators.joins import stack
 from shelfrank.operators.sampling import distinct_pairs
 from shelfrank.operators.signals import Signal, roll_up_export
 from shelfrank.plans.feature_set import available_signals
-from shelfrank.plans.splits import stored_session_summary
+from shelfrank.plans.sessions import first_day_of, time_holdout
 from shelfrank.session import concurrently, small_table
 from shelfrank.sources.keyed_table import AGE, KeyedTable
 from shelfrank.sources.shop import Shop
@@ -101,13 +100,10 @@ def term_content_signals_before_holdout(spark: SparkSession, data_dir: str) -> D
 
     The usual signals include the validation period and so flatter a model; these do not.
     """
-    shop, signal = Shop(spark, data_dir), presets.TERM_CONTENT
-    sessions = stored_session_summary(shop)
-    held_out = sessions.where(holdout.latest_sessions(sessions))
-    # As a literal, the cutoff reaches the scan and skips the later days' files.
-    cutoff = F.lit(held_out.agg(F.to_date(F.min(LAST_SEEN))).first()[0]).cast("date")
-    earlier = signal.roll_up(shop.read(signal.log).where(F.col(DAY) < cutoff))
-    return earlier.select(*signal.keys, cutoff.alias("cutoff_date"), *signal.value_columns)
+    cutoff, signal = first_day_of(time_holdout(spark, data_dir)), presets.TERM_CONTENT
+    earlier = signal_table(Shop(spark, data_dir, logs_before=cutoff), signal)
+    cutoff_date = F.lit(str(cutoff)).cast("date").alias("cutoff_date")
+    return earlier.select(*signal.keys, cutoff_date, *signal.value_columns)
 
 
 def signal_table(shop: Shop, signal: Signal) -> DataFrame:

@@ -4,6 +4,9 @@ That SQL is written for clarity, not speed, and no job runs it. It reads the inp
 of their own names.
 """
 
+from collections.abc import Iterable
+from itertools import product
+
 IMPRESSIONS = """
 SELECT * FROM (
     SELECT 'train' AS side, * FROM train_sessions
@@ -24,6 +27,12 @@ def union_all(selects: list[str]) -> str:
     return "SELECT * FROM (" + "\nUNION ALL BY NAME\n".join(f"({s})" for s in selects) + ")"
 
 
+def every_combination(**choices: Iterable[str]) -> str:
+    """One row for each way to pick a value per column: the rows that a report must always have."""
+    rows = ", ".join(f"({', '.join(map(repr, row))})" for row in product(*choices.values()))
+    return f"FROM (VALUES {rows}) AS wanted({', '.join(choices)})"
+
+
 def ndcg_per_group(rows: str, group: str) -> str:
     """NDCG@10 of each ``group`` that has one, for ``rows`` with a ``score`` and a 0/1 ``hit``."""
     return f"""

@@ -27,16 +27,18 @@ def required_features(rows: DataFrame, rankers: Sequence[Ranker]) -> list[str]:
     return features
 
 
+def forest_of(rankers: Sequence[Ranker]) -> Forest:
+    """All trees of the rankers, ready to be sent to the executors. Fails if they are too many."""
+    check_size(sum(ranker.leaves for ranker in rankers))
+    return Forest([tree for ranker in rankers for tree in ranker.trees.values()])
+
+
 def with_scores(rows: DataFrame, ensembles: Mapping[str, Sequence[Ranker]]) -> DataFrame:
     """Add a column for each ensemble: the mean raw score of its rankers, or 0 if it has none."""
     everyone = [ranker for rankers in ensembles.values() for ranker in rankers]
     features, names = required_features(rows, everyone), list(ensembles)
-    check_size(sum(ranker.leaves for ranker in everyone))
     ship_package(rows.sparkSession)
-    forests = [
-        (Forest([tree for ranker in own for tree in ranker.trees.values()]), max(len(own), 1))
-        for own in ensembles.values()
-    ]
+    forests = [(forest_of(own), max(len(own), 1)) for own in ensembles.values()]
     shared = rows.sparkSession.sparkContext.broadcast(forests)
 
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))

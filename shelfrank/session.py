@@ -1,11 +1,12 @@
 """Starting a Spark session, and small conveniences for working with one."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Python workers keep freed memory for the next block rather than faulting it in again.
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(2**28),
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(2**25),
+}
+
+# On a single machine tables are small, and the fixed cost of each task is what counts.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix"),
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
@@ -33,10 +47,16 @@ def build_session(
 
     The library also works in any other session. Without ``master`` the launcher's choice applies.
     """
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("shelfrank").config(conf=conf).getOrCreate()
+    chosen = RECOMMENDED_SETTINGS | ({"spark.master": master} if master else {})
+    if master and is_local(master):
+        chosen |= LOCAL_SETTINGS
+    builder = SparkSession.builder.appName("shelfrank")
+    return builder.config(map=chosen | dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether this master runs all tasks in the process that starts them."""
+    return master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
@@ -49,7 +69,7 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> lis
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few file splits, whose joins might otherwise run in as few tasks."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() < cores else scan
 
 
 def small_table(

@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.columns import SIDE, SIDES, TEST, TRAIN
+from shelfrank.columns import DAY, HOUR, SIDE, SIDES, TEST, TRAIN
 from shelfrank.operators.joins import stack
 from shelfrank.session import concurrently, small_table
 from shelfrank.sources import files, schemas
-from shelfrank.sources.schemas import Layout, Table
+from shelfrank.sources.schemas import Layout, SchemaError, Table
 
 logger = logging.getLogger(__name__)
 
@@ -27,13 +28,21 @@ class Shop:
     """The tables in ``folder``, each opened and checked when it is first asked for.
 
     A missing log reads as an empty one. A log that exists but cannot be read is an error:
-    going on without it would silently train a worse model.
+    going on without it would silently train a worse model. With ``logs_before``, the logs have
+    only their rows from before that day, and none without a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: Layout | None = None,
+        logs_before: date | str | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.layout = layout or self._detect_layout()
+        self._logs_before = logs_before
         self._opened: dict[str, DataFrame] = {}
         self._has_rows: dict[str, bool] = {}
 
@@ -49,7 +58,7 @@ class Shop:
         """The table's expected columns in their expected types."""
         source = self.layout.source_of(table)
         if source.name not in self._opened:
-            self._opened[source.name] = self._open(source)
+            self._opened[source.name] = self._cut_off(source, self._open(source))
         return self._opened[source.name]
 
     def open(self, tables: Iterable[Table]) -> None:
@@ -88,6 +97,14 @@ class Shop:
         logger.warning("Log %s is absent: %s", table.name, self.path(table))
         return small_table(self.spark, [], table.ddl)
 
+    def _cut_off(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table.required or self._logs_before is None:
+            return rows
+        time = next((name for name in (DAY, HOUR) if name in rows.columns), None)
+        if time is None:
+            raise SchemaError(f"Log {table.name} has no {DAY} or {HOUR} to cut it off by")
+        return rows.where(F.col(time) < F.lit(str(self._logs_before)).cast(table.columns[time]))
+
     def _detect_layout(self) -> Layout:
         catalogue = f"{self.folder}/{schemas.NESTED.path_of(schemas.CONTENT_METADATA)}"
         return schemas.NESTED if files.exists(self.spark, catalogue) else schemas.FLAT

@@ -1,4 +1,4 @@
-"""Starting Spark for tests, running reference SQL, and comparing tables whose row order means nothing."""
+"""Starting Spark, running SQL in DuckDB, and comparing tables whose row order means nothing."""
 
 import io
 import os
@@ -19,10 +19,8 @@ def start_test_session(shared_folder: Path) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(shared_folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
-        "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.buffer.pageSize": "1m",
+        "spark.driver.defaultJavaOptions": "-Xms2g -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -1,5 +1,7 @@
 """Every batch job with an exact result, against that result stated in SQL."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.operators.ordering import LONG_GROUP_SETTING
@@ -23,6 +25,7 @@ from shelfrank.plans import (
     signals,
     signals_sql,
 )
+from tests.made_up_shop import write_made_up_shop
 from tests.support import assert_same_table, sql_result
 
 SQL_OF = {
@@ -57,6 +60,7 @@ SQL_OF = {
     features.feature_fill_report: features_sql.FILL_REPORT,
     screening.feature_spearman: screening_sql.TOP_SPEARMAN,
     screening.single_feature_auc: screening_sql.SINGLE_FEATURE_AUC,
+    screening.signal_leakage_report: screening_sql.SIGNAL_LEAKAGE,
     scoring.score_saved_ranker: scoring_sql.FIRST_CLICK_RANKER_SCORES,
     scoring.ensemble_blend_scores: scoring_sql.BLEND_SCORES,
     scoring.rank_within_session: scoring_sql.SESSION_RANKS,
@@ -123,6 +127,19 @@ def test_in_another_time_zone(spark, odd_shop, configure, job):
     assert_same_table(job(spark, odd_shop), sql_result(odd_shop, SQL_OF[job]))
 
 
+@pytest.mark.parametrize(
+    "job", [features.feature_fill_report, scoring.write_ranked_lists, evaluation.ranking_report]
+)
+def test_with_nothing_but_ids_and_no_saved_trees(spark, tmp_path, job):
+    shop = write_made_up_shop(tmp_path, sessions=20)
+    for path in tmp_path.iterdir():
+        rows = pq.read_table(path)
+        blank = {n: rows[n] if "_id" in n else [None] * len(rows) for n in rows.column_names}
+        kept = 0 if path.stem == "ranker_trees" else len(rows)
+        pq.write_table(pa.table(blank, schema=rows.schema)[:kept], path)
+    assert_same_table(job(spark, shop), sql_result(shop, SQL_OF[job]))
+
+
 def test_written_splits_stand_in_for_the_raw_tables(spark, odd_shop, odd_splits):
     report = evaluation.ranking_report(spark, odd_splits, f"{odd_shop}/ranker_trees.parquet")
     assert_same_table(report, sql_result(odd_shop, evaluation_sql.RANKING_REPORT))

@@ -55,7 +55,8 @@ def test_signals_rolled_up_together_tell_no_rows_from_zero(spark):
     searches = small_table(spark, [("a", None, None)], counters)
     counters = "content_id_hashed string, total_click double, total_order double"
     sitewide = small_table(spark, [("b", 1.5, 1), ("b", 0.5, None)], counters)
-    both = roll_up_together([presets.CONTENT_SEARCH, presets.CONTENT_SITEWIDE], [searches, sitewide])
+    by_product = [presets.CONTENT_SEARCH, presets.CONTENT_SITEWIDE]
+    both = roll_up_together(by_product, [searches, sitewide])
     assert rows_of(both.select("content_id_hashed", "content_ctr", "content_cvr")) == [
         ("a", 0.0, None),
         ("b", None, pytest.approx(0.5)),
@@ -84,8 +85,8 @@ def test_an_ambiguous_or_empty_export_is_rejected(spark, counters):
 def test_rebuilding_signals_replaces_them_and_skips_absent_logs(spark, tmp_path):
     absent = ["user_top_terms_log", "user_content_search_log", "user_content_sitewide_log"]
     shop = write_made_up_shop(tmp_path / "shop", missing=absent, empty=["content_top_terms_log"])
-    first, second = (rows_of(signals.build_signal_tables(spark, shop, tmp_path / "out")) for _ in "12")
-    assert first == second
+    first = rows_of(signals.build_signal_tables(spark, shop, tmp_path / "out"))
+    assert rows_of(signals.build_signal_tables(spark, shop, tmp_path / "out")) == first
     written = sorted(path.name for path in (tmp_path / "out").iterdir())
     assert written == ["content_sitewide_signals", "user_sitewide_signals"]
 
@@ -94,7 +95,8 @@ def test_a_delivery_is_merged_once_and_a_stopped_merge_leaves_the_old_table(spar
     def merge(name, *rows):
         filled = [(user, term, None, shown, 1) for user, term, shown in rows]
         log = small_table(spark, filled, schemas.USER_TOP_TERMS_LOG.ddl).repartition(1)
-        checked = log.where(F.isnull(F.assert_true(F.rand() + F.col("total_search_impression") > 0)))
+        # A negative count fails the write midway; rand() keeps Spark from finding out sooner.
+        checked = log.where("assert_true(rand() + total_search_impression > 0) IS NULL")
         table = signals.merge_log_delivery(checked, name, str(tmp_path))
         return rows_of(table.drop("user_term_click", "user_term_ctr"))
 

@@ -3,7 +3,6 @@
 import random
 from datetime import datetime, timedelta
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,8 +52,8 @@ def test_metrics_match_brute_force(spark, scored_rows, either_way):
     found = {row.session_id: row[-4:] for row in quality.collect()}
     for session in {row[0] for row in scored_rows}:
         hits, scores = zip(*[(row[3] or 0, row[2]) for row in scored_rows if row[0] == session])
-        figures = len(hits), sum(hits), brute_force.ndcg(hits, scores), brute_force.auc(hits, scores)
-        assert found.pop(session) == pytest.approx(figures, abs=1e-12)
+        expected = brute_force.ndcg(hits, scores), brute_force.auc(hits, scores)
+        assert found.pop(session) == pytest.approx((len(hits), sum(hits), *expected), abs=1e-12)
     assert not found
 
 
@@ -70,8 +69,8 @@ def test_ranks_and_lists_keep_every_row_in_order(spark, scored_rows, either_way)
     found = lists.ranked_lists(table, "score").collect()
     assert {session: prediction.split(" ") for session, prediction in found} == expected
 
-    ranks = lists.rank_in_session(table, "score").select("session_id", "rank_no", "content_id_hashed")
-    assert rows_of(ranks) == sorted(
+    ranks = lists.rank_in_session(table, "score")
+    assert rows_of(ranks.select("session_id", "rank_no", "content_id_hashed")) == sorted(
         (session, *entry) for session, own in expected.items() for entry in enumerate(own, 1)
     )
 
@@ -84,7 +83,7 @@ def test_no_task_gets_a_long_group_even_of_copies(spark, configure):
     assert max(size for _, size in slices.collect()) < 1_000
 
 
-def test_too_many_long_groups_to_list_all_take_the_long_way(spark, configure, monkeypatch):
+def test_long_groups_too_many_to_list_are_found_by_a_join(spark, configure, monkeypatch):
     configure(ordering.LONG_GROUP_SETTING, 2)
     monkeypatch.setattr(ordering, "MAX_LISTED_GROUPS", 1)
     rows = small_table(spark, zip([None] * 3 + [*"aaab"], range(7)), "key string, value int")
@@ -127,7 +126,7 @@ def test_the_random_holdout_is_one_percent_and_repeatable(spark, tmp_path):
 
 def test_the_approximate_holdout_cuts_at_one_time(spark, sample_shop, configure):
     configure("spark.sql.session.timeZone", "America/Lima")
-    found = pd.DataFrame(row.asDict() for row in sessions.approx_time_holdout(spark, sample_shop).collect())
+    found = sessions.approx_time_holdout(spark, sample_shop).toArrow().to_pandas()
     (cutoff,), dated = found["cutoff"].unique(), found["last_seen"].dropna()
     assert (dated == cutoff).any()
     assert (dated > cutoff).mean() <= 0.055 and (dated >= cutoff).mean() >= 0.045

@@ -56,7 +56,8 @@ def test_medians_are_exact(spark, awkward, rows):
 
 
 def test_bins_are_even_and_keep_equal_values_together(spark, awkward):
-    for name, cells in quantiles.quantile_bins(as_table(spark, awkward), list(awkward), 255).items():
+    bins = quantiles.quantile_bins(as_table(spark, awkward), list(awkward), 255)
+    for name, cells in bins.items():
         assert_even_bins(awkward[name].to_numpy(), [cell[:3] for cell in cells])
 
 
@@ -72,7 +73,7 @@ def test_spearman_is_pearson_of_mean_ranks(spark, awkward, configure, operator,
     assert len(found) == len(labels) * awkward.shape[1]
     for label, feature, strength in found:
         is_constant = label == "never" or feature == "zeros"
-        assert strength == (0 if is_constant else pytest.approx(expected[label][feature], abs=error))
+        assert abs(strength - expected[label][feature]) <= (0 if is_constant else error)
 
 
 def test_nulls_take_the_training_median_or_zero(spark, tmp_path):

@@ -41,7 +41,7 @@ def assert_lists_hold_every_test_row(lists, shop):
 
 
 def test_the_standard_set_up():
-    assert Counter(spec.objective for spec in presets.ENSEMBLE) == dict.fromkeys(OBJECTIVE_LABELS, 5)
+    assert Counter(spec.label for spec in presets.ENSEMBLE) == dict.fromkeys(LABELS, 5)
     assert {spec.seed for spec in presets.ENSEMBLE} == {42, 43, 44, 45, 46}
     assert [len(features) for features in presets.FEATURES_BY_LOG_USE.values()] == [26, 31, 38]
 
@@ -125,15 +125,18 @@ def test_the_whole_run_leaves_all_that_later_scoring_needs(spark, odd_shop, tmp_
         assert len(ranker.trees) == rounds.get(ranker.objective, SMALL["max_rounds"])
 
     serving = write_made_up_shop(tmp_path / "serving", missing=["train_sessions"])
-    saved = {"rankers_path": f"{out}/ranker_trees.parquet", "fill_values_path": f"{out}/fill_values"}
-    assert rows_of(scoring.write_ranked_lists(spark, serving, **saved)) == rows_of(run)
+    later = scoring.write_ranked_lists(
+        spark, serving, f"{out}/ranker_trees.parquet", fill_values_path=f"{out}/fill_values"
+    )
+    assert rows_of(later) == rows_of(run)
 
 
 def test_a_tiny_shop_without_logs_keeps_the_default_rankers(spark, tmp_path):
     logs = [table.name for table in schemas.FLAT.tables if not table.required]
     shop, out = write_made_up_shop(tmp_path / "bare", sessions=9, missing=logs), tmp_path / "out"
     run = end_to_end.rank_sessions_end_to_end(spark, shop, out, specs=ENSEMBLE)
-    assert_lists_hold_every_test_row(run.collect(), write_made_up_shop(tmp_path / "full", sessions=9))
+    with_logs = write_made_up_shop(tmp_path / "full", sessions=9)
+    assert_lists_hold_every_test_row(run.collect(), with_logs)
     tuning = pd.read_parquet(out / "reports" / "tuning")
     assert len(tuning) == 128 and tuning["best_round"].isna().all() and not tuning["is_best"].any()
     for ranker in saved_in(spark, out):
