@@ -105,7 +105,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
 
 
 def approximate_medians(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0002
 ) -> DataFrame:
     """In a single pass, a value of each column whose rank is within ``rank_error`` of the middle.
 

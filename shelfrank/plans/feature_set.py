@@ -92,8 +92,8 @@ class Lookups:
     @classmethod
     def of(cls, shop: Shop, wanted: Sequence[str] = presets.FEATURES) -> "Lookups":
         """The lookups for the ``wanted`` features, without those of missing or empty logs."""
-        shop.open([*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS])
         needed = [s for s in presets.SIGNALS if not set(wanted).isdisjoint(s.value_columns)]
+        shop.open([*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS, *(s.log for s in needed)])
         tables = signals_by_key(shop, available_signals(shop, needed))
         for keys, table in _METADATA.items():
             known = shop.read(table)

@@ -71,7 +71,7 @@ def train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``train_medians`` to within 0.05% in rank, from a single pass that stores nothing."""
+    """``train_medians`` to within 0.02% in rank, from a single pass that stores nothing."""
     rows = shop_features(Shop(spark, data_dir), [TRAIN], presets.MEDIAN_FILLED)
     present = [name for name in presets.MEDIAN_FILLED if name in rows.columns]
     return quantiles.approximate_medians(rows, present)

@@ -140,7 +140,7 @@ def merge_log_delivery(
         return merged.select(*signal.keys, *signal.value_columns, "merge_action")
 
     totals = signal.roll_up(delivery).withColumn("merge_action", F.lit("inserted"))
-    table = KeyedTable(delivery.sparkSession, table_dir, totals.schema, merge, snapshot_every=1)
+    table = KeyedTable(delivery.sparkSession, table_dir, totals.schema, merge, rewrite=True)
     table.upsert(totals, name)
     return table.read()
 

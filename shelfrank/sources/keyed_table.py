@@ -1,7 +1,7 @@
-"""A Parquet table with one row per key that takes upserts, each of them exactly once."""
+"""A Parquet table that takes upserts, each of them exactly once."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,10 @@ from shelfrank.sources.versions import Version, Versions
 
 logger = logging.getLogger(__name__)
 
-# Tells a merge how old a row is: 0 for the latest delivery, 1 for the one before, and so on.
+# Tells a merge how old a row is: 0 in the newest part, 1 in the one before, and so on.
 AGE = "_age"
 
-SNAPSHOT_EVERY = 10
-
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+PARTS_PER_MERGE = 10
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -27,8 +25,11 @@ class KeyedTable:
     """The table of ``schema`` in ``folder``, whose rows of one key ``merge`` turns into one.
 
     An upsert writes only the delivered keys, so its cost does not grow with the table; reading
-    merges them in. Every ``snapshot_every``-th upsert writes the whole merged table instead, which
-    bounds the work of a read. Either write is a new version that appears whole or not at all.
+    merges them in. To keep reads cheap, every 10th upsert writes the last 10 deliveries merged,
+    every 100th the last 100, and so on. With ``rewrite``, every upsert writes the whole table.
+
+    Each write is a new version that appears whole or not at all. Its name says how many deliveries
+    it spans and which one it adds.
     """
 
     def __init__(
@@ -37,10 +38,10 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         merge: Merge,
-        snapshot_every: int = SNAPSHOT_EVERY,
+        rewrite: bool = False,
     ):
-        self._spark, self._schema, self._merge = spark, schema, merge
-        self._versions, self._snapshot_every = Versions(spark, folder), snapshot_every
+        self._spark, self._schema, self._merge, self._rewrite = spark, schema, merge, rewrite
+        self._versions = Versions(spark, folder)
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Merge in ``rows``, one per key, unless this ``delivery`` already was. Says if it did."""
@@ -48,25 +49,37 @@ class KeyedTable:
         if any(version.name.partition("-")[2] == delivery for version in versions):
             logger.info("Delivery %s is already in %s", delivery, self._versions.folder)
             return False
-        current = _since_snapshot(versions)
-        if 0 < len(current) < self._snapshot_every:
-            self._versions.add(rows, f"{_CHANGES}-{delivery}")
-        else:
-            table = self._merged([rows, *map(self._rows_of, reversed(current))])
-            self._versions.add(table, f"{_SNAPSHOT}-{delivery}")
+        span = self._span(len(versions) + 1)
+        merged = self._merged([rows, *self._parts(versions, span - 1)])
+        self._versions.add(merged, f"{span}-{delivery}")
         return True
 
     def read(self) -> DataFrame:
         """The table after its latest finished upsert; empty before the first."""
-        parts = [*map(self._rows_of, reversed(_since_snapshot(self._versions.complete())))]
-        if len(parts) > 1:
-            return self._merged(parts)
-        return parts[0] if parts else small_table(self._spark, [], self._schema)
-
-    def _rows_of(self, version: Version) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(version.path)
+        if versions := self._versions.complete():
+            return self._merged(list(self._parts(versions, len(versions))))
+        return small_table(self._spark, [], self._schema)
+
+    def _span(self, number: int) -> int:
+        """How many deliveries, its own included, the upsert of this number writes."""
+        span = number if self._rewrite else 1
+        while number % (span * PARTS_PER_MERGE) == 0:
+            span *= PARTS_PER_MERGE
+        return span
+
+    def _parts(self, versions: Sequence[Version], deliveries: int) -> Iterator[DataFrame]:
+        """The versions that together hold this many of the latest deliveries, newest first."""
+        covered = 0
+        while covered < deliveries:
+            version = versions[-1 - covered]
+            covered += int(version.name.partition("-")[0])
+            if covered > deliveries:
+                raise ValueError(f"{self._versions.folder} was written with another merge policy")
+            yield self._spark.read.schema(self._schema).parquet(version.path)
 
     def _merged(self, newest_first: Sequence[DataFrame]) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
         aged = (rows.withColumn(AGE, F.lit(age)) for age, rows in enumerate(newest_first))
         return self._merge(stack(aged))
 
@@ -81,6 +94,6 @@ def newest_wins(keys: Sequence[str]) -> Merge:
     return merge
 
 
-def _since_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
-    snapshots = [at for at, version in enumerate(versions) if version.name.startswith(_SNAPSHOT)]
-    return versions[max(snapshots, default=0) :]
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The merge of a table in which every row is a key of its own."""
+    return rows.drop(AGE)

@@ -63,7 +63,8 @@ class Shop:
 
     def open(self, tables: Iterable[Table]) -> None:
         """Open several tables at once, so that a bad input fails a job before any heavy work."""
-        concurrently(self.spark, [partial(self.read, table) for table in self._sources(tables)])
+        unopened = [table for table in self._sources(tables) if table.name not in self._opened]
+        concurrently(self.spark, [partial(self.read, table) for table in unopened])
 
     def with_rows(self, logs: Sequence[Table]) -> list[Table]:
         """Those of ``logs`` that are there and hold a row. Each of the others is reported once."""

@@ -7,23 +7,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.schemas import Table
-from shelfrank.sources.sinks import Output
 
 FILES_PER_BATCH = 1_000
 
+# By default Spark skips a file that was written over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int
 ) -> DataFrame:
     """The rows of ``table`` in the Parquet files below ``folder``, oldest files first."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder), recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(table.ddl).parquet(str(folder), recursiveFileLookup=True)
 
 
-def run(writer: DataStreamWriter, output: Output, every: str | None) -> None:
+def run(writer: DataStreamWriter, output_dir: str, every: str | None) -> None:
     """Run a stream until it has caught up or, at the interval ``every``, until it is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=output.path("checkpoint"))
+    query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -9,7 +9,6 @@ from shelfrank.operators.joins import look_up
 from shelfrank.plans.feature_set import with_daily_prices
 from shelfrank.sources.schemas import CONTENT_METADATA, TEST_SESSIONS, USER_METADATA
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.sinks import Output
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run
 
 ADDED_COLUMNS = (
@@ -32,10 +31,9 @@ def stream_enrich_impressions(
     every: str | None = None,
 ) -> DataFrame:
     """Append each arriving impression to a table, with its product, same-day prices and user."""
-    output = Output(spark, output_dir)
     impressions = read_arrivals(spark, arrivals_dir, TEST_SESSIONS, files_per_batch)
-    rows, table = enrich(impressions, Shop(spark, data_dir)), output.path("enriched_impressions")
-    run(rows.writeStream.format("parquet").option("path", table), output, every)
+    rows, table = enrich(impressions, Shop(spark, data_dir)), f"{output_dir}/enriched_impressions"
+    run(rows.writeStream.format("parquet").option("path", table), output_dir, every)
     return spark.read.schema(rows.schema).parquet(table)
 
 

@@ -18,16 +18,15 @@ from shelfrank.operators.joins import look_up
 from shelfrank.operators.lists import ranked_lists
 from shelfrank.plans.feature_set import Lookups, raw_features
 from shelfrank.plans.features import FILL_VALUES
-from shelfrank.plans.scoring import blended, saved_rankers
+from shelfrank.plans.scoring import RANKED_LISTS, blended, saved_rankers
 from shelfrank.ranking.model import Ranker
 from shelfrank.session import concurrently
 from shelfrank.sources import files
-from shelfrank.sources.keyed_table import KeyedTable, newest_wins
+from shelfrank.sources.keyed_table import KeyedTable, keep_all, newest_wins
 from shelfrank.sources.schemas import TEST_SESSIONS
 from shelfrank.sources.scratch import materialize, short_lived
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
-from shelfrank.sources.versions import Versions
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, batch_name, read_arrivals, run
 
 _LOOKUPS = "lookups"
@@ -38,9 +37,9 @@ _KEY_SEPARATOR = "-"
 class _ListMaker:
     """Everything that ranking needs beside the impressions themselves."""
 
+    rankers: Sequence[Ranker]
     lookups: Lookups
     imputer: Imputer
-    rankers: Sequence[Ranker]
 
     def lists_of(self, impressions: DataFrame) -> DataFrame:
         """The lists of whole sessions, whose rows are stored and so of a known size."""
@@ -69,37 +68,31 @@ def stream_ranked_lists(
 
     The first run stores the shop's lookups and training medians; restarts use the same ones.
     """
-    shop, output = Shop(spark, data_dir), Output(spark, output_dir)
-    rankers = saved_rankers(shop, rankers_path)
-    maker = _ListMaker(*_static_inputs(shop, output), rankers)
-    history = Versions(spark, output.path("impressions"))
-    schema = f"{SESSION} string, {PREDICTION} string"
-    lists = KeyedTable(spark, output.path("ranked_lists"), schema, newest_wins([SESSION]))
+    shop = Shop(spark, data_dir)
+    maker = _ListMaker(saved_rankers(shop, rankers_path), *_static_inputs(shop, output_dir))
+    history = KeyedTable(spark, f"{output_dir}/impressions", TEST_SESSIONS.ddl, keep_all)
+    lists = stored_lists(spark, output_dir)
 
     def update_lists(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        if name not in [version.name for version in history.complete()]:
-            history.add(batch, name)
+        history.upsert(batch, batch_name(batch_id))
+        touched = look_up(history.read(), batch.select(SESSION).distinct(), [SESSION], "left_semi")
         with short_lived():
-            impressions = materialize(_rows_of_latest_sessions(history), "touched-sessions")
-            lists.upsert(maker.lists_of(impressions), name)
+            lists.upsert(maker.lists_of(materialize(touched, "sessions")), batch_name(batch_id))
 
     arrivals = read_arrivals(spark, arrivals_dir, TEST_SESSIONS, files_per_batch)
-    run(arrivals.writeStream.foreachBatch(update_lists), output, every)
+    run(arrivals.writeStream.foreachBatch(update_lists), output_dir, every)
     return lists.read()
 
 
-def _rows_of_latest_sessions(history: Versions) -> DataFrame:
-    """All stored rows of the sessions that occur in the latest batch."""
-    paths = [version.path for version in history.complete()]
-    reader = history.spark.read.schema(TEST_SESSIONS.ddl)
-    touched = reader.parquet(paths[-1]).select(SESSION).distinct()
-    return look_up(reader.parquet(*paths), touched, [SESSION], "left_semi")
+def stored_lists(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The lists that the job keeps in ``output_dir``. They can be read while it runs."""
+    schema = f"{SESSION} string, {PREDICTION} string"
+    return KeyedTable(spark, f"{output_dir}/{RANKED_LISTS}", schema, newest_wins([SESSION]))
 
 
-def _static_inputs(shop: Shop, output: Output) -> tuple[Lookups, Imputer]:
+def _static_inputs(shop: Shop, output_dir: str) -> tuple[Lookups, Imputer]:
     """The stored lookups and fill values. The latter are written last and so mark both as whole."""
-    spark = shop.spark
+    spark, output = shop.spark, Output(shop.spark, output_dir)
     if files.is_complete(spark, output.path(FILL_VALUES)):
         names = files.list_names(spark, output.path(_LOOKUPS))
         reads = [partial(spark.read.parquet, output.path(f"{_LOOKUPS}/{name}")) for name in names]

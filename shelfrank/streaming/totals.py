@@ -5,19 +5,18 @@ User-product pairs are far more numerous, so their totals live in the stored tab
 batch is added to it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank import presets
-from shelfrank.columns import PAIR, SESSION
+from shelfrank.columns import LAST_SEEN, PAIR, SESSION
 from shelfrank.operators.holdout import summarize_sessions
 from shelfrank.operators.sampling import distinct_pairs
+from shelfrank.operators.signals import Signal
+from shelfrank.session import small_table
 from shelfrank.sources.keyed_table import KeyedTable, newest_wins
 from shelfrank.sources.schemas import TRAIN_SESSIONS
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
-from shelfrank.sources.sinks import Output
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run, upsert_batches
 
 
@@ -30,8 +29,10 @@ def stream_content_search_signals(
 ) -> DataFrame:
     """Keep each product's search totals and click-through rate up to date."""
     signal = presets.CONTENT_SEARCH
-    totals = signal.roll_up(read_arrivals(spark, arrivals_dir, signal.log, files_per_batch))
-    return _store_aggregate(totals, signal.keys, Output(spark, output_dir), signal.name, every)
+    log = read_arrivals(spark, arrivals_dir, signal.log, files_per_batch)
+    table = stored_signal(spark, output_dir, signal)
+    run(upsert_batches(signal.roll_up(log), table), output_dir, every)
+    return table.read()
 
 
 def stream_session_summary(
@@ -43,8 +44,9 @@ def stream_session_summary(
 ) -> DataFrame:
     """Keep each training session's size and latest time up to date, ready for the next holdout."""
     impressions = read_arrivals(spark, arrivals_dir, TRAIN_SESSIONS, files_per_batch)
-    sessions, output = summarize_sessions(impressions), Output(spark, output_dir)
-    return _store_aggregate(sessions, [SESSION], output, "session_summary", every)
+    table = stored_sessions(spark, output_dir)
+    run(upsert_batches(summarize_sessions(impressions), table), output_dir, every)
+    return table.read()
 
 
 def stream_pair_sitewide_upsert(
@@ -55,10 +57,10 @@ def stream_pair_sitewide_upsert(
     every: str | None = None,
 ) -> DataFrame:
     """Upsert arriving user-product activity: insert new pairs and add to known ones."""
-    signal, output = presets.USER_CONTENT_SITEWIDE, Output(spark, output_dir)
+    signal = presets.USER_CONTENT_SITEWIDE
     log = read_arrivals(spark, arrivals_dir, signal.log, files_per_batch)
-    table = KeyedTable(spark, output.path(signal.name), signal.roll_up(log).schema, signal.merge)
-    run(upsert_batches(log, table, signal.roll_up), output, every)
+    table = stored_signal(spark, output_dir, signal)
+    run(upsert_batches(log, table, signal.roll_up), output_dir, every)
     return table.read()
 
 
@@ -74,25 +76,30 @@ def stream_session_pair_signals(
 
     A batch is summed before it meets the pairs, so a crawler's pair reaches the join as one row.
     """
-    signal, output = presets.USER_CONTENT_SEARCH, Output(spark, output_dir)
+    signal = presets.USER_CONTENT_SEARCH
     pairs = materialize(distinct_pairs(Shop(spark, data_dir).impressions()), "session-pairs")
     log = read_arrivals(spark, arrivals_dir, signal.log, files_per_batch)
-    table = KeyedTable(spark, output.path(signal.name), signal.roll_up(log).schema, signal.merge)
+    table = stored_signal(spark, output_dir, signal)
 
     def changes(batch: DataFrame) -> DataFrame:
         # Unlike a semi join, an inner one lets Spark broadcast the batch when that is small.
         return signal.roll_up(batch).join(pairs, list(PAIR))
 
-    run(upsert_batches(log, table, changes), output, every)
+    run(upsert_batches(log, table, changes), output_dir, every)
     return table.read()
 
 
-def _store_aggregate(
-    totals: DataFrame, keys: Sequence[str], output: Output, name: str, every: str | None
-) -> DataFrame:
-    table = KeyedTable(output.spark, output.path(name), totals.schema, newest_wins(keys))
-    run(upsert_batches(totals, table), output, every)
-    return table.read()
+def stored_signal(spark: SparkSession, output_dir: str, signal: Signal) -> KeyedTable:
+    """The signal table that a job keeps in ``output_dir``. It can be read while the job runs."""
+    schema = signal.roll_up(small_table(spark, [], signal.log.ddl)).schema
+    merge = signal.merge if signal.keys == PAIR else newest_wins(signal.keys)
+    return KeyedTable(spark, f"{output_dir}/{signal.name}", schema, merge)
+
+
+def stored_sessions(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The session summary that a job keeps in ``output_dir``. It can be read while the job runs."""
+    schema = f"{SESSION} string, impressions bigint, {LAST_SEEN} timestamp_ntz"
+    return KeyedTable(spark, f"{output_dir}/session_summary", schema, newest_wins([SESSION]))
 
 
 JOBS = (

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however rows are cut into files and wherever they stop."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ FILES = 3
 
 
 class Feed:
-    """Lets every third row of a table arrive at a time, so that keys span the batches."""
+    """Lets every third row of a table arrive at a time, each file dated a month before the last."""
 
     def __init__(self, shop, table, folder):
         self.rows, self.folder = pq.read_table(f"{shop}/{table}.parquet"), folder / "arrivals"
@@ -25,7 +27,9 @@ class Feed:
 
     def deliver(self, *numbers):
         for number in numbers:
-            pq.write_table(self.rows[number::FILES], self.folder / f"{number}.parquet")
+            pq.write_table(self.rows[number::FILES], self.folder / "_unfinished")
+            os.utime(self.folder / "_unfinished", (0, time.time() - number * 30 * 86_400))
+            (self.folder / "_unfinished").rename(self.folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -74,6 +78,23 @@ def test_a_crash_after_writing_counts_no_row_twice(
     assert_same_table(run(), sql_result(odd_shop, sql))
 
 
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, odd_shop, tmp_path):
+    feed = Feed(odd_shop, "train_sessions", tmp_path)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(totals.stream_session_summary, spark, **feed.options, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            feed.deliver(*range(FILES))
+            query.processAllAvailable()
+            meanwhile = totals.stored_sessions(spark, tmp_path / "output").read().toArrow()
+        finally:
+            query.stop()
+    assert_same_table(meanwhile, sql_result(odd_shop, sessions_sql.SESSION_SUMMARY))
+    assert_same_table(job.result(), meanwhile)
+
+
 def test_enriched_rows_are_appended_once_even_if_a_commit_is_lost(spark, odd_shop, tmp_path):
     feed = Feed(odd_shop, "test_sessions", tmp_path)
     run = partial(enrichment.stream_enrich_impressions, spark, data_dir=odd_shop, **feed.options)
