@@ -51,7 +51,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = spark or build_session(options.master, dict(s.split("=", 1) for s in options.conf))
+    settings = {"spark.log.level": "WARN"} | dict(entry.split("=", 1) for entry in options.conf)
+    spark = spark or build_session(options.master, settings)
 
     job, given = JOBS[options.job], vars(options) | {"spark": spark}
     result = job(
@@ -73,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     group.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     group.add_argument("--show", metavar="ROWS", type=int, default=20, help="else print this many")
     group.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    group.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[])
+    group.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="for Spark")
 
     parser = argparse.ArgumentParser("shelfrank", description="Learn to rank shop search results.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)

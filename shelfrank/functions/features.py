@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.columns import DAY
 from shelfrank.functions.numeric import flag, smoothed_ratio
 
+# The year that ages are counted to, and the borders of the age, tenure, novelty and rating flags.
 AGE_YEAR = 2025
 ADULT_AGES = (25, 45)
 MID_TENURE_DAYS = (180, 720)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Added to the denominator of every ratio.
 SMOOTHING = 1e-6
 
 

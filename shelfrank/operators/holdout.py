@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.columns import FIT, HOUR, LAST_SEEN, SESSION, SPLIT, VALIDATION
 from shelfrank.operators import ordering
 
+# The usual shares of sessions to hold out, and the fewest sessions worth dividing by time.
 TIME_HOLDOUT_SHARE = 0.05
 RANDOM_HOLDOUT_SHARE = 0.01
 MIN_SESSIONS_FOR_TIME_HOLDOUT = 10

@@ -41,7 +41,7 @@ def by_group_size(
     """Apply ``long`` to groups of over ``long_group_rows`` or ``at_most`` rows, else ``ordinary``.
 
     Finding the long groups costs one pass over the key columns. A few are then named in a filter;
-    more are stored and joined.
+    more are stored and joined. ``rows`` should be cheap to read again.
     """
     limit, group = min(long_group_rows(rows.sparkSession), at_most), key_hash(keys)
     sizes = rows.groupBy(group.alias("_group")).count()

@@ -173,6 +173,7 @@ def _values_in_parts(values: DataFrame, coarse: list[list[tuple[Cell, int]]]) ->
     """The values inside each column's ``coarse`` cells, each with its part of the cell."""
     spans = [[min(c.low for c, _ in own), max(c.high for c, _ in own)] for own in coarse]
     span = constant(spans, "array<array<double>>")[F.col("place")]
+    # At most a few hundred coarse cells per column, however many rows there are.
     bounds = small_table(
         values.sparkSession,
         [(at, c.band, c.low, c.high, parts) for at, own in enumerate(coarse) for c, parts in own],

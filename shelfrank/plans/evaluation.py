@@ -230,8 +230,8 @@ def ranking_quality_by_term(
 
 
 def _past_rate_quality(shop: Shop, signal: Signal, rate: str, label: str) -> DataFrame:
-    rated = with_past_rate(shop.read(TRAIN_SESSIONS), shop, signal, rate)
-    return metrics.session_quality(rated, [rate], [label])
+    impressions = shop.read(TRAIN_SESSIONS).select(SESSION, *signal.keys, label)
+    return metrics.session_quality(with_past_rate(impressions, shop, signal, rate), [rate], [label])
 
 
 def _splits_and_rankers(

@@ -14,6 +14,7 @@ from shelfrank.operators.sampling import IS_KEPT, IS_SESSION_PAIR
 from shelfrank.sources.schemas import USER_CONTENT_SEARCH_LOG
 from shelfrank.sources.shop import Shop
 
+# The share of the rows that no session needs which a sample keeps.
 SAMPLE_RATE = 0.2
 
 

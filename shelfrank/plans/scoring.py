@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank import presets
 from shelfrank.columns import FINAL_SCORE, OBJECTIVES, PRODUCT, SESSION, TEST, score_column
@@ -20,6 +19,7 @@ from shelfrank.ranking import scoring
 from shelfrank.ranking.model import Ranker, load_rankers, read_tree_table
 from shelfrank.session import concurrently
 from shelfrank.sources.schemas import TEST_SESSIONS
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 
@@ -82,7 +82,8 @@ def ctr_baseline_lists(
 ) -> DataFrame:
     """Write the lists to serve without a model: products by their past click-through rate."""
     shop = Shop(spark, data_dir)
-    rated = with_past_rate(shop.read(TEST_SESSIONS), shop, presets.CONTENT_SEARCH, "content_ctr")
+    impressions = shop.read(TEST_SESSIONS).select(SESSION, PRODUCT)
+    rated = with_past_rate(impressions, shop, presets.CONTENT_SEARCH, "content_ctr")
     ranked = lists.ranked_lists(rated, "content_ctr")
     return Output(spark, output_dir).write_csv(RANKED_LISTS, ranked, single_file)
 
@@ -104,9 +105,12 @@ def blended(rows: DataFrame, rankers: Sequence[Ranker]) -> DataFrame:
 
 
 def with_past_rate(impressions: DataFrame, shop: Shop, signal: Signal, rate: str) -> DataFrame:
-    """Add one ``rate`` of a signal, as 0 where its log knows nothing."""
+    """Add one ``rate`` of a signal, as 0 where its log knows nothing.
+
+    The rows are stored, because ordering them by session reads them more than once.
+    """
     rates = signal.roll_up(shop.read(signal.log)).select(*signal.keys, rate)
-    return look_up(impressions, rates, signal.keys).withColumn(rate, F.zeroifnull(rate))
+    return materialize(look_up(impressions, rates, signal.keys).fillna(0, [rate]), "rated")
 
 
 def _test_rows_and_rankers(

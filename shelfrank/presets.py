@@ -183,6 +183,8 @@ ENSEMBLE = tuple(
     for ranker in RANKERS.values()
     for member_no, seed in enumerate(range(SEED, SEED + 5), 1)
 )
+
+# What each objective's score weighs in the final one.
 BLEND_WEIGHTS = {"click": 0.25, "order": 0.45, "cart": 0.20, "fav": 0.10}
 
 # The objectives that are tuned and reported on.
@@ -190,6 +192,7 @@ MAIN_OBJECTIVES = ("click", "order")
 MAIN_LABELS = tuple(OBJECTIVE_LABELS[objective] for objective in MAIN_OBJECTIVES)
 TUNED_RANKERS = tuple(RANKERS[objective] for objective in MAIN_OBJECTIVES)
 
+# The values that the search tries for each parameter: 64 combinations.
 TUNING_GRID = {
     "leaves": (31, 63),
     "learning_rate": (0.01, 0.03),

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -62,7 +63,8 @@ def is_local(master: str) -> bool:
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_session(task)) for task in tasks]
         return [future.result() for future in futures]
 
 
