@@ -18,6 +18,7 @@ from shelfrank.sources.scratch import materialize
 LONG_GROUP_SETTING = "spark.shelfrank.longGroupRows"
 LONG_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 1_000
+MAX_TOP_ROWS = 10_000
 
 SLICE = "_slice"
 
@@ -132,12 +133,12 @@ def break_ties(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, lis
 def nth_greatest(rows: DataFrame, key: Sequence[Column], nth: int) -> tuple:
     """The ``nth`` greatest value of a composite key, counting from 1.
 
-    If one task could not hold that many rows, the table is cut into slices. These are only
+    A small ``nth`` is a top-k query. For a larger one the table is cut into slices. These are only
     counted; just the one that holds the answer is sorted.
     """
     names = [f"_key_{place}" for place in range(len(key))]
     keyed, descending = rows.select(*key).toDF(*names), [F.desc(name) for name in names]
-    if nth <= long_group_rows(rows.sparkSession):
+    if nth <= min(MAX_TOP_ROWS, long_group_rows(rows.sparkSession)):
         return tuple(keyed.orderBy(*descending).offset(nth - 1).take(1)[0])
     sliced = cut_into_slices(keyed, [], descending)
     for slice_no, size in sorted(sliced.groupBy(SLICE).count().collect()):

@@ -42,12 +42,13 @@ class Signal:
         rates = {name: smoothed_ratio(*map(F.col, sums)) for name, sums in self.rates.items()}
         return rates | {name: flag(F.col(total) > 0) for name, total in self.flags.items()}
 
-    def roll_up(self, log: DataFrame) -> DataFrame:
+    def roll_up(self, log: DataFrame, *extra: Column) -> DataFrame:
         """The signal table of a batch or stream, in which a null key is a key like any other.
 
-        Tasks sum their rows before the shuffle, so hot keys cost nothing.
+        Tasks sum their rows before the shuffle, so hot keys cost nothing. Any ``extra`` aggregates
+        share that shuffle.
         """
-        return log.groupBy(*self.keys).agg(*self.sums()).withColumns(self.derived())
+        return log.groupBy(*self.keys).agg(*self.sums(), *extra).withColumns(self.derived())
 
     def merge(self, tables: DataFrame, *extra: Column) -> DataFrame:
         """One signal table from the stacked ones of several parts of the log."""

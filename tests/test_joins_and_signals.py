@@ -50,6 +50,11 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, configure):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_null_key_groups_and_null_counters_sum_to_zero(spark):
+    log = small_table(spark, [(None, None, None)] * 2, schemas.CONTENT_SEARCH_LOG.ddl)
+    assert rows_of(presets.CONTENT_SEARCH.roll_up(log, F.count("*"))) == [(None, 0, 0, 2, 0.0)]
+
+
 def test_signals_rolled_up_together_tell_no_rows_from_zero(spark):
     counters = "content_id_hashed string, total_search_impression int, total_search_click int"
     searches = small_table(spark, [("a", None, None)], counters)
