@@ -30,6 +30,7 @@ from shelfrank.functions.text import term_match_features
 from shelfrank.operators import zscores
 from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
+from shelfrank.operators.salting import CrowdedKeys, crowded_keys, look_up_salted
 from shelfrank.operators.signals import Signal, roll_up_together
 from shelfrank.session import concurrently, over_all_cores
 from shelfrank.sources import schemas
@@ -52,7 +53,8 @@ def daily_prices(shop: Shop) -> DataFrame:
 
 def with_daily_prices(impressions: DataFrame, shop: Shop) -> DataFrame:
     """One row per impression and price update of its day, or one with nulls if there is none."""
-    return look_up(impressions.withColumn(DAY, F.to_date(HOUR)), daily_prices(shop), PRICE_KEYS)
+    dated, prices = impressions.withColumn(DAY, F.to_date(HOUR)), daily_prices(shop)
+    return look_up_salted(dated, prices, PRICE_KEYS, crowded_keys(prices, PRICE_KEYS))
 
 
 def available_signals(shop: Shop, signals: Sequence[Signal] = presets.SIGNALS) -> list[Signal]:
@@ -84,10 +86,17 @@ def with_signals(impressions: DataFrame, shop: Shop, signals: Sequence[Signal])
 class Lookups:
     """Everything that features take from outside the impressions, as one table per join key.
 
-    Merging the smaller tables first leaves the impressions five joins rather than ten.
+    Merging the smaller tables first leaves the impressions five joins rather than ten. Only the
+    prices can have several rows per key.
     """
 
     tables: Mapping[Keys, DataFrame]
+    crowded_prices: CrowdedKeys
+
+    @classmethod
+    def from_tables(cls, tables: Mapping[Keys, DataFrame]) -> "Lookups":
+        """The lookups in ``tables``, whose prices come straight from files."""
+        return cls(tables, crowded_keys(tables[PRICE_KEYS], PRICE_KEYS))
 
     @classmethod
     def of(cls, shop: Shop, wanted: Sequence[str] = presets.FEATURES) -> "Lookups":
@@ -98,12 +107,27 @@ class Lookups:
         for keys, table in _METADATA.items():
             known = shop.read(table)
             tables[keys] = known.join(tables[keys], [*keys], "full") if keys in tables else known
-        return cls({**tables, PRICE_KEYS: daily_prices(shop)})
+        return cls.from_tables({**tables, PRICE_KEYS: daily_prices(shop)})
 
     def add_to(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Join the table with these keys, if there is one."""
+        if keys == PRICE_KEYS:
+            return look_up_salted(rows, self.tables[keys], keys, self.crowded_prices)
         return look_up(rows, self.tables.get(keys), keys)
 
+    def narrowed_to(self, impressions: DataFrame) -> "Lookups":
+        """Only the keys that a few ``impressions`` need.
+
+        A left join cannot broadcast its left side, however small. These semi joins can, which
+        spares the large tables a shuffle.
+        """
+        dated = impressions.withColumn(DAY, F.to_date(HOUR))
+        tables = {
+            keys: look_up(table, dated.select(*keys).distinct(), keys, "left_semi")
+            for keys, table in self.tables.items()
+        }
+        return Lookups(tables, self.crowded_prices)
+
 
 def raw_features(
     impressions: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank import presets
-from shelfrank.columns import DAY, FINAL_SCORE, HOUR, PREDICTION, SESSION, SIDE, TEST, TRAIN
+from shelfrank.columns import FINAL_SCORE, PREDICTION, SESSION, SIDE, TEST, TRAIN
 from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.lists import ranked_lists
@@ -43,14 +43,8 @@ class _ListMaker:
 
     def lists_of(self, impressions: DataFrame) -> DataFrame:
         """The lists of whole sessions, whose rows are stored and so of a known size."""
-        # A left join cannot broadcast its left side. Cutting each lookup down to the few keys at
-        # hand can, and spares every batch a shuffle of all the lookups.
-        dated = impressions.withColumn(DAY, F.to_date(HOUR))
-        narrowed = {
-            keys: look_up(table, dated.select(*keys).distinct(), keys, "left_semi")
-            for keys, table in self.lookups.tables.items()
-        }
-        raw = raw_features(impressions.withColumn(SIDE, F.lit(TEST)), Lookups(narrowed))
+        lookups = self.lookups.narrowed_to(impressions)
+        raw = raw_features(impressions.withColumn(SIDE, F.lit(TEST)), lookups)
         rows = self.imputer.transform(materialize(raw, "features"))
         return ranked_lists(blended(rows, self.rankers), FINAL_SCORE)
 
@@ -97,7 +91,7 @@ def _static_inputs(shop: Shop, output_dir: str) -> tuple[Lookups, Imputer]:
         names = files.list_names(spark, output.path(_LOOKUPS))
         reads = [partial(spark.read.parquet, output.path(f"{_LOOKUPS}/{name}")) for name in names]
         keys = [tuple(name.split(_KEY_SEPARATOR)) for name in names]
-        lookups = Lookups(dict(zip(keys, concurrently(spark, reads))))
+        lookups = Lookups.from_tables(dict(zip(keys, concurrently(spark, reads))))
         return lookups, Imputer.load(spark, output.path(FILL_VALUES))
 
     tables = Lookups.of(shop).tables
@@ -105,7 +99,7 @@ def _static_inputs(shop: Shop, output_dir: str) -> tuple[Lookups, Imputer]:
         partial(output.write_table, f"{_LOOKUPS}/{_KEY_SEPARATOR.join(keys)}", table)
         for keys, table in tables.items()
     ]
-    lookups = Lookups(dict(zip(tables, concurrently(spark, writes))))
+    lookups = Lookups.from_tables(dict(zip(tables, concurrently(spark, writes))))
     train = raw_features(shop.impressions([TRAIN]), lookups)
     features = [name for name in presets.FEATURES if name in train.columns]
     with_medians = [name for name in features if name in presets.MEDIAN_FILLED]

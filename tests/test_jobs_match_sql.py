@@ -25,6 +25,8 @@ from shelfrank.plans import (
     signals,
     signals_sql,
 )
+from shelfrank.plans.feature_set import Lookups
+from shelfrank.sources.shop import Shop
 from tests.made_up_shop import write_made_up_shop
 from tests.support import assert_same_table, sql_result
 
@@ -110,7 +112,9 @@ def test_on_the_sample_shop(spark, sample_shop, job):
 def test_with_the_plans_for_large_tables(spark, odd_shop, configure, job):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure(LONG_GROUP_SETTING, 4)
+    configure("spark.sql.files.openCostInBytes", 2_000)
+    configure(LONG_GROUP_SETTING, 3)
+    assert Lookups.of(Shop(spark, odd_shop), wanted=()).crowded_prices
     assert_same_table(job(spark, odd_shop), sql_result(odd_shop, SQL_OF[job]))
 
 

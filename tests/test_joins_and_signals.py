@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfrank import presets
 from shelfrank.operators.joins import look_up
+from shelfrank.operators.ordering import LONG_GROUP_SETTING
+from shelfrank.operators.salting import crowded_keys, look_up_salted
 from shelfrank.operators.signals import roll_up_together
 from shelfrank.plans import pair_log, signals
 from shelfrank.session import small_table
@@ -50,6 +52,17 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, configure):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_salting_a_crowded_lookup_changes_no_row(spark, configure):
+    configure(LONG_GROUP_SETTING, 2)
+    rows = small_table(spark, zip(["hot", "hot", "mild", "unknown", None]), "key string")
+    entries = [("hot", 1)] * 40 + [("hot", None), ("mild", 2), ("mild", 3), *[(None, 4)] * 9]
+    table = small_table(spark, entries, "key string, value int")
+    crowded = crowded_keys(table, ["key"])
+    assert list(crowded.values()) == [21]
+    salted = look_up_salted(rows, table, ["key"], crowded)
+    assert rows_of(salted) == rows_of(rows.join(table, "key", "left"))
+
+
 def test_a_null_key_groups_and_null_counters_sum_to_zero(spark):
     log = small_table(spark, [(None, None, None)] * 2, schemas.CONTENT_SEARCH_LOG.ddl)
     assert rows_of(presets.CONTENT_SEARCH.roll_up(log, F.count("*"))) == [(None, 0, 0, 2, 0.0)]
