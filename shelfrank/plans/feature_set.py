@@ -4,7 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.salting import CrowdedKeys, crowded_keys, look_up_salted
 from shelfrank.operators.signals import Signal, roll_up_together
-from shelfrank.session import concurrently, over_all_cores
+from shelfrank.session import over_all_cores
 from shelfrank.sources import schemas
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
@@ -43,6 +43,9 @@ Keys = tuple[str, ...]
 
 PRICE_KEYS = (PRODUCT, DAY)
 
+# The keys of up to this many impressions may be broadcast to filter the logs.
+FEW_IMPRESSIONS = 500_000
+
 _METADATA = {(PRODUCT,): schemas.CONTENT_METADATA, (USER,): schemas.USER_METADATA}
 
 
@@ -63,15 +66,21 @@ def available_signals(shop: Shop, signals: Sequence[Signal] = presets.SIGNALS) -
     return [signal for signal in signals if signal.log in logs]
 
 
-def signals_by_key(shop: Shop, signals: Iterable[Signal]) -> dict[Keys, DataFrame]:
-    """The signals as one table per distinct key."""
+def signals_by_key(
+    shop: Shop, signals: Iterable[Signal], few: DataFrame | None = None
+) -> dict[Keys, DataFrame]:
+    """The signals as one table per distinct key, only for the keys of a ``few`` rows if given."""
+
+    def log_of(signal: Signal) -> DataFrame:
+        log, keys = shop.read(signal.log), list(signal.keys)
+        if few is None:
+            return log
+        return log.join(F.broadcast(few.select(*keys).distinct()), keys, "left_semi")
+
     by_key = defaultdict(list)
     for signal in signals:
         by_key[signal.keys].append(signal)
-    return {
-        keys: roll_up_together(same_key, [shop.read(signal.log) for signal in same_key])
-        for keys, same_key in by_key.items()
-    }
+    return {keys: roll_up_together(same, list(map(log_of, same))) for keys, same in by_key.items()}
 
 
 def with_signals(impressions: DataFrame, shop: Shop, signals: Sequence[Signal]) -> DataFrame:
@@ -99,11 +108,16 @@ class Lookups:
         return cls(tables, crowded_keys(tables[PRICE_KEYS], PRICE_KEYS))
 
     @classmethod
-    def of(cls, shop: Shop, wanted: Sequence[str] = presets.FEATURES) -> "Lookups":
-        """The lookups for the ``wanted`` features, without those of missing or empty logs."""
+    def of(
+        cls, shop: Shop, wanted: Sequence[str] = presets.FEATURES, few: DataFrame | None = None
+    ) -> "Lookups":
+        """The lookups for the ``wanted`` features, without those of missing or empty logs.
+
+        If only a ``few`` impressions need them, no other log rows are shuffled.
+        """
         needed = [s for s in presets.SIGNALS if not set(wanted).isdisjoint(s.value_columns)]
         shop.open([*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS, *(s.log for s in needed)])
-        tables = signals_by_key(shop, available_signals(shop, needed))
+        tables = signals_by_key(shop, available_signals(shop, needed), few)
         for keys, table in _METADATA.items():
             known = shop.read(table)
             tables[keys] = known.join(tables[keys], [*keys], "full") if keys in tables else known
@@ -123,7 +137,7 @@ class Lookups:
         """
         dated = impressions.withColumn(DAY, F.to_date(HOUR))
         tables = {
-            keys: look_up(table, dated.select(*keys).distinct(), keys, "left_semi")
+            keys: table.join(dated.select(*keys).distinct(), [*keys], "left_semi")
             for keys, table in self.tables.items()
         }
         return Lookups(tables, self.crowded_prices)
@@ -171,8 +185,10 @@ def shop_features(
     literal_terms: bool = False,
 ) -> DataFrame:
     """``raw_features`` of the shop's own impressions."""
-    inputs = [partial(shop.impressions, sides), partial(Lookups.of, shop, wanted)]
-    return raw_features(*concurrently(shop.spark, inputs), wanted, literal_terms)
+    impressions = shop.impressions(sides)
+    are_few = TRAIN not in sides and impressions.count() <= FEW_IMPRESSIONS
+    lookups = Lookups.of(shop, wanted, impressions if are_few else None)
+    return raw_features(impressions, lookups, wanted, literal_terms)
 
 
 class FeatureSet:

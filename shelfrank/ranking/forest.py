@@ -5,6 +5,7 @@ Passing rows down a level of many trees is then a few bit operations on those ma
 three times faster than comparing the rows at every node.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -32,16 +33,23 @@ class Forest:
 
     def leaf_values(self, columns: Columns, rows: int) -> Iterator[np.ndarray]:
         """For each tree in turn, the value of the leaf that each row reaches."""
+        passing = self._passing(columns, rows)
+        for grove in self._groves:
+            yield from grove.leaf_values(passing, rows)
+
+    def _passing(self, columns: Columns, rows: int) -> np.ndarray:
+        """For each test, the mask of the rows that are at most its threshold."""
         word, bit = np.divmod(np.arange(rows, dtype=np.uint64), 64)
-        passing = np.zeros((len(self._thresholds), -(-rows // 64)), np.uint64)
-        for feature, start, count in zip(*np.unique(self._features, True, return_counts=True)):
+        passing = np.zeros((len(self._thresholds), math.ceil(rows / 64)), np.uint64)
+        runs = np.unique(self._features, return_index=True, return_counts=True)
+        for feature, start, count in zip(*runs):
+            # Mark each row at the lowest threshold that it passes; it passes all higher ones too.
             masks, thresholds = passing[start:][:count], self._thresholds[start:][:count]
             first_passed = np.searchsorted(thresholds, columns[feature])
             cell = np.minimum(first_passed, count - 1) * masks.shape[1] + word.view(np.int64)
             np.add.at(masks.ravel(), cell, (first_passed < count) << bit)
             np.bitwise_or.accumulate(masks, out=masks)
-        for grove in self._groves:
-            yield from grove.leaf_values(passing, rows)
+        return passing
 
 
 class _Grove:
@@ -55,6 +63,7 @@ class _Grove:
         for number, tree in enumerate(trees):
             nodes = range(self._places, self._places + len(tree.threshold))
             leaves = range(number << self._leaf_bits, self._leaves)[: len(tree.leaf_value)]
+            # A negative child counts from the end of this list, where its leaf lies.
             place = [*nodes, *reversed(leaves)]
             for node, depth in tree.top_down():
                 test = test_numbers[tree.split_feature[node], tree.threshold[node]]
@@ -73,8 +82,9 @@ class _Grove:
             reached[right] = arrived ^ passed
 
         # The rows in the upper half of a tree's leaves are those whose leaf number starts with 1.
-        masks = reached[: self._leaves].reshape(len(self._values), -1, passing.shape[1])
-        leaf = np.zeros((len(self._values), rows), np.min_scalar_type(masks.shape[1] - 1))
+        trees, leaves = len(self._values), 1 << self._leaf_bits
+        masks = reached[: self._leaves].reshape(trees, leaves, passing.shape[1])
+        leaf = np.zeros((trees, rows), np.min_scalar_type(leaves - 1))
         for _ in range(self._leaf_bits):
             lower, upper = np.split(masks, 2, axis=1)
             in_upper = np.bitwise_or.reduce(upper, axis=1).astype("<u8", copy=False).view(np.uint8)

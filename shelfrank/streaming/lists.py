@@ -40,11 +40,13 @@ class _ListMaker:
     rankers: Sequence[Ranker]
     lookups: Lookups
     imputer: Imputer
+    literal_terms: bool
 
     def lists_of(self, impressions: DataFrame) -> DataFrame:
         """The lists of whole sessions, whose rows are stored and so of a known size."""
         lookups = self.lookups.narrowed_to(impressions)
-        raw = raw_features(impressions.withColumn(SIDE, F.lit(TEST)), lookups)
+        marked = impressions.withColumn(SIDE, F.lit(TEST))
+        raw = raw_features(marked, lookups, literal_terms=self.literal_terms)
         rows = self.imputer.transform(materialize(raw, "features"))
         return ranked_lists(blended(rows, self.rankers), FINAL_SCORE)
 
@@ -55,6 +57,7 @@ def stream_ranked_lists(
     data_dir: str,
     output_dir: str,
     rankers_path: str | None = None,
+    literal_terms: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
@@ -63,7 +66,8 @@ def stream_ranked_lists(
     The first run stores the shop's lookups and training medians; restarts use the same ones.
     """
     shop = Shop(spark, data_dir)
-    maker = _ListMaker(saved_rankers(shop, rankers_path), *_static_inputs(shop, output_dir))
+    rankers = saved_rankers(shop, rankers_path)
+    maker = _ListMaker(rankers, *_static_inputs(shop, output_dir), literal_terms)
     history = KeyedTable(spark, f"{output_dir}/impressions", TEST_SESSIONS.ddl, keep_all)
     lists = stored_lists(spark, output_dir)
 

@@ -12,6 +12,7 @@ from shelfrank.operators.ordering import LONG_GROUP_SETTING
 from shelfrank.operators.salting import crowded_keys, look_up_salted
 from shelfrank.operators.signals import roll_up_together
 from shelfrank.plans import pair_log, signals
+from shelfrank.plans.feature_set import Lookups
 from shelfrank.session import small_table
 from shelfrank.sources import schemas
 from shelfrank.sources.schemas import SchemaError
@@ -42,14 +43,18 @@ def test_keys_of_different_types_are_refused(spark):
         look_up(spark.range(1), small_table(spark, [(0,)], "id int"), ["id"])
 
 
-def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, configure):
+@pytest.mark.parametrize("narrowed", [False, True])
+def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, configure, narrowed):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.shuffle.partitions", 64)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    facts = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "hash(id) AS load")
-    joined = look_up(facts, facts.groupBy("key").count(), ["key"])
-    assert "skew=true" in executed_plan(joined)
+    facts = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS key", "timestamp_seconds(hash(id)) AS ts_hour"
+    )
+    lookups = Lookups({("key",): facts.groupBy("key").count()}, {})
+    lookups = lookups.narrowed_to(facts) if narrowed else lookups
+    assert "skew=true" in executed_plan(lookups.add_to(facts, "key"))
 
 
 def test_salting_a_crowded_lookup_changes_no_row(spark, configure):

@@ -39,6 +39,13 @@ def test_features_need_no_python_window_product_or_forced_broadcast(spark, odd_s
         assert unused not in plan
 
 
+def test_a_few_test_sessions_cut_the_logs_down_before_any_shuffle(spark, odd_shop, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    steps = executed_plan(shop_features(Shop(spark, odd_shop), ["test"])).splitlines()
+    scan = next(at for at, step in enumerate(steps) if "user_content_search_log" in step)
+    assert "LeftSemi" in next(step for step in steps[scan::-1] if re.search("Join|Exchange", step))
+
+
 def test_scoring_is_one_python_pass_without_a_shuffle(spark, odd_shop):
     plan = executed_plan(scoring.ensemble_blend_scores(spark, odd_shop))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -62,7 +62,7 @@ def test_the_heads_of_its_parts_give_a_long_sessions_ndcg(parts):
     assert Quality.of(tally) == (pytest.approx(expected or 0, abs=1e-12), expected is not None)
 
 
-@pytest.mark.parametrize("rows", [1, 63, 64, 65, 300])
+@pytest.mark.parametrize("rows", [0, 1, 63, 64, 65, 300])
 def test_trees_and_forests_lead_each_row_to_its_leaf(rows):
     draw = random.Random(rows)
     trees = [random_tree(draw, size, "abc") for size in [1, 2, 3, 17, 64, 65, 300, *[5] * 20]]
