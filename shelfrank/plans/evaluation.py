@@ -36,6 +36,7 @@ from shelfrank.ranking.early_stopping import PATIENCE, judge_curve
 from shelfrank.ranking.model import Ranker, load_rankers
 from shelfrank.session import concurrently, small_table
 from shelfrank.sources.schemas import TRAIN_SESSIONS, USER_METADATA
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 
@@ -175,7 +176,9 @@ def trim_saved_rankers(
     verdicts = small_table(spark, rows, schema)
     trees, ranker = saved_trees(Shop(spark, data_dir), rankers_path), ["objective", "member_no"]
     kept = trees.join(verdicts, ranker).where(F.col("round_no") <= F.col("best_round"))
-    written = Output(spark, output_dir).write_table(RANKERS, kept.select(*trees.columns))
+    # Stored first, because the result may replace the very table that it is cut from.
+    trimmed = materialize(kept.select(*trees.columns), "trees")
+    written = Output(spark, output_dir).write_table(RANKERS, trimmed)
     return verdicts.join(written.groupBy(ranker).agg(F.count("*").alias("trees_kept")), ranker)
 
 

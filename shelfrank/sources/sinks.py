@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.sources import files
 from shelfrank.sources.scratch import new_path
 
 logger = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ class Output:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return what was written."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self._replaceable(name))
         logger.info("Wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
@@ -33,6 +34,13 @@ class Output:
         """
         dialect = {"header": True, "escape": '"'}
         parts = rows.repartition(1) if single_file else rows
-        parts.write.mode("overwrite").options(**dialect).csv(self.path(name))
+        parts.write.mode("overwrite").options(**dialect).csv(self._replaceable(name))
         logger.info("Wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).options(**dialect).csv(self.path(name))
+
+    def _replaceable(self, name: str) -> str:
+        """The result's path, provided that it holds nothing but the files of a Spark write."""
+        names = files.list_names(self.spark, self.path(name))
+        if foreign := [entry for entry in names if not entry.startswith(("part-", "_", "."))]:
+            raise FileExistsError(f"Will not replace {self.path(name)}, which holds {foreign[0]}")
+        return self.path(name)

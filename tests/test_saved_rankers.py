@@ -32,7 +32,9 @@ def test_ablation_matches_scoring_row_by_row(spark, odd_shop, odd_splits):
 
 def test_trimmed_rankers_keep_their_first_trees_unchanged(spark, odd_shop, odd_splits, tmp_path):
     path = f"{odd_shop}/ranker_trees.parquet"
-    verdicts = evaluation.trim_saved_rankers(spark, odd_splits, path, tmp_path, 2).collect()
+    in_place = f"{tmp_path}/ranker_trees.parquet"
+    spark.read.parquet(path).write.parquet(in_place)
+    verdicts = evaluation.trim_saved_rankers(spark, odd_splits, in_place, tmp_path, 2).collect()
     assert any(row.stopped_early for row in verdicts)
     best = {(row.objective, row.member_no): row.best_round for row in verdicts}
     written = pq.read_table(tmp_path / "ranker_trees.parquet").sort_by("tree_id")
