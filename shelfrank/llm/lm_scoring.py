@@ -24,9 +24,8 @@ _SCORES = (
 )
 # About one n-gram in a million shares its counts with another.
 _SPARE_BITS = 20
-# Stand-ins for word hashes, and the keys under which two corpus figures are pooled with the n-grams.
-_BOUNDARY, _UNKNOWN = np.uint64(1), np.uint64(2)
-_TOKEN_COUNT, _VOCABULARY_SIZE = np.uint64(3), np.uint64(4)
+# Two stand-ins for word hashes, and two keys under which corpus figures are pooled with the n-grams.
+_BOUNDARY, _UNKNOWN, _TOKEN_COUNT, _VOCABULARY_SIZE = chain_hash(np.arange(4, dtype=np.uint64), 1)
 _WHOLE_WORD = 1 << 24
 _BACKGROUND, _TARGET = 0, 1
 
