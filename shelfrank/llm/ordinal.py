@@ -6,11 +6,15 @@ probability of a level above ``k`` is ``sigmoid(s - t[k])``.
 
 from collections import deque
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS = 300
+_MAX_ROUNDS = 25
+_NEW_WEIGHTS = 200
+_SLACK = 0.05
+_MAX_STEPS = 100
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
 
@@ -27,6 +31,13 @@ class SparseRows(NamedTuple):
         """Each row's weighted sum."""
         return np.bincount(self.rows, weights[self.slots] * self.values, self.n_rows)
 
+    def only(self, slots: np.ndarray, scales: np.ndarray) -> "SparseRows":
+        """The columns of these rising slots, numbered from 0 and multiplied by their scales."""
+        entries = np.flatnonzero(np.isin(self.slots, slots, kind="table"))
+        columns = np.searchsorted(slots, self.slots[entries])
+        values = self.values[entries] * scales[columns]
+        return SparseRows(self.n_rows, self.rows[entries], columns, values)
+
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Column ``k`` is the probability of level ``k`` or higher: first all ones, last all zeros."""
@@ -40,19 +51,27 @@ def fit_cumulative_link(
     """The weights and thresholds of the greatest likelihood, less ``l1`` per unit of weight.
 
     ``levels`` count from 0. Thresholds are fitted as the first one and the logarithms of their
-    gaps, which keeps them in order.
+    gaps, which keeps them in order. Few weights end up other than zero, so each round fits only
+    those that are, together with the most promising others, until no other is worth its penalty.
     """
-    # No row pulls on a weight by more than its value, so these weights are sure to stay zero.
-    can_move = np.bincount(features.slots, np.abs(features.values), n_slots) > l1
-    entries, n_weights = can_move[features.slots], int(can_move.sum())
-    slots = (np.cumsum(can_move) - 1)[features.slots[entries]]
-    features = SparseRows(features.n_rows, features.rows[entries], slots, features.values[entries])
-
-    penalty = np.concatenate([np.full(n_weights, l1), np.zeros(levels.max(initial=0))])
-    best = _minimize(lambda point: negative_log_likelihood(point, features, levels), penalty)
-    weights = np.zeros(n_slots)
-    weights[can_move] = best[:n_weights]
-    return weights, np.cumsum(_gaps(best[n_weights:]))
+    norms = np.sqrt(np.bincount(features.slots, features.values**2, n_slots))
+    weights, spacing = np.zeros(n_slots), np.zeros(levels.max(initial=0))
+    newcomers = np.zeros(0, np.int64)
+    for _ in range(_MAX_ROUNDS):
+        active = np.union1d(np.flatnonzero(weights), newcomers)
+        scales = np.sqrt(features.n_rows) / norms[active]
+        loss = partial(negative_log_likelihood, features=features.only(active, scales), levels=levels)
+        penalty = np.append(l1 * scales, np.zeros_like(spacing))
+        best = _minimize(loss, penalty, np.append(weights[active] / scales, spacing))
+        weights[active], spacing = best[: len(active)] * scales, best[len(active) :]
+
+        _, gradient = negative_log_likelihood(np.append(weights, spacing), features, levels)
+        excess = np.abs(gradient[:n_slots]) - l1
+        worthy = np.flatnonzero((weights == 0) & (excess > _SLACK * l1))
+        newcomers = worthy[np.argsort(-excess[worthy] / norms[worthy], kind="stable")[:_NEW_WEIGHTS]]
+        if not len(newcomers):
+            break
+    return weights, np.cumsum(_gaps(spacing))
 
 
 def negative_log_likelihood(
@@ -79,11 +98,12 @@ def _gaps(spacing: np.ndarray) -> np.ndarray:
 
 
 def _minimize(
-    smooth: Callable[[np.ndarray], tuple[float, np.ndarray]], penalty: np.ndarray
+    smooth: Callable[[np.ndarray], tuple[float, np.ndarray]], penalty: np.ndarray, point: np.ndarray
 ) -> np.ndarray:
     """The minimum of ``smooth(x) + penalty @ abs(x)``, by OWL-QN (Andrew and Gao, 2007)."""
-    point, history = np.zeros(len(penalty)), deque(maxlen=_REMEMBERED_STEPS)
+    history = deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = smooth(point)
+    value += _dot(penalty, np.abs(point))
     for _ in range(_MAX_STEPS):
         at_zero = np.sign(gradient) * np.maximum(np.abs(gradient) - penalty, 0)
         slope = np.where(point == 0, at_zero, gradient + penalty * np.sign(point))
@@ -96,14 +116,14 @@ def _minimize(
             trial = point + step * direction
             trial[(trial * point < 0) & (penalty > 0)] = 0
             trial_value, trial_gradient = smooth(trial)
-            trial_value += penalty @ np.abs(trial)
-            if trial_value < value + 1e-4 * min(0, slope @ (trial - point)):
+            trial_value += _dot(penalty, np.abs(trial))
+            if trial_value < value + 1e-4 * min(0, _dot(slope, trial - point)):
                 break
         else:
             break
         moved, turned = trial - point, (trial_gradient - gradient) * (trial != point)
-        if moved @ turned > 0:
-            history.append((moved, turned))
+        if (curvature := _dot(moved, turned)) > 0:
+            history.append((moved, turned, curvature))
         gain, point, value, gradient = value - trial_value, trial, trial_value, trial_gradient
         if gain < _TOLERANCE * value:
             break
@@ -113,13 +133,18 @@ def _minimize(
 def _inverse_curvature_times(slope: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion of limited-memory BFGS."""
     if not history:
-        return slope / np.linalg.norm(slope)
+        return slope / np.sqrt(_dot(slope, slope))
     result, shares = slope.copy(), []
-    for moved, turned in reversed(history):
-        shares.append(moved @ result / (moved @ turned))
+    for moved, turned, curvature in reversed(history):
+        shares.append(_dot(moved, result) / curvature)
         result -= shares[-1] * turned
-    moved, turned = history[-1]
-    result *= moved @ turned / (turned @ turned)
-    for (moved, turned), share in zip(history, reversed(shares), strict=True):
-        result += (share - turned @ result / (moved @ turned)) * moved
+    _, turned, curvature = history[-1]
+    result *= curvature / _dot(turned, turned)
+    for (moved, turned, curvature), share in zip(history, reversed(shares), strict=True):
+        result += (share - _dot(turned, result) / curvature) * moved
     return result
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product, without BLAS, whose rounding depends on its number of threads."""
+    return np.einsum("i,i", one, other)

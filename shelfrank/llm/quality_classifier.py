@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import opens_run, owners, tally
 from shelfrank.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabilities
-from shelfrank.llm.texts import ALPHANUMERIC, Texts, chain_hash, text_function
+from shelfrank.llm.texts import ALPHANUMERIC, Texts, chain_hash, hash_strings, text_function
 
 HASH_BITS = 20
 
@@ -18,8 +18,9 @@ _SHAPES = bytes.maketrans(
     b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789" + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
-# A shape that all words of a text have weighs as much as this many distinct words.
-_SHAPE_WEIGHT = 8.0
+_BEGINNING_BYTES = (4, 6, 8)
+# Counts are taken per this many words, so that long and short texts are on one scale.
+_RATE_WORDS = 300
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_rated: int = 10_000, l1: float = 1.0
+    docs: DataFrame, ratings: DataFrame, max_rated: int = 5_000, l1: float = 1.0
 ) -> QualityModel:
     """Fit a model to ``ratings`` (``doc_id`` and a numeric ``grade``) of some of the documents.
 
@@ -107,36 +108,33 @@ def grade_documents(
 
 
 def hashed_features(texts: Texts) -> SparseRows:
-    """Which words each text holds, and the share of each word shape in it.
+    """How common each word, word beginning and word shape is in each text.
 
-    A shape is the kind of a word's first and last character, and whether it repeats the word before.
+    Beginnings let the inflections of a word share a weight. A shape is the kind of a word's first
+    and last character, and whether it repeats the word before.
     """
     words = texts.lower().words(ALPHANUMERIC)
-    word_rows, word_slots, _ = _count_slots(owners(words.offsets), words.hashes())
+    rows, hashes = [owners(words.offsets)], [words.hashes()]
+    for size in _BEGINNING_BYTES:
+        longer = np.flatnonzero(words.lengths > size)
+        rows.append(rows[0][longer])
+        hashes.append(hash_strings(words.raw, words.starts[longer], np.full(len(longer), size)))
 
     tokens, kinds = texts.words(), texts.classes(_SHAPES)
-    text_of = owners(tokens.offsets)
-    shapes = opens_run(text_of, tokens.hashes()).astype(np.uint64)
+    rows.append(owners(tokens.offsets))
+    shapes = opens_run(rows[-1], tokens.hashes()).astype(np.uint64)
     for place in (tokens.starts, tokens.starts + tokens.lengths - 1):
         shapes = chain_hash(shapes, kinds[place])
-    shape_rows, shape_slots, counts = _count_slots(text_of, shapes)
-    shares = counts / np.diff(tokens.offsets)[shape_rows]
-    return SparseRows(
-        len(texts),
-        np.concatenate([word_rows, shape_rows]),
-        np.concatenate([word_slots, shape_slots]),
-        np.concatenate([np.ones(len(word_rows)), _SHAPE_WEIGHT * shares]),
-    )
-
 
-def _count_slots(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells, counts = tally(rows << HASH_BITS | (hashes >> 64 - HASH_BITS).view(np.int64))
-    return cells >> HASH_BITS, cells & (1 << HASH_BITS) - 1, counts
+    slots = (np.concatenate([*hashes, shapes]) >> 64 - HASH_BITS).view(np.int64)
+    cells, counts = tally(np.concatenate(rows) << HASH_BITS | slots)
+    rows, slots = cells >> HASH_BITS, cells & (1 << HASH_BITS) - 1
+    rates = _RATE_WORDS * counts / np.diff(tokens.offsets)[rows]
+    return SparseRows(len(texts), rows, slots, np.log1p(rates))
 
 
 def _feature_lists(texts: Texts) -> pa.Array:
     features = hashed_features(texts)
-    order = np.argsort(features.rows, kind="stable")
-    columns = [features.slots[order].astype(np.int32), features.values[order].astype(np.float32)]
-    offsets = np.searchsorted(features.rows[order], np.arange(len(texts) + 1))
+    columns = [features.slots.astype(np.int32), features.values.astype(np.float32)]
+    offsets = np.searchsorted(features.rows, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["slot", "value"]))
