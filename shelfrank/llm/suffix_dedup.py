@@ -60,8 +60,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 <
     A null text is empty. Rows with the same id are in the order of their texts, so one of several
     repeated rows keeps its text. Rows without an id come last. An empty table gives no rows.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
+    if min_bytes < 2:
+        raise ValueError("min_bytes must be 2 or more")
     shards = Shards(docs, shard_bytes)
     anchor_bytes = min(_MAX_ANCHOR_BYTES, (min_bytes + 2) // 3)
     n_segments = 2 * shards.text_bytes // (min_bytes - anchor_bytes + 2)
