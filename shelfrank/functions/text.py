@@ -1,9 +1,14 @@
 """Matching a search term against a product's tags."""
 
-from pyspark.sql import Column
+import re
+
+import pyarrow as pa
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import flag
+from shelfrank.shipping import ship_package
 
 # Characters that make a term mean something other than itself when it is read as a pattern.
 _PATTERN_SIGNS = r"[\\^$.|?*+()\[\]{}]"
@@ -11,26 +16,51 @@ _PATTERN_SIGNS = r"[\\^$.|?*+()\[\]{}]"
 # Only a line feed ends a line, and classes such as \w cover all of Unicode.
 _PATTERN_FLAGS = "(?dU)"
 
+# What Java's engine cannot be given. It recurses for every turn of a repeated group, which
+# overflows the stack on long tags, and it departs from Perl on a lone brace and on brackets and
+# "&&" within a class.
+_BEYOND_JAVA = r"(?s)(\)|\\[RX])[*+]|\{|\[.*(\[|&&)"
+
+# An escape or a counted repetition, or else a brace that is plain text.
+_BRACES = re.compile(r"(\\[pPN]\{[^}]*\}|\\.|\{\d+,?\d*\}|\{,\d+\})|\{", re.DOTALL)
+
 
-def matches_pattern(text: Column, pattern: Column) -> Column:
+def needs_python(rows: DataFrame, term: str) -> bool:
+    """Whether any row's term is a pattern that the JVM cannot match. If so, prepare the workers."""
+    if rows.where(F.col(term).rlike(_BEYOND_JAVA)).isEmpty():
+        return False
+    ship_package(rows.sparkSession)
+    return True
+
+
+def matches_pattern(text: Column, pattern: Column, with_python: bool = True) -> Column:
     """Whether the regular expression matches anywhere in ``text``; null if it is malformed.
 
-    ``regexp_like`` fails the whole job on a malformed pattern, so each is first compiled on
-    trial. Most terms are plain words; they take a substring search and are never compiled.
+    Most terms are plain words; they take a substring search and are never compiled.
+    ``regexp_like`` fails the whole job on a malformed pattern, so each is first compiled on trial.
+    The rare pattern that is beyond Java goes to Python, which gets nulls for all other rows. Where
+    ``needs_python`` has found no such pattern, ``with_python`` can be turned off.
     """
     flagged = F.concat(F.lit(_PATTERN_FLAGS), pattern)
     compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), flagged)
-    return F.when(pattern.rlike(_PATTERN_SIGNS), F.regexp_like(text, compiled)).otherwise(
-        F.contains(text, pattern)
-    )
+    found = F.when(~pattern.rlike(_PATTERN_SIGNS), F.contains(text, pattern))
+    if with_python:
+        is_beyond, search = pattern.rlike(_BEYOND_JAVA), F.arrow_udf(_search_rows, "boolean")
+        found = found.when(is_beyond, search(F.when(is_beyond, text), F.when(is_beyond, pattern)))
+    return found.otherwise(F.regexp_like(text, compiled))
 
 
-def term_match_features(term: Column, tags: Column, literal: bool = False) -> dict[str, Column]:
+def term_match_features(
+    term: Column, tags: Column, literal: bool = False, with_python: bool = True
+) -> dict[str, Column]:
     """Whether the term occurs in the tags between plain spaces, and whether it occurs at all.
 
     The term is a regular expression unless ``literal`` is set. Case and Unicode form matter.
     """
-    occurs = F.contains if literal else matches_pattern
+
+    def occurs(text: Column, wanted: Column) -> Column:
+        return F.contains(text, wanted) if literal else matches_pattern(text, wanted, with_python)
+
     return {
         "term_exact_word_match": flag(occurs(_padded(tags), _padded(term))),
         "term_in_cv_tags": flag(occurs(tags, term)),
@@ -39,3 +69,18 @@ def term_match_features(term: Column, tags: Column, literal: bool = False) -> di
 
 def _padded(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _search_rows(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+    if patterns.null_count == len(patterns):
+        return pa.nulls(len(patterns), pa.bool_())
+    return pa.array(map(_search, texts.to_pylist(), patterns.to_pylist()), pa.bool_())
+
+
+def _search(text: str | None, pattern: str | None) -> bool | None:
+    if text is None or pattern is None:
+        return None
+    try:
+        return bool(regex.search(_BRACES.sub(lambda found: found[1] or r"\{", pattern), text))
+    except (regex.error, RecursionError):
+        return None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank import presets
 from shelfrank.columns import HOUR, PRODUCT, SESSION, SIDE, TERM, USER
 from shelfrank.functions import features
-from shelfrank.functions.text import term_match_features
+from shelfrank.functions.text import needs_python, term_match_features
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.zscores import with_zscores
 from shelfrank.plans.feature_set import with_daily_prices, with_signals
@@ -80,7 +80,8 @@ def session_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _term_matches(shop: Shop, literal: bool) -> DataFrame:
     rows = look_up(over_all_cores(shop.impressions()), shop.read(CONTENT_METADATA), [PRODUCT])
-    matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal)
+    with_python = not literal and needs_python(shop.impressions(), TERM)
+    matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal, with_python)
     return rows.withColumns(matches).select(*_IDS, TERM, *matches)
 
 

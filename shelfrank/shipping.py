@@ -16,7 +16,7 @@ _lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors, once per application, so that it needs no installing."""
+    """Send the package, less its SQL, to the executors once, so that it needs no installing."""
     archive = _archive()
     name = f"{__package__}-{hashlib.sha256(archive).hexdigest()[:12]}.zip"
     with _lock:
@@ -36,6 +36,6 @@ def _archive() -> bytes:
             for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
                 if entry.is_dir():
                     folders.append((f"{prefix}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
+                elif entry.name.endswith(".py") and "sql" not in entry.name[:-3].split("_"):
                     archive.writestr(zipfile.ZipInfo(f"{prefix}/{entry.name}"), entry.read_bytes())
     return content.getvalue()

@@ -12,7 +12,11 @@ from shelfrank.functions.hashing import key_hash
 from shelfrank.functions.numeric import smoothed_ratio, weighted_sum
 from shelfrank.functions.text import term_match_features
 from shelfrank.presets import BLEND_WEIGHTS
+from shelfrank.plans.impressions import term_tag_match
 from shelfrank.session import small_table
+from shelfrank.shipping import ship_package
+from shelfrank.sources import schemas
+from tests.made_up_shop import write_made_up_shop, write_rows
 
 
 def evaluate(spark, schema, rows, expressions):
@@ -76,13 +80,16 @@ def test_user_flags_need_their_columns(spark):
     assert list(features.user_features([])) == ages
 
 
+@pytest.mark.filterwarnings("ignore:Possible (nested )?set")
 @pytest.mark.parametrize("literal", [False, True])
 def test_term_matches_agree_with_python(spark, literal):
     # Made-up terms and tags, many of them deliberately malformed.
     terms = ["old", "r.d", "(", "[a", "a)", "*a", "\\", "", " ", "OLD", "x|gear", "^cold", "d.g"]
     terms += [r"\w+ğ", "2+1", "é", "é", "🎒", "needle", None]
+    terms += ["(.| )+", "(h|a|y| )*needle", "size {m}", "{s}", "[[]", "[a&&b]", "2{2}", "(a|b)+("]
     tags = ["cold gear", "old gear", "red rod", "old\ngear", "old\rgear", "old,gear", "", "(x)"]
     tags += ["çğ", "221", "café", "a 🎒", "hay " * 5_000 + "needle", None]
+    tags += ["size {m} red", "x [ y", "a", "{s}"]
 
     def occurs(term, text):
         try:
@@ -90,6 +97,7 @@ def test_term_matches_agree_with_python(spark, literal):
         except re.error:
             return None
 
+    ship_package(spark)
     cases = list(product(terms, tags))
     flags = term_match_features(F.col("term"), F.col("tags"), literal).values()
     assert evaluate(spark, "term string, tags string", cases, flags) == [
@@ -98,6 +106,18 @@ def test_term_matches_agree_with_python(spark, literal):
     ]
 
 
+def test_the_job_answers_terms_that_java_cannot(spark, tmp_path):
+    # Terms and tags made up for the test.
+    expected = {"(.| )+": 1, "size {m}": 1, "[[]": 1, "[[:upper:]]": 0, r"\p{Ll}+": 1, "(": None}
+    shop = write_made_up_shop(tmp_path, empty=["train_sessions"])
+    product = {"content_id_hashed": "p", "cv_tags": "size {m} [ red " * 1_400}
+    shown = [{**product, "session_id": "s", "search_term_normalized": term} for term in expected]
+    write_rows(tmp_path / "content_metadata.parquet", schemas.CONTENT_METADATA, [product])
+    write_rows(tmp_path / "test_sessions.parquet", schemas.TEST_SESSIONS, shown)
+    found = {row[3]: row[4:] for row in term_tag_match(spark, shop).collect()}
+    assert found == {term: (flag, flag) for term, flag in expected.items()}
+
+
 def test_a_key_hash_tells_where_the_null_is(spark):
     keys = [("x", None), (None, "x"), (None, None), ("", None)]
     assert len(set(evaluate(spark, "a string, b string", keys, [key_hash(["a", "b"])]))) == 4
