@@ -1,6 +1,8 @@
 """Cutting a user-product log down to what sessions need."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import PAIR
@@ -29,24 +31,52 @@ def mark_priority_sample(
     Adds ``is_session_pair`` and ``is_kept``. The draw hashes the column ``row_id``, which is used
     up by it, so reruns and retried tasks keep the same rows.
     """
-    if not 0 <= rate <= 1:
-        raise ValueError(f"The sample rate must lie between 0 and 1, not {rate}")
     marked = look_up(log, pairs.withColumn(IS_SESSION_PAIR, F.lit(True)), PAIR)
     has_priority = F.col(IS_SESSION_PAIR).isNotNull()
     return marked.select(
         *[name for name in log.columns if name != row_id],
         has_priority.alias(IS_SESSION_PAIR),
-        (has_priority | (uniform_draw(F.col(row_id), seed) < rate)).alias(IS_KEPT),
+        (has_priority | _is_drawn(row_id, rate, seed)).alias(IS_KEPT),
+    )
+
+
+def sum_priority_sample(
+    log: DataFrame, pairs: DataFrame, row_id: str, rate: float, seed: int, totals: Mapping[str, str]
+) -> DataFrame:
+    """Per pair of the log: its ``total_rows``, and the ``kept_rows`` and ``totals`` of its sample.
+
+    The draw needs no join, so all rows and the drawn ones are summed first, and the join to
+    ``pairs`` only picks one of the two sums. No single log row is shuffled, so no pair can be hot.
+    """
+    amounts = {"kept_rows": F.lit(1)} | {name: F.zeroifnull(c) for name, c in totals.items()}
+    is_drawn = _is_drawn(row_id, rate, seed).cast("int")
+    summed = log.groupBy(*PAIR).agg(
+        *[F.sum(amount).alias(f"all_{name}") for name, amount in amounts.items()],
+        *[F.sum(amount * is_drawn).alias(name) for name, amount in amounts.items()],
+    )
+    has_priority = F.col(IS_SESSION_PAIR).isNotNull()
+    return summed.join(pairs.withColumn(IS_SESSION_PAIR, F.lit(True)), list(PAIR), "left").select(
+        *PAIR,
+        has_priority.alias(IS_SESSION_PAIR),
+        F.col("all_kept_rows").alias("total_rows"),
+        *[F.when(has_priority, F.col(f"all_{n}")).otherwise(F.col(n)).alias(n) for n in amounts],
     )
 
 
-def audit_sample(marked: DataFrame) -> DataFrame:
-    """One row that says how much of a marked log is kept, and why."""
-    kept, total = F.count_if(IS_KEPT), F.count("*")
-    return marked.agg(
+def audit_sample(sums: DataFrame) -> DataFrame:
+    """One row that says how much of a log is kept, and why, from ``sum_priority_sample``."""
+    kept, total = (F.zeroifnull(F.sum(name)) for name in ("kept_rows", "total_rows"))
+    priority = F.zeroifnull(F.sum(F.when(F.col(IS_SESSION_PAIR), F.col("kept_rows"))))
+    return sums.agg(
         total.alias("total_rows"),
-        F.count_if(IS_SESSION_PAIR).alias("priority_rows"),
-        F.count_if(F.col(IS_KEPT) & ~F.col(IS_SESSION_PAIR)).alias("sampled_rows"),
+        priority.alias("priority_rows"),
+        (kept - priority).alias("sampled_rows"),
         kept.alias("kept_rows"),
         F.zeroifnull(F.try_divide(100.0 * kept, total)).alias("kept_percent"),
     )
+
+
+def _is_drawn(row_id: str, rate: float, seed: int) -> Column:
+    if not 0 <= rate <= 1:
+        raise ValueError(f"The sample rate must lie between 0 and 1, not {rate}")
+    return uniform_draw(F.col(row_id), seed) < rate

@@ -10,13 +10,15 @@ from shelfrank import presets
 from shelfrank.columns import PAIR
 from shelfrank.functions.hashing import stored_row_id
 from shelfrank.operators import sampling
-from shelfrank.operators.sampling import IS_KEPT, IS_SESSION_PAIR
+from shelfrank.operators.sampling import IS_KEPT
 from shelfrank.sources.schemas import USER_CONTENT_SEARCH_LOG
 from shelfrank.sources.shop import Shop
 
 # The share of the rows that no session needs which a sample keeps.
 SAMPLE_RATE = 0.2
 
+_ROW_ID = "_row_id"
+
 
 def session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user and product that share an impression, and how often; a null user stays."""
@@ -34,32 +36,34 @@ def priority_sample(
     spark: SparkSession, data_dir: str, rate: float = SAMPLE_RATE, seed: int = presets.SEED
 ) -> DataFrame:
     """Thin the log: keep every row of a session pair, and each other one with chance ``rate``."""
-    return _marked_log(Shop(spark, data_dir), rate, seed).where(F.col(IS_KEPT)).drop(IS_KEPT)
+    marked = sampling.mark_priority_sample(*_log_and_pairs(spark, data_dir), _ROW_ID, rate, seed)
+    return marked.where(F.col(IS_KEPT)).drop(IS_KEPT)
 
 
 def priority_sampled_totals(
     spark: SparkSession, data_dir: str, rate: float = SAMPLE_RATE, seed: int = presets.SEED
 ) -> DataFrame:
     """User-product totals of the thinned log: exact for session pairs, not scaled up for others."""
-    return (
-        priority_sample(spark, data_dir, rate, seed)
-        .groupBy(*PAIR, IS_SESSION_PAIR)
-        .agg(F.count("*").alias("kept_rows"), *presets.USER_CONTENT_SEARCH.sums())
-    )
+    return _sample_sums(spark, data_dir, rate, seed).where("kept_rows > 0").drop("total_rows")
 
 
 def priority_sample_audit(
     spark: SparkSession, data_dir: str, rate: float = SAMPLE_RATE, seed: int = presets.SEED
 ) -> DataFrame:
     """One row that says how much of the log ``priority_sample`` keeps, and for which reason."""
-    return sampling.audit_sample(_marked_log(Shop(spark, data_dir), rate, seed))
+    return sampling.audit_sample(_sample_sums(spark, data_dir, rate, seed))
+
+
+def _sample_sums(spark: SparkSession, data_dir: str, rate: float, seed: int) -> DataFrame:
+    log, pairs = _log_and_pairs(spark, data_dir)
+    totals = presets.USER_CONTENT_SEARCH.totals
+    return sampling.sum_priority_sample(log, pairs, _ROW_ID, rate, seed, totals)
 
 
-def _marked_log(shop: Shop, rate: float, seed: int) -> DataFrame:
+def _log_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    shop = Shop(spark, data_dir)
     log = shop.read(USER_CONTENT_SEARCH_LOG)
-    numbered = log.withColumn("_row_id", stored_row_id(log))
-    pairs = sampling.distinct_pairs(shop.impressions())
-    return sampling.mark_priority_sample(numbered, pairs, "_row_id", rate, seed)
+    return log.withColumn(_ROW_ID, stored_row_id(log)), sampling.distinct_pairs(shop.impressions())
 
 
 JOBS = (
