@@ -46,8 +46,8 @@ def check_size(leaves: int) -> None:
     """Fail if rankers with this many leaves are too large to be sent to the executors."""
     if leaves > MAX_LEAVES:
         raise ValueError(
-            f"The rankers have {leaves:,} leaves, more than the {MAX_LEAVES:,} that can be sent to "
-            "the executors at once; filter their table and score with a part of them at a time"
+            f"Rankers with {leaves:,} leaves are more than the {MAX_LEAVES:,} that can be sent to "
+            "the executors at once; train and score with a part of them at a time"
         )
 
 

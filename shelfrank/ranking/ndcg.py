@@ -1,13 +1,14 @@
-"""Mean NDCG@10 as an aggregate over blocks, for judging hundreds of scorers in one pass.
+"""Mean NDCG@k as an aggregate over blocks, for judging hundreds of scorers in one pass.
 
 It is the metric of ``operators.metrics``, which explodes each row per scorer. Here a block of whole
 sessions is reduced to a tally: their summed NDCG and their number. A part of a long session is
-reduced to its head: the rows and positives at each of its ten best scores, and those of all the
+reduced to its head: the rows and positives at each of its k best scores, and those of all the
 rest. Heads merge into the head of the whole session, which is all that its NDCG depends on.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,6 @@ from shelfrank.ranking.partials import Key, Partials
 # order, and an unchanged ranking can never look like a tiny improvement to early stopping.
 _BASE = 2**24
 
-_BEST_GAIN = np.array(cumulative_discounts(NDCG_DEPTH))
-
 
 class Quality(NamedTuple):
     """The mean NDCG of the sessions with two rows and a positive (0 if none), and their number."""
@@ -44,19 +43,26 @@ def is_judged(sizes: np.ndarray, positives: np.ndarray) -> np.ndarray:
 class Judge:
     """Judges scores for one block, whose whole sessions must all have an NDCG."""
 
-    def __init__(self, sizes: np.ndarray, is_positive: np.ndarray, long_session: str | None):
-        self._is_positive, self._long_session = is_positive, long_session
+    def __init__(
+        self,
+        sizes: np.ndarray,
+        is_positive: np.ndarray,
+        long_session: str | None,
+        k: int = NDCG_DEPTH,
+    ):
+        self._is_positive, self._long_session, self._k = is_positive, long_session, k
         self._starts = starts_of(sizes)
         self._session_of_row = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
         position = np.arange(len(is_positive)) - np.repeat(self._starts, sizes)
-        ideal = np.repeat(_best_gain(count_per_session(sizes, is_positive).clip(min=1)), sizes)
-        self._worth = np.rint((_best_gain(position + 1) - _best_gain(position)) / ideal * _BASE**2)
+        ideal = np.repeat(best_gain(count_per_session(sizes, is_positive).clip(min=1), k), sizes)
+        discount = best_gain(position + 1, k) - best_gain(position, k)
+        self._worth = np.rint(discount / ideal * _BASE**2)
 
     def partial(self, scorer: int, scores: np.ndarray) -> tuple[Key, np.ndarray]:
         """The block's tally or head under these scores."""
-        key = Key(scorer, long_session=self._long_session)
+        key = Key(scorer, long_session=self._long_session, k=self._k)
         if self._long_session is not None:
-            return key, _head(scores, np.ones(len(scores)), self._is_positive)
+            return key, _head(scores, np.ones(len(scores)), self._is_positive, self._k)
         order = np.argsort(-scores)
         order = order[np.argsort(self._session_of_row[order], kind="stable")]
         begins_level = np.diff(scores[order], prepend=0.0) != 0
@@ -70,38 +76,50 @@ def merge(key: Key, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Two heads of a long session as one; any other arrays add up."""
     if key.long_session is None:
         return one + other
-    return _head(*np.hstack([_levels(one), _levels(other)]))
+    return _head(*np.hstack([_levels(one), _levels(other)]), key.k)
 
 
 def tallies(totals: Partials) -> dict[int, list[int]]:
     """Each scorer's tally, from its merged tallies and the heads of whole sessions."""
     sums = defaultdict(int)
     for key, total in totals:
-        sums[key.scorer] += total if key.long_session is None else _tally_of_head(total)
+        sums[key.scorer] += total if key.long_session is None else _tally_of_head(total, key.k)
     return {scorer: tally.tolist() for scorer, tally in sums.items()}
 
 
-def _best_gain(positives: np.ndarray) -> np.ndarray:
-    return _BEST_GAIN[np.minimum(positives, NDCG_DEPTH).astype(int)]
+def best_gain(positives: np.ndarray, k: int) -> np.ndarray:
+    """The DCG@k of lists that start with this many positives."""
+    return _best_gains(k)[np.minimum(positives, k).astype(int)]
+
+
+def check_cutoff(k: int) -> None:
+    """Fail unless NDCG can be cut at ``k`` positions."""
+    if k < 1:
+        raise ValueError(f"The NDCG cutoff must be 1 or more, not {k}")
+
+
+@cache
+def _best_gains(k: int) -> np.ndarray:
+    return np.array(cumulative_discounts(k))
 
 
 def _tally(gains: np.ndarray, sessions: int) -> np.ndarray:
     return np.array([*divmod(np.rint(gains).astype(np.int64).sum(), _BASE), sessions], np.int64)
 
 
-def _head(scores: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
+def _head(scores: np.ndarray, rows: np.ndarray, positives: np.ndarray, k: int) -> np.ndarray:
     negated, level = np.unique(-scores, return_inverse=True)
-    counts = [np.bincount(np.minimum(level, NDCG_DEPTH), amount) for amount in (rows, positives)]
-    return np.concatenate([-negated[: NDCG_DEPTH + 1], *counts]).view(np.int64)
+    counts = [np.bincount(np.minimum(level, k), amount) for amount in (rows, positives)]
+    return np.concatenate([-negated[: k + 1], *counts]).view(np.int64)
 
 
 def _levels(head: np.ndarray) -> np.ndarray:
     return head.view(float).reshape(3, -1)
 
 
-def _tally_of_head(head: np.ndarray) -> np.ndarray:
+def _tally_of_head(head: np.ndarray, k: int) -> np.ndarray:
     _, rows, positives = _levels(head)
     if not is_judged(rows.sum(), positives.sum()):
         return _tally(np.zeros(0), 0)
-    worth = np.diff(_best_gain(np.cumsum(rows)), prepend=0.0) / _best_gain(positives.sum())
+    worth = np.diff(best_gain(np.cumsum(rows), k), prepend=0.0) / best_gain(positives.sum(), k)
     return _tally(positives / rows * worth * _BASE**2, 1)

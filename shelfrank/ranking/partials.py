@@ -26,18 +26,21 @@ _MESSAGES = pa.schema(
         "scorer": pa.int32(),
         "round_no": pa.int32(),
         "long_session": pa.string(),
+        "k": pa.int32(),
         "sender": pa.int32(),
+        "length": pa.int64(),
         "numbers": pa.binary(),
     }
 )
 
 
 class Key(NamedTuple):
-    """What an array is about: a scorer, and possibly one of its trees or one long session."""
+    """What an array is about: a scorer's tree, or its NDCG@k, perhaps in one long session."""
 
     scorer: int
     round_no: int | None = None
     long_session: str | None = None
+    k: int | None = None
 
 
 Partials = Iterable[tuple[Key, np.ndarray]]
@@ -87,13 +90,35 @@ def _totals(partials: Partials, merge: Merge) -> Partials:
 def _send(produce: Produce, merge: Merge, batches: Batches) -> Batches:
     sender = TaskContext.get().partitionId()
     for key, numbers in _totals(produce(batches), merge):
-        yield pa.record_batch([[value] for value in (*key, sender, numbers.tobytes())], _MESSAGES)
+        fields = *key, sender, len(numbers), squeezed(numbers)
+        yield pa.record_batch([[value] for value in fields], _MESSAGES)
 
 
 def _receive(batches: Batches) -> Partials:
     for message in records(batches):
         key = Key(*(message[name] for name in Key._fields))
-        yield key, np.frombuffer(message["numbers"], np.int64)
+        yield key, restored(message["numbers"], message["length"])
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """A bit for each number, then those that are not 0 with the sign last, byte place by place.
+
+    Many cells of a histogram are empty and the upper bytes of the rest are 0, which then compress.
+    """
+    filled = numbers != 0
+    kept = numbers[filled]
+    places = (kept << 1 ^ kept >> 63).astype("<i8").view(np.uint8).reshape(-1, 8).T
+    return np.packbits(filled).tobytes() + pa.compress(places.tobytes(), "zstd", asbytes=True)
+
+
+def restored(message: bytes, length: int) -> np.ndarray:
+    """The ``length`` numbers that were ``squeezed`` into a message."""
+    flags, rest = np.split(np.frombuffer(message, np.uint8), [math.ceil(length / 8)])
+    filled = np.flatnonzero(np.unpackbits(flags).view(bool))
+    places = np.frombuffer(pa.decompress(rest, 8 * len(filled), "zstd"), np.uint8).reshape(8, -1)
+    kept, numbers = np.frombuffer(places.T.tobytes(), "<u8"), np.zeros(length, np.uint64)
+    numbers[filled] = kept >> 1 ^ -(kept & 1)
+    return numbers.view(np.int64)
 
 
 def _finish(how: Aggregation, batches: Batches) -> Batches:

@@ -54,13 +54,12 @@ def lambdarank(labels, scores, top=30):
     """One session's gradients and hessians, by swapping every pair and measuring NDCG again."""
     order = sorted(range(len(labels)), key=lambda row: -scores[row])
     ranked, ideal = [labels[row] for row in order], _dcg(sorted(labels, reverse=True)[:top])
-    weight = math.log2(1 + len(labels)) / len(labels)
     gradient, hessian = [0.0] * len(labels), [0.0] * len(labels)
     for (up_at, up), (down_at, down) in product(enumerate(order), repeat=2):
         if labels[up] and not labels[down]:
             swapped = list(ranked)
             swapped[up_at], swapped[down_at] = 0, 1
-            change = abs(_dcg(swapped[:top]) - _dcg(ranked[:top])) / ideal * weight
+            change = abs(_dcg(swapped[:top]) - _dcg(ranked[:top])) / ideal
             chance = 1 / (1 + math.exp(scores[up] - scores[down]))
             for row, sign in [(up, -1), (down, 1)]:
                 gradient[row] += sign * change * chance

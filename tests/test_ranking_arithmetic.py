@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.ranking import blocks, lambdarank, ndcg
+from shelfrank.ranking import blocks, lambdarank, ndcg, partials
 from shelfrank.ranking.early_stopping import judge_curve
 from shelfrank.ranking.forest import Forest
 from shelfrank.ranking.ndcg import Quality
@@ -20,6 +20,7 @@ from tests.made_up_shop import random_tree
 SCORES = st.sampled_from([-3.0, -0.5, 0.0, 0.25, 2.0]) | st.integers(-40, 40).map(lambda n: n / 8)
 SESSION = st.lists(st.tuples(st.booleans(), SCORES), min_size=1, max_size=70)
 JUDGED_SESSION = SESSION.map(lambda rows: [*rows, (True, 0.25)])
+CUTOFFS = st.sampled_from([1, 3, 10, 30, 99])
 
 repeatable = settings(max_examples=60, deadline=None, derandomize=True, database=None)
 
@@ -30,38 +31,53 @@ def columns_of(sessions, precision=np.float64):
 
 
 @repeatable
-@given(st.lists(JUDGED_SESSION, min_size=1, max_size=3), st.sampled_from([1, 6]))
-def test_gradients_follow_from_swapping_every_pair(sessions, copies):
+@given(st.lists(JUDGED_SESSION, min_size=1, max_size=3), st.sampled_from([1, 6]), CUTOFFS)
+def test_gradients_follow_from_swapping_every_pair(sessions, copies, top):
     sessions = [rows[-12:] * copies for rows in sessions]
     sizes, labels, scores = columns_of(sessions, np.float32)
-    weights = lambdarank.session_weights(sizes, blocks.count_per_session(sizes, labels))
-    actual = np.array(lambdarank.Sessions(sizes, labels, weights).gradients(scores))
-    expected = np.hstack([brute_force.lambdarank(*zip(*rows)) for rows in sessions])
+    positives = blocks.count_per_session(sizes, labels)
+    actual = np.array(lambdarank.Sessions(sizes, labels, positives, top).gradients(scores))
+    expected = np.hstack([brute_force.lambdarank(*zip(*rows), top) for rows in sessions])
     np.testing.assert_allclose(actual * lambdarank.UNIT, expected, atol=1e-5)
 
 
+def test_a_pair_weighs_its_change_in_ndcg_and_nothing_else():
+    # The positive is second. Moving it up adds 1 - 0.63093 to NDCG, and down takes 0.63093 - 0.5.
+    # With scores one apart, the wrong order has a chance of 0.73106 and the right one of 0.26894.
+    sizes, labels, scores = columns_of([[(False, 2.0), (True, 1.0), (False, 0.0)]], np.float32)
+    gradient, hessian = lambdarank.Sessions(sizes, labels, np.array([1]), 30).gradients(scores)
+    assert gradient * lambdarank.UNIT == pytest.approx([0.26981, -0.30502, 0.03521], abs=1e-5)
+    assert hessian * lambdarank.UNIT == pytest.approx([0.07256, 0.09831, 0.02574], abs=1e-5)
+
+
 @repeatable
-@given(st.lists(JUDGED_SESSION, min_size=1, max_size=5))
-def test_a_tally_is_the_mean_ndcg_of_its_sessions(sessions):
+@given(st.lists(JUDGED_SESSION, min_size=1, max_size=5), CUTOFFS)
+def test_a_tally_is_the_mean_ndcg_of_its_sessions(sessions, k):
     sizes, labels, scores = columns_of(sessions)
-    _, tally = ndcg.Judge(sizes, labels, None).partial(0, scores)
-    expected = np.mean([brute_force.ndcg(*zip(*rows)) for rows in sessions])
+    _, tally = ndcg.Judge(sizes, labels, None, k).partial(0, scores)
+    expected = np.mean([brute_force.ndcg(*zip(*rows), k) for rows in sessions])
     assert Quality.of(tally) == (pytest.approx(expected, abs=1e-12), len(sessions))
 
 
 @repeatable
-@given(st.lists(SESSION, min_size=1, max_size=5))
-def test_the_heads_of_its_parts_give_a_long_sessions_ndcg(parts):
+@given(st.lists(SESSION, min_size=1, max_size=5), CUTOFFS)
+def test_the_heads_of_its_parts_give_a_long_sessions_ndcg(parts, k):
     heads = []
     for part in parts:
         sizes, labels, scores = columns_of([part])
-        key, head = ndcg.Judge(sizes, labels, "long").partial(0, scores)
+        key, head = ndcg.Judge(sizes, labels, "long", k).partial(0, scores)
         heads.append(head)
     tally = ndcg.tallies([(key, reduce(partial(ndcg.merge, key), heads))])[0]
-    expected = brute_force.ndcg(*zip(*(row for part in parts for row in part)))
+    expected = brute_force.ndcg(*zip(*(row for part in parts for row in part)), k)
     assert Quality.of(tally) == (pytest.approx(expected or 0, abs=1e-12), expected is not None)
 
 
+@repeatable
+@given(st.lists(st.just(0) | st.integers(-(2**63), 2**63 - 1), min_size=1))
+def test_an_array_arrives_as_it_was_sent(numbers):
+    assert partials.restored(partials.squeezed(np.array(numbers)), len(numbers)).tolist() == numbers
+
+
 @pytest.mark.parametrize("rows", [0, 1, 63, 64, 65, 300])
 def test_trees_and_forests_lead_each_row_to_its_leaf(rows):
     draw = random.Random(rows)
