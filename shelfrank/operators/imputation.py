@@ -26,11 +26,6 @@ class Imputer:
         known = {name: median.value for name, median in medians.items() if median.count}
         return cls({name: known.get(name, 0.0) for name in features})
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Imputer":
-        """The imputer whose ``table`` was written to ``path``."""
-        return cls(dict(spark.read.schema(_TABLE).parquet(path).collect()))
-
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``feature``, with its ``fill_value``."""
         return small_table(spark, self.fill_values.items(), _TABLE)

@@ -4,50 +4,40 @@ Adaptive execution splits a hot key only on the left side of a left join. A key
 the right is salted instead: its rows are dealt into parts, and each left row meets every part.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.hashing import key_hash
-from shelfrank.functions.literals import constant
 from shelfrank.operators.joins import look_up
-from shelfrank.operators.ordering import MAX_LISTED_GROUPS, long_group_rows
+from shelfrank.operators.ordering import long_group_rows
 from shelfrank.sources.scratch import materialize
 
-# The number of parts for each crowded key, by the key's hash.
-CrowdedKeys = Mapping[int, int]
+PARTS = "_parts"
 
 
-def crowded_keys(scan: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
-    """The keys of a stored table that have too many rows for one task.
-
-    Only the fullest thousand are listed. Any other holds under a thousandth of the rows, and is
-    joined whole.
-    """
+def crowded_keys(scan: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """All keys of a stored table that have too many rows for one task, with their ``PARTS``."""
     if scan.rdd.getNumPartitions() <= 1:
-        return {}
-    limit = long_group_rows(scan.sparkSession)
-    sizes = scan.dropna(subset=list(keys)).groupBy(key_hash(keys)).count()
-    fullest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_LISTED_GROUPS)
-    return {key: math.ceil(rows / limit) for key, rows in fullest}
+        return None
+    parts = F.ceil(F.count("*") / long_group_rows(scan.sparkSession)).alias(PARTS)
+    crowded = scan.dropna(subset=list(keys)).groupBy(*keys).agg(parts).where(F.col(PARTS) > 1)
+    return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
 
 def look_up_salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], crowded: CrowdedKeys
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], crowded: DataFrame | None
 ) -> DataFrame:
     """The left join of ``look_up``, with the ``crowded`` keys of ``table`` spread over tasks."""
-    if not crowded:
+    if crowded is None:
         return look_up(rows, table, keys)
-    is_crowded = key_hash(keys).isin(list(crowded))
-    listed = constant(crowded, "map<string, bigint>")[key_hash(keys).cast("string")]
-    parts = F.when(is_crowded, listed).otherwise(1)
+    parts = F.coalesce(PARTS, F.lit(1))
 
     # Stored, because a retried task could deal its rows out differently.
     salt = {"_part": F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts), "_found": F.lit(1)}
-    dealt = materialize(table.withColumns(salt), "salted")
-    copies = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = materialize(look_up(table, crowded, keys).withColumns(salt).drop(PARTS), "salted")
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    copies = look_up(rows, crowded, keys).withColumn("_part", every_part)
     joined = look_up(copies, dealt, [*keys, "_part"])
     # A crowded key always has matches; a part of it that came out empty must not add a null row.
-    return joined.where(F.isnotnull("_found") | ~is_crowded).drop(*salt)
+    return joined.where(F.isnotnull("_found") | F.isnull(PARTS)).drop(PARTS, *salt)

@@ -1,8 +1,8 @@
 """Standardising values against the other rows of their group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import smoothed_ratio
@@ -13,13 +13,10 @@ from shelfrank.operators.joins import look_up
 _PRECISION = 1e12
 
 
-def moments(columns: Sequence[str]) -> list[Column]:
-    """Aggregates for each column's mean and sample standard deviation, which ``zscore`` reads."""
-    aggregates = []
-    for name in columns:
-        mean = F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))
-        aggregates += [mean.alias(f"_mean_{name}"), F.stddev_samp(name).alias(f"_spread_{name}")]
-    return aggregates
+def moments(columns: Iterable[str]) -> dict[str, Column]:
+    """The aggregates of each column that ``zscore`` reads, by name."""
+    kinds = {"min": F.min, "max": F.max, "mean": F.avg, "spread": F.stddev_samp}
+    return {f"_{kind}_{name}": of(name) for name in columns for kind, of in kinds.items()}
 
 
 def zscore(name: str) -> Column:
@@ -27,16 +24,46 @@ def zscore(name: str) -> Column:
 
     It is null for a null value and in a group with fewer than two values, and 0 among equals.
     """
-    score = smoothed_ratio(F.col(name) - F.col(f"_mean_{name}"), F.col(f"_spread_{name}"))
+    low, high, mean, spread = (F.col(f"_{k}_{name}") for k in ("min", "max", "mean", "spread"))
+    score = smoothed_ratio(F.col(name) - F.when(low == high, low).otherwise(mean), spread)
     return F.rint(score * _PRECISION) / _PRECISION + 0.0
 
 
+def with_group_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    of_long_groups: DataFrame | None,
+    salt: Column,
+) -> DataFrame:
+    """Give each row its group's ``aggregates``, in a single shuffle of the rows.
+
+    The groups that are too long for one task come with their aggregates in ``of_long_groups``, so
+    their rows can be spread by ``salt``.
+    """
+    if of_long_groups is None:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    known = look_up(rows, of_long_groups.withColumn("_is_long", F.lit(True)), keys)
+    is_long = F.isnotnull("_is_long")
+    part = Window.partitionBy(*keys, F.when(is_long, salt))
+    values = {n: F.when(is_long, F.col(n)).otherwise(a.over(part)) for n, a in aggregates.items()}
+    return known.withColumns(values).drop("_is_long")
+
+
+def group_aggregates(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """One row per group, with its ``aggregates``."""
+    return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
+
+
 def with_zscores(rows: DataFrame, keys: Sequence[str], scores: Mapping[str, str]) -> DataFrame:
     """Add the z-scores that ``scores`` names, each of the column it maps to, within ``keys``.
 
     An aggregate joined back replaces the usual window, which would put a hot group in one task.
     """
-    groups = rows.groupBy(*keys).agg(*moments(list(scores.values())))
+    groups = group_aggregates(rows, keys, moments(scores.values()))
     return look_up(rows, groups, keys).select(
         *rows.columns, *[zscore(column).alias(name) for name, column in scores.items()]
     )

@@ -1,13 +1,15 @@
 """Jobs that measure how well saved rankers and simple baselines order sessions.
 
-NDCG is NDCG@10 over the sessions with two rows and a positive, and AUC is over those with a
-positive and a negative. Means weigh every session alike and are 0 over no sessions.
+NDCG is cut at 10 positions unless a job takes a cutoff ``k``. It is over the sessions with two rows
+and a positive, and AUC is over those with a positive and a negative. Means weigh every session
+alike and are 0 over no sessions.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank import presets
@@ -25,11 +27,13 @@ from shelfrank.columns import (
 from shelfrank.functions.features import band_name, user_bands
 from shelfrank.operators import metrics
 from shelfrank.operators.joins import look_up
+from shelfrank.operators.metrics import NDCG_DEPTH
 from shelfrank.operators.quantiles import exact_medians
 from shelfrank.operators.signals import Signal
 from shelfrank.plans import reports
 from shelfrank.plans.feature_set import FeatureSet
-from shelfrank.plans.scoring import RANKERS, saved_trees, with_past_rate
+from shelfrank.plans.recipe import FILL_VALUES, matches_literally
+from shelfrank.plans.scoring import RANKERS, saved_recipe, saved_trees, with_past_rate
 from shelfrank.plans.splits import Splits
 from shelfrank.ranking import scoring, sweeps
 from shelfrank.ranking.early_stopping import PATIENCE, judge_curve
@@ -138,11 +142,11 @@ def blend_weight_search(
 
 
 def validation_curve(
-    spark: SparkSession, data_dir: str, rankers_path: str | None = None
+    spark: SparkSession, data_dir: str, rankers_path: str | None = None, k: int = NDCG_DEPTH
 ) -> DataFrame:
     """Validation NDCG of every saved ranker after each round, to see where trees stop helping."""
     splits, rankers = _splits_and_rankers(spark, data_dir, rankers_path)
-    curves = sweeps.validation_curves(splits.validation, rankers, OBJECTIVE_LABELS)
+    curves = sweeps.validation_curves(splits.validation, rankers, OBJECTIVE_LABELS, [k])
     rows = [
         (ranker.objective, ranker.member_no, round_no, *quality)
         for ranker, curve in zip(rankers, curves)
@@ -161,10 +165,11 @@ def trim_saved_rankers(
     rankers_path: str | None = None,
     output_dir: str | None = None,
     patience: int = PATIENCE,
+    k: int = NDCG_DEPTH,
 ) -> DataFrame:
     """Store the saved rankers cut where early stopping would have left them, and say where."""
     splits, rankers = _splits_and_rankers(spark, data_dir, rankers_path)
-    curves = sweeps.validation_curves(splits.validation, rankers, OBJECTIVE_LABELS)
+    curves = sweeps.validation_curves(splits.validation, rankers, OBJECTIVE_LABELS, [k])
     rows = [
         (ranker.objective, ranker.member_no, *judge_curve(curve, patience, _MIN_GAIN))
         for ranker, curve in zip(rankers, curves)
@@ -178,10 +183,45 @@ def trim_saved_rankers(
     kept = trees.join(verdicts, ranker).where(F.col("round_no") <= F.col("best_round"))
     # Stored first, because the result may replace the very table that it is cut from.
     trimmed = materialize(kept.select(*trees.columns), "trees")
-    written = Output(spark, output_dir).write_table(RANKERS, trimmed)
+    output = Output(spark, output_dir)
+    if recipe := saved_recipe(spark, data_dir, rankers_path):
+        output.write_table(FILL_VALUES, recipe.table(spark))
+    written = output.write_table(RANKERS, trimmed)
     return verdicts.join(written.groupBy(ranker).agg(F.count("*").alias("trees_kept")), ranker)
 
 
+def select_rankers_by_cutoff(
+    spark: SparkSession,
+    data_dir: str,
+    rankers_path: str | None = None,
+    patience: int = PATIENCE,
+    cutoffs: Sequence[int] = (1, 3, 5, 10, 20),
+) -> DataFrame:
+    """Where early stopping ends each saved ranker, and which one wins, at each NDCG cutoff.
+
+    All cutoffs share one shuffle of the validation rows. Among equals the first member wins.
+    """
+    splits, rankers = _splits_and_rankers(spark, data_dir, rankers_path)
+    curves = sweeps.validation_curves(splits.validation, rankers, OBJECTIVE_LABELS, cutoffs)
+    rows = []
+    for (ranker, k), curve in zip(product(rankers, cutoffs), curves):
+        verdict = judge_curve(curve, patience, _MIN_GAIN)
+        sessions = curve[verdict.best_round].sessions
+        rows.append((ranker.objective, ranker.member_no, k, *verdict, sessions))
+    schema = (
+        "objective string, member_no int, k int, best_round int, stop_round int, "
+        "stopped_early boolean, validation_ndcg double, validation_sessions bigint"
+    )
+    rivals, ndcg = Window.partitionBy("objective", "k"), F.col("validation_ndcg")
+    leading = F.when(F.max(ndcg).over(rivals) - ndcg <= _MIN_GAIN, F.col("member_no"))
+    return (
+        small_table(spark, rows, schema)
+        .withColumn("leading", leading)
+        .withColumn("is_best", F.col("member_no") == F.min("leading").over(rivals))
+        .drop("leading")
+    )
+
+
 def ranking_quality_by_user_band(
     spark: SparkSession, data_dir: str, rankers_path: str | None = None
 ) -> DataFrame:
@@ -212,20 +252,23 @@ def ranking_quality_by_term(
     """Per search term, NDCG for clicks of the blend and of plain click-through rate.
 
     A search is the rows of one session and term. ``term_impr`` tells how much the term matters.
+    Without the log that they come from, it and the baseline are null.
     """
     shop = Shop(spark, data_dir)
     scored = _scored_training_rows(shop, rankers_path)
-    quality = metrics.session_quality(scored, [FINAL_SCORE, BASELINE], ["clicked"], [SESSION, TERM])
+    scorers = [name for name in (FINAL_SCORE, BASELINE) if name in scored.columns]
+    quality = metrics.session_quality(scored, scorers, ["clicked"], [SESSION, TERM])
     model, baseline = (
         F.when(F.col(metrics.SCORER) == scorer, F.col("ndcg")) for scorer in (FINAL_SCORE, BASELINE)
     )
+    baseline_mean = F.when(F.lit(BASELINE in scorers), metrics.mean_over_sessions(baseline))
     by_term = (
         quality.where(F.isnotnull("ndcg"))
         .groupBy(TERM)
         .agg(
             F.count(model).alias("search_count"),
             metrics.mean_over_sessions(model).alias("model_ndcg"),
-            metrics.mean_over_sessions(baseline).alias("baseline_ndcg"),
+            baseline_mean.alias("baseline_ndcg"),
         )
     )
     demand = presets.TERM_SEARCH.roll_up(shop.read(presets.TERM_SEARCH.log))
@@ -241,13 +284,16 @@ def _splits_and_rankers(
     spark: SparkSession, data_dir: str, rankers_path: str | None
 ) -> tuple[Splits, list[Ranker]]:
     trees = saved_trees(Shop(spark, data_dir), rankers_path)
-    tasks = [partial(Splits.open, spark, data_dir), partial(load_rankers, trees)]
+    literal = matches_literally(saved_recipe(spark, data_dir, rankers_path))
+    tasks = [partial(Splits.open, spark, data_dir, literal), partial(load_rankers, trees)]
     return tuple(concurrently(spark, tasks))
 
 
 def _scored_training_rows(shop: Shop, rankers_path: str | None) -> DataFrame:
     trees = saved_trees(shop, rankers_path)
-    tasks = [lambda: FeatureSet(shop, [TRAIN]).train, partial(load_rankers, trees)]
+    literal = matches_literally(saved_recipe(shop.spark, shop.folder, rankers_path))
+    features = partial(FeatureSet, shop, [TRAIN], literal_terms=literal)
+    tasks = [lambda: features().train, partial(load_rankers, trees)]
     return scoring.with_blended_score(*concurrently(shop.spark, tasks), presets.BLEND_WEIGHTS)
 
 
@@ -261,6 +307,7 @@ JOBS = (
     blend_weight_search,
     validation_curve,
     trim_saved_rankers,
+    select_rankers_by_cutoff,
     ranking_quality_by_user_band,
     ranking_quality_by_term,
 )

@@ -129,29 +129,55 @@ LEFT JOIN ({ndcg_per_group(_RUNNING_SCORES, "objective, member_no, round_no, ses
 GROUP BY objective, member_no, round_no
 """
 
-EARLY_STOPS = with_views(
-    """
-    SELECT objective, member_no, best_round, round_no AS stop_round,
-        round_no - best_round >= 30 AS stopped_early, best AS validation_ndcg, trees_kept
-    FROM visits QUALIFY step = max(step) OVER (PARTITION BY objective, member_no)
-    """,
-    curve=f"""
-    SELECT *, row_number() OVER (PARTITION BY objective, member_no ORDER BY round_no) AS step
-    FROM ({VALIDATION_CURVE})
-    """,
-    visits="""
-    SELECT objective, member_no, step, round_no,
-        round_no AS best_round, validation_ndcg AS best, step AS trees_kept
-    FROM curve WHERE step = 1
-    UNION ALL
-    SELECT objective, member_no, curve.step, curve.round_no,
-        if(validation_ndcg - best > 1e-12, curve.round_no, best_round),
-        if(validation_ndcg - best > 1e-12, validation_ndcg, best),
-        if(validation_ndcg - best > 1e-12, curve.step, trees_kept)
-    FROM visits JOIN curve USING (objective, member_no)
-    WHERE curve.step = visits.step + 1 AND visits.round_no - best_round < 30
-    """,
+
+def _early_stops(curves: str, curve: str) -> str:
+    """Where early stopping ends each of the ``curves``, which the columns ``curve`` tell apart."""
+    return with_views(
+        f"""
+        SELECT {curve}, best_round, round_no AS stop_round,
+            round_no - best_round >= 30 AS stopped_early, best AS validation_ndcg, trees_kept
+        FROM visits QUALIFY step = max(step) OVER (PARTITION BY {curve})
+        """,
+        curve=f"""
+        SELECT *, row_number() OVER (PARTITION BY {curve} ORDER BY round_no) AS step FROM ({curves})
+        """,
+        visits=f"""
+        SELECT {curve}, step, round_no,
+            round_no AS best_round, validation_ndcg AS best, step AS trees_kept
+        FROM curve WHERE step = 1
+        UNION ALL
+        SELECT {curve}, curve.step, curve.round_no,
+            if(validation_ndcg - best > 1e-12, curve.round_no, best_round),
+            if(validation_ndcg - best > 1e-12, validation_ndcg, best),
+            if(validation_ndcg - best > 1e-12, curve.step, trees_kept)
+        FROM visits JOIN curve USING ({curve})
+        WHERE curve.step = visits.step + 1 AND visits.round_no - best_round < 30
+        """,
+    )
+
+
+EARLY_STOPS = _early_stops(VALIDATION_CURVE, "objective, member_no")
+
+_CUTOFFS = "(VALUES (1), (3), (5), (10), (20)) AS cutoffs (k)"
+_POINT = "objective, member_no, k, round_no"
+_CURVES_BY_CUTOFF = f"""
+SELECT {_POINT}, coalesce(avg(ndcg), 0) AS validation_ndcg, count(ndcg) AS validation_sessions
+FROM ranker_trees CROSS JOIN {_CUTOFFS}
+LEFT JOIN ({ndcg_per_group(f"FROM ({_RUNNING_SCORES}), {_CUTOFFS}", f"{_POINT}, session_id", "k")})
+    USING ({_POINT})
+GROUP BY {_POINT}
+"""
+
+WINNERS_BY_CUTOFF = f"""
+SELECT objective, member_no, k, best_round, stop_round, stopped_early, validation_ndcg,
+    validation_sessions,
+    member_no = min(member_no) FILTER (is_level) OVER (PARTITION BY objective, k) AS is_best
+FROM (
+    SELECT *,
+        max(validation_ndcg) OVER (PARTITION BY objective, k) - validation_ndcg <= 1e-12 AS is_level
+    FROM ({_early_stops(_CURVES_BY_CUTOFF, "objective, member_no, k, validation_sessions")})
 )
+"""
 
 _CLICKS_BY_SCORER = f"""
 SELECT scorer, session_id, search_term_normalized, score, clicked AS hit

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import presets
@@ -26,13 +26,16 @@ from shelfrank.columns import (
     USER,
 )
 from shelfrank.functions import features
-from shelfrank.functions.text import term_match_features
+from shelfrank.functions.text import needs_python, term_match_features
 from shelfrank.operators import zscores
 from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
-from shelfrank.operators.salting import CrowdedKeys, crowded_keys, look_up_salted
+from shelfrank.operators.ordering import long_group_rows
+from shelfrank.operators.salting import PARTS, crowded_keys, look_up_salted
+from shelfrank.operators.sampling import distinct_pairs
 from shelfrank.operators.signals import Signal, roll_up_together
-from shelfrank.session import over_all_cores
+from shelfrank.plans.recipe import Recipe
+from shelfrank.session import concurrently, over_all_cores
 from shelfrank.sources import schemas
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
@@ -46,6 +49,8 @@ PRICE_KEYS = (PRODUCT, DAY)
 # The keys of up to this many impressions may be broadcast to filter the logs.
 FEW_IMPRESSIONS = 500_000
 
+_SESSION_KEYS = (SIDE, SESSION)
+
 _METADATA = {(PRODUCT,): schemas.CONTENT_METADATA, (USER,): schemas.USER_METADATA}
 
 
@@ -100,7 +105,7 @@ class Lookups:
     """
 
     tables: Mapping[Keys, DataFrame]
-    crowded_prices: CrowdedKeys
+    crowded_prices: DataFrame | None
 
     @classmethod
     def from_tables(cls, tables: Mapping[Keys, DataFrame]) -> "Lookups":
@@ -129,6 +134,16 @@ class Lookups:
             return look_up_salted(rows, self.tables[keys], keys, self.crowded_prices)
         return look_up(rows, self.tables.get(keys), keys)
 
+    def with_pairs_of(self, impressions: DataFrame) -> "Lookups":
+        """Without the user-product pairs that no impression has, however many those are.
+
+        Both sides are one row per pair and partitioned alike, so only the pairs are shuffled.
+        """
+        if PAIR not in self.tables:
+            return self
+        needed = self.tables[PAIR].join(distinct_pairs(impressions), list(PAIR), "left_semi")
+        return Lookups({**self.tables, PAIR: needed}, self.crowded_prices)
+
     def narrowed_to(self, impressions: DataFrame) -> "Lookups":
         """Only the keys that a few ``impressions`` need.
 
@@ -155,27 +170,49 @@ def raw_features(
     session, product and term, the session's ``last_seen``, and any labels of ``impressions``,
     which should come straight from files.
     """
-    session = [SIDE, SESSION]
-    times = features.time_features(F.col(HOUR))
-    sessions = (
-        lookups.add_to(impressions.withColumns(times), *PRICE_KEYS)
-        .groupBy(*session)
-        .agg(F.max(HOUR).alias(LAST_SEEN), *zscores.moments([*presets.SESSION_ZSCORES.values()]))
-    )
+    per_session = {LAST_SEEN: F.max(HOUR)} | zscores.moments(presets.SESSION_ZSCORES.values())
+    probes = [
+        lambda: not literal_terms and needs_python(impressions, TERM),
+        lambda: _of_long_sessions(impressions, lookups, per_session),
+    ]
+    with_python, of_long_sessions = concurrently(impressions.sparkSession, probes)
 
     # The long tag texts are used up right after their join, so that no shuffle carries them.
     rows = lookups.add_to(lookups.add_to(over_all_cores(impressions), PRODUCT, TERM), PRODUCT)
-    rows = rows.withColumns(term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms))
-    rows = lookups.add_to(lookups.add_to(rows, USER), *PAIR)
-    rows = lookups.add_to(rows.withColumns(times), *PRICE_KEYS)
-    rows = look_up(rows, sessions, session).withColumns(
+    matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms, with_python)
+    rows = lookups.add_to(lookups.add_to(rows.withColumns(matches), USER), *PAIR)
+    rows = lookups.add_to(rows.withColumns(features.time_features(F.col(HOUR))), *PRICE_KEYS)
+    salt = F.xxhash64(*PAIR, TERM, HOUR, *presets.SESSION_ZSCORES.values())
+    rows = zscores.with_group_aggregates(rows, _SESSION_KEYS, per_session, of_long_sessions, salt)
+    rows = rows.withColumns(
         features.product_features(F.col(DAY))
         | features.price_features()
         | features.user_features(rows.columns)
         | {name: zscores.zscore(column) for name, column in presets.SESSION_ZSCORES.items()}
     )
     present = [name for name in (*wanted, *LABELS) if name in rows.columns]
-    return rows.select(*session, PRODUCT, TERM, LAST_SEEN, *present)
+    return rows.select(*_SESSION_KEYS, PRODUCT, TERM, LAST_SEEN, *present)
+
+
+def _of_long_sessions(
+    impressions: DataFrame, lookups: Lookups, aggregates: Mapping[str, Column]
+) -> DataFrame | None:
+    """The aggregates of the sessions that, with their prices, have too many rows for one task."""
+    limit = long_group_rows(impressions.sparkSession)
+    dated = impressions.withColumn(DAY, F.to_date(HOUR))
+    prices = F.lit(None) if lookups.crowded_prices is None else F.col(PARTS) * limit
+    long_sessions = (
+        look_up(dated, lookups.crowded_prices, PRICE_KEYS)
+        .groupBy(*_SESSION_KEYS)
+        .agg(F.sum(F.coalesce(prices, F.lit(1))).alias("rows"))
+        .where(F.col("rows") > limit)
+    )
+    if long_sessions.isEmpty():
+        return None
+    own = look_up(dated, materialize(long_sessions, "long-sessions"), _SESSION_KEYS, "left_semi")
+    prices = Lookups({PRICE_KEYS: lookups.tables[PRICE_KEYS]}, lookups.crowded_prices)
+    priced = prices.narrowed_to(own).add_to(own, *PRICE_KEYS)
+    return materialize(zscores.group_aggregates(priced, _SESSION_KEYS, aggregates), "moments")
 
 
 def shop_features(
@@ -188,6 +225,7 @@ def shop_features(
     impressions = shop.impressions(sides)
     are_few = TRAIN not in sides and impressions.count() <= FEW_IMPRESSIONS
     lookups = Lookups.of(shop, wanted, impressions if are_few else None)
+    lookups = lookups if are_few else lookups.with_pairs_of(impressions)
     return raw_features(impressions, lookups, wanted, literal_terms)
 
 
@@ -209,7 +247,12 @@ class FeatureSet:
         self.names = [name for name in wanted if name in rows.columns]
         level = logging.INFO if len(self.names) == len(wanted) else logging.WARNING
         logger.log(level, "Using %d of %d features", len(self.names), len(wanted))
-        self.raw = materialize(rows, "features", [SIDE])
+        self.raw, self.literal_terms = materialize(rows, "features", [SIDE]), literal_terms
+
+    @property
+    def recipe(self) -> Recipe:
+        """What later scoring needs to make these same features."""
+        return Recipe(self.imputer, self.literal_terms)
 
     @cached_property
     def imputer(self) -> Imputer:

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from shelfrank import presets
 from shelfrank.columns import LABELS, OBJECTIVE_LABELS, PRODUCT, SESSION, SIDE, SIDES, SPLIT, TRAIN
 from shelfrank.functions.literals import constant
-from shelfrank.operators import quantiles
+from shelfrank.operators import drift, quantiles
 from shelfrank.operators.joins import stack
 from shelfrank.plans.feature_set import FeatureSet, shop_features
+from shelfrank.plans.recipe import FILL_VALUES
 from shelfrank.plans.splits import Splits, split_features
 from shelfrank.ranking.training_set import MAX_BINS
 from shelfrank.session import concurrently, small_table
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 
-FILL_VALUES = "fill_values"
-
 
 def build_feature_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, literal_terms: bool = False
@@ -33,7 +32,7 @@ def build_feature_tables(
     tables = {
         "train_features": features.train.select(*columns, *LABELS),
         "test_features": features.test.select(*columns),
-        FILL_VALUES: features.imputer.table(spark),
+        FILL_VALUES: features.recipe.table(spark),
     }
     written = concurrently(spark, [partial(output.write_table, *table) for table in tables.items()])
     return stack(rows.select(F.lit(side).alias(SIDE), "*") for side, rows in zip(SIDES, written))
@@ -43,7 +42,7 @@ def write_training_splits(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    holdout_by: str = "time",
+    holdout_by: str | None = None,
     literal_terms: bool = False,
     logs_before: str | None = None,
 ) -> DataFrame:
@@ -53,10 +52,10 @@ def write_training_splits(
     feature work. A day in ``logs_before`` keeps later log rows out of the signals. Returns each
     session's split, number of rows and positives per objective.
     """
-    shop = Shop(spark, data_dir, logs_before=logs_before)
+    shop = Shop(spark, data_dir, logs_before=logs_before, may_lack_times=True)
     features, splits = split_features(shop, [TRAIN], holdout_by, literal_terms)
     output = Output(spark, output_dir)
-    output.write_table(FILL_VALUES, features.imputer.table(spark))
+    output.write_table(FILL_VALUES, features.recipe.table(spark))
     positives = [F.sum(label).alias(f"{name}_rows") for name, label in OBJECTIVE_LABELS.items()]
     sessions = splits.write(output).rows.groupBy(SESSION, SPLIT)
     return sessions.agg(F.count("*").alias("group_size"), *positives)
@@ -93,6 +92,17 @@ def feature_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's unfilled values have moved from the training to the test sessions.
+
+    Gives the exact Kolmogorov-Smirnov distance, and the number of test values outside the range
+    of the training values. Z-scores are compared at four decimals.
+    """
+    features = FeatureSet(Shop(spark, data_dir))
+    rows = features.raw.withColumns({name: F.round(name, 4) for name in presets.SESSION_ZSCORES})
+    return drift.compare_distributions(rows, features.names, F.col(SIDE) == TRAIN)
+
+
 def feature_quantile_bins(
     spark: SparkSession, data_dir: str, max_bins: int = MAX_BINS
 ) -> DataFrame:
@@ -113,5 +123,6 @@ JOBS = (
     train_medians,
     approx_train_medians,
     feature_fill_report,
+    feature_drift_report,
     feature_quantile_bins,
 )

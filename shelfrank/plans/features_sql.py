@@ -3,7 +3,7 @@
 from shelfrank.columns import LABELS
 from shelfrank.plans import impressions_sql as add
 from shelfrank.plans.sessions_sql import TIME_HOLDOUT
-from shelfrank.plans.sql_parts import IMPRESSIONS, union_all, with_views
+from shelfrank.plans.sql_parts import IMPRESSIONS, every_combination, union_all, with_views
 from shelfrank.presets import FEATURES, MEDIAN_FILLED
 
 _JOINED = add.with_signals(add.with_user(add.with_prices(add.with_product(IMPRESSIONS))))
@@ -74,3 +74,29 @@ FILL_REPORT = with_views(
     ),
     unfilled=RAW_FEATURES,
 )
+
+_COMPARED = [f"round({n}, 4) AS {n}" if "zscore" in n else f"{n}::DOUBLE AS {n}" for n in FEATURES]
+
+FEATURE_DRIFT = with_views(
+    f"""
+    SELECT feature, count(*) FILTER (side = 'train') AS train_values,
+        count(*) FILTER (side = 'test') AS test_values, max(abs(gap)) AS ks_distance,
+        if(train_values * test_values > 0, count(*) FILTER (NOT is_inside), NULL) AS outside_values
+    {every_combination(feature=FEATURES)} LEFT JOIN compared USING (feature) GROUP BY feature
+    """,
+    known=f"""
+    FROM (SELECT side, {", ".join(_COMPARED)} FROM ({RAW_FEATURES}))
+    UNPIVOT (value FOR feature IN ({", ".join(FEATURES)}))
+    """,
+    compared="""
+    SELECT feature, side,
+        count(train) OVER so_far / nullif(count(train) OVER whole, 0)
+            - count(test) OVER so_far / nullif(count(test) OVER whole, 0) AS gap,
+        value BETWEEN min(train) OVER whole AND max(train) OVER whole AS is_inside
+    FROM (
+        SELECT *, if(side = 'train', value, NULL) AS train, if(side = 'test', value, NULL) AS test
+        FROM known
+    )
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value)
+    """,
+)

@@ -1,6 +1,7 @@
 """Jobs that score the test impressions and turn them into ranked lists.
 
 ``rankers_path`` names a saved table of trees, by default the one that lies in the data folder.
+Terms are matched as they were in training, which the recipe beside the rankers records.
 """
 
 from collections.abc import Sequence
@@ -11,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank import presets
 from shelfrank.columns import FINAL_SCORE, OBJECTIVES, PRODUCT, SESSION, TEST, score_column
 from shelfrank.operators import lists
-from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.signals import Signal
 from shelfrank.plans.feature_set import FeatureSet
+from shelfrank.plans.recipe import FILL_VALUES, Recipe, matches_literally
 from shelfrank.ranking import scoring
 from shelfrank.ranking.model import Ranker, load_rankers, read_tree_table
 from shelfrank.session import concurrently
+from shelfrank.sources import files
 from shelfrank.sources.schemas import TEST_SESSIONS
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 
 RANKERS = "ranker_trees.parquet"
+EXPORTED_FILL_VALUES = "ranker_fill_values.parquet"
 RANKED_LISTS = "ranked_lists"
 
 
@@ -64,7 +67,7 @@ def write_ranked_lists(
     rankers_path: str | None = None,
     output_dir: str | None = None,
     fill_values_path: str | None = None,
-    literal_terms: bool = False,
+    literal_terms: bool | None = None,
     single_file: bool = False,
 ) -> DataFrame:
     """Write a CSV with one ranked product list per test session, replacing an earlier one.
@@ -77,6 +80,25 @@ def write_ranked_lists(
     return Output(spark, output_dir).write_csv(RANKED_LISTS, ranked, single_file)
 
 
+def rank_sessions_from_saved_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    output_dir: str | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Write the ranked lists from a saved run alone, without reading any training session.
+
+    ``run_dir``, by default the data folder, holds the rankers and their fill values, as a training
+    job left them or exported as ``ranker_fill_values.parquet``.
+    """
+    run_dir = run_dir or data_dir
+    is_own = files.exists(spark, f"{run_dir}/{FILL_VALUES}")
+    fill_values = f"{run_dir}/{FILL_VALUES if is_own else EXPORTED_FILL_VALUES}"
+    rankers = f"{run_dir}/{RANKERS}"
+    return write_ranked_lists(spark, data_dir, rankers, output_dir, fill_values, None, single_file)
+
+
 def ctr_baseline_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
@@ -98,6 +120,12 @@ def saved_rankers(shop: Shop, rankers_path: str | None) -> list[Ranker]:
     return load_rankers(saved_trees(shop, rankers_path))
 
 
+def saved_recipe(spark: SparkSession, data_dir: str, rankers_path: str | None) -> Recipe | None:
+    """The recipe that lies beside ``saved_trees``, if any."""
+    folder = str(rankers_path).rstrip("/").rpartition("/")[0] if rankers_path else data_dir
+    return Recipe.find(spark, folder or ".")
+
+
 def blended(rows: DataFrame, rankers: Sequence[Ranker]) -> DataFrame:
     """The ids of filled feature rows with the four objectives' scores and the standard blend."""
     scored = scoring.with_blended_score(rows, rankers, presets.BLEND_WEIGHTS)
@@ -118,16 +146,17 @@ def _test_rows_and_rankers(
     data_dir: str,
     rankers_path: str | None,
     fill_values_path: str | None = None,
-    literal_terms: bool = False,
+    literal_terms: bool | None = None,
 ) -> tuple[DataFrame, list[Ranker]]:
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, data_dir, may_lack_times=bool(fill_values_path))
 
     def test_rows() -> DataFrame:
         if not fill_values_path:
-            return FeatureSet(shop, literal_terms=literal_terms).test
-        imputer = Imputer.load(spark, fill_values_path)
-        features = FeatureSet(shop, [TEST], list(imputer.fill_values), literal_terms)
-        return imputer.transform(features.raw)
+            recipe = saved_recipe(spark, data_dir, rankers_path)
+            return FeatureSet(shop, literal_terms=matches_literally(recipe, literal_terms)).test
+        recipe = Recipe.load(spark, fill_values_path)
+        features = FeatureSet(shop, [TEST], literal_terms=matches_literally(recipe, literal_terms))
+        return recipe.imputer.transform(features.raw)
 
     trees = saved_trees(shop, rankers_path)
     return tuple(concurrently(spark, [test_rows, partial(load_rankers, trees)]))
@@ -138,5 +167,6 @@ JOBS = (
     ensemble_blend_scores,
     rank_within_session,
     write_ranked_lists,
+    rank_sessions_from_saved_run,
     ctr_baseline_lists,
 )

@@ -1,7 +1,7 @@
 """What the jobs in ``scoring`` return, in SQL for DuckDB."""
 
 from shelfrank.columns import OBJECTIVES
-from shelfrank.plans.features_sql import TEST_ROWS
+from shelfrank.plans.features_sql import RAW_FEATURES, TEST_ROWS
 from shelfrank.plans.signals_sql import CONTENT_SEARCH_SIGNALS
 from shelfrank.plans.sql_parts import with_views
 from shelfrank.presets import FEATURES
@@ -94,6 +94,21 @@ SELECT session_id, string_agg(content_id_hashed, ' ' ORDER BY rank_no) AS predic
 FROM ({SESSION_RANKS}) GROUP BY session_id
 """
 
+_FILLED_AS_SAVED = ", ".join(
+    f"coalesce({name}, (SELECT fill_value FROM ranker_fill_values WHERE feature = '{name}'), 0)"
+    f" AS {name}"
+    for name in FEATURES
+)
+_SAVED_RUN_ROWS = f"""
+SELECT session_id, content_id_hashed, {_FILLED_AS_SAVED} FROM ({RAW_FEATURES}) WHERE side = 'test'
+"""
+
+SAVED_RUN_LISTS = f"""
+SELECT session_id,
+    string_agg(content_id_hashed, ' ' ORDER BY final_score DESC, content_id_hashed) AS prediction
+FROM ({with_blended_score(_SAVED_RUN_ROWS)}) GROUP BY session_id
+"""
+
 CTR_BASELINE_LISTS = f"""
 SELECT session_id,
     string_agg(content_id_hashed, ' ' ORDER BY coalesce(content_ctr, 0) DESC, content_id_hashed)

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank import presets
-from shelfrank.columns import OBJECTIVES, PRODUCT, TERM, USER
+from shelfrank.columns import HOUR, LABELS, OBJECTIVES, PRODUCT, SESSION, SIDE, SIDES, TERM, USER
 from shelfrank.operators.joins import stack
+from shelfrank.operators.point_in_time import with_signals_as_of
 from shelfrank.operators.sampling import distinct_pairs
 from shelfrank.operators.signals import Signal, roll_up_export
 from shelfrank.plans.feature_set import available_signals
 from shelfrank.plans.sessions import first_day_of, time_holdout
 from shelfrank.session import concurrently, small_table
+from shelfrank.sources import files
 from shelfrank.sources.keyed_table import AGE, KeyedTable
-from shelfrank.sources.shop import Shop
+from shelfrank.sources.scratch import materialize
+from shelfrank.sources.shop import SESSION_TABLES, Shop
 from shelfrank.sources.sinks import Output
 
 _STACKED_COLUMNS = (
@@ -77,7 +80,8 @@ def build_signal_tables(
 ) -> DataFrame:
     """Store a table for every signal whose log has rows, replacing those of an earlier run.
 
-    Returns each table's keys and main rate, with the two sums behind it, stacked.
+    Returns each table's keys and main rate, with the two sums behind it, stacked. The earlier table
+    of a signal that is now skipped is emptied, so that nobody goes on reading stale rates.
     """
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
 
@@ -91,7 +95,9 @@ def build_signal_tables(
             F.col(rate).alias("rate"),
         )
 
-    written = concurrently(spark, [partial(write, signal) for signal in available_signals(shop)])
+    available, stored = available_signals(shop), files.list_names(spark, output.folder)
+    due = [signal for signal in presets.SIGNALS if signal in available or signal.name in stored]
+    written = concurrently(spark, [partial(write, signal) for signal in due])
     return stack([small_table(spark, [], _STACKED_COLUMNS), *written])
 
 
@@ -106,6 +112,31 @@ def term_content_signals_before_holdout(spark: SparkSession, data_dir: str) -> D
     return earlier.select(*signal.keys, cutoff_date, *signal.value_columns)
 
 
+def build_point_in_time_signals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every impression with its behaviour features as they stood before it was shown.
+
+    Only log rows of earlier hours, or in daily logs of earlier days, count, so a ranker trained on
+    these cannot learn from its own future. A feature is null where no row counts. The training
+    table also has the labels. Returns both tables, marked by ``side``.
+    """
+    shop, output = Shop(spark, data_dir), Output(spark, output_dir)
+    wanted = presets.LOG_FEATURES
+    signals = [s for s in presets.SIGNALS if not set(wanted).isdisjoint(s.value_columns)]
+    shop.open(signal.log for signal in signals)
+    rows = with_signals_as_of(shop.impressions(), signals, [shop.read(s.log) for s in signals])
+    columns = [SESSION, USER, PRODUCT, TERM, HOUR, *wanted]
+    both = materialize(rows.select(SIDE, *columns, *LABELS), "point-in-time", [SIDE])
+
+    def write(side: str) -> DataFrame:
+        labels = [name for name in LABELS if name in SESSION_TABLES[side].columns]
+        own = both.where(F.col(SIDE) == side).select(*columns, *labels)
+        return output.write_table(f"{side}_signals", own).select(F.lit(side).alias(SIDE), *columns)
+
+    return stack(concurrently(spark, [partial(write, side) for side in SIDES]))
+
+
 def signal_table(shop: Shop, signal: Signal) -> DataFrame:
     """One signal from the shop's log."""
     table = signal.roll_up(shop.read(signal.log))
@@ -129,18 +160,23 @@ def merge_log_delivery(
 ) -> DataFrame:
     """Add new log rows to the signal table in ``table_dir`` without summing the history again.
 
-    A delivery whose ``name`` was merged before changes nothing, and an interrupted merge leaves
-    the old table. Returns the table, in which ``merge_action`` tells what the latest merge did to
-    each key: 'inserted', 'updated' or 'unchanged'.
+    Only the delivered keys are written. A delivery whose ``name`` was merged before changes
+    nothing, and an interrupted merge leaves the old table. Returns the table, in which
+    ``merge_action`` tells what the latest merge did to each key: 'inserted', 'updated' or
+    'unchanged'.
     """
-    action = F.when(F.max(AGE) == 0, "inserted").when(F.min(AGE) == 0, "updated")
+    # The newest part may itself span several deliveries; its own actions then tell them apart.
+    is_newest, stored_action = F.col(AGE) == 0, F.col("merge_action")
+    delivered = F.bool_or(is_newest & (stored_action != "unchanged"))
+    known_before = F.bool_or(~is_newest | (stored_action != "inserted"))
+    action = F.when(~known_before, "inserted").when(delivered, "updated")
 
     def merge(tables: DataFrame) -> DataFrame:
         merged = signal.merge(tables, action.otherwise("unchanged").alias("merge_action"))
         return merged.select(*signal.keys, *signal.value_columns, "merge_action")
 
     totals = signal.roll_up(delivery).withColumn("merge_action", F.lit("inserted"))
-    table = KeyedTable(delivery.sparkSession, table_dir, totals.schema, merge, rewrite=True)
+    table = KeyedTable(delivery.sparkSession, table_dir, totals.schema, merge)
     table.upsert(totals, name)
     return table.read()
 
@@ -157,6 +193,7 @@ JOBS = (
     user_content_sitewide_signals,
     build_signal_tables,
     term_content_signals_before_holdout,
+    build_point_in_time_signals,
     pair_signals_from_export,
     merge_log_delivery,
 )

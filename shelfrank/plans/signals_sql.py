@@ -2,7 +2,7 @@
 
 from shelfrank.plans.pair_log_sql import SESSION_PAIR_LOG_ROWS
 from shelfrank.plans.sessions_sql import TIME_HOLDOUT
-from shelfrank.plans.sql_parts import union_all
+from shelfrank.plans.sql_parts import IMPRESSIONS, union_all
 
 _USER, _PRODUCT, _TERM = "user_id_hashed", "content_id_hashed", "search_term_normalized"
 
@@ -96,3 +96,35 @@ _LOG_BEFORE_HOLDOUT = f"""(
 TERM_CONTENT_SIGNALS_BEFORE_HOLDOUT = _search_totals(
     _LOG_BEFORE_HOLDOUT, f"{_PRODUCT}, {_TERM}, cutoff_date", "term_content"
 )
+
+
+def _sum_before(log: str, counter: str, *keys: str) -> str:
+    earlier = "ts_date < shown.ts_hour::DATE" if "user" not in log else "ts_hour < shown.ts_hour"
+    conditions = " AND ".join([*(f"{key} = shown.{key}" for key in keys), earlier])
+    return f"(SELECT sum(coalesce(total_{counter}, 0))::BIGINT FROM {log} WHERE {conditions})"
+
+
+def _rate_before(log: str, counter: str, *keys: str) -> str:
+    base = "search_impression" if counter == "search_click" else "click"
+    return f"{_sum_before(log, counter, *keys)} / ({_sum_before(log, base, *keys)} + 1e-6)"
+
+
+POINT_IN_TIME_SIGNALS = f"""
+SELECT side, session_id, {_USER}, {_PRODUCT}, {_TERM}, ts_hour,
+    {_rate_before("content_top_terms_log", "search_click", _PRODUCT)} AS content_ctr,
+    {_rate_before("content_sitewide_log", "order", _PRODUCT)} AS content_cvr,
+    {_rate_before("user_sitewide_log", "order", _USER)} AS user_cvr,
+    {_rate_before("user_content_search_log", "search_click", _USER, _PRODUCT)} AS user_content_ctr,
+    {_rate_before("user_content_sitewide_log", "order", _USER, _PRODUCT)} AS user_content_cvr,
+    ({_sum_before("user_content_search_log", "search_impression", _USER, _PRODUCT)} > 0)::TINYINT
+        AS has_user_content_history,
+    ({_sum_before("user_content_sitewide_log", "click", _USER, _PRODUCT)} > 0)::TINYINT
+        AS has_user_content_interaction,
+    {_sum_before("user_content_sitewide_log", "click", _USER, _PRODUCT)}
+        AS user_content_total_click,
+    {_rate_before("user_content_sitewide_log", "cart", _USER, _PRODUCT)} AS user_content_cart_ratio,
+    {_rate_before("user_content_sitewide_log", "fav", _USER, _PRODUCT)} AS user_content_fav_ratio,
+    {_rate_before("content_top_terms_log", "search_click", _PRODUCT, _TERM)} AS term_content_ctr,
+    {_rate_before("user_top_terms_log", "search_click", _USER)} AS user_search_ctr
+FROM ({IMPRESSIONS}) AS shown
+"""

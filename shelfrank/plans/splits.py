@@ -1,5 +1,6 @@
 """Training features divided by whole sessions into a fit and a validation part."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,12 +13,15 @@ from shelfrank.columns import FIT, LABELS, PRODUCT, SESSION, SPLIT, TRAIN, VALID
 from shelfrank.operators import holdout
 from shelfrank.operators.joins import stack
 from shelfrank.plans.feature_set import FeatureSet
+from shelfrank.plans.recipe import Recipe
 from shelfrank.session import concurrently
 from shelfrank.sources import files, schemas
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 
+logger = logging.getLogger(__name__)
+
 HOLDOUT_RULES = {"time": holdout.latest_sessions, "random": holdout.random_sessions}
 
 _PARTS = (FIT, VALIDATION)
@@ -25,16 +29,21 @@ _PARTS = (FIT, VALIDATION)
 
 @dataclass(frozen=True)
 class Splits:
-    """The filled training ``rows``, each with its ``split``. They are cheap to read again."""
+    """The filled training ``rows``, each with its ``split``. They are cheap to read again.
+
+    ``recipe`` says how their features were made, unless they were written without it.
+    """
 
     rows: DataFrame
+    recipe: Recipe | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Splits":
+    def open(cls, spark: SparkSession, folder: str, literal_terms: bool = False) -> "Splits":
         """The splits that were written to ``folder``, or else those of the raw tables in it."""
         if all(files.is_complete(spark, f"{folder}/{part}") for part in _PARTS):
-            return cls._of_parts([spark.read.parquet(f"{folder}/{part}") for part in _PARTS])
-        return split_features(Shop(spark, folder), [TRAIN])[1]
+            parts = [spark.read.parquet(f"{folder}/{part}") for part in _PARTS]
+            return cls._of_parts(parts, Recipe.find(spark, folder))
+        return split_features(Shop(spark, folder), [TRAIN], literal_terms=literal_terms)[1]
 
     @property
     def features(self) -> list[str]:
@@ -58,11 +67,12 @@ class Splits:
             partial(output.write_table, name, rows.select(*columns))
             for name, rows in zip(_PARTS, (self.fit, self.validation))
         ]
-        return self._of_parts(concurrently(output.spark, writes))
+        return self._of_parts(concurrently(output.spark, writes), self.recipe)
 
     @classmethod
-    def _of_parts(cls, parts: Sequence[DataFrame]) -> "Splits":
-        return cls(stack(rows.withColumn(SPLIT, F.lit(name)) for name, rows in zip(_PARTS, parts)))
+    def _of_parts(cls, parts: Sequence[DataFrame], recipe: Recipe | None) -> "Splits":
+        named = (rows.withColumn(SPLIT, F.lit(name)) for name, rows in zip(_PARTS, parts))
+        return cls(stack(named), recipe)
 
 
 def stored_session_summary(shop: Shop) -> DataFrame:
@@ -71,9 +81,16 @@ def stored_session_summary(shop: Shop) -> DataFrame:
 
 
 def split_features(
-    shop: Shop, sides: Sequence[str], holdout_by: str = "time", literal_terms: bool = False
+    shop: Shop, sides: Sequence[str], holdout_by: str | None = None, literal_terms: bool = False
 ) -> tuple[FeatureSet, Splits]:
-    """Build the features and, meanwhile, choose the sessions to hold out."""
+    """Build the features and, meanwhile, choose the sessions to hold out.
+
+    Without a rule these are the latest sessions, or random ones if the table has no times.
+    """
+    if holdout_by is None and not shop.has_times(schemas.TRAIN_SESSIONS):
+        logger.warning("Without session times, falling back to the random holdout")
+        holdout_by = "random"
+    holdout_by = holdout_by or "time"
     if holdout_by not in HOLDOUT_RULES:
         raise ValueError(f"holdout_by must be one of {list(HOLDOUT_RULES)}, not {holdout_by!r}")
     tasks = [
@@ -81,4 +98,5 @@ def split_features(
         lambda: HOLDOUT_RULES[holdout_by](stored_session_summary(shop)),
     ]
     features, is_held_out = concurrently(shop.spark, tasks)
-    return features, Splits(features.train.withColumn(SPLIT, holdout.split_name(is_held_out)))
+    rows = features.train.withColumn(SPLIT, holdout.split_name(is_held_out))
+    return features, Splits(rows, features.recipe)

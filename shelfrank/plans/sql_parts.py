@@ -33,12 +33,12 @@ def every_combination(**choices: Iterable[str]) -> str:
     return f"FROM (VALUES {rows}) AS wanted({', '.join(choices)})"
 
 
-def ndcg_per_group(rows: str, group: str) -> str:
-    """NDCG@10 of each ``group`` that has one, for ``rows`` with a ``score`` and a 0/1 ``hit``."""
+def ndcg_per_group(rows: str, group: str, k: str = "10") -> str:
+    """NDCG@k of each ``group`` that has one, for ``rows`` with a ``score`` and a 0/1 ``hit``."""
     return f"""
     SELECT {group}, count(*) AS impressions, sum(hit)::BIGINT AS positives,
-        sum(gain / log2(place + 1)) FILTER (place <= 10)
-            / sum(hit / log2(ideal_place + 1)) FILTER (ideal_place <= 10) AS ndcg
+        sum(gain / log2(place + 1)) FILTER (place <= {k})
+            / sum(hit / log2(ideal_place + 1)) FILTER (ideal_place <= {k}) AS ndcg
     FROM (
         SELECT *,
             avg(hit) OVER (PARTITION BY {group}, score) AS gain,

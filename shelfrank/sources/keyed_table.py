@@ -26,48 +26,50 @@ class KeyedTable:
 
     An upsert writes only the delivered keys, so its cost does not grow with the table; reading
     merges them in. To keep reads cheap, every 10th upsert writes the last 10 deliveries merged,
-    every 100th the last 100, and so on. With ``rewrite``, every upsert writes the whole table.
+    every 100th the last 100, and so on.
 
     Each write is a new version that appears whole or not at all. Its name says how many deliveries
     it spans and which one it adds.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        merge: Merge,
-        rewrite: bool = False,
-    ):
-        self._spark, self._schema, self._merge, self._rewrite = spark, schema, merge, rewrite
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge: Merge):
+        self._spark, self._schema, self._merge = spark, schema, merge
         self._versions = Versions(spark, folder)
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Merge in ``rows``, one per key, unless this ``delivery`` already was. Says if it did."""
-        versions = self._versions.complete()
+        versions = self._versions.written()
         if any(version.name.partition("-")[2] == delivery for version in versions):
             logger.info("Delivery %s is already in %s", delivery, self._versions.folder)
             return False
         span = self._span(len(versions) + 1)
-        merged = self._merged([rows, *self._parts(versions, span - 1)])
+        merged = self._merged([rows, *map(self._rows_of, self._parts(versions, span - 1))])
         self._versions.add(merged, f"{span}-{delivery}")
         return True
 
     def read(self) -> DataFrame:
         """The table after its latest finished upsert; empty before the first."""
         if versions := self._versions.complete():
-            return self._merged(list(self._parts(versions, len(versions))))
+            return self._merged(list(map(self._rows_of, self._parts(versions, len(versions)))))
         return small_table(self._spark, [], self._schema)
 
+    def superseded(self) -> list[str]:
+        """The folders whose data files nothing will read again, for a retention job to expire.
+
+        Their ``_SUCCESS`` markers must stay, as they record which deliveries were merged.
+        """
+        versions = self._versions.complete()
+        live = set(self._parts(versions, len(versions)))
+        return [version.path for version in versions if version not in live]
+
     def _span(self, number: int) -> int:
         """How many deliveries, its own included, the upsert of this number writes."""
-        span = number if self._rewrite else 1
+        span = 1
         while number % (span * PARTS_PER_MERGE) == 0:
             span *= PARTS_PER_MERGE
         return span
 
-    def _parts(self, versions: Sequence[Version], deliveries: int) -> Iterator[DataFrame]:
+    def _parts(self, versions: Sequence[Version], deliveries: int) -> Iterator[Version]:
         """The versions that together hold this many of the latest deliveries, newest first."""
         covered = 0
         while covered < deliveries:
@@ -75,7 +77,10 @@ class KeyedTable:
             covered += int(version.name.partition("-")[0])
             if covered > deliveries:
                 raise ValueError(f"{self._versions.folder} was written with another merge policy")
-            yield self._spark.read.schema(self._schema).parquet(version.path)
+            yield version
+
+    def _rows_of(self, version: Version) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(version.path)
 
     def _merged(self, newest_first: Sequence[DataFrame]) -> DataFrame:
         if len(newest_first) == 1:
@@ -92,8 +97,3 @@ def newest_wins(keys: Sequence[str]) -> Merge:
         return rows.groupBy(*keys).agg(F.min_by(values, AGE).alias("_row")).select(*keys, "_row.*")
 
     return merge
-
-
-def keep_all(rows: DataFrame) -> DataFrame:
-    """The merge of a table in which every row is a key of its own."""
-    return rows.drop(AGE)

@@ -29,7 +29,8 @@ class Shop:
 
     A missing log reads as an empty one. A log that exists but cannot be read is an error:
     going on without it would silently train a worse model. With ``logs_before``, the logs have
-    only their rows from before that day, and none without a time.
+    only their rows from before that day, and none without a time. With ``may_lack_times``, a
+    session table without the time column reads as undated instead of being refused.
     """
 
     def __init__(
@@ -38,11 +39,13 @@ class Shop:
         folder: str,
         layout: Layout | None = None,
         logs_before: date | str | None = None,
+        may_lack_times: bool = False,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.layout = layout or self._detect_layout()
-        self._logs_before = logs_before
+        self._logs_before, self._may_lack_times = logs_before, may_lack_times
+        self._undated: set[str] = set()
         self._opened: dict[str, DataFrame] = {}
         self._has_rows: dict[str, bool] = {}
 
@@ -77,6 +80,11 @@ class Shop:
         self.open(SESSION_TABLES[side] for side in sides)
         return stack(self.read(SESSION_TABLES[s]).withColumn(SIDE, F.lit(s)) for s in sides)
 
+    def has_times(self, table: Table) -> bool:
+        """Whether a session table came with its time column."""
+        self.read(table)
+        return table.name not in self._undated
+
     def _sources(self, tables: Iterable[Table]) -> list[Table]:
         return list({source.name: source for source in map(self.layout.source_of, tables)}.values())
 
@@ -88,7 +96,7 @@ class Shop:
     def _open(self, table: Table) -> DataFrame:
         if self.holds(table):
             try:
-                return table.conform(self.spark.read.parquet(self.path(table)))
+                return table.conform(self._dated(table, self.spark.read.parquet(self.path(table))))
             except AnalysisException as error:
                 has_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
                 if not has_no_files:
@@ -98,6 +106,13 @@ class Shop:
         logger.warning("Log %s is absent: %s", table.name, self.path(table))
         return small_table(self.spark, [], table.ddl)
 
+    def _dated(self, table: Table, stored: DataFrame) -> DataFrame:
+        if self._may_lack_times and table in SESSION_TABLES.values() and HOUR not in stored.columns:
+            logger.warning("Table %s has no %s, so all its rows are undated", table.name, HOUR)
+            self._undated.add(table.name)
+            return stored.withColumn(HOUR, F.lit(None))
+        return stored
+
     def _cut_off(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.required or self._logs_before is None:
             return rows

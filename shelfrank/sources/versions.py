@@ -24,22 +24,28 @@ class Versions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
-        self._known_complete: set[str] = set()
+        self._complete: list[Version] | None = None
+        self._last_number = 0
 
     def complete(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        found = []
-        for number, name in self._entries():
-            path = self._path(number, name)
-            if path in self._known_complete or files.is_complete(self.spark, path):
-                self._known_complete.add(path)
-                found.append(Version(name, path))
-        return found
+        """The finished versions that the folder now holds, oldest first."""
+        known, entries = set(self._complete or ()), self._entries()
+        found = (Version(name, self._path(number, name)) for number, name in entries)
+        self._complete = [v for v in found if v in known or files.is_complete(self.spark, v.path)]
+        self._last_number = max((number for number, _ in entries), default=0)
+        return list(self._complete)
+
+    def written(self) -> list[Version]:
+        """The same for the one writer, which need not list the folder more than once."""
+        return self.complete() if self._complete is None else list(self._complete)
 
     def add(self, rows: DataFrame, name: str) -> None:
         """Write ``rows`` as the newest version."""
-        path = self._path(max((number for number, _ in self._entries()), default=0) + 1, name)
+        earlier, self._complete = self.written(), None
+        self._last_number += 1
+        path = self._path(self._last_number, name)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        self._complete = [*earlier, Version(name, path)]
 
     def _entries(self) -> list[tuple[int, str]]:
         parts = (entry.partition("-") for entry in files.list_names(self.spark, self.folder))

@@ -1,6 +1,6 @@
 """Reading arriving files as a stream, and running that stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +9,7 @@ from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.schemas import Table
 
 FILES_PER_BATCH = 1_000
+_POLL_SECONDS = 1
 
 # By default Spark skips a file that was written over a week before the newest one it has seen.
 _ANY_AGE = "36500d"
@@ -24,12 +25,25 @@ def read_arrivals(
 
 def run(writer: DataStreamWriter, output_dir: str, every: str | None) -> None:
     """Run a stream until it has caught up or, at the interval ``every``, until it is stopped."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+    run_chain({f"{output_dir}/checkpoint": lambda: writer}, every)
+
+
+def run_chain(writers: Mapping[str, Callable[[], DataStreamWriter]], every: str | None) -> None:
+    """Run streams, given by their checkpoints, of which each reads what the one before it writes.
+
+    They catch up one after the other or, at the interval ``every``, run until any of them ends.
+    """
+    trigger, queries = {"processingTime": every} if every else {"availableNow": True}, []
     try:
-        query.awaitTermination()
+        for checkpoint, writer in writers.items():
+            queries.append(writer().trigger(**trigger).start(checkpointLocation=checkpoint))
+            if not every:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def upsert_batches(

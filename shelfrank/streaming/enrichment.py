@@ -1,14 +1,20 @@
 """Adding catalogue, price and user data to impressions as they arrive."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.columns import DAY, PRODUCT, USER
+from shelfrank.columns import DAY, HOUR, PRODUCT, USER
 from shelfrank.functions import features
-from shelfrank.operators.joins import look_up
-from shelfrank.plans.feature_set import with_daily_prices
-from shelfrank.sources.schemas import CONTENT_METADATA, TEST_SESSIONS, USER_METADATA
+from shelfrank.plans.feature_set import PRICE_KEYS, Lookups
+from shelfrank.session import small_table
+from shelfrank.sources import files
+from shelfrank.sources.schemas import TEST_SESSIONS
+from shelfrank.sources.scratch import short_lived
 from shelfrank.sources.shop import Shop
+from shelfrank.sources.sinks import Output
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run
 
 ADDED_COLUMNS = (
@@ -30,17 +36,38 @@ def stream_enrich_impressions(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Append each arriving impression to a table, with its product, same-day prices and user."""
+    """Append each arriving impression to a table, with its product, same-day prices and user.
+
+    The table is partitioned by ``batch``, so a batch that is repeated after a stop replaces itself.
+    """
+    lookups = Lookups.of(Shop(spark, data_dir), wanted=())
+    table = Output(spark, f"{output_dir}/enriched_impressions")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with short_lived():
+            table.write_table(f"batch={batch_id}", enrich(batch, for_batch(lookups, batch)))
+
     impressions = read_arrivals(spark, arrivals_dir, TEST_SESSIONS, files_per_batch)
-    rows, table = enrich(impressions, Shop(spark, data_dir)), f"{output_dir}/enriched_impressions"
-    run(rows.writeStream.format("parquet").option("path", table), output_dir, every)
-    return spark.read.schema(rows.schema).parquet(table)
+    run(impressions.writeStream.foreachBatch(append), output_dir, every)
+    nothing = enrich(small_table(spark, [], TEST_SESSIONS.ddl), Lookups(lookups.tables, None))
+    if not files.exists(spark, table.folder):
+        return nothing
+    return spark.read.schema(nothing.schema).parquet(table.folder).drop("batch")
+
+
+def for_batch(lookups: Lookups, batch: DataFrame) -> Lookups:
+    """Only the keys of a batch, so that no static table is shuffled, and its days' price rows."""
+    first, last = batch.agg(F.min(F.to_date(HOUR)), F.max(F.to_date(HOUR))).first()
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last and last + timedelta(1)))
+    updated = F.col("update_date")
+    prices = lookups.tables[PRICE_KEYS].where((updated >= start) & (updated < end))
+    return replace(lookups, tables={**lookups.tables, PRICE_KEYS: prices}).narrowed_to(batch)
 
 
-def enrich(impressions: DataFrame, shop: Shop) -> DataFrame:
-    """A batch or stream of impressions with the ``ADDED_COLUMNS``, once per same-day price."""
-    rows = look_up(impressions, shop.read(CONTENT_METADATA), [PRODUCT])
-    rows = look_up(with_daily_prices(rows, shop), shop.read(USER_METADATA), [USER])
+def enrich(impressions: DataFrame, lookups: Lookups) -> DataFrame:
+    """The impressions with the ``ADDED_COLUMNS``, once per same-day price."""
+    rows = lookups.add_to(impressions.withColumn(DAY, F.to_date(HOUR)), PRODUCT)
+    rows = lookups.add_to(lookups.add_to(rows, USER), *PRICE_KEYS)
     derived = features.product_features(F.col(DAY)) | features.price_features()
     rows = rows.withColumns(derived | {"user_age": features.user_age()})
     return rows.select(*impressions.columns, *ADDED_COLUMNS)

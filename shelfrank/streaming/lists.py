@@ -1,7 +1,9 @@
 """Keeping a ranked list per session up to date as impressions arrive.
 
 A session's z-scores depend on all its rows, so one late row can reorder the earlier ones. Arrived
-impressions are therefore kept, and each batch scores all rows of just the sessions it touches.
+impressions are therefore appended to a history. A second stream follows that history and remembers,
+in Spark's state store, which files hold rows of each session. A batch thus reads only the files of
+the sessions that it touches, however long the history has become.
 """
 
 from collections.abc import Sequence
@@ -10,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank import presets
 from shelfrank.columns import FINAL_SCORE, PREDICTION, SESSION, SIDE, TEST, TRAIN
@@ -17,17 +20,17 @@ from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.lists import ranked_lists
 from shelfrank.plans.feature_set import Lookups, raw_features
-from shelfrank.plans.features import FILL_VALUES
-from shelfrank.plans.scoring import RANKED_LISTS, blended, saved_rankers
+from shelfrank.plans.recipe import FILL_VALUES, Recipe, matches_literally
+from shelfrank.plans.scoring import RANKED_LISTS, blended, saved_rankers, saved_recipe
 from shelfrank.ranking.model import Ranker
 from shelfrank.session import concurrently
 from shelfrank.sources import files
-from shelfrank.sources.keyed_table import KeyedTable, keep_all, newest_wins
+from shelfrank.sources.keyed_table import KeyedTable, newest_wins
 from shelfrank.sources.schemas import TEST_SESSIONS
 from shelfrank.sources.scratch import materialize, short_lived
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
-from shelfrank.streaming.arrivals import FILES_PER_BATCH, batch_name, read_arrivals, run
+from shelfrank.streaming.arrivals import FILES_PER_BATCH, batch_name, read_arrivals, run_chain
 
 _LOOKUPS = "lookups"
 _KEY_SEPARATOR = "-"
@@ -39,15 +42,14 @@ class _ListMaker:
 
     rankers: Sequence[Ranker]
     lookups: Lookups
-    imputer: Imputer
-    literal_terms: bool
+    recipe: Recipe
 
     def lists_of(self, impressions: DataFrame) -> DataFrame:
         """The lists of whole sessions, whose rows are stored and so of a known size."""
         lookups = self.lookups.narrowed_to(impressions)
         marked = impressions.withColumn(SIDE, F.lit(TEST))
-        raw = raw_features(marked, lookups, literal_terms=self.literal_terms)
-        rows = self.imputer.transform(materialize(raw, "features"))
+        raw = raw_features(marked, lookups, literal_terms=self.recipe.literal_terms)
+        rows = self.recipe.imputer.transform(materialize(raw, "features"))
         return ranked_lists(blended(rows, self.rankers), FINAL_SCORE)
 
 
@@ -57,7 +59,7 @@ def stream_ranked_lists(
     data_dir: str,
     output_dir: str,
     rankers_path: str | None = None,
-    literal_terms: bool = False,
+    literal_terms: bool | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
@@ -65,38 +67,55 @@ def stream_ranked_lists(
 
     The first run stores the shop's lookups and training medians; restarts use the same ones.
     """
-    shop = Shop(spark, data_dir)
+    shop, history = Shop(spark, data_dir), f"{output_dir}/history"
     rankers = saved_rankers(shop, rankers_path)
-    maker = _ListMaker(rankers, *_static_inputs(shop, output_dir), literal_terms)
-    history = KeyedTable(spark, f"{output_dir}/impressions", TEST_SESSIONS.ddl, keep_all)
+    literal = matches_literally(saved_recipe(spark, data_dir, rankers_path), literal_terms)
+    maker = _ListMaker(rankers, *_static_inputs(shop, output_dir, literal))
     lists = stored_lists(spark, output_dir)
 
-    def update_lists(batch: DataFrame, batch_id: int) -> None:
-        history.upsert(batch, batch_name(batch_id))
-        touched = look_up(history.read(), batch.select(SESSION).distinct(), [SESSION], "left_semi")
+    def keep_arrivals() -> DataStreamWriter:
+        arrivals = read_arrivals(spark, arrivals_dir, TEST_SESSIONS, files_per_batch)
+        return arrivals.writeStream.format("parquet").option("path", history)
+
+    def follow_history() -> DataStreamWriter:
+        rows = read_arrivals(spark, history, TEST_SESSIONS, files_per_batch)
+        places = rows.select(SESSION, "_metadata.file_name").groupBy(SESSION)
+        touched = places.agg(F.collect_set("file_name").alias("files"))
+        return touched.writeStream.outputMode("update").foreachBatch(update_lists)
+
+    def update_lists(touched: DataFrame, batch_id: int) -> None:
         with short_lived():
-            lists.upsert(maker.lists_of(materialize(touched, "sessions")), batch_name(batch_id))
+            sessions = _whole_sessions(materialize(touched, "touched"), history)
+            lists.upsert(maker.lists_of(materialize(sessions, "sessions")), batch_name(batch_id))
 
-    arrivals = read_arrivals(spark, arrivals_dir, TEST_SESSIONS, files_per_batch)
-    run(arrivals.writeStream.foreachBatch(update_lists), output_dir, every)
+    steps = {"history": keep_arrivals, "lists": follow_history}
+    run_chain({f"{output_dir}/checkpoints/{name}": step for name, step in steps.items()}, every)
     return lists.read()
 
 
+def _whole_sessions(touched: DataFrame, history: str) -> DataFrame:
+    """All rows so far of the ``touched`` sessions, from just the ``files`` that each names."""
+    names = touched.select(F.explode("files")).distinct().collect()
+    reader = touched.sparkSession.read.schema(TEST_SESSIONS.ddl)
+    rows = reader.parquet(*[f"{history}/{name}" for (name,) in names])
+    return look_up(rows, touched.select(SESSION), [SESSION], "left_semi")
+
+
 def stored_lists(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The lists that the job keeps in ``output_dir``. They can be read while it runs."""
     schema = f"{SESSION} string, {PREDICTION} string"
     return KeyedTable(spark, f"{output_dir}/{RANKED_LISTS}", schema, newest_wins([SESSION]))
 
 
-def _static_inputs(shop: Shop, output_dir: str) -> tuple[Lookups, Imputer]:
+def _static_inputs(shop: Shop, output_dir: str, literal_terms: bool) -> tuple[Lookups, Recipe]:
     """The stored lookups and fill values. The latter are written last and so mark both as whole."""
     spark, output = shop.spark, Output(shop.spark, output_dir)
-    if files.is_complete(spark, output.path(FILL_VALUES)):
+    if recipe := Recipe.find(spark, output.folder):
         names = files.list_names(spark, output.path(_LOOKUPS))
         reads = [partial(spark.read.parquet, output.path(f"{_LOOKUPS}/{name}")) for name in names]
         keys = [tuple(name.split(_KEY_SEPARATOR)) for name in names]
         lookups = Lookups.from_tables(dict(zip(keys, concurrently(spark, reads))))
-        return lookups, Imputer.load(spark, output.path(FILL_VALUES))
+        return lookups, recipe
 
     tables = Lookups.of(shop).tables
     writes = [
@@ -109,9 +128,9 @@ def _static_inputs(shop: Shop, output_dir: str) -> tuple[Lookups, Imputer]:
     with_medians = [name for name in features if name in presets.MEDIAN_FILLED]
     with short_lived():
         stored = materialize(train.select(*with_medians), "features")
-        imputer = Imputer.fit(stored, features, with_medians)
-    output.write_table(FILL_VALUES, imputer.table(spark))
-    return lookups, imputer
+        recipe = Recipe(Imputer.fit(stored, features, with_medians), literal_terms)
+    output.write_table(FILL_VALUES, recipe.table(spark))
+    return lookups, recipe
 
 
 JOBS = (stream_ranked_lists,)

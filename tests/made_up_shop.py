@@ -44,6 +44,9 @@ def write_made_up_shop(
             rows = [] if table.name in empty else _rows(table, sessions)
             write_rows(folder / path, table, rows)
     _write_trees(folder / "ranker_trees.parquet")
+    fill_values = {"selling_price": 77.5, "user_age": 30.5, "content_ctr": None, "no_feature": 9.0}
+    saved = {"feature": list(fill_values), "fill_value": list(fill_values.values())}
+    pq.write_table(pa.table(saved), folder / "ranker_fill_values.parquet")
     return str(folder)
 
 

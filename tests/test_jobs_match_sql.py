@@ -44,6 +44,7 @@ SQL_OF = {
     signals.user_content_sitewide_signals: signals_sql.USER_CONTENT_SITEWIDE_SIGNALS,
     signals.build_signal_tables: signals_sql.STACKED_SIGNALS,
     signals.term_content_signals_before_holdout: signals_sql.TERM_CONTENT_SIGNALS_BEFORE_HOLDOUT,
+    signals.build_point_in_time_signals: signals_sql.POINT_IN_TIME_SIGNALS,
     pair_log.session_pairs: pair_log_sql.SESSION_PAIRS,
     pair_log.session_pair_log_rows: pair_log_sql.SESSION_PAIR_LOG_ROWS,
     sessions.session_summary: sessions_sql.SESSION_SUMMARY,
@@ -60,6 +61,7 @@ SQL_OF = {
     features.write_training_splits: features_sql.SESSION_SPLITS,
     features.train_medians: features_sql.TRAIN_MEDIANS,
     features.feature_fill_report: features_sql.FILL_REPORT,
+    features.feature_drift_report: features_sql.FEATURE_DRIFT,
     screening.feature_spearman: screening_sql.TOP_SPEARMAN,
     screening.single_feature_auc: screening_sql.SINGLE_FEATURE_AUC,
     screening.signal_leakage_report: screening_sql.SIGNAL_LEAKAGE,
@@ -67,6 +69,7 @@ SQL_OF = {
     scoring.ensemble_blend_scores: scoring_sql.BLEND_SCORES,
     scoring.rank_within_session: scoring_sql.SESSION_RANKS,
     scoring.write_ranked_lists: scoring_sql.RANKED_LISTS,
+    scoring.rank_sessions_from_saved_run: scoring_sql.SAVED_RUN_LISTS,
     scoring.ctr_baseline_lists: scoring_sql.CTR_BASELINE_LISTS,
     evaluation.session_ndcg: evaluation_sql.SESSION_NDCG,
     evaluation.session_auc: evaluation_sql.SESSION_AUC,
@@ -76,6 +79,7 @@ SQL_OF = {
     evaluation.blend_weight_search: evaluation_sql.BLEND_WEIGHT_SEARCH,
     evaluation.validation_curve: evaluation_sql.VALIDATION_CURVE,
     evaluation.trim_saved_rankers: evaluation_sql.EARLY_STOPS,
+    evaluation.select_rankers_by_cutoff: evaluation_sql.WINNERS_BY_CUTOFF,
     evaluation.ranking_quality_by_user_band: evaluation_sql.QUALITY_BY_USER_BAND,
     evaluation.ranking_quality_by_term: evaluation_sql.QUALITY_BY_TERM,
 }
@@ -104,6 +108,7 @@ def test_on_the_sample_shop(spark, sample_shop, job):
     "job",
     [
         pair_log.session_pair_log_rows,
+        features.feature_drift_report,
         scoring.write_ranked_lists,
         evaluation.validation_curve,
         evaluation.ranking_quality_by_term,
@@ -114,7 +119,7 @@ def test_with_the_plans_for_large_tables(spark, odd_shop, configure, job):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.files.openCostInBytes", 2_000)
     configure(LONG_GROUP_SETTING, 3)
-    assert Lookups.of(Shop(spark, odd_shop), wanted=()).crowded_prices
+    assert Lookups.of(Shop(spark, odd_shop), wanted=()).crowded_prices is not None
     assert_same_table(job(spark, odd_shop), sql_result(odd_shop, SQL_OF[job]))
 
 

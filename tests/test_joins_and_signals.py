@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from shelfrank.operators.signals import roll_up_together
 from shelfrank.plans import pair_log, signals
 from shelfrank.plans.feature_set import Lookups
 from shelfrank.session import small_table
-from shelfrank.sources import schemas
+from shelfrank.sources import keyed_table, schemas
 from shelfrank.sources.schemas import SchemaError
 from tests.made_up_shop import write_made_up_shop, write_rows
 from tests.support import executed_plan, rows_of
@@ -52,7 +53,7 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, configure, nar
     facts = spark.range(60_000).selectExpr(
         "if(id % 3 = 0, 0, id % 500) AS key", "timestamp_seconds(hash(id)) AS ts_hour"
     )
-    lookups = Lookups({("key",): facts.groupBy("key").count()}, {})
+    lookups = Lookups({("key",): facts.groupBy("key").count()}, None)
     lookups = lookups.narrowed_to(facts) if narrowed else lookups
     assert "skew=true" in executed_plan(lookups.add_to(facts, "key"))
 
@@ -63,11 +64,20 @@ def test_salting_a_crowded_lookup_changes_no_row(spark, configure):
     entries = [("hot", 1)] * 40 + [("hot", None), ("mild", 2), ("mild", 3), *[(None, 4)] * 9]
     table = small_table(spark, entries, "key string, value int")
     crowded = crowded_keys(table, ["key"])
-    assert list(crowded.values()) == [21]
+    assert rows_of(crowded) == [("hot", 21)]
     salted = look_up_salted(rows, table, ["key"], crowded)
     assert rows_of(salted) == rows_of(rows.join(table, "key", "left"))
 
 
+def test_every_crowded_key_is_salted_however_many_there_are(spark, configure):
+    configure(LONG_GROUP_SETTING, 2)
+    table, rows = spark.range(7_500).selectExpr("id % 1500 AS key", "id"), spark.range(1_600)
+    crowded = crowded_keys(table, ["key"])
+    assert rows_of(crowded) == [(key, 3) for key in range(1_500)]
+    salted = look_up_salted(rows.toDF("key"), table, ["key"], crowded)
+    assert rows_of(salted) == rows_of(rows.toDF("key").join(table, "key", "left"))
+
+
 def test_a_null_key_groups_and_null_counters_sum_to_zero(spark):
     log = small_table(spark, [(None, None, None)] * 2, schemas.CONTENT_SEARCH_LOG.ddl)
     assert rows_of(presets.CONTENT_SEARCH.roll_up(log, F.count("*"))) == [(None, 0, 0, 2, 0.0)]
@@ -114,6 +124,29 @@ def test_rebuilding_signals_replaces_them_and_skips_absent_logs(spark, tmp_path)
     assert written == ["content_sitewide_signals", "user_sitewide_signals"]
 
 
+def test_a_signal_whose_log_has_gone_is_emptied(spark, tmp_path):
+    logs = [table.name for table in schemas.FLAT.tables if not table.required]
+    out, others = tmp_path / "out", [name for name in logs if name != "user_sitewide_log"]
+    signals.build_signal_tables(spark, write_made_up_shop(tmp_path / "then", missing=others), out)
+    assert len(pq.read_table(out / "user_sitewide_signals")) > 0
+    signals.build_signal_tables(spark, write_made_up_shop(tmp_path / "now", missing=logs), out)
+    assert len(pq.read_table(out / "user_sitewide_signals")) == 0
+
+
+def test_a_nightly_merge_writes_only_its_own_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "PARTS_PER_MERGE", 3)
+    known = set()
+    for night, users in enumerate(["abcde", "af", "bg", "bfh"]):
+        rows = [(user, "term", None, 1, 1) for user in users]
+        log = small_table(spark, rows, schemas.USER_TOP_TERMS_LOG.ddl)
+        table = signals.merge_log_delivery(log, str(night), str(tmp_path))
+        actions = {user: "updated" if user in known else "inserted" for user in users}
+        found = dict(table["user_id_hashed", "merge_action"].collect())
+        assert found == dict.fromkeys(known, "unchanged") | actions
+        known.update(users)
+    assert [len(pq.read_table(path)) for path in sorted(tmp_path.iterdir())] == [5, 2, 7, 3]
+
+
 def test_a_delivery_is_merged_once_and_a_stopped_merge_leaves_the_old_table(spark, tmp_path):
     def merge(name, *rows):
         filled = [(user, term, None, shown, 1) for user, term, shown in rows]

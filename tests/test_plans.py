@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from shelfrank.plans import evaluation, scoring, signals
+from shelfrank.operators.ordering import LONG_GROUP_SETTING
+from shelfrank.plans import evaluation, pair_log, scoring, signals
 from shelfrank.plans.feature_set import shop_features
 from shelfrank.sources.shop import Shop
-from tests.support import executed_plan
+from tests.support import assert_same_table, executed_plan
 
 
 @pytest.fixture(autouse=True)
@@ -32,13 +33,36 @@ def test_the_holdout_cutoff_reaches_the_scan(spark, odd_shop):
     assert re.search(r"PushedFilters: \[[^\]]*LessThan\(ts_date", plan)
 
 
-def test_features_need_no_python_window_product_or_forced_broadcast(spark, odd_shop):
+def test_features_need_no_python_product_or_forced_broadcast(spark, odd_shop):
     plan = executed_plan(shop_features(Shop(spark, odd_shop)))
-    assert not re.search("Python|Window|Cartesian|NestedLoop|Broadcast", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan)
     for unused in ["category_name", "discounted_price", "user_term_ctr"]:
         assert unused not in plan
 
 
+def test_features_join_the_prices_once_and_only_the_pairs_of_sessions(spark, odd_shop):
+    plan = executed_plan(shop_features(Shop(spark, odd_shop)))
+    assert plan.count("content_price_reviews.parquet") == 1
+    assert re.search(r"Join \[user_id_hashed#\d+, content_id_hashed#\d+\].*LeftSemi", plan)
+    assert plan.count("Exchange") <= 19
+
+
+def test_a_long_session_is_spread_over_the_tasks_of_the_window(spark, odd_shop, configure):
+    wanted = ["price_zscore", "rating_zscore"]
+    expected = shop_features(Shop(spark, odd_shop), wanted=wanted).toArrow()
+    configure(LONG_GROUP_SETTING, 100)
+    features = shop_features(Shop(spark, odd_shop), wanted=wanted)
+    assert re.search(r"hashpartitioning\(side#\d+, session_id#\d+, _w", executed_plan(features))
+    assert_same_table(features, expected)
+
+
+@pytest.mark.parametrize("job", [pair_log.priority_sampled_totals, pair_log.priority_sample_audit])
+def test_a_sample_is_summed_before_its_only_join(spark, odd_shop, job):
+    plan = executed_plan(job(spark, odd_shop))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("LeftOuter") < plan.rindex("partial_sum")
+
+
 def test_a_few_test_sessions_cut_the_logs_down_before_any_shuffle(spark, odd_shop, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "10m")
     steps = executed_plan(shop_features(Shop(spark, odd_shop), ["test"])).splitlines()

@@ -5,11 +5,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfrank.columns import OBJECTIVE_LABELS
+from shelfrank.operators.imputation import Imputer
 from shelfrank.plans import evaluation
-from shelfrank.plans.scoring import saved_rankers
+from shelfrank.plans.feature_set import FeatureSet
+from shelfrank.plans.features_sql import TEST_ROWS
+from shelfrank.plans.recipe import Recipe
+from shelfrank.plans.scoring import saved_rankers, score_saved_ranker
+from shelfrank.plans.splits import Splits
+from shelfrank.plans.training import save_rankers
 from shelfrank.presets import FEATURES
+from shelfrank.ranking.model import Ranker
+from shelfrank.ranking.tree import Tree
 from shelfrank.sources.shop import Shop
+from shelfrank.sources.sinks import Output
 from tests import brute_force
+from tests.made_up_shop import write_made_up_shop
+from tests.support import sql_result
 
 
 def test_ablation_matches_scoring_row_by_row(spark, odd_shop, odd_splits):
@@ -43,3 +54,27 @@ def test_trimmed_rankers_keep_their_first_trees_unchanged(spark, odd_shop, odd_s
         for tree in pq.read_table(path).to_pylist()
         if tree["round_no"] <= best[tree["objective"], tree["member_no"]]
     ]
+
+
+def save_run(spark, folder, feature, literal_terms=False):
+    """A made-up run whose only tree scores 1 where a flag is set."""
+    ranker = Ranker("click", 1, {1: Tree([feature], [0.5], [-1], [-2], [0.0, 1.0])})
+    recipe = Recipe(Imputer(dict.fromkeys(FEATURES, 0.0)), literal_terms)
+    save_rankers(Output(spark, folder), [ranker], Splits(None, recipe))
+    return f"{folder}/ranker_trees.parquet"
+
+
+def test_rankers_are_scored_with_terms_matched_as_in_their_training(spark, odd_shop, tmp_path):
+    path = save_run(spark, tmp_path, "term_in_cv_tags", literal_terms=True)
+    scored = score_saved_ranker(spark, odd_shop, path).where("score = 1").count()
+    literal = FeatureSet(Shop(spark, odd_shop), ["test"], ["term_in_cv_tags"], True).raw
+    as_patterns = sum(sql_result(odd_shop, TEST_ROWS)["term_in_cv_tags"].to_pylist())
+    assert scored == literal.where("term_in_cv_tags = 1").count() != as_patterns
+
+
+def test_quality_by_term_has_no_baseline_without_its_log(spark, tmp_path):
+    shop = write_made_up_shop(tmp_path / "shop", sessions=30, missing=["content_top_terms_log"])
+    path = save_run(spark, tmp_path / "run", "has_reviews")
+    rows = evaluation.ranking_quality_by_term(spark, shop, path).collect()
+    assert rows and all(row.model_ndcg is not None for row in rows)
+    assert {(row.baseline_ndcg, row.term_impr) for row in rows} == {(None, None)}

@@ -1,18 +1,24 @@
 """Streams end with the batch result, however rows are cut into files and wherever they stop."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.plans import scoring_sql, sessions_sql, signals_sql
+from shelfrank.plans.feature_set import Lookups
+from shelfrank.session import small_table
 from shelfrank.sources.keyed_table import KeyedTable
+from shelfrank.sources.schemas import TEST_SESSIONS
+from shelfrank.sources.shop import Shop
 from shelfrank.streaming import enrichment, enrichment_sql, lists, totals
-from tests.support import assert_same_table, sql_result
+from tests.support import assert_same_table, executed_plan, sql_result
 
 FILES = 3
 
@@ -105,3 +111,34 @@ def test_enriched_rows_are_appended_once_even_if_a_commit_is_lost(spark, odd_sho
         os.remove(tmp_path / "output" / "checkpoint" / "commits" / name)
     feed.deliver(2)
     assert_same_table(run(), sql_result(odd_shop, enrichment_sql.ENRICHED_IMPRESSIONS))
+
+
+def test_a_batch_of_impressions_has_no_static_table_shuffled(spark, odd_shop, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 600)
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    shop = Shop(spark, odd_shop)
+    batch = small_table(spark, shop.read(TEST_SESSIONS).dropna().take(2), TEST_SESSIONS.ddl)
+    lookups = enrichment.for_batch(Lookups.of(shop, wanted=()), batch)
+    steps = executed_plan(enrichment.enrich(batch, lookups)).splitlines()
+    scans = [at for at, step in enumerate(steps) if "FileScan" in step]
+    assert len(scans) == 3 and any("LessThan(update_date" in steps[at] for at in scans)
+    for at in scans:
+        assert "LeftSemi" in next(step for step in steps[at::-1] if re.search("Join|Exch", step))
+
+
+def test_a_batch_reads_only_the_history_of_its_own_sessions(spark, odd_shop, tmp_path, monkeypatch):
+    feed, files_read, look_up = Feed(odd_shop, "test_sessions", tmp_path), [], lists.look_up
+    is_own = pc.field("session_id") == feed.rows["session_id"][0]
+    own, others = feed.rows.filter(is_own), feed.rows.filter(~is_own)
+    for number, rows in enumerate([own[:1], others, own[1:]]):
+        pq.write_table(rows, feed.folder / f"{number}.parquet")
+        os.utime(feed.folder / f"{number}.parquet", (0, 1_000 * (number + 1)))
+
+    def count_files(history, *arguments):
+        files_read.append(len(history.inputFiles()))
+        return look_up(history, *arguments)
+
+    monkeypatch.setattr(lists, "look_up", count_files)
+    result = lists.stream_ranked_lists(spark, data_dir=odd_shop, **feed.options, files_per_batch=1)
+    assert files_read == [1, 1, 2]
+    assert_same_table(result, sql_result(odd_shop, scoring_sql.RANKED_LISTS))

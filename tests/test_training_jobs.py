@@ -1,7 +1,7 @@
 """The jobs around the learner. They train only a few small trees here, to stay quick."""
 
 from collections import Counter
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -10,11 +10,14 @@ import pytest
 from shelfrank import presets
 from shelfrank.columns import LABELS, OBJECTIVE_LABELS
 from shelfrank.plans import end_to_end, evaluation, features_sql, scoring, training
+from shelfrank.plans.splits import Splits
+from shelfrank.ranking.boosting import train_rankers
 from shelfrank.ranking.model import load_rankers
+from shelfrank.ranking.scoring import with_scores
 from shelfrank.sources import schemas
 from tests import brute_force
 from tests.made_up_shop import write_made_up_shop
-from tests.support import assert_same_table, rows_of, sql_result
+from tests.support import assert_same_table, rows_of, sample_folder, sql_result
 
 SMALL = {"max_rounds": 4, "leaves": 4, "learning_rate": 0.3}
 CLICK = replace(presets.RANKERS["click"], **SMALL)
@@ -44,6 +47,30 @@ def test_the_standard_set_up():
     assert Counter(spec.label for spec in presets.ENSEMBLE) == dict.fromkeys(LABELS, 5)
     assert {spec.seed for spec in presets.ENSEMBLE} == {42, 43, 44, 45, 46}
     assert [len(features) for features in presets.FEATURES_BY_LOG_USE.values()] == [26, 31, 38]
+    assert {astuple(replace(spec, member_no=0, seed=0)) for spec in presets.ENSEMBLE} == {
+        ("click", "clicked", 0, None, 100, 31, 0.05, 0.8, 0.8, 5, 20, 1e-3, 0.0, 0, 30, True),
+        ("order", "ordered", 0, None, 150, 63, 0.03, 0.7, 0.7, 5, 20, 1e-3, 0.0, 0, 30, True),
+        ("cart", "added_to_cart", 0, None, 125, 47, 0.04, 0.75, 0.75, 5, 20, 1e-3, 0, 0, 30, True),
+        ("fav", "added_to_fav", 0, None, 125, 47, 0.04, 0.75, 0.75, 5, 20, 1e-3, 0, 0, 30, True),
+    }
+    assert presets.TUNING_GRID == {
+        "leaves": (31, 63),
+        "learning_rate": (0.01, 0.03),
+        "max_rounds": (200, 300),
+        "feature_fraction": (0.8, 0.9),
+        "row_fraction": (0.7, 0.8),
+        "min_leaf_rows": (20, 40),
+        "l2": (1.0,),
+    }
+
+
+def test_the_standard_click_ranker_beats_the_click_through_rate_on_held_out_sessions(spark):
+    splits, specs = Splits.open(spark, sample_folder("sf0.1")), [presets.RANKERS["click"]]
+    rankers = train_rankers(training.training_set(splits, specs), specs)
+    rows = with_scores(splits.validation, {"score": rankers}).toPandas()
+    learned, sessions = brute_force.mean_metric(brute_force.ndcg, rows, "clicked", "score")
+    baseline, _ = brute_force.mean_metric(brute_force.ndcg, rows, "clicked", "content_ctr")
+    assert sessions >= 200 and learned > baseline + 0.05
 
 
 def test_scores_are_those_of_the_saved_ranker(spark, odd_splits, click_run):
@@ -113,6 +140,41 @@ def test_tuning_marks_each_objectives_first_best_candidate(spark, odd_splits):
         assert list(own.index[own["is_best"]]) == [own["validation_ndcg"].idxmax()]
 
 
+def test_a_stored_search_sets_the_parameters_of_a_later_training(spark, odd_splits, tmp_path):
+    stored, out = str(tmp_path / "tuning"), tmp_path / "out"
+    grid = {"leaves": (3,), "max_rounds": (1, 2), "min_leaf_rows": (7,)}
+    found = training.tune_rankers(spark, odd_splits, grid=grid, k=3, overlap=False)
+    found.where("objective = 'click'").write.parquet(stored)
+    best = spark.read.parquet(stored).where("is_best").first()
+    job = training.train_ensemble_from_saved_tuning(spark, odd_splits, stored, out, specs=ENSEMBLE)
+
+    fit, described = pd.read_parquet(f"{odd_splits}/fit"), sorted(job.collect())
+    for row, ranker in zip(described, saved_in(spark, out), strict=True):
+        tuned, default = (best.candidate_no, 3, best.max_rounds, 20), (None, 4, 4, 20)
+        used = row.candidate_no, row.leaves, row.rounds, row.min_leaf_rows
+        assert used == (tuned if row.objective == "click" else default)
+        trees, label = ranker.trees.values(), OBJECTIVE_LABELS[row.objective]
+        fit["score"] = [brute_force.score_of(trees, own) for own in fit.to_dict("records")]
+        ndcg, _ = brute_force.mean_metric(brute_force.ndcg, fit, label, "score")
+        assert row.fit_ndcg == pytest.approx(ndcg)
+    assert len(pq.read_table(out / "fill_values")) == len(presets.FEATURES)
+    training.train_ranker_ensemble(spark, odd_splits, tmp_path, specs=ENSEMBLE, tuning_path=stored)
+    assert saved_in(spark, tmp_path) == saved_in(spark, out)
+
+
+def test_sessions_without_times_are_split_at_random_and_meet_no_price(spark, tmp_path, caplog):
+    shop, out = write_made_up_shop(tmp_path / "shop"), tmp_path / "out"
+    for path in (tmp_path / "shop").glob("*_sessions.parquet"):
+        pq.write_table(pq.read_table(path).drop_columns("ts_hour"), path)
+    run = end_to_end.rank_sessions_end_to_end(spark, shop, out, tune=False, specs=ENSEMBLE)
+    listed = Counter((session, item) for session, items in run.collect() for item in items.split())
+    shown = pq.read_table(f"{shop}/test_sessions.parquet").to_pydict()
+    assert listed == Counter(zip(shown["session_id"], shown["content_id_hashed"]))
+    assert "falling back to the random holdout" in caplog.text
+    for ranker in saved_in(spark, out):
+        assert ranker.features.isdisjoint(["selling_price", "hour_of_day", "is_new_product"])
+
+
 def test_the_whole_run_leaves_all_that_later_scoring_needs(spark, odd_shop, tmp_path):
     out = tmp_path / "out"
     run = end_to_end.rank_sessions_end_to_end(spark, odd_shop, out, grid=GRID, specs=ENSEMBLE)
@@ -125,10 +187,7 @@ def test_the_whole_run_leaves_all_that_later_scoring_needs(spark, odd_shop, tmp_
         assert len(ranker.trees) == rounds.get(ranker.objective, SMALL["max_rounds"])
 
     serving = write_made_up_shop(tmp_path / "serving", missing=["train_sessions"])
-    later = scoring.write_ranked_lists(
-        spark, serving, f"{out}/ranker_trees.parquet", fill_values_path=f"{out}/fill_values"
-    )
-    assert rows_of(later) == rows_of(run)
+    assert rows_of(scoring.rank_sessions_from_saved_run(spark, serving, out)) == rows_of(run)
 
 
 def test_a_tiny_shop_without_logs_keeps_the_default_rankers(spark, tmp_path):
