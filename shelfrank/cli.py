@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +46,20 @@ _JOB_MODULES = (
 JOBS: dict[str, Job] = {job.__name__: job for module in _JOB_MODULES for job in module.JOBS}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    purpose: str = "Learn to rank shop search results.",
+) -> None:
     """Run the job that the arguments name, and show or save the table that it returns."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs, purpose).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     settings = {"spark.log.level": "WARN"} | dict(entry.split("=", 1) for entry in options.conf)
     spark = spark or build_session(options.master, settings)
 
-    job, given = JOBS[options.job], vars(options) | {"spark": spark}
+    job, given = jobs[options.job], vars(options) | {"spark": spark}
     result = job(
         **{
             name: spark.read.parquet(given[name]) if p.annotation is DataFrame else given[name]
@@ -68,7 +73,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(options.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job], purpose: str) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     group = shared.add_argument_group("options of all jobs")
     group.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
@@ -76,9 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     group.add_argument("--master", help="the Spark master, unless spark-submit names it")
     group.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="for Spark")
 
-    parser = argparse.ArgumentParser("shelfrank", description="Learn to rank shop search results.")
+    parser = argparse.ArgumentParser("shelfrank", description=purpose)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
