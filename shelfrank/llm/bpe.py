@@ -61,7 +61,8 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text; none for a null. A special token's string becomes that token."""
         shared = self._shared
-        return text_function(self._spark, lambda texts: shared.value.encode(texts), "array<int>")(text)
+        encoded = text_function(self._spark, lambda texts: shared.value.encode(texts), "array<int>")
+        return encoded(text)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of an array of ids; empty for a null.
@@ -93,7 +94,9 @@ class BytePairVocabulary:
 
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
         strings = {id_: token.encode() for token, id_ in self._special.items()}
-        strings |= {i: bytes(map(byte_of.get, token)) for token, i in ids.items() if i not in strings}
+        for token, id_ in ids.items():
+            if id_ not in strings:
+                strings[id_] = bytes(map(byte_of.get, token))
         # The empty string at the end stands for all ids that the vocabulary lacks.
         self._strings = pa.array([strings.get(id_, b"") for id_ in range(max(strings) + 2)])
 

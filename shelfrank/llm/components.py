@@ -35,15 +35,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round. The work is one aggregate and two joins, so no component is ever gathered in a task.
     """
     edges = edges.select("node", "neighbour")
+    own, other = F.col("root"), F.coalesce("onward", "neighbour")
+    upper_end = F.when(F.col("neighbour") == own, F.col("node")).otherwise(F.greatest(own, other))
     while True:
-        parents = materialize(edges.groupBy("node").agg(F.min("neighbour").alias("root")), "parents")
-        own, neighbour = F.col("root"), F.col("neighbour")
-        other = F.coalesce("onward", neighbour)
+        parents = edges.groupBy("node").agg(F.min("neighbour").alias("root"))
+        parents = materialize(parents, "parents")
         moved = materialize(
             edges.join(parents, "node")
             .join(parents.toDF("neighbour", "onward"), "neighbour", "left")
             .select(
-                F.when(neighbour == own, F.col("node")).otherwise(F.greatest(own, other)).alias("node"),
+                upper_end.alias("node"),
                 F.least(own, other).alias("neighbour"),
                 (own != other).alias("unsettled"),
             )

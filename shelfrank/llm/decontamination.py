@@ -8,7 +8,7 @@ surroundings of a hit are compared with the item, by bit-parallel edit distance
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,11 +84,10 @@ class PieceIndex:
         sizes = np.diff(words.offsets)
         self._budgets = np.minimum(np.round(error_rate * sizes, 9).astype(int), sizes - min_words)
 
-        pieces = [
-            (item, start, min(end - start, _MAX_KEY_WORDS))
-            for item in np.flatnonzero(self._budgets >= 0)
-            for start, end in pairwise(np.linspace(0, sizes[item], self._budgets[item] + 2, dtype=int))
-        ]
+        pieces = []
+        for item in np.flatnonzero(self._budgets >= 0):
+            cuts = np.linspace(0, sizes[item], self._budgets[item] + 2, dtype=int)
+            pieces += [(item, at, min(end - at, _MAX_KEY_WORDS)) for at, end in pairwise(cuts)]
         item_of, starts, widths = np.array(pieces, np.int64).reshape(-1, 3).T
         self._widths = set(widths.tolist())
         keys = np.zeros(len(pieces), np.uint64)
@@ -107,9 +106,8 @@ class PieceIndex:
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             budget, own = self._budgets[item], hashes[words.offsets[text] : words.offsets[text + 1]]
             n_edits, last_word = min(
-                (distance, place)
+                min(zip(edit_distances(pattern, own[start:end].tolist()), count(start)))
                 for start, end in _joined(sorted(starts), budget, len(pattern) + budget)
-                for place, distance in enumerate(edit_distances(pattern, own[start:end].tolist()), start)
             )
             if n_edits <= budget:
                 matches[text].append((self._item_ids[item], n_edits, last_word))
@@ -150,7 +148,7 @@ def _joined(places: Sequence[int], back: int, ahead: int) -> list[list[int]]:
 
 
 def edit_distances(pattern: Sequence[int], text: Iterable[int]) -> Iterator[int]:
-    """For each place in ``text``, the fewest edits that turn a stretch ending there into ``pattern``.
+    """For each place in ``text``, the fewest edits from a stretch that ends there to ``pattern``.
 
     One column of the edit matrix is held as two integers, whose bits say where it rises and falls.
     """

@@ -69,7 +69,9 @@ class InvertedIndex:
         return bits.reshape(*wanted.shape, PAGE).sum(axis=0, dtype=np.int32)
 
 
-def merge_skip(values: Sequence[int], bounds: Iterable[tuple[int, int]], needed: int) -> Iterator[int]:
+def merge_skip(
+    values: Sequence[int], bounds: Iterable[tuple[int, int]], needed: int
+) -> Iterator[int]:
     """What occurs in ``needed`` or more of the rising, non-empty lists ``values[start:end]``."""
     heap = [(values[start], start, end) for start, end in bounds]
     heapq.heapify(heap)

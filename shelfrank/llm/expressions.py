@@ -12,7 +12,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """A to Z in lower case and nothing else changed. ``lower`` is quicker where it does the same."""
+    """A to Z in lower case and nothing else changed. ``lower`` is quicker where it agrees."""
     only_a_to_z = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(only_a_to_z)
 

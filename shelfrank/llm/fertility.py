@@ -35,8 +35,8 @@ class Band:
     max_entropy: float = 13.0
 
 
-# Bands by script and, within a script, by language; ``None`` stands for any other. They are meant
-# for general vocabularies of 30,000 to 50,000 tokens, which know few words outside the Latin script.
+# Bands by script and, within a script, by language; ``None`` stands for any other. They suit
+# general vocabularies of 30,000 to 50,000 tokens, which know few words outside the Latin script.
 STANDARD_BANDS: Mapping[tuple[str | None, str | None], Band] = {
     ("latin", "en"): Band(1.9, 6.0, 0.02),
     ("latin", "de"): Band(1.9, 5.5, 0.03),
@@ -108,10 +108,12 @@ def apply_fertility_rules(
 def _band(bands: Mapping[tuple[str | None, str | None], Band]) -> Column:
     """The most specific band that fits a row; null, which accepts anything, if none does."""
     choices = []
-    for key in sorted(bands, key=lambda key: [part is None for part in key]):
-        script, lang = (F.col(c) == part if part else F.lit(True) for c, part in zip(("script", "lang"), key))
-        limits = (F.lit(float(limit)).alias(name) for name, limit in asdict(bands[key]).items())
-        choices.append(F.when(script & lang, F.struct(*limits)))
+    for script, lang in sorted(bands, key=lambda key: [part is None for part in key]):
+        fits_script = F.col("script") == script if script else F.lit(True)
+        fits_lang = F.col("lang") == lang if lang else F.lit(True)
+        limits = asdict(bands[script, lang])
+        band = F.struct(*(F.lit(float(limit)).alias(name) for name, limit in limits.items()))
+        choices.append(F.when(fits_script & fits_lang, band))
     return F.coalesce(*choices)
 
 
@@ -155,27 +157,32 @@ class FertilityMeter:
     @cached_property
     def _vocabularies(self) -> tuple[np.ndarray, np.ndarray, Memo]:
         """Each vocabulary's first token, which tokens are raw bytes, and a word's tokens in all."""
-        encoders, flags = zip(*(_LOADERS[kind](content) for kind, content in self._files), strict=True)
+        loaded = [_LOADERS[kind](content) for kind, content in self._files]
+        encoders, flags = zip(*loaded, strict=True)
         first_tokens = offsets_of([len(own) for own in flags])
         shifted = list(zip(encoders, first_tokens[:-1].tolist(), strict=True))
 
         def encode(word: bytes) -> bytes:
             text = word.decode(errors="replace")
-            return array("i", [first + t for tokens, first in shifted for t in tokens(text)]).tobytes()
+            tokens = [first + token for encoder, first in shifted for token in encoder(text)]
+            return array("i", tokens).tobytes()
 
         return first_tokens, np.concatenate(flags), Memo(encode)
 
 
 def _load_sentencepiece(content: bytes) -> tuple[Callable[[str], list[int]], list[bool]]:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return model.encode, [model.is_byte(t) or model.is_unknown(t) for t in range(model.vocab_size())]
+    flags = [model.is_byte(token) or model.is_unknown(token) for token in range(model.vocab_size())]
+    return model.encode, flags
 
 
 def _load_ranks(content: bytes) -> tuple[Callable[[str], list[int]], list[bool]]:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    model = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    broken = {rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token}
+    model = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    broken = {ranks[token] for token in ranks if token.decode(errors="ignore").encode() != token}
     flags = [rank in broken for rank in range(model.n_vocab)]
     return lambda word: model.encode_ordinary(f" {word}"), flags
 

@@ -3,7 +3,7 @@
 1. Every shingle is counted over the corpus. A document with too many shingles of its own can have
    no partner and is done, which is true of most.
 2. Documents with equal sets are represented by one of them.
-3. The remaining sets are dealt to inverted indexes of bounded size, similar sets mostly to the same.
+3. These are dealt to inverted indexes of bounded size, similar sets mostly to the same one.
 4. Two similar sets share one of their rarest few shingles (Chaudhuri et al., 2006). So a set is a
    query only to its own index and to those in which such a shingle of it occurs.
 5. Each index answers its queries by T-occurrence search, and reports link counts and a spanning
@@ -27,7 +27,8 @@ from shelfrank.llm.texts import Texts, chain_hash
 from shelfrank.sources.scratch import materialize
 
 _SETS = (
-    "doc_id long, n_shingles long, set_key binary, min_hash long, shingles binary, rarest array<long>"
+    "doc_id long, n_shingles long, set_key binary, min_hash long,"
+    " shingles binary, rarest array<long>"
 )
 _LINKS = "set_key binary, n_links long, node long, neighbour long"
 # A count that is too high only lets a document through to the search, so short keys will do.
@@ -164,7 +165,7 @@ class _Join:
         """Link the sets of one index with each other and with its visitors, each pair once."""
         is_visitor = sets["home"].to_numpy() != sets["index"].to_numpy()
         sets = sets.take(np.lexsort((sets["n_shingles"].to_numpy(), is_visitor)))
-        doc_ids, sizes, copies = (sets[name].to_numpy() for name in ("doc_id", "n_shingles", "copies"))
+        doc_ids, sizes, copies = (sets[c].to_numpy() for c in ("doc_id", "n_shingles", "copies"))
         data, offsets = flat_bytes(sets["shingles"])
         shingles, offsets, n_own = data.view(np.uint64), offsets // 8, np.sum(~is_visitor)
         index = InvertedIndex(shingles[: offsets[n_own]], offsets[: n_own + 1])
@@ -175,7 +176,8 @@ class _Join:
         ends = np.searchsorted(sizes[:n_own], sizes * whole // share, "right")
         n_links, forest = np.zeros(len(sets), np.int64), UnionFind(len(sets))
         for query in range(len(sets)):
-            tokens, among = shingles[offsets[query] : offsets[query + 1]], range(firsts[query], min(ends[query], query))
+            tokens = shingles[offsets[query] : offsets[query + 1]]
+            among = range(firsts[query], min(ends[query], query))
             found, overlaps = index.search(tokens, needed[query], among)
             partners = found[whole * overlaps >= share * (sizes[query] + sizes[found] - overlaps)]
             if len(partners):
@@ -192,7 +194,7 @@ class _Join:
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
     def _shingle_sets(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shard's distinct hashes in order, and each document's set as rising places in them."""
+        """The shard's distinct hashes in order, and each set as rising places among them."""
         words = Texts.of(docs["text"]).lower().words()
         word_hashes, doc_of = words.hashes(), owners(words.offsets)
         words_left = words.offsets[1:][doc_of] - np.arange(len(doc_of))

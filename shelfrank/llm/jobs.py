@@ -1,7 +1,7 @@
-"""The corpus operators applied to the tables of a data folder, with the settings used in production.
+"""The corpus operators applied to the tables of a data folder, with their production settings.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``. Where
-an operator's output is as large as the corpus, its job reports counts and SHA-256 digests of it.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``.
+Where an operator's output is as large as the corpus, its job reports counts and digests of it.
 """
 
 import os
@@ -67,7 +67,8 @@ def fertility_verdicts(
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are linked by sharing 85% of their four-word shingles."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, shingle_words=4, threshold=0.85)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +158,17 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return warc.read_warc(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+JOBS = (
+    cross_entropy_scores,
+    quality_grades,
+    fertility_verdicts,
+    near_duplicate_classes,
+    license_report,
+    repeated_string_report,
+    shared_line_report,
+    contamination_report,
+    tokenization_report,
+    archive_pages,
+)

@@ -2,23 +2,34 @@
 
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_PHRASE_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+
+
+def _word_runs(text: str, word: str, size: int) -> str:
+    """Each word with its ``place`` from 0, and the ``run`` of up to ``size`` words from it on."""
+    return f"""
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+    ) AS run
+    FROM (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place
+        FROM (SELECT doc_id, regexp_extract_all({text}, {word}) AS words FROM documents)
+    )
+    """
+
 
 PLAIN_TEXT_COUNTS = f"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, {_WORD}) AS words,
-        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
+        list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, {_WORD})) AS lines
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, run) AS times
-    FROM (
-        SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-            unnest(list_transform(range(1, len(words) - 1), lambda i: words[i : i + 2])) AS run
-        FROM docs
-    )
+    SELECT doc_id, place, count(*) OVER (PARTITION BY doc_id, run) AS times
+    FROM ({_word_runs("text", _WORD, 3)}) WHERE len(run) = 3
 ),
 repeats AS (
-    SELECT doc_id, count(DISTINCT start + step) AS n
+    SELECT doc_id, count(DISTINCT place + step) AS n
     FROM windows, range(3) AS steps (step) WHERE times > 1 GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
@@ -29,14 +40,9 @@ FROM docs LEFT JOIN repeats USING (doc_id)
 """
 
 NEAR_DUPLICATE_CLASSES = f"""
-WITH RECURSIVE docs AS (
-    SELECT doc_id, regexp_extract_all(translate(text, {_LOWER}), {_WORD}) AS words FROM documents
-),
-shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(2, len(words) - 2)), lambda i: array_to_string(words[i : i + 3], ' ')
-    )) AS shingle
-    FROM docs WHERE len(words) > 0
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
+    FROM ({_word_runs(f"translate(text, {_LOWER})", _WORD, 4)}) WHERE len(run) = 4 OR place = 0
 ),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 links AS MATERIALIZED (
@@ -57,26 +63,20 @@ SELECT doc_id, coalesce(n, 0) AS n_shingles, min(reached) AS component_id,
 FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
-LICENSE_FAMILY_PLACES = rf"""
-WITH docs AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), {_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
-    ) AS words
-    FROM documents
-),
-places AS (
-    SELECT doc_id, unnest(range(len(words))) AS place,
-        unnest(list_transform(words, lambda word, i: CASE
-            WHEN words[i : i + 1] = ['cc', 'by'] THEN 'cc-by'
-            WHEN words[i : i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-            WHEN words[i : i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved'
-        END)) AS label
-    FROM docs
+LICENSE_FAMILY_PLACES = f"""
+WITH places AS (
+    SELECT doc_id, place, CASE
+        WHEN run[:2] = ['cc', 'by'] THEN 'cc-by'
+        WHEN run = ['general', 'public', 'license'] THEN 'gpl'
+        WHEN run = ['all', 'rights', 'reserved'] THEN 'reserved'
+    END AS label
+    FROM ({_word_runs(f"translate(text, {_LOWER})", _PHRASE_WORD, 3)})
 )
-SELECT doc_id, n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
+SELECT doc_id, count(place) AS n_words, count(label) AS n_base,
+    min(place) FILTER (label IS NOT NULL) AS first_word,
+    max(place) FILTER (label IS NOT NULL) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM (SELECT doc_id, len(words) AS n_words FROM docs)
-LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY doc_id, n_words
+FROM documents LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """
 
 SHARED_LINE_REPORT = rf"""

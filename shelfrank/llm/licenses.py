@@ -85,8 +85,9 @@ def scan_licenses(
 def _hits(docs: DataFrame, grams: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The places at which a template's gram stands, and one row for every document regardless."""
     words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
-    shifted = [F.slice("words", at + 1, F.size("words")).alias(f"w{at}") for at in range(widths[-1])]
-    run = [F.col(f"run.w{at}") for at in range(widths[-1])]
+    steps = range(max(widths))
+    shifted = [F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in steps]
+    run = [F.col(f"run.w{step}") for step in steps]
     hashes = F.array(*(F.xxhash64(*run[:width]) for width in widths))
     same_words = F.slice(F.array(*run), 1, F.size("gram")) == F.col("gram")
     return (

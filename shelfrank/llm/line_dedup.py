@@ -1,4 +1,4 @@
-"""Removing lines that many documents share, such as menus and footers, with built-in functions only.
+"""Removing lines that many documents share, such as footers, with built-in functions only.
 
 Only hashes of lines are sorted. What comes back for a document is a compressed bitmap of the lines
 it keeps, which can be stored and applied to the text later.

@@ -6,6 +6,7 @@ much more it resembles the target than the corpus. Neither model is ever held in
 shard fetches the counts of just its own n-grams.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ _SCORES = (
 )
 # About one n-gram in a million shares its counts with another.
 _SPARE_BITS = 20
-# Two stand-ins for word hashes, and two keys under which corpus figures are pooled with the n-grams.
+# Two stand-ins for word hashes, and the keys of two corpus figures that are pooled like n-grams.
 _BOUNDARY, _UNKNOWN, _TOKEN_COUNT, _VOCABULARY_SIZE = chain_hash(np.arange(4, dtype=np.uint64), 1)
 _WHOLE_WORD = 1 << 24
 _BACKGROUND, _TARGET = 0, 1
@@ -58,14 +59,15 @@ def cross_entropy_difference(
     pools = CountPool(n_words, _SPARE_BITS), CountPool(n_words * max(1, order - 1), _SPARE_BITS)
     models = _Models(order, min_count, prior_weight, *pools)
 
-    def with_totals(news: DataFrame, requests: DataFrame, topic: str) -> DataFrame:
+    def with_totals(news: DataFrame, count: Callable[..., pa.Table], topic: str) -> DataFrame:
+        requests = shards.apply_with(news, count, CountPool.REQUESTS)
         answers = CountPool.answer(requests).withColumn("topic", F.lit(topic))
         return news.unionByName(answers, allowMissingColumns=True)
 
     doc_id = F.col("doc_id").cast("long")
     news = target_ids.where(doc_id.isNotNull()).select(shards.holding(doc_id), doc_id).distinct()
-    news = with_totals(news, shards.apply_with(news, models.count_words, CountPool.REQUESTS), "words")
-    news = with_totals(news, shards.apply_with(news, models.count_grams, CountPool.REQUESTS), "grams")
+    news = with_totals(news, models.count_words, "words")
+    news = with_totals(news, models.count_grams, "grams")
     scored = shards.apply_with(news, models.score, _SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -81,7 +83,7 @@ class _Stream:
         self.in_target = pc.is_in(docs["doc_id"], news["doc_id"].drop_null()).to_numpy()
 
     def count(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For a key per token: the distinct keys, each token's slot in them, both models' counts."""
+        """For a key per token: the distinct keys, each token's slot, and both models' counts."""
         distinct, slots = np.unique(keys, return_inverse=True)
         in_target = np.bincount(slots[self.in_target[self.doc_of]], minlength=len(distinct))
         return distinct, slots, np.column_stack([np.bincount(slots), in_target])
@@ -152,7 +154,7 @@ class _Models:
         )
 
     def _grams(self, stream: _Stream, news: pa.Table) -> list[tuple]:
-        """Limit the stream to the vocabulary; count its size, and the grams of 0 to ``order`` words.
+        """Limit the stream to the vocabulary; count its size and the grams up to ``order`` words.
 
         A shard counts each word of the vocabulary with its share of the word's occurrences, so that
         the shares of all shards add up to the size of the vocabulary.
@@ -165,7 +167,8 @@ class _Models:
         share = round(_WHOLE_WORD * (here[known, _BACKGROUND] / totals[known, _BACKGROUND]).sum())
 
         grams = np.full(len(stream.tokens), _TOKEN_COUNT)
-        counted = [(np.array([_VOCABULARY_SIZE]), None, np.array([[share, 0]])), stream.count(grams)]
+        size = np.array([_VOCABULARY_SIZE]), None, np.array([[share, 0]])
+        counted = [size, stream.count(grams)]
         for length in range(self.order):
             grams = chain_hash(stream.before(grams, _TOKEN_COUNT + length), stream.tokens)
             counted.append(stream.count(grams))

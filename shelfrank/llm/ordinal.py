@@ -60,7 +60,8 @@ def fit_cumulative_link(
     for _ in range(_MAX_ROUNDS):
         active = np.union1d(np.flatnonzero(weights), newcomers)
         scales = np.sqrt(features.n_rows) / norms[active]
-        loss = partial(negative_log_likelihood, features=features.only(active, scales), levels=levels)
+        columns = features.only(active, scales)
+        loss = partial(negative_log_likelihood, features=columns, levels=levels)
         penalty = np.append(l1 * scales, np.zeros_like(spacing))
         best = _minimize(loss, penalty, np.append(weights[active] / scales, spacing))
         weights[active], spacing = best[: len(active)] * scales, best[len(active) :]
@@ -68,7 +69,8 @@ def fit_cumulative_link(
         _, gradient = negative_log_likelihood(np.append(weights, spacing), features, levels)
         excess = np.abs(gradient[:n_slots]) - l1
         worthy = np.flatnonzero((weights == 0) & (excess > _SLACK * l1))
-        newcomers = worthy[np.argsort(-excess[worthy] / norms[worthy], kind="stable")[:_NEW_WEIGHTS]]
+        by_promise = np.argsort(-excess[worthy] / norms[worthy], kind="stable")
+        newcomers = worthy[by_promise[:_NEW_WEIGHTS]]
         if not len(newcomers):
             break
     return weights, np.cumsum(_gaps(spacing))
@@ -77,7 +79,7 @@ def fit_cumulative_link(
 def negative_log_likelihood(
     point: np.ndarray, features: SparseRows, levels: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """The loss and its gradient at ``point``: the weights, then the parameters of the thresholds."""
+    """The loss and its gradient at ``point``: the weights, then the thresholds' spacing."""
     weights, spacing = np.split(point, [len(point) - levels.max(initial=0)])
     gaps = _gaps(spacing)
     tails = tail_probabilities(features.times(weights), np.cumsum(gaps))

@@ -12,6 +12,7 @@ from shelfrank.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabil
 from shelfrank.llm.texts import ALPHANUMERIC, Texts, chain_hash, hash_strings, text_function
 
 HASH_BITS = 20
+_FEATURE_LIST = "array<struct<slot:int,value:float>>"
 
 # What a byte is to the shape of a word: letters and digits by their kind, signs as themselves.
 _SHAPES = bytes.maketrans(
@@ -32,7 +33,11 @@ class QualityModel:
     weights: np.ndarray
 
     def verdict(
-        self, spark: SparkSession, text: Column | str, min_grade: float, min_probability: float = 0.5
+        self,
+        spark: SparkSession,
+        text: Column | str,
+        min_grade: float,
+        min_probability: float = 0.5,
     ) -> Column:
         """A struct of ``expected_grade``, ``tail_probability`` and ``kept`` for each text.
 
@@ -80,7 +85,7 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rated)
     )
-    entries_of = text_function(docs.sparkSession, _feature_lists, "array<struct<slot:int,value:float>>")
+    entries_of = text_function(docs.sparkSession, _feature_lists, _FEATURE_LIST)
     rated = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")

@@ -50,7 +50,7 @@ class Shards:
     def apply_with(
         self, news: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """The same for ``work(shard, docs, news)``, which also gets the shard's rows of ``news``."""
+        """The same for ``work(shard, docs, news)``, which also gets its rows of ``news``."""
         both = self._rows.groupBy("shard").cogroup(news.groupBy("shard"))
         return both.applyInArrow(
             lambda key, docs, own: work(key[0].as_py(), _ordered(docs), own), schema

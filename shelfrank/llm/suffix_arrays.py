@@ -71,8 +71,8 @@ def repeats_across_runs(
     """The suffixes that equal one at a smaller position in another run of the same family.
 
     ``suffixes`` holds sorted runs of distinct suffixes, of these ``lengths``, with the runs of a
-    family next to each other. Every second run is merged into its neighbour by binary search, in all
-    families at once, until each family is one run. Of two equal suffixes only the first goes on.
+    family next to each other. Every second run is merged into its neighbour by binary search, in
+    all families at once, until each family is one run. Of equal suffixes only the first goes on.
     """
     repeats = [np.zeros(0, np.int64)]
     while True:
@@ -99,11 +99,16 @@ def repeats_across_runs(
 
 
 def _binary_search(
-    raw: bytes, suffixes: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int
+    raw: bytes,
+    suffixes: np.ndarray,
+    wanted: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    depth: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted suffix belongs in its ``suffixes[low:high]``, and whether it is there."""
     chunks, unused_bits = eight_bytes(raw), 8 * max(0, 8 - depth)
-    heads, wanted_heads = (chunks[starts].byteswap() >> unused_bits for starts in (suffixes, wanted))
+    heads, wanted_heads = (chunks[at].byteswap() >> unused_bits for at in (suffixes, wanted))
     slots, found, rows = low.copy(), np.zeros(len(wanted), bool), np.arange(len(wanted))
     while len(rows):
         middle = low + high >> 1

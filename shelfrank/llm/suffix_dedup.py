@@ -1,8 +1,8 @@
 """Removing every long string that has occurred before, with suffix arrays (Lee et al., 2022).
 
-A *window* is a string of the least length that counts as a repeat. Each window picks, by its content
-alone, a shorter string in it as its *anchor* (Schleimer et al., 2003), so equal windows have equal
-anchors. The few dozen consecutive windows that pick the same anchor are a *segment*.
+A *window* is a string of the least length that counts as a repeat. Each window picks, by its
+content alone, a shorter string in it as its *anchor* (Schleimer et al., 2003), so equal windows
+have equal anchors. The few dozen consecutive windows that pick the same anchor are a *segment*.
 
 1. Anchors are counted over the corpus. A segment whose anchor occurs once cannot repeat.
 2. Each shard builds the suffix array of its other segments, and finds the repeats within itself
@@ -94,10 +94,12 @@ class _Dedup:
     pool: CountPool
 
     def count_anchors(self, shard: int, docs: pa.Table) -> pa.Table:
+        """The shard's request for the corpus counts of its anchors."""
         anchors, counts = np.unique_counts(self._segments(Texts.of(docs["text"])).anchors)
         return self.pool.request(shard, anchors, counts[:, None])
 
     def sort_shard(self, shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        """The repeats within a shard, and its sorted runs for the anchors that others hold too."""
         texts = Texts.of(docs["text"])
         segments = self._segments(texts)
         anchors, _, slots, here = np.unique_all(segments.anchors)
@@ -113,14 +115,18 @@ class _Dedup:
         sent = np.flatnonzero(is_first & elsewhere[segment_of])
         doc_of = np.searchsorted(texts.offsets, segments.starts, "right") - 1
         doc_ids = docs["doc_id"].fill_null(_NO_ID).to_numpy()[doc_of]
-        runs = self._run_rows(texts, segments, doc_ids, segment_of[sent], windows[sent], ranks[sent])
+        segment_of, windows, ranks = segment_of[sent], windows[sent], ranks[sent]
+        runs = self._run_rows(texts, segments, doc_ids, segment_of, windows, ranks)
         runs = runs.append_column("shard", pa.array(np.full(len(runs), shard)))
         return pa.concat_tables([own_repeats, runs], promote_options="default")
 
     def merge_bucket(self, rows: pa.Table) -> pa.Table:
+        """The repeats between the runs of a bucket, and those that only pass through it."""
         runs = rows.select(["shard", *_RUN_COLUMNS]).drop_null()
         anchors, row_offsets = unpack(runs["anchors"])
-        doc_ids, starts, n_windows, n_suffixes, suffixes = (unpack(runs[c])[0] for c in _RUN_COLUMNS[1:-1])
+        doc_ids, starts, n_windows, n_suffixes, suffixes = (
+            unpack(runs[name])[0] for name in _RUN_COLUMNS[1:-1]
+        )
         shards = runs["shard"].to_numpy()[owners(row_offsets)]
         decompress = zstandard.ZstdDecompressor().decompress
         content = b"".join(map(decompress, runs["content"].to_pylist()))
@@ -129,7 +135,7 @@ class _Dedup:
         lengths = sums(n_suffixes, offsets)
         suffixes += np.repeat(arrived_at[offsets[:-1]], lengths)
 
-        # With the segments laid out in corpus order, the earlier of two windows is the one in front.
+        # With the segments laid out in corpus order, the earlier of two windows lies in front.
         in_order = np.lexsort((starts, shards, doc_ids))
         laid_out = Texts.of(binary_column(content, arrived_at).take(in_order))
         shifts = laid_out.offsets[np.argsort(in_order)] - arrived_at[:-1]
@@ -149,9 +155,11 @@ class _Dedup:
         back_home = np.repeat(starts[segments] - laid_out.offsets[by_shard], counts)
         windows = repeats[ranges(firsts[by_shard], counts)] + back_home
         found = _repeat_rows(np.repeat(shards[segments], counts), windows)
-        return pa.concat_tables([found, rows.select(found.column_names).drop_null().cast(found.schema)])
+        passed_on = rows.select(found.column_names).drop_null().cast(found.schema)
+        return pa.concat_tables([found, passed_on])
 
     def cut(self, _shard: int, docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        """The shard's documents without the bytes that its repeated windows cover."""
         texts = Texts.of(docs["text"])
         starts, n_windows = (unpack(repeats[name])[0] for name in _REPEAT_COLUMNS)
         order = np.argsort(starts)
@@ -262,7 +270,8 @@ class _Dedup:
 
 
 def _joined(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
-    return b"".join(raw[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
+    spans = zip(starts.tolist(), ends.tolist(), strict=True)
+    return b"".join(raw[start:end] for start, end in spans)
 
 
 def _repeat_rows(shards: np.ndarray, windows: np.ndarray) -> pa.Table:

@@ -39,7 +39,7 @@ def numbered_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def plain_counts(texts: Texts, numbers: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Words, their code points, symbols, lines seen before and words in repeated three-word runs."""
+    """Words, their code points, symbols, repeated lines and words in repeated three-word runs."""
     per_text = [
         (
             text.translate(_STARTS_WORD_CHARACTER).count(1),

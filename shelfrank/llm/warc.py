@@ -34,6 +34,13 @@ DICTIONARY_SAMPLE_RECORDS = 2_000
 DICTIONARY_SAMPLE_BYTES = 32 << 10
 _RECORDS_PER_BATCH = 1_000
 
+# The header fields that these archives add to the standard ones, and their columns.
+_OWN_FIELDS = {
+    "page-id": "page_id",
+    "refers-to-page-id": "refers_to",
+    "payload-length": "payload_bytes",
+}
+
 _ARCHIVES = pa.schema({"archive": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 _RECORDS = pa.schema(
     {
@@ -92,18 +99,23 @@ def write_warc(
         return F.pmod(F.xxhash64(key), F.lit(1 + total_bytes // archive_bytes)).alias("archive")
 
     long_enough = digests.where(F.col("size") >= min_revisit_bytes)
-    first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
+    first = F.min(F.struct(F.isnull("page_id").alias("is_last"), "page_id", "url")).alias("first")
     originals = long_enough.groupBy("digest").agg(first, F.count("*").alias("copies"))
     originals = materialize(originals.where("copies > 1"), "original-records")
     wanted = long_enough.select(archive_of(F.col("digest")), "digest").distinct()
-    wanted = wanted.join(originals, "digest").select("archive", "digest", "first.page_id", "first.url")
+    wanted = wanted.join(originals, "digest").select("archive", "digest", "first.*")
 
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     writer = _Writer(files.full_address(spark, folder), f"{date:%Y-%m-%dT%H:%M:%SZ}", level)
     sample = list(writer.records(_dictionary_sample(pages), {}))
-    writer = replace(writer, dictionary=warc_records.train_dictionary(sample, dictionary_bytes, level))
-    both = pages.select("*", archive_of(digest)).groupBy("archive").cogroup(wanted.groupBy("archive"))
-    written = both.applyInArrow(lambda own, known: writer.write(own, known), from_arrow_schema(_ARCHIVES))
+    dictionary = warc_records.train_dictionary(sample, dictionary_bytes, level)
+    writer = replace(writer, dictionary=dictionary)
+    written = (
+        pages.select("*", archive_of(digest))
+        .groupBy("archive")
+        .cogroup(wanted.groupBy("archive"))
+        .applyInArrow(lambda own, known: writer.write(own, known), from_arrow_schema(_ARCHIVES))
+    )
     archives = materialize(written, "archives")
     files.write_bytes(spark, f"{folder}/_SUCCESS", b"")
     return archives
@@ -123,7 +135,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_revisited_payloads(records: DataFrame) -> DataFrame:
     """The records of ``read_warc``, with each revisit given the payload that it stands for."""
-    responses, revisits = (records.where(F.col("record_type") == t) for t in ("response", "revisit"))
+    is_revisit = F.col("record_type") == "revisit"
+    responses, revisits = records.where(~is_revisit), records.where(is_revisit)
     payloads = responses.select("payload_digest", "payload")
     return responses.unionByName(revisits.drop("payload").join(payloads, "payload_digest", "left"))
 
@@ -131,8 +144,9 @@ def with_revisited_payloads(records: DataFrame) -> DataFrame:
 def _dictionary_sample(pages: DataFrame) -> pa.Table:
     opening = F.substring("payload", 1, DICTIONARY_SAMPLE_BYTES).alias("payload")
     drawn = pages.select(F.xxhash64("page_id", "url").alias("draw"), "page_id", "url", opening)
-    cutoff = drawn.select("draw").orderBy("draw").limit(DICTIONARY_SAMPLE_RECORDS).agg(F.max("draw"))
-    sample = drawn.where(F.col("draw") <= F.lit(cutoff.first()[0]))
+    # Without this cutoff, every task would send a whole sample of payloads.
+    lowest = drawn.select("draw").orderBy("draw").limit(DICTIONARY_SAMPLE_RECORDS)
+    sample = drawn.where(F.col("draw") <= F.lit(lowest.agg(F.max("draw")).first()[0]))
     return sample.orderBy("draw", "payload").limit(DICTIONARY_SAMPLE_RECORDS).toArrow()
 
 
@@ -164,8 +178,8 @@ class _Writer:
     def records(self, pages: pa.Table, original_of: Mapping[str, tuple]) -> Iterator[bytes]:
         """``original_of`` has the id and address of the response for each digest with revisits."""
         repeats = Counter()
-        for page_id, url, payload in zip(pages["page_id"].to_pylist(), pages["url"].to_pylist(), pages["payload"]):
-            payload = payload.as_py()
+        for row in zip(pages["page_id"], pages["url"], pages["payload"], strict=True):
+            page_id, url, payload = (value.as_py() for value in row)
             digest = hashlib.sha256(payload).hexdigest()
             record_id = _record_id(page_id, url, digest, repeats[page_id, url, digest])
             repeats[page_id, url, digest] += 1
@@ -211,10 +225,9 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _read_rows(name: str, archive: memoryview) -> Iterator[dict]:
-    numbers = {"page_id": "page-id", "refers_to": "refers-to-page-id", "payload_bytes": "payload-length"}
     for offset, length, record in warc_records.read_archive(archive):
         headers, block = warc_records.parse_record(record)
-        row = {column: int(headers[field]) for column, field in numbers.items() if field in headers}
+        row = {name: int(headers[field]) for field, name in _OWN_FIELDS.items() if field in headers}
         row |= {
             "url": headers.get("warc-target-uri"),
             "record_type": headers["warc-type"],
@@ -225,7 +238,7 @@ def _read_rows(name: str, archive: memoryview) -> Iterator[dict]:
         }
         if row["record_type"] == "response":
             payload = warc_records.http_body(block)
-            digest = hashlib.sha256(payload).hexdigest()
-            yield row | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
+            row["payload_digest"] = hashlib.sha256(payload).hexdigest()
+            yield row | {"payload": payload, "payload_bytes": len(payload)}
         elif row["record_type"] == "revisit":
             yield row

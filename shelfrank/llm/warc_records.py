@@ -62,7 +62,7 @@ def record_compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor
 
 
 def read_archive(archive: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    """The offset and length of each record's frame, and the record. A damaged archive is an error."""
+    """The offset and length of each record's frame, and the record. Damage is an error."""
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     while offset < len(archive):
         magic, size = _FRAME_HEADER.unpack_from(archive, offset)

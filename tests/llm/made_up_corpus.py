@@ -21,8 +21,8 @@ AWKWARD_TEXTS = [
     "one",
     "ONE",
     "two words",
-    "Two words with odd\x1cspaces\x85",
-    "İstanbul Kelvin ÉCOLE école école",
+    "Two\xa0words with\N{EM SPACE}odd\x1cspaces\x85",
+    "İstanbul \N{KELVIN SIGN}elvin ÉCOLE école e\N{COMBINING ACUTE ACCENT}cole",
     "nul\x00inside and after\x00 " * 12,
     "\U0001f600 日本語の文 " * 30,
     "a" * 333,
@@ -53,7 +53,7 @@ def edited(text: str, seed: object, n_edits: int) -> str:
 
 
 def mixed_texts() -> list[str | None]:
-    """Awkward texts twice over, and prose with copies, near copies, shared lines and a long text."""
+    """Awkward texts twice over, and prose: copies, near copies, shared lines, a long text."""
     originals = [prose(seed, 20 + 9 * seed) for seed in range(25)]
     footer, passage = "All Rights Reserved by the made-up press", prose("passage", 60)
     texts = [

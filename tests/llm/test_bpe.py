@@ -18,7 +18,8 @@ from tests.llm.made_up_corpus import documents
 from tests.support import rows_of, sample_folder
 
 PATH = jobs.vocabulary_path(jobs.TOKENIZER_FILE)
-TRICKY = ["<|endoftext|>", "<|end", " ", "  ", "\n", "'s", "'LL", " ", "\x1c", "՘", "aaa", "7"]
+TRICKY = ["<|endoftext|>", "<|end", " ", "  ", "\n", "'s", "'LL", "\xa0", "\x1c", "aaa", "7"]
+RECENT_LETTER = chr(0x558)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.lists(st.sampled_from(TRICKY) | st.text(max_size=5), max_size=12).map("".join))
+@given(text=st.lists(st.sampled_from([*TRICKY, RECENT_LETTER]) | st.text()).map("".join))
 def test_any_text_encodes_as_in_the_library_and_comes_back(library, vocabulary, text):
     ids = vocabulary.encode(Texts.of(pa.array([text])))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
@@ -66,7 +67,8 @@ def test_the_report_has_the_digests_of_the_library(spark, library, odd_corpus, c
     for doc_id, text in rows_of(jobs.read_table(spark, folder, "documents")["doc_id", "text"]):
         ids = library.encode(text or "", add_special_tokens=False).ids
         texts = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = [hashlib.sha256(own.encode()).hexdigest() for own in texts]
+        expected.append((doc_id, len(ids), *digests))
     assert rows_of(jobs.tokenization_report(spark, folder)) == expected
 
 

@@ -18,7 +18,8 @@ def plain_distances(pattern, text):
     for symbol in text:
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         distances.append(column[-1])
     return distances
 
@@ -33,13 +34,13 @@ def test_bit_parallel_distances_are_edit_distances(pattern, text):
     assert list(edit_distances(pattern, text)) == plain_distances(pattern, text)
 
 
-@pytest.mark.parametrize("rate, block_bytes", [(0.2, 10**6), (0.2, 400), (0.0, 10**6), (0.5, 10**6)])
+@pytest.mark.parametrize("rate, block_bytes", [(0.2, 9_999), (0.2, 400), (0, 9_999), (0.5, 9_999)])
 def test_every_occurrence_within_the_budget_is_found(spark, rate, block_bytes):
     items = [prose(f"item {size}", size) for size in (2, 5, 6, 10, 15, 30, 80)]
-    passages = [edited(item, n, min(n, len(item.split()) - 1)) for item in items for n in (0, 1, 3, 7, 17)]
-    texts = [" ".join([prose(n, n % 3 * 9), own, prose(-n, n % 2 * 9)]) for n, own in enumerate(passages)]
+    quotes = [edited(item, n, min(n, item.count(" "))) for item in items for n in (0, 1, 3, 7, 17)]
+    texts = [f"{prose(n, n % 3 * 9)} {own} {prose(-n, n % 2 * 9)}" for n, own in enumerate(quotes)]
     halves = items[-1].split()
-    texts += [" ".join(halves[:40]), " ".join(halves[40:]), f"{passages[-3]} {items[-1]} {items[3]}"]
+    texts += [" ".join(halves[:40]), " ".join(halves[40:]), f"{quotes[-3]} {items[-1]} {items[3]}"]
 
     expected = []
     for doc_id, text in enumerate(texts):

@@ -20,6 +20,7 @@ from tests.llm.made_up_corpus import documents, mixed_texts, prose
 from tests.support import rows_of, sample_folder
 
 PIECES, RANKS = PATHS = [jobs.vocabulary_path(name) for name in jobs.FERTILITY_FILES]
+COLUMNS = "doc_id long, text string, lang string"
 
 # Sentences made up for the test.
 SENTENCES = {
@@ -44,9 +45,10 @@ def test_measures_equal_those_of_tokenizing_each_text():
     pieces = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     lines = map(bytes.split, Path(RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    ranked = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranked = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*mixed_texts(), *SENTENCES.values()]
-    for text, row in zip(texts, FertilityMeter(PATHS).measure(Texts.of(pa.array(texts))).to_pylist()):
+    measures = FertilityMeter(PATHS).measure(Texts.of(pa.array(texts)))
+    for text, row in zip(texts, measures.to_pylist()):
         words = [word.decode() for word in (text or "").encode().split()]
         actual = row["chars_per_token"], row["fallback_share"], row["token_entropy"]
         if not words:
@@ -65,24 +67,26 @@ def test_prose_passes_in_every_script_and_noise_does_not(spark):
         "fallback_share": SENTENCES["latin", "en"] + " \U0001faa9\U0001f9ff",
         "token_entropy": "buy now " * 30,
     }
-    rows = [(text, lang) for (_, lang), text in SENTENCES.items()] + [(t, "EN") for t in noise.values()]
-    docs = small_table(spark, [(n, *r) for n, r in enumerate(rows)], "doc_id long, text string, lang string")
+    rows = [(text, lang) for (_, lang), text in SENTENCES.items()]
+    rows += [(text, "EN") for text in noise.values()]
+    docs = small_table(spark, [(n, *row) for n, row in enumerate(rows)], COLUMNS)
     judged = apply_fertility_rules(docs, PATHS, min_words=1, max_repeat_percent=100)
     expected = [(s, None, True) for s, _ in SENTENCES] + [("latin", name, False) for name in noise]
-    assert [row[1:] for row in rows_of(judged["doc_id", "script", "rejected_by", "kept"])] == expected
+    verdicts = rows_of(judged["doc_id", "script", "rejected_by", "kept"])
+    assert [row[1:] for row in verdicts] == expected
 
 
 def test_the_most_specific_band_applies(spark):
     anything, nothing = Band(0, 99, 1, 0), Band(98, 99, 1)
     bands = {(None, None): nothing, ("latin", None): anything, ("latin", "xx"): nothing}
     rows = [(1, prose(1, 60), "xx"), (2, prose(1, 60), None), (3, "αβ", "xx")]
-    docs = small_table(spark, rows, "doc_id long, text string, lang string")
+    docs = small_table(spark, rows, COLUMNS)
     judged = apply_fertility_rules(docs, PATHS[:1], bands, min_words=1)
     assert rows_of(judged["doc_id", "kept"]) == [(1, False), (2, True), (3, False)]
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
-    rows = [(None, prose(1, 99)), (1, prose(1, 99)), (1, prose(1, 99)), (2, None), (3, "x" * 50_000)]
+    rows = [*((doc_id, prose(1, 99)) for doc_id in (None, 1, 1)), (2, None), (3, "x" * 50_000)]
     judged = apply_fertility_rules(documents(spark, rows), PATHS[:1])
     assert rows_of(judged["doc_id", "n_words", "kept"]) == [
         (None, 99, True),

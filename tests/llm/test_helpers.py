@@ -29,7 +29,8 @@ def test_packed_lists_come_back_unchanged(lists):
 
 
 def test_words_stop_at_the_ends_of_texts_and_hash_by_their_bytes():
-    texts = [*AWKWARD_TEXTS, " ".join("x" * n + end for n in range(1, 45) for end in ("", "y", "\0"))]
+    look_alikes = " ".join("x" * n + end for n in range(1, 45) for end in ("", "y", "\0"))
+    texts = [*AWKWARD_TEXTS, look_alikes]
     words = Texts.of(pa.array(["skipped", *texts, *texts])[1:]).words()
     expected = [re.findall(rb"\S+", (text or "").encode()) for text in texts * 2]
     flat = [word for own in expected for word in own]
@@ -41,7 +42,9 @@ def test_words_stop_at_the_ends_of_texts_and_hash_by_their_bytes():
 def test_a_text_function_gets_long_texts_whole_and_few_at_a_time(spark):
     sizes = [700_000, 0, 700_000, 3_000_000, 5, 700_000]
     docs = documents(spark, enumerate("x" * size for size in sizes)).coalesce(1)
-    seen = text_function(spark, lambda own: pa.array([[len(t), len(own)] for t in own]), "array<long>")
+    seen = text_function(
+        spark, lambda texts: pa.array([[len(text), len(texts)] for text in texts]), "array<long>"
+    )
     lengths, company = zip(*(row[0] for row in docs.select(seen("text")).collect()))
     assert list(lengths) == sizes and max(company) < len(sizes)
 
@@ -73,7 +76,8 @@ def test_pooled_counts_are_the_sums_over_all_shards(spark):
 
 def test_components_of_a_long_path_a_star_and_a_cycle(spark):
     path = random.Random(0).sample(range(100, 140), 40)
-    pairs = [*zip(path, path[1:]), *((50, n) for n in range(20, 40)), (1, 2), (2, 3), (3, 1), (1, 2)]
+    star, cycle = [(50, n) for n in range(20, 40)], [(1, 2), (2, 3), (3, 1), (1, 2)]
+    pairs = [*zip(path, path[1:]), *star, *cycle]
     edges = small_table(spark, [(max(p), min(p)) for p in pairs], "node long, neighbour long")
     groups = [[1, 2, 3], [*range(20, 40), 50], range(100, 140)]
     assert rows_of(connected_components(edges)) == [(n, own[0]) for own in groups for n in own[1:]]

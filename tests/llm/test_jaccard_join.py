@@ -43,7 +43,8 @@ def test_merging_finds_what_is_in_enough_lists(lists, needed):
 
 def test_the_index_counts_overlaps_across_many_pages():
     draw = random.Random(0)
-    sets = [{int(draw.paretovariate(0.4)) % 999 for _ in range(draw.randint(1, 300))} for _ in range(300)]
+    sizes = draw.choices(range(1, 300), k=300)
+    sets = [{int(draw.paretovariate(0.4)) % 999 for _ in range(size)} for size in sizes]
     tokens = np.array([token for own in sets for token in own], np.uint64)
     index = InvertedIndex(tokens, offsets_of([len(own) for own in sets]))
     for query in [*sets[:150], {10**6}]:

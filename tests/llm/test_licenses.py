@@ -37,11 +37,11 @@ def test_verification_rejects_a_span_whose_votes_are_all_for_one_part(spark):
 def test_standard_notices_are_found_in_comments_of_any_case(spark):
     texts = [f"{prose(0, 99)}\n * " + n.text.upper().replace(", ", ",\n * ") for n in NOTICES]
     for notice, spans in zip(NOTICES, spans_of(spark, texts)):
-        assert (99, notice.label, 1.0) in [(first, label, score) for first, _, label, score in spans]
+        assert (99, notice.label, 1.0) in [(first, *verdict) for first, _, *verdict in spans]
 
 
 def test_exact_phrases_count_at_every_place(spark):
-    texts = ["CC-BY cc by", "cc cc\nby", "all rights are reserved", "cc by", "la la la la"]
+    texts = ["CC-BY cc by", "cc cc\nby", "all rights are reserved", "cc\xa0by", "la la la la"]
     templates = [Template("cc", "cc by", True), Template("la", "la la la", True)]
     starts = [[span[0] for span in spans] for spans in spans_of(spark, texts, templates)]
     assert starts == [[0, 2], [1], [], [], [0, 1]]

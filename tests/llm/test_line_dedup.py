@@ -24,10 +24,17 @@ def test_bitmaps_list_where_keeping_and_dropping_alternate(spark):
 
 
 @pytest.mark.parametrize("largest_id_keeps", [True, False])
-def test_a_line_of_every_document_is_spread_over_tasks(spark, configure, monkeypatch, largest_id_keeps):
+def test_a_line_of_every_document_is_spread_over_tasks(
+    spark, configure, monkeypatch, largest_id_keeps
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     stored = {}
-    monkeypatch.setattr(line_dedup, "materialize", lambda rows, name: materialize(stored.setdefault(name, rows), name))
+
+    def note_and_store(rows, name):
+        stored[name] = rows
+        return materialize(rows, name)
+
+    monkeypatch.setattr(line_dedup, "materialize", note_and_store)
     rows = [(n, f"{SHARED}\n{prose(n, 20)}\n{SHARED}") for n in range(200)]
     keeper = 199 if largest_id_keeps else 0
     expected = [(n, 0, text) if n == keeper else (n, 2, prose(n, 20)) for n, text in rows]

@@ -44,9 +44,13 @@ def plain_losses(rows, target_ids, order, min_count=2, prior=100.0):
     ]
 
 
-@pytest.mark.parametrize("order, target_ids", [(1, [2, 20, 21]), (2, range(0, 60, 2)), (3, [*range(30), 4, None]), (2, [])])
+@pytest.mark.parametrize(
+    "order, target_ids",
+    [(1, [2, 20, 21]), (2, range(0, 60, 2)), (3, [*range(30), 4, None]), (2, [])],
+)
 def test_losses_equal_those_of_plain_counting(spark, order, target_ids):
-    rows = list(enumerate([*AWKWARD_TEXTS, *(prose(n % 20, 40) for n in range(24)), prose(0, 6_000)]))
+    texts = [*AWKWARD_TEXTS, *(prose(n % 20, 40) for n in range(24)), prose(0, 6_000)]
+    rows = list(enumerate(texts))
     rows = [(None, "a row without an id"), *sorted([*rows, rows[20]])]
     targets = small_table(spark, zip(target_ids), "doc_id long")
     scored = cross_entropy_difference(documents(spark, rows), targets, order, shard_bytes=9_000)
@@ -56,7 +60,8 @@ def test_losses_equal_those_of_plain_counting(spark, order, target_ids):
 
 
 def test_an_empty_corpus_has_no_scores(spark):
-    assert cross_entropy_difference(documents(spark, []), spark.range(3).toDF("doc_id")).count() == 0
+    targets = spark.range(3).toDF("doc_id")
+    assert cross_entropy_difference(documents(spark, []), targets).collect() == []
 
 
 def test_junk_scores_worse_and_the_text_is_shuffled_once(spark):

@@ -10,6 +10,8 @@ from shelfrank.session import small_table
 from tests.llm.made_up_corpus import AWKWARD_TEXTS, documents, prose
 from tests.support import rows_of, sample_folder
 
+RATINGS = "doc_id long, grade double"
+
 
 def drawn_ratings(n_rows, weights, thresholds):
     draw = np.random.default_rng(0)
@@ -22,7 +24,8 @@ def test_the_gradient_is_that_of_the_loss():
     features, levels = drawn_ratings(200, [1.0, -1.0], [-1.0, 0.0, 2.0])
     point = np.array([0.3, 0.2, -0.5, 0.1, -0.2])
     loss, gradient = ordinal.negative_log_likelihood(point, features, levels)
-    nearby = [ordinal.negative_log_likelihood(point + 1e-7 * e, features, levels) for e in np.eye(5)]
+    moved = point + 1e-7 * np.eye(5)
+    nearby = [ordinal.negative_log_likelihood(own, features, levels) for own in moved]
     assert [(value - loss) / 1e-7 for value, _ in nearby] == pytest.approx(gradient, abs=1e-3)
 
 
@@ -38,11 +41,12 @@ def test_held_out_documents_are_graded_in_order_and_selected_rightly(spark):
     docs, ratings = jobs.read_table(spark, folder, "documents"), jobs.read_ratings(spark, folder)
     model = fit_quality_model(docs, ratings.where("doc_id % 3 > 0"), max_rated=1_500)
     held_out = ratings.where("doc_id % 3 = 0")
-    graded = grade_documents(docs.join(held_out, "doc_id"), model, jobs.CLEAN).join(held_out, "doc_id")
-    by_grade = graded.groupBy("grade").agg(F.avg("expected_grade"), F.avg(F.col("kept").cast("int")))
+    graded = grade_documents(docs.join(held_out, "doc_id"), model, jobs.CLEAN)
+    means = F.avg("expected_grade"), F.avg(F.col("kept").cast("int"))
+    by_grade = graded.join(held_out, "doc_id").groupBy("grade").agg(*means)
     _, expected, kept = zip(*rows_of(by_grade))
     assert expected[0] + 0.5 < expected[1] < expected[2] - 0.5
-    assert kept[jobs.JUNK] < 0.03 and kept[jobs.TOXIC] < 0.2 and kept[jobs.CLEAN] > 0.97
+    assert kept[jobs.JUNK] < 0.03 and kept[jobs.TOXIC] < 0.1 and kept[jobs.CLEAN] > 0.97
 
 
 def test_odd_rows_and_ratings_have_their_stated_results(spark):
@@ -51,7 +55,7 @@ def test_odd_rows_and_ratings_have_their_stated_results(spark):
     odd_ratings = [(1, 7.0), (None, 0.0), (2, None), (999, 0.0), (100, 0.0)]
     odd_rows = [rows[0], (None, rows[0][1]), (99, prose(0, 50_000)), *enumerate(AWKWARD_TEXTS, 100)]
     plain, odd = (
-        fit_quality_model(documents(spark, own), small_table(spark, rated, "doc_id long, grade double"))
+        fit_quality_model(documents(spark, own), small_table(spark, rated, RATINGS))
         for own, rated in ((rows, ratings), (rows + odd_rows, ratings + odd_ratings))
     )
     assert odd.grades.tolist() == [2.5, 7.0] and np.array_equal(odd.weights, plain.weights)
@@ -69,6 +73,6 @@ def test_odd_rows_and_ratings_have_their_stated_results(spark):
 )
 def test_one_grade_or_none_gives_a_constant_model(spark, ratings, verdict):
     docs = documents(spark, [(1, "some words")])
-    model = fit_quality_model(docs, small_table(spark, ratings, "doc_id long, grade int"))
+    model = fit_quality_model(docs, small_table(spark, ratings, RATINGS))
     assert rows_of(grade_documents(docs, model, min_grade=2)) == [(1, *verdict)]
     assert grade_documents(documents(spark, []), model, min_grade=2).collect() == []

@@ -57,7 +57,9 @@ def test_merging_runs_leaves_only_the_first_of_equal_suffixes(depth):
     assert sorted(suffix_arrays.repeats_across_runs(raw, *arguments, depth)) == sorted(expected)
 
 
-@pytest.mark.parametrize("size, shard_bytes", [(100, 9_000), (100, 10**7), (17, 30_000), (2, 90_000)])
+@pytest.mark.parametrize(
+    "size, shard_bytes", [(100, 9_000), (100, 10**7), (17, 30_000), (2, 90_000)]
+)
 def test_exactly_the_bytes_of_later_repeats_go(spark, size, shard_bytes):
     texts = mixed_texts()
     rows = list(zip(random.Random(1).sample(range(-99, 999), len(texts)), texts))
