@@ -33,8 +33,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
+    has_words = F.col("kept_text").rlike(r"\S")
     # A generator rather than a filter, which would have the kept text computed twice.
-    remains = F.when(~changed, F.array(doc)).when(F.col("kept_text").rlike(r"\S"), F.array(shortened))
+    remains = F.when(~changed, F.array(doc)).when(has_words, F.array(shortened))
     return line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs)).select(F.inline(remains))
 
 
