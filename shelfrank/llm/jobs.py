@@ -167,8 +167,8 @@ JOBS = (
     near_duplicate_classes,
     license_report,
     repeated_string_report,
-    shared_line_report,
     contamination_report,
+    shared_line_report,
     tokenization_report,
     archive_pages,
 )
