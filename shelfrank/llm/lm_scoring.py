@@ -36,7 +36,7 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     order: int = 2,
     min_count: int = 2,
-    prior_weight: float = 100.0,
+    prior_weight: float = 20.0,
     shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Per row: both models' loss in bits per token, and ``score``, the target's minus the other's.
@@ -44,9 +44,10 @@ def cross_entropy_difference(
     Lower scores are closer to the target, which is the documents whose ``doc_id`` is in
     ``target_ids``. Tokens are the words between white space, with A to Z in lower case, and an end
     mark. Words found fewer than ``min_count`` times in the target are one unknown word to both
-    models. Each order is smoothed towards the next lower one, which counts as ``prior_weight``
-    observations, and single words by adding one. A document's own n-grams are left out of the
-    counts that judge it, so being in the target gives it no advantage.
+    models. Single words are smoothed by adding one, and each higher order towards the one below.
+    That counts as ``prior_weight`` times the square root of the context's count, since new words
+    keep following a context at about that rate. A document's own n-grams are left out of the counts
+    that judge it, so being in the target gives it no advantage.
 
     A null or empty text is just the end mark. Every row is counted and scored, repeated ones too;
     one without an id is never in the target. Without target documents every word is unknown. An
@@ -139,7 +140,8 @@ class _Models:
         n_docs = seen[stream.offsets[1:] - 1]
         for longer in counts:
             contexts, seen = stream.before(seen, n_docs), longer
-            probability = (seen + self.prior_weight * probability) / (contexts + self.prior_weight)
+            prior = self.prior_weight * np.sqrt(1 + contexts)
+            probability = (seen + prior * probability) / (contexts + prior)
 
         lengths, loss = np.diff(stream.offsets), -np.log2(probability)
         return pa.table(

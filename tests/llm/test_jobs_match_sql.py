@@ -1,5 +1,8 @@
 """The exact jobs, and the exact columns of the others, against their SQL."""
 
+import runpy
+import sys
+
 import pytest
 
 from shelfrank.llm import jobs, jobs_sql
@@ -20,3 +23,11 @@ def test_job_matches_its_sql(spark, odd_corpus, job, corpus):
     folder = odd_corpus if corpus == "odd" else sample_folder(corpus)
     expected = sql_result(folder, SQL_OF[job])
     assert_same_table(job(spark, folder).select(expected.column_names), expected)
+
+
+def test_every_job_has_a_help_page(monkeypatch, capsys):
+    for job in jobs.JOBS:
+        monkeypatch.setattr(sys, "argv", ["shelfrank.llm", job.__name__, "--help"])
+        with pytest.raises(SystemExit, match="0"):
+            runpy.run_module("shelfrank.llm", run_name="__main__")
+        assert "--data-dir" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from tests.llm.made_up_corpus import AWKWARD_TEXTS, documents, prose
 from tests.support import executed_plan, rows_of, sample_folder
 
 
-def plain_losses(rows, target_ids, order, min_count=2, prior=100.0):
+def plain_losses(rows, target_ids, order, min_count=2, prior=20.0):
     words = [(text or "").encode().lower().split() for _, text in rows]
     in_target = [doc_id is not None and doc_id in target_ids for doc_id, _ in rows]
     found = Counter(word for own, chosen in zip(words, in_target) if chosen for word in own)
@@ -30,8 +30,8 @@ def plain_losses(rows, target_ids, order, min_count=2, prior=100.0):
         for window in windows[doc]:
             probability = 1 / (len(vocabulary) + 2)
             for n in range(1, order + 1):
-                weight = prior if n > 1 else len(vocabulary) + 2
                 seen, context = (model[k] - own[k] for k in (window[:n], ("any", *window[1:n])))
+                weight = prior * math.sqrt(1 + context) if n > 1 else len(vocabulary) + 2
                 probability = (seen + weight * probability) / (context + weight)
             bits -= math.log2(probability)
         return bits / len(windows[doc])
