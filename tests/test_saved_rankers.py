@@ -7,8 +7,6 @@ import pytest
 from shelfrank.columns import OBJECTIVE_LABELS
 from shelfrank.operators.imputation import Imputer
 from shelfrank.plans import evaluation
-from shelfrank.plans.feature_set import FeatureSet
-from shelfrank.plans.features_sql import TEST_ROWS
 from shelfrank.plans.recipe import Recipe
 from shelfrank.plans.scoring import saved_rankers, score_saved_ranker
 from shelfrank.plans.splits import Splits
@@ -16,11 +14,11 @@ from shelfrank.plans.training import save_rankers
 from shelfrank.presets import FEATURES
 from shelfrank.ranking.model import Ranker
 from shelfrank.ranking.tree import Tree
+from shelfrank.sources import schemas
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 from tests import brute_force
-from tests.made_up_shop import write_made_up_shop
-from tests.support import sql_result
+from tests.made_up_shop import write_made_up_shop, write_rows
 
 
 def test_ablation_matches_scoring_row_by_row(spark, odd_shop, odd_splits):
@@ -64,12 +62,16 @@ def save_run(spark, folder, feature, literal_terms=False):
     return f"{folder}/ranker_trees.parquet"
 
 
-def test_rankers_are_scored_with_terms_matched_as_in_their_training(spark, odd_shop, tmp_path):
-    path = save_run(spark, tmp_path, "term_in_cv_tags", literal_terms=True)
-    scored = score_saved_ranker(spark, odd_shop, path).where("score = 1").count()
-    literal = FeatureSet(Shop(spark, odd_shop), ["test"], ["term_in_cv_tags"], True).raw
-    as_patterns = sum(sql_result(odd_shop, TEST_ROWS)["term_in_cv_tags"].to_pylist())
-    assert scored == literal.where("term_in_cv_tags = 1").count() != as_patterns
+@pytest.mark.parametrize("literal", [True, False])
+def test_rankers_are_scored_with_terms_matched_as_in_their_training(spark, tmp_path, literal):
+    logs = [table.name for table in schemas.FLAT.tables if not table.required]
+    shop = write_made_up_shop(tmp_path, sessions=3, missing=logs)
+    product = {"content_id_hashed": "p", "cv_tags": "red"}
+    shown = {**product, "session_id": "s", "search_term_normalized": "r.d"}
+    write_rows(tmp_path / "content_metadata.parquet", schemas.CONTENT_METADATA, [product])
+    write_rows(tmp_path / "test_sessions.parquet", schemas.TEST_SESSIONS, [shown])
+    path = save_run(spark, tmp_path / "run", "term_in_cv_tags", literal)
+    assert score_saved_ranker(spark, shop, path).first().score == (0 if literal else 1)
 
 
 def test_quality_by_term_has_no_baseline_without_its_log(spark, tmp_path):
