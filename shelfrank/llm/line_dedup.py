@@ -51,7 +51,7 @@ def keep_bitmaps(
         .withColumn("slice", F.pmod(F.xxhash64("doc_id", "line_no"), "slices"))
         .repartitionByRange(*_HASH, "slice")
         .withColumn("keeper", F.coalesce("keeper", F.first("doc_id").over(stream)))
-        .withColumn("doc_no", F.dense_rank().over(stream))
+        .withColumn("doc_no", F.dense_rank().over(stream.orderBy(precedence)))
         .withColumn("n_docs", F.coalesce("n_docs", F.max("doc_no").over(whole_run)))
         .where((F.col("n_docs") >= min_docs) & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_hash")

@@ -44,6 +44,12 @@ def test_a_line_of_every_document_is_spread_over_tasks(
     assert "rangepartitioning" in plans and "Python" not in plans and "InArrow" not in plans
 
 
+def test_repeats_within_a_document_do_not_make_a_line_shared(spark):
+    filler = "\n".join(prose(n, 9) for n in range(999))
+    rows = [(1, f"{SHARED}\n{SHARED}"), (2, f"{SHARED}\n{SHARED}"), (3, filler)]
+    assert kept_texts(spark, rows) == [(doc_id, 0, text) for doc_id, text in rows]
+
+
 def test_null_and_repeated_ids_count_as_one_document(spark):
     rows = [(None, SHARED), (None, f"{SHARED}\nown"), (1, SHARED), (1, SHARED), (7, None)]
     filler = [(9, "\n".join(prose(n, 9) for n in range(999)))]
