@@ -63,6 +63,19 @@ def find_leaks(
     return reduce(DataFrame.union, map(leaks_of, range(n_blocks)))
 
 
+def items_and_their_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """Each item, and under the same id each of its lines with ``min_words`` or more.
+
+    Searching for these also finds what is left of an item in a document that has lost lines.
+    """
+
+    def is_long(line: Column) -> Column:
+        return F.regexp_count(line, F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_words
+
+    passages = F.array_union(F.array("text"), F.filter(F.split("text", "\n"), is_long))
+    return benchmark.select("item_id", F.explode(passages).alias("text"))
+
+
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents, with all their columns, for which ``find_leaks`` gave no row."""
     leaking = materialize(leaks.select("doc_id", "text_hash").distinct(), "leaking-documents")

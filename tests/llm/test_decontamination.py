@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.llm import jobs
-from shelfrank.llm.decontamination import edit_distances, find_leaks, without_leaks
+from shelfrank.llm.decontamination import (
+    edit_distances,
+    find_leaks,
+    items_and_their_lines,
+    without_leaks,
+)
 from shelfrank.session import small_table
 from tests.llm.made_up_corpus import AWKWARD_TEXTS, documents, edited, prose
 from tests.support import rows_of, sample_folder
@@ -69,6 +74,14 @@ def test_odd_rows_have_their_stated_results(spark):
     assert find_leaks(documents(spark, []), items).collect() == []
 
 
+def test_a_long_line_of_an_item_can_be_searched_on_its_own(spark):
+    lines = [prose("long", 8), prose("short", 7), prose("rest", 30)]
+    items = benchmark(spark, [(1, "\n".join(lines)), (2, None)])
+    docs = documents(spark, enumerate(lines[:2]))
+    assert find_leaks(docs, items).collect() == []
+    assert rows_of(find_leaks(docs, items_and_their_lines(items))["doc_id", "item_id"]) == [(0, 1)]
+
+
 def test_the_report_flags_the_sample_documents_that_quote_an_item(spark):
     folder = sample_folder("sf0.01")
     items, docs = (jobs.read_table(spark, folder, t).collect() for t in ("benchmark", "documents"))
