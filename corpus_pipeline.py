@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import jobs, line_dedup
 from shelfrank.llm.bpe import BytePairCodec
-from shelfrank.llm.decontamination import find_leaks, without_leaks
+from shelfrank.llm.decontamination import find_leaks, items_and_their_lines, without_leaks
 from shelfrank.llm.jaccard_join import near_duplicates, one_per_component
 from shelfrank.llm.quality_classifier import fit_quality_model
 from shelfrank.sources.scratch import materialize
@@ -48,8 +48,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item, whatever its id. Null texts stay."""
-    return without_leaks(docs, find_leaks(docs, jobs.read_table(spark, sf_dir, "benchmark")))
+    """Drop every row whose text holds a benchmark item, whatever its id. Null texts stay.
+
+    A long line of an item is enough, because its other lines may have gone as shared ones.
+    """
+    passages = items_and_their_lines(jobs.read_table(spark, sf_dir, "benchmark"))
+    return without_leaks(docs, find_leaks(docs, passages))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
