@@ -130,7 +130,7 @@ def test_a_batch_reads_only_the_history_of_its_own_sessions(spark, odd_shop, tmp
     feed, files_read, look_up = Feed(odd_shop, "test_sessions", tmp_path), [], lists.look_up
     is_own = pc.field("session_id") == feed.rows["session_id"][0]
     own, others = feed.rows.filter(is_own), feed.rows.filter(~is_own)
-    for number, rows in enumerate([own[:1], others, own[1:]]):
+    for number, rows in enumerate([own[:1], others, own[1:], own[:0]]):
         pq.write_table(rows, feed.folder / f"{number}.parquet")
         os.utime(feed.folder / f"{number}.parquet", (0, 1_000 * (number + 1)))
 
@@ -140,5 +140,5 @@ def test_a_batch_reads_only_the_history_of_its_own_sessions(spark, odd_shop, tmp
 
     monkeypatch.setattr(lists, "look_up", count_files)
     result = lists.stream_ranked_lists(spark, data_dir=odd_shop, **feed.options, files_per_batch=1)
-    assert files_read == [1, 1, 2]
+    assert files_read == [1, 1, 2, 0]
     assert_same_table(result, sql_result(odd_shop, scoring_sql.RANKED_LISTS))
