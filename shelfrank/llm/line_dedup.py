@@ -65,7 +65,10 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Each row as the struct ``doc``, with its ``n_lines``, ``n_dropped`` and ``kept_text``."""
+    """Each row as the struct ``doc``, with its ``n_lines``, ``n_dropped`` and ``kept_text``.
+
+    Each partition's bitmaps are held in a hash table, so that the texts need no sorting.
+    """
     edges = F.concat(F.array(F.lit(0)), F.coalesce("flips", F.array()), F.array(F.size("lines")))
 
     def kept_run(run: Column) -> Column:
@@ -74,7 +77,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("edges") - 1, F.lit(2)), kept_run))
     return (
-        docs.join(bitmaps, is_about(bitmaps, docs), "left")
+        docs.join(bitmaps.hint("shuffle_hash"), is_about(bitmaps, docs), "left")
         .select(F.struct(docs["*"]).alias("doc"), bitmaps["flips"], _lines().alias("lines"))
         .withColumn("edges", edges)
         .withColumn("kept", kept)
