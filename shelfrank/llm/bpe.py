@@ -3,9 +3,10 @@
 import heapq
 import json
 import re
+import sys
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,12 +36,8 @@ _RECENT = (
     "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
     "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
 )
-_FROM_RECENT_ON = re.compile(f"[{_RECENT[0]}-\U0010ffff]")
-_RECENT_CHARACTER = re.compile(f"[{_RECENT}]")
-_SPLIT = regex.compile(SPLIT_PATTERN)
-_SPLIT_WITHOUT_RECENT = regex.compile(
-    re.sub(r"\\p\{.\}", lambda kind: f"[{kind[0]}--[{_RECENT}]]", SPLIT_PATTERN), regex.VERSION1
-)
+_BASIC_PLANE_END = 0x10000
+_BEYOND_BASIC_PLANE = re.compile(f"[{chr(_BASIC_PLANE_END)}-{chr(sys.maxunicode)}]")
 
 _REMOVED = -1
 
@@ -119,9 +116,8 @@ class BytePairVocabulary:
             if number % 2:
                 yield array("i", [self._special[part]]).tobytes()
             else:
-                is_recent = _FROM_RECENT_ON.search(part) and _RECENT_CHARACTER.search(part)
-                pieces = (_SPLIT_WITHOUT_RECENT if is_recent else _SPLIT).findall(part)
-                yield b"".join(map(self._ids_of_piece.__getitem__, pieces))
+                end = sys.maxunicode + 1 if _BEYOND_BASIC_PLANE.search(part) else _BASIC_PLANE_END
+                yield b"".join(map(self._ids_of_piece.__getitem__, _splitter(end).findall(part)))
 
     @cached_property
     def _around_special(self) -> re.Pattern:
@@ -148,7 +144,7 @@ def merge_symbols(
     """
     symbols = [_REMOVED, *symbols, _REMOVED]
     before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    queue = [(merges[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
+    queue = [(merge, at) for at, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
     heapq.heapify(queue)
     while queue:
         merge, left = heapq.heappop(queue)
@@ -164,6 +160,23 @@ def merge_symbols(
     return [symbol for symbol in symbols if symbol != _REMOVED]
 
 
+@cache
+def _splitter(end: int) -> re.Pattern:
+    """``SPLIT_PATTERN`` for texts of code points below ``end``, with its classes spelled out.
+
+    The standard engine then runs it, at over twice the speed if ``end`` is that of the basic plane.
+    """
+    everything = re.sub(f"[{_RECENT}]", "?", "".join(map(chr, range(end))))
+    letter, number, space = (
+        "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", everything))
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
 def _byte_letters() -> list[str]:
     """How vocabulary files write each byte: visible Latin-1 as it is, the rest from U+0100 on."""
     spare = iter(range(256, 512))

@@ -123,7 +123,10 @@ def text_function(
 
 
 class Memo(dict):
-    """Remembers what ``compute`` gave for each word, and starts afresh when its memory is spent."""
+    """Remembers what ``compute`` gave for each word, within ``MAX_BYTES`` of memory.
+
+    When that is spent the newer half is forgotten, since common words are among the first to come.
+    """
 
     MAX_BYTES = 96 << 20
     _BYTES_PER_ENTRY = 130
@@ -133,8 +136,9 @@ class Memo(dict):
 
     def __missing__(self, word: str | bytes) -> bytes:
         if self._spent > self.MAX_BYTES:
-            self.clear()
-            self._spent = 0
+            while self._spent > self.MAX_BYTES // 2:
+                newest, its_result = self.popitem()
+                self._spent -= self._BYTES_PER_ENTRY + len(newest) + len(its_result)
         self[word] = result = self._compute(word)
         self._spent += self._BYTES_PER_ENTRY + len(word) + len(result)
         return result
