@@ -77,6 +77,16 @@ class BytePairCodec:
 
         return decoded(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
+        shared = self._shared
+
+        def there_and_back(texts: Texts) -> pa.Array:
+            ids = shared.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+        return text_function(self._spark, there_and_back, "ids array<int>, decoded string")(text)
+
 
 class BytePairVocabulary:
     """The tokens and ranked merges of a byte-level BPE tokenizer."""

@@ -140,11 +140,12 @@ def tokenization_report(
     """Encode each document and decode it again; report the token count and digests of both."""
     codec = BytePairCodec(spark, vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    listed_ids = F.array_join(F.col("coded.ids").cast("array<string>"), ",")
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -76,8 +76,9 @@ def test_odd_rows_have_their_stated_results(spark):
     codec = BytePairCodec(spark, PATH)
     rows = [(None, None), (1, "same"), (1, "same"), (2, "ab" * 100_000)]
     for own in (rows, []):
-        again = documents(spark, own).select("doc_id", codec.decode(codec.encode("text")))
-        assert rows_of(again) == [(doc_id, text or "") for doc_id, text in own]
+        ways = codec.decode(codec.encode("text")), codec.round_trip("text")["decoded"]
+        again = documents(spark, own).select("doc_id", *ways)
+        assert rows_of(again) == [(doc_id, text or "", text or "") for doc_id, text in own]
     ids = small_table(spark, [(None,), ([64, None, -1, 10**9, 65],)], "ids array<int>").coalesce(1)
     assert rows_of(ids.select(codec.decode("ids"))) == [("",), ("ab",)]
 
