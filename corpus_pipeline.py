@@ -59,11 +59,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text; a null text is empty."""
     codec = BytePairCodec(spark, jobs.vocabulary_path(jobs.TOKENIZER_FILE))
-    return docs.select("doc_id", "text", codec.encode("text").alias("token_ids")).select(
+    return docs.select("doc_id", "text", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (codec.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
