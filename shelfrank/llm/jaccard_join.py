@@ -6,8 +6,8 @@
 3. These are dealt to inverted indexes of bounded size, similar sets mostly to the same one.
 4. Two similar sets share one of their rarest few shingles (Chaudhuri et al., 2006). So a set is a
    query only to its own index and to those in which such a shingle of it occurs.
-5. Each index answers its queries by T-occurrence search, and reports link counts and a spanning
-   forest instead of pairs. The forests are then joined into components.
+5. An index answers its queries, a bounded batch per task, by T-occurrence search. It reports link
+   counts and a spanning forest instead of pairs, and the forests are joined into components.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,8 @@ from shelfrank.llm.components import UnionFind, connected_components
 from shelfrank.llm.divide_skip import InvertedIndex
 from shelfrank.llm.shards import BYTES_PER_WORD, CountPool, Shards
 from shelfrank.llm.texts import Texts, chain_hash
+from shelfrank.operators.joins import look_up
+from shelfrank.operators.ordering import task_count
 from shelfrank.sources.scratch import materialize
 
 _SETS = (
@@ -33,6 +35,8 @@ _SETS = (
 _LINKS = "set_key binary, n_links long, node long, neighbour long"
 # A count that is too high only lets a document through to the search, so short keys will do.
 _SPARE_BITS = 6
+# Indexes shrink to give every task one, but not so far that sets mostly visit other indexes.
+_MIN_INDEX_SHINGLES = 50_000
 
 
 def near_duplicates(
@@ -61,11 +65,16 @@ def near_duplicates(
     counts = CountPool.answer(shards.apply(join.count_shingles, CountPool.REQUESTS))
     sets = materialize(shards.apply_with(counts, join.describe_sets, _SETS), "shingle-sets")
 
-    distinct = _distinct_sets(sets, index_shingles)
-    queries = distinct.withColumn("index", F.col("home")).unionByName(_visits(sets, distinct))
+    distinct = materialize(
+        sets.where(F.isnotnull("set_key"))
+        .groupBy("set_key", "n_shingles", "min_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        "distinct-sets",
+    )
     contents = sets.select("set_key", "doc_id", "shingles").dropna()
-    by_index = queries.join(contents, ["set_key", "doc_id"]).groupBy("index")
-    links = materialize(by_index.applyInArrow(lambda rows: join.search(rows), _LINKS), "links")
+    dealt = _search_tasks(sets, distinct, index_shingles).join(contents, ["set_key", "doc_id"])
+    by_task = dealt.groupBy("index", "batch")
+    links = materialize(by_task.applyInArrow(lambda rows: join.search(rows), _LINKS), "links")
 
     roots = connected_components(links.where("node != neighbour"))
     to_others = links.groupBy("set_key").agg(F.sum("n_links").alias("to_others"))
@@ -92,31 +101,51 @@ def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return firsts.dropDuplicates(["doc_id", "text"])
 
 
-def _distinct_sets(sets: DataFrame, index_shingles: int) -> DataFrame:
-    """Each distinct set with its smallest id, its number of ``copies`` and its ``home`` index.
+def _search_tasks(sets: DataFrame, distinct: DataFrame, index_shingles: int) -> DataFrame:
+    """Each distinct set with its ``home``, and each ``index`` and ``batch`` that must be sent it.
 
-    Sets with the same smallest hash share a home, unless they are too many for one index.
+    Sets with the same smallest hash share a home, unless they are too many for one index. An index
+    with many visitors is built several times, each time for one batch of them.
     """
-    distinct = materialize(
-        sets.where(F.isnotnull("set_key"))
-        .groupBy("set_key", "n_shingles", "min_hash")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
-        "distinct-sets",
+    total = distinct.agg(F.sum("n_shingles")).first()[0] or 0
+    per_task = max(total // task_count(sets.sparkSession), _MIN_INDEX_SHINGLES)
+    capacity = min(index_shingles, per_task)
+
+    def overfull(rows: DataFrame, key: str) -> DataFrame:
+        parts = F.ceil(F.sum("n_shingles") / capacity).alias("parts")
+        return materialize(rows.groupBy(key).agg(parts).where("parts > 1"), "overfull")
+
+    parts = F.coalesce("parts", F.lit(1))
+    home = F.xxhash64("min_hash", F.pmod(F.xxhash64("set_key"), parts))
+    placed = (
+        distinct.join(overfull(distinct, "min_hash"), "min_hash", "left")
+        .withColumn("home", F.pmod(home, F.lit(1 + total // capacity)))
+        .drop("min_hash", "parts")
+    )
+    visits = materialize(_visits(sets, placed), "visits")
+    every_batch = F.sequence(F.lit(0), parts - 1)
+    one_batch = F.array(F.pmod(F.xxhash64("set_key", "index"), parts))
+    batches = F.when(F.col("index") == F.col("home"), every_batch).otherwise(one_batch)
+    return (
+        visits.unionByName(placed.withColumn("index", F.col("home")))
+        .join(overfull(visits, "index"), "index", "left")
+        .withColumn("batch", F.explode(batches))
+        .drop("parts")
     )
-    indexes_needed = F.ceil(F.sum("n_shingles") / index_shingles).alias("indexes")
-    n_indexes = distinct.agg(indexes_needed).first()[0] or 1
-    crowds = materialize(distinct.groupBy("min_hash").agg(indexes_needed).where("indexes > 1"), "crowds")
-    home = F.pmod(F.xxhash64("min_hash", F.pmod(F.xxhash64("set_key"), "indexes")), F.lit(n_indexes))
-    placed = distinct.join(crowds, "min_hash", "left").withColumn("home", home)
-    return placed.drop("min_hash", "indexes")
 
 
-def _visits(sets: DataFrame, distinct: DataFrame) -> DataFrame:
+def _visits(sets: DataFrame, placed: DataFrame) -> DataFrame:
     """Each distinct set with every ``index`` before its own that may hold a partner."""
     rarest = sets.select("set_key", "doc_id", "rarest").dropna()
-    signs = distinct.join(rarest, ["set_key", "doc_id"]).withColumn("rarest", F.explode("rarest"))
-    directory = signs.select("rarest", F.col("home").alias("index")).distinct()
-    return signs.join(directory, "rarest").where("index < home").drop("rarest").distinct()
+    signs = placed.join(rarest, ["set_key", "doc_id"]).withColumn("rarest", F.explode("rarest"))
+    directory = signs.groupBy("rarest").agg(F.sort_array(F.collect_set("home")).alias("indexes"))
+    reached = F.array_distinct(F.flatten(F.collect_set("indexes")))
+    return (
+        look_up(signs, directory.where(F.size("indexes") > 1), ["rarest"], "inner")
+        .groupBy(*placed.columns)
+        .agg(reached.alias("index"))
+        .withColumn("index", F.explode(F.filter("index", lambda index: index < F.col("home"))))
+    )
 
 
 @dataclass(frozen=True)
@@ -162,7 +191,7 @@ class _Join:
         )
 
     def search(self, sets: pa.Table) -> pa.Table:
-        """Link the sets of one index with each other and with its visitors, each pair once."""
+        """Link an index's sets with a batch of visitors and, in batch 0, with each other."""
         is_visitor = sets["home"].to_numpy() != sets["index"].to_numpy()
         sets = sets.take(np.lexsort((sets["n_shingles"].to_numpy(), is_visitor)))
         doc_ids, sizes, copies = (sets[c].to_numpy() for c in ("doc_id", "n_shingles", "copies"))
@@ -175,7 +204,7 @@ class _Join:
         firsts = np.searchsorted(sizes[:n_own], needed)
         ends = np.searchsorted(sizes[:n_own], sizes * whole // share, "right")
         n_links, forest = np.zeros(len(sets), np.int64), UnionFind(len(sets))
-        for query in range(len(sets)):
+        for query in range(n_own if sets["batch"][0].as_py() else 0, len(sets)):
             tokens = shingles[offsets[query] : offsets[query + 1]]
             among = range(firsts[query], min(ends[query], query))
             found, overlaps = index.search(tokens, needed[query], among)
