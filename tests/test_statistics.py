@@ -11,6 +11,7 @@ from shelfrank.operators import correlation, quantiles
 from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.zscores import with_zscores
 from shelfrank.plans import features, features_sql, inputs, screening, screening_sql
+from shelfrank.plans.recipe import Recipe
 from shelfrank.presets import FEATURES, MEDIAN_FILLED
 from shelfrank.session import small_table
 from tests.support import rows_of, sql_result
@@ -76,7 +77,7 @@ def test_spearman_is_pearson_of_mean_ranks(spark, awkward, configure, operator,
         assert abs(strength - expected[label][feature]) <= (0 if is_constant else error)
 
 
-def test_nulls_take_the_training_median_or_zero(spark, tmp_path):
+def test_nulls_take_the_training_median_or_zero(spark):
     schema = "age int, blank double, flag tinyint, note string"
     train = small_table(spark, [(age, None, 1, None) for age in (1, 2, 3, 10, None)], schema)
     imputer = Imputer.fit(train, ["age", "blank", "flag"], median_filled=["age", "blank"])
@@ -85,8 +86,13 @@ def test_nulls_take_the_training_median_or_zero(spark, tmp_path):
         (2.5, 0.0, 0.0, None),
         (1000.0, pytest.approx(float("nan"), nan_ok=True), 1.0, "x"),
     ]
-    imputer.table(spark).write.parquet(str(tmp_path / "fill"))
-    assert Imputer.load(spark, str(tmp_path / "fill")) == imputer
+
+
+def test_saved_fill_values_are_read_back_exactly(spark, tmp_path):
+    imputer = Imputer({name: number / 3 for number, name in enumerate(FEATURES)})
+    recipe = Recipe(imputer, literal_terms=True)
+    recipe.table(spark).write.parquet(str(tmp_path / "fill"))
+    assert Recipe.load(spark, str(tmp_path / "fill")) == recipe
 
 
 def test_zscores_need_two_values_and_are_zero_among_equals(spark):
