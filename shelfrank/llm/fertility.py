@@ -1,7 +1,8 @@
 """Quality rules from tokenizer fertility: how well public vocabularies take to a text.
 
 Vocabularies are learnt from ordinary prose. Markup, shouting and broken encodings fall apart into
-tokens of a character or less, and boilerplate or spam uses very few different tokens.
+tokens of a character or less, and boilerplate or spam uses very few different tokens. Menus and
+keyword lists have many different tokens, but one separator makes up much of them.
 """
 
 import base64
@@ -33,17 +34,20 @@ class Band:
     max_fallback_share: float
     min_entropy: float = 4.0
     max_entropy: float = 13.0
+    min_collision_entropy: float = 0.0
 
 
 # Bands by script and, within a script, by language; ``None`` stands for any other. They suit
 # general vocabularies of 30,000 to 50,000 tokens, which know few words outside the Latin script.
+# Where they spell out letters or bytes, a few tokens dominate even in prose, so those scripts have
+# no least collision entropy.
 STANDARD_BANDS: Mapping[tuple[str | None, str | None], Band] = {
-    ("latin", "en"): Band(1.9, 6.0, 0.02),
-    ("latin", "de"): Band(1.9, 5.5, 0.03),
-    ("latin", "es"): Band(1.8, 5.0, 0.03),
-    ("latin", "fr"): Band(1.8, 5.0, 0.03),
-    ("latin", None): Band(1.3, 6.0, 0.15),
-    ("cyrillic", None): Band(1.3, 4.5, 0.15),
+    ("latin", "en"): Band(1.9, 6.0, 0.02, min_collision_entropy=5.0),
+    ("latin", "de"): Band(1.9, 5.5, 0.03, min_collision_entropy=5.0),
+    ("latin", "es"): Band(1.8, 5.0, 0.03, min_collision_entropy=5.0),
+    ("latin", "fr"): Band(1.8, 5.0, 0.03, min_collision_entropy=5.0),
+    ("latin", None): Band(1.3, 6.0, 0.15, min_collision_entropy=4.5),
+    ("cyrillic", None): Band(1.3, 4.5, 0.15, min_collision_entropy=4.5),
     ("cjk", None): Band(0.5, 2.5, 0.65),
     ("hangul", None): Band(0.5, 2.5, 0.65),
     ("none", None): Band(1.9, 6.0, 0.02),
@@ -52,7 +56,8 @@ STANDARD_BANDS: Mapping[tuple[str | None, str | None], Band] = {
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " chars_per_token double, fallback_share double, token_entropy double, script string"
+    " chars_per_token double, fallback_share double, token_entropy double,"
+    " collision_entropy double, script string"
 )
 
 
@@ -71,9 +76,11 @@ def apply_fertility_rules(
 
     Each word is tokenized as it would be after a space, by each vocabulary: SentencePiece
     ``.model`` files and ``.tiktoken`` rank files. ``chars_per_token``, ``fallback_share`` (tokens
-    that are raw bytes, not characters) and ``token_entropy`` are means over the vocabularies.
-    ``rejected_by`` names the first of them outside the band for the text's main ``script`` and its
-    ``lang``. A text is ``kept`` if it passes both tests.
+    that are raw bytes, not characters), ``token_entropy`` and ``collision_entropy`` are means over
+    the vocabularies. The last is the binary logarithm of all pairs of a text's tokens over the
+    equal pairs, counting at least one of each; unlike Shannon's, it does not grow with the text.
+    ``rejected_by`` names the first of the four outside the band for the text's main ``script`` and
+    its ``lang``. A text is ``kept`` if it passes both tests.
 
     A text without words, or null, has counts of 0 and no token measures, and fails the base test.
     With a null, unknown or missing ``lang`` the script alone picks the band. Every row is judged on
@@ -85,14 +92,15 @@ def apply_fertility_rules(
     lang = F.lower("lang") if "lang" in docs.columns else F.lit(None)
     measured = docs.select("doc_id", lang.alias("lang"), measure("text").alias("measures"))
 
-    def outside(measure: str, low: str | None, high: str) -> Column:
-        within = F.col(measure).between(F.col(f"band.{low}") if low else 0, F.col(f"band.{high}"))
-        return F.when(~within, measure)
+    def outside(measure: str, low: str | None, high: str | None) -> Column:
+        limits = (F.col(f"band.{limit}" if limit else measure) for limit in (low, high))
+        return F.when(~F.col(measure).between(*limits), measure)
 
     rejected_by = F.coalesce(
         outside("chars_per_token", "min_chars_per_token", "max_chars_per_token"),
         outside("fallback_share", None, "max_fallback_share"),
         outside("token_entropy", "min_entropy", "max_entropy"),
+        outside("collision_entropy", "min_collision_entropy", None),
     )
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return (
@@ -144,10 +152,12 @@ class FertilityMeter:
             return np.bincount(cells, values, len(texts) * len(self._files)).reshape(len(texts), -1)
 
         n_tokens = summed(counts).clip(min=1)
+        all_pairs, equal_pairs = n_tokens * (n_tokens - 1) / 2, summed(counts * (counts - 1) / 2)
         by_vocabulary = {
             "chars_per_token": columns["word_chars"][:, None] / n_tokens,
             "fallback_share": summed(counts * is_fallback[tokens]) / n_tokens,
             "token_entropy": np.log2(n_tokens) - summed(counts * np.log2(counts)) / n_tokens,
+            "collision_entropy": np.log2(all_pairs.clip(min=1) / equal_pairs.clip(min=1)),
         }
         for name, values in by_vocabulary.items():
             columns[name] = pa.array(values.mean(axis=1), mask=columns["n_words"] == 0)

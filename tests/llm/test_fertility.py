@@ -21,6 +21,7 @@ from tests.support import rows_of, sample_folder
 
 PIECES, RANKS = PATHS = [jobs.vocabulary_path(name) for name in jobs.FERTILITY_FILES]
 COLUMNS = "doc_id long, text string, lang string"
+MEASURES = "chars_per_token", "fallback_share", "token_entropy", "collision_entropy"
 
 # Sentences made up for the test.
 SENTENCES = {
@@ -36,9 +37,14 @@ SENTENCES = {
 
 
 def plain_measures(words, tokens, is_raw):
-    shares = [count / len(tokens) for count in Counter(tokens).values()]
-    entropy = -sum(share * math.log2(share) for share in shares)
-    return len("".join(words)) / len(tokens), sum(map(is_raw, tokens)) / len(tokens), entropy
+    counts, total = Counter(tokens).values(), len(tokens)
+    equal_pairs = sum(math.comb(count, 2) for count in counts)
+    return (
+        len("".join(words)) / total,
+        sum(map(is_raw, tokens)) / total,
+        -sum(count / total * math.log2(count / total) for count in counts),
+        math.log2(max(1, math.comb(total, 2)) / max(1, equal_pairs)),
+    )
 
 
 def test_measures_equal_those_of_tokenizing_each_text():
@@ -50,9 +56,9 @@ def test_measures_equal_those_of_tokenizing_each_text():
     measures = FertilityMeter(PATHS).measure(Texts.of(pa.array(texts)))
     for text, row in zip(texts, measures.to_pylist()):
         words = [word.decode() for word in (text or "").encode().split()]
-        actual = row["chars_per_token"], row["fallback_share"], row["token_entropy"]
+        actual = [row[name] for name in MEASURES]
         if not words:
-            assert actual == (None, None, None)
+            assert actual == [None] * len(MEASURES)
             continue
         by_rank = [token for word in words for token in ranked.encode_ordinary(f" {word}")]
         one = plain_measures(words, pieces.encode(" ".join(words)), pieces.is_byte)
@@ -66,6 +72,7 @@ def test_prose_passes_in_every_script_and_noise_does_not(spark):
         "chars_per_token": base64.b64encode(bytes(range(256))).decode(),
         "fallback_share": SENTENCES["latin", "en"] + " \U0001faa9\U0001f9ff",
         "token_entropy": "buy now " * 30,
+        "collision_entropy": " | ".join(prose("menu", 200).split()),
     }
     rows = [(text, lang) for (_, lang), text in SENTENCES.items()]
     rows += [(text, "EN") for text in noise.values()]
@@ -103,4 +110,4 @@ def test_the_standard_bands_keep_well_written_documents(spark):
     judged = jobs.fertility_verdicts(spark, folder).where("NOT base_failed")
     rated = judged.join(jobs.read_table(spark, folder, "labels"), "doc_id")
     kept = dict(rated.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.99 and kept[0] < 0.7
+    assert kept[1] > 0.99 and kept[0] < 0.05
