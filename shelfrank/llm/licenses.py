@@ -35,7 +35,7 @@ def scan_licenses(
     max_drift: int = 4,
     min_score: float = 0.75,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words`` and the ``spans`` in which a template was found.
+    """Per row: ``doc_id``, ``n_words`` and the ``spans`` in which a template was found.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII; A to Z match either case.
     A span has ``first_word`` and ``last_word`` (from 0), the template's ``label`` and a ``score``
@@ -43,25 +43,29 @@ def scan_licenses(
     only within a run of ``gram_words`` that the template has too. Diagonals up to ``max_drift``
     apart are merged. Exact templates are found at every place, overlapping ones too.
 
-    A null or empty text has no words and no spans. A null id is carried along, rows that repeat
-    both id and text give one row, and an empty table gives none.
+    A null or empty text has no words and no spans. A null id is carried along, repeated rows give
+    repeated results, and an empty table gives none.
     """
     grams, facts, widths = _template_tables(docs.sparkSession, templates, gram_words, max_drift)
     votes = (
         _hits(docs, grams, widths)
         .repartition("doc_id", "text_hash")
         .groupBy(*_DOC, "template", (F.col("place") - F.col("template_place")).alias("diagonal"))
-        .agg(F.collect_set(F.struct("place", "template_place")).alias("votes"))
+        .agg(
+            F.collect_set(F.struct("place", "template_place")).alias("votes"),
+            F.count_if("opens_text").alias("n_rows"),
+        )
         .join(F.broadcast(facts), "template", "left")
     )
 
+    n_rows = F.max("n_rows").alias("n_rows")
     along = Window.partitionBy(*_DOC, "template").orderBy("diagonal")
     opens_band = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("drift")
     bands = (
         votes.withColumn("opens_band", opens_band)
         .withColumn("band", F.count_if("opens_band").over(along))
         .groupBy(*_DOC, "template", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"), n_rows)
         .join(F.broadcast(facts), "template", "left")
     )
 
@@ -74,16 +78,21 @@ def scan_licenses(
         "label",
         "score",
     )
+    spans = F.sort_array(F.collect_list(F.when(F.col("score") >= needed, span)))
     return (
         bands.withColumn("score", F.when(enough_votes, score))
         .groupBy(*_DOC)
-        .agg(F.sort_array(F.collect_list(F.when(F.col("score") >= needed, span))).alias("spans"))
-        .drop("text_hash")
+        .agg(spans.alias("spans"), n_rows)
+        .withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows")))
+        .select("doc_id", "n_words", "spans")
     )
 
 
 def _hits(docs: DataFrame, grams: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The places at which a template's gram stands, and one row for every document regardless."""
+    """The places at which a template's gram stands, and the run that ``opens_text`` regardless.
+
+    That run lies once on a diagonal for each input row, which tells how often a row is repeated.
+    """
     words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
     steps = range(max(widths))
     shifted = [F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in steps]
@@ -94,10 +103,11 @@ def _hits(docs: DataFrame, grams: DataFrame, widths: Sequence[int]) -> DataFrame
         docs.select("doc_id", text_hash(), words.alias("words"))
         .withColumn("n_words", F.size("words").cast("long"))
         .select(*_DOC, F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "run"))
-        .withColumn("run_hash", F.explode(hashes))
+        .select("*", F.posexplode(hashes).alias("width_no", "run_hash"))
         .join(F.broadcast(grams), (F.col("run_hash") == F.col("gram_hash")) & same_words, "left")
-        .where(F.col("template").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
-        .select(*_DOC, "template", "place", "template_place")
+        .withColumn("opens_text", (F.zeroifnull("place") == 0) & (F.col("width_no") == 0))
+        .where(F.col("template").isNotNull() | F.col("opens_text"))
+        .select(*_DOC, "template", "place", "template_place", "opens_text")
     )
 
 

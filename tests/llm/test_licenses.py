@@ -52,11 +52,20 @@ def test_odd_rows_have_their_stated_results_without_any_python(spark):
     rows = [(None, "cc by"), (1, None), (2, "..."), (3, "cc by"), (3, "cc by"), (4, long)]
     scanned = scan_licenses(documents(spark, rows))
     counts = [(doc_id, n_words, len(spans)) for doc_id, n_words, spans in rows_of(scanned)]
-    assert counts == [(None, 2, 1), (1, 0, 0), (2, 0, 0), (3, 2, 1), (4, 60_002, 1)]
+    assert counts == [(None, 2, 1), (1, 0, 0), (2, 0, 0), (3, 2, 1), (3, 2, 1), (4, 60_002, 1)]
     assert not any(name in executed_plan(scanned) for name in ("Python", "InArrow", "Pandas"))
     assert scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_every_repeat_of_a_row_gets_its_result_whatever_the_text_opens_with(spark):
+    templates = [Template("short", "cc by", True), Template("long", "cc by sa", True)]
+    rows = list(enumerate([None, "cc", "cc by", "cc by sa", "see cc by", "nothing to find"]))
+    once, thrice = (scan_licenses(documents(spark, rows * n), templates) for n in (1, 3))
+    results = rows_of(once)
+    assert [len(spans) for _, _, spans in results] == [0, 0, 1, 2, 1, 0]
+    assert rows_of(thrice) == sorted(results * 3)
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="template"):
         scan_licenses(documents(spark, []), [Template("empty", "--")])
