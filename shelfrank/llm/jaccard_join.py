@@ -89,7 +89,8 @@ def near_duplicates(
     )
     # The many rows without a set key stay out of the join, in which they would all meet.
     alone = sets.where(F.isnull("set_key")).select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    linked = sets.join(per_set, "set_key").select("doc_id", "n_shingles", "root", "n_links")
+    keyed = sets.where(F.isnotnull("set_key")).select("doc_id", "n_shingles", "set_key")
+    linked = look_up(keyed, per_set, ["set_key"]).drop("set_key")
     return linked.union(alone).withColumnRenamed("root", "component_id")
 
 

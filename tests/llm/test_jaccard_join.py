@@ -14,7 +14,7 @@ from shelfrank.llm.arrays import offsets_of
 from shelfrank.llm.divide_skip import InvertedIndex, merge_skip
 from shelfrank.llm.jaccard_join import near_duplicates
 from tests.llm.made_up_corpus import documents, edited, mixed_texts, prose
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 def every_pair(rows, size, threshold):
@@ -74,6 +74,17 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert rows_of(joined) == [(1, 20, 1, 1), (2, 17, 1, 1), (3, 16, 3, 0)]
 
 
+def test_a_large_group_of_copies_gets_its_class_in_several_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "string(id * (id % 3) * 3 + id % 3) text")
+    classes = near_duplicates(docs, shard_bytes=50_000)
+    assert "skew=true" in executed_plan(classes)
+    assert rows_of(classes) == [(n, 1, n, 0) if n % 3 else (n, 1, 0, 2_999) for n in range(9_000)]
+
+
 def test_null_and_repeated_ids_have_their_stated_results(spark):
     rows = [(None, "a b"), (7, "a b"), (7, "a b"), (5, "A  b"), (8, None), (9, None)]
     assert rows_of(near_duplicates(documents(spark, rows))) == [
