@@ -23,8 +23,6 @@ _SCORES = (
     "doc_id long, in_target boolean, n_tokens long, n_unknown long,"
     " target_loss double, background_loss double"
 )
-# About one n-gram in a million shares its counts with another.
-_SPARE_BITS = 20
 # Two stand-ins for word hashes, and the keys of two corpus figures that are pooled like n-grams.
 _BOUNDARY, _UNKNOWN, _TOKEN_COUNT, _VOCABULARY_SIZE = chain_hash(np.arange(4, dtype=np.uint64), 1)
 _WHOLE_WORD = 1 << 24
@@ -38,6 +36,7 @@ def cross_entropy_difference(
     min_count: int = 2,
     prior_weight: float = 20.0,
     shard_bytes: int = 8 << 20,
+    spare_bits: int | None = 20,
 ) -> DataFrame:
     """Per row: both models' loss in bits per token, and ``score``, the target's minus the other's.
 
@@ -49,20 +48,25 @@ def cross_entropy_difference(
     keep following a context at about that rate. A document's own n-grams are left out of the counts
     that judge it, so being in the target gives it no advantage.
 
-    A null or empty text is just the end mark. Every row is counted and scored, repeated ones too;
-    one without an id is never in the target. Without target documents every word is unknown. An
-    empty table gives no rows.
+    N-grams are counted under hashes that are cut so that about one in ``2 ** spare_bits`` shares
+    its counts with another. With ``None`` they keep 63 bits, at about twice the shuffle of counts.
+
+    A null or empty text is just the end mark, and a very long one is scored whole, in one task.
+    Every row is counted and scored, repeated ones too; one without an id is never in the target.
+    Without target documents every word is unknown. Other columns are not read, whatever their
+    names, and an empty table gives no rows.
     """
     if order < 1 or min_count < 1 or prior_weight <= 0:
         raise ValueError("order, min_count and prior_weight must be positive")
     shards = Shards(docs, shard_bytes)
     n_words = shards.text_bytes // BYTES_PER_WORD
-    pools = CountPool(n_words, _SPARE_BITS), CountPool(n_words * max(1, order - 1), _SPARE_BITS)
-    models = _Models(order, min_count, prior_weight, *pools)
+    n_keys = {"words": n_words, "grams": n_words * max(1, order - 1)}
+    pools = {topic: shards.pool(n, spare_bits) for topic, n in n_keys.items()}
+    models = _Models(order, min_count, prior_weight, *pools.values())
 
     def with_totals(news: DataFrame, count: Callable[..., pa.Table], topic: str) -> DataFrame:
         requests = shards.apply_with(news, count, CountPool.REQUESTS)
-        answers = CountPool.answer(requests).withColumn("topic", F.lit(topic))
+        answers = pools[topic].answer(requests).withColumn("topic", F.lit(topic))
         return news.unionByName(answers, allowMissingColumns=True)
 
     doc_id = F.col("doc_id").cast("long")

@@ -3,10 +3,12 @@
 Joining every n-gram of every document to its corpus count would shuffle several rows per word, and
 send all rows of a common n-gram to one task. Instead each shard sums its own counts and sends each
 distinct key once, packed with its neighbours, to the bucket that owns the key. The bucket answers
-with the totals in the same order, so that the keys need not travel back.
+with the totals in the same order, so that the keys need not travel back. Very many shards pool in
+teams first, so that no task hears from more than a fixed number of senders.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import offsets_of, pack, run_offsets, unpack
+from shelfrank.operators.ordering import task_count
 from shelfrank.shipping import ship_package
 
 # For estimating the number of words; several times fewer would still fit a task's memory.
 BYTES_PER_WORD = 6
 KEYS_PER_BUCKET = 1 << 20
+TEAM_SIZE = 4_096
+# Buckets reach their tasks by a hash, so it takes several each to leave none idle.
+_BUCKETS_PER_TASK = 4
 _BYTES_PER_ROW = 64
 
 
@@ -42,6 +48,11 @@ class Shards:
         """The shard of the document with this id."""
         return F.pmod(F.xxhash64(doc_id), F.lit(self.count)).alias("shard")
 
+    def pool(self, n_keys: int, spare_bits: int | None) -> "CountPool":
+        """A pool for these shards' counts, with enough buckets to keep all tasks busy."""
+        min_buckets = _BUCKETS_PER_TASK * task_count(self._rows.sparkSession)
+        return CountPool(n_keys, spare_bits, self.count, min_buckets)
+
     def apply(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work(shard, docs)`` gives for each shard."""
         by_shard = self._rows.groupBy("shard")
@@ -66,53 +77,99 @@ class CountPool:
 
     Hashes are cut to ``spare_bits`` more than it takes to number the keys. So at any corpus size
     about one key in ``2 ** spare_bits`` shares its total with another, and no total is too small.
+    With ``None`` they keep 63 bits.
+
+    More than ``TEAM_SIZE`` shards are pooled in levels: a team sums its counts in a few wide
+    buckets, asks the narrower buckets of the next level like one shard, and hands the answer down.
     """
 
     REQUESTS = "shard long, bucket long, gaps binary, counts binary"
-
-    def __init__(self, n_keys: int, spare_bits: int):
-        self._bits = min(63, n_keys.bit_length() + spare_bits)
-        self._bucket_width = ((1 << self._bits) - 1) // (1 + n_keys // KEYS_PER_BUCKET) + 1
+    _ANSWERS = "shard long, bucket long, totals binary"
+
+    def __init__(
+        self, n_keys: int, spare_bits: int | None, n_shards: int = 1, min_buckets: int = 1
+    ):
+        self._bits = 63 if spare_bits is None else min(63, n_keys.bit_length() + spare_bits)
+        n_teams = [-(-n_shards // TEAM_SIZE)]
+        while n_teams[0] > 1:
+            n_teams.insert(0, -(-n_teams[0] // TEAM_SIZE))
+        n_buckets = max(min_buckets, 1 + n_keys // KEYS_PER_BUCKET)
+        self._widths = [((1 << self._bits) - 1) // n_buckets + 1]
+        for fewer, more in pairwise(n_teams):
+            self._widths.insert(0, self._widths[0] * (more // fewer))
 
     def request(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
         """A shard's ``REQUESTS`` rows. ``counts`` has a row per hash and a column per counter."""
         order = np.argsort(hashes, kind="stable")
-        keys = hashes[order] >> 64 - self._bits
-        buckets, within = np.divmod(keys, self._bucket_width)
+        return self._requests(0, shard, hashes[order] >> 64 - self._bits, counts[order])
+
+    def answer(self, requests: DataFrame, level: int = 0) -> DataFrame:
+        """One row of totals for each row of requests."""
+        if level == len(self._widths) - 1:
+            return requests.groupBy("bucket").applyInArrow(_answer_bucket, self._ANSWERS)
+
+        def ask_onward(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            (team, number), bucket = (part.as_py() for part in key), _Bucket(rows)
+            order = np.argsort(bucket.keys)
+            keys = bucket.keys[order] + number * self._widths[level]
+            return self._requests(level + 1, team, keys, bucket.sums[order])
+
+        teamed = requests.withColumn("team", F.expr(f"shard div {TEAM_SIZE}"))
+        by_team = teamed.repartition("team", "bucket").groupBy("team", "bucket")
+        replies = self.answer(by_team.applyInArrow(ask_onward, self.REQUESTS), level + 1)
+        wider = F.expr(f"bucket div {self._widths[level] // self._widths[level + 1]}")
+        by_asker = replies.withColumn("wider", wider).groupBy("shard", "wider")
+        return by_team.cogroup(by_asker).applyInArrow(_hand_down, self._ANSWERS)
+
+    @staticmethod
+    def totals(hashes: np.ndarray, answers: pa.Table, counters: int = 1) -> np.ndarray:
+        """The corpus totals of the hashes that a shard asked for, in the shape of its counts."""
+        values, _ = unpack(answers.sort_by("bucket")["totals"])
+        totals = np.empty((len(hashes), counters), np.int64)
+        totals[np.argsort(hashes, kind="stable")] = values.reshape(-1, counters)
+        return totals
+
+    def _requests(self, level: int, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        keys = keys.astype(np.uint64, copy=False)
+        buckets, within = np.divmod(keys, np.uint64(min(self._widths[level], 1 << 63)))
         offsets = run_offsets(buckets)
         firsts = offsets[:-1]
         gaps = np.diff(keys, prepend=keys[:1])
         gaps[firsts] = within[firsts]
         return pa.table(
             {
-                "shard": np.full(len(firsts), shard),
+                "shard": np.full(len(firsts), sender),
                 "bucket": buckets[firsts].astype(np.int64),
                 "gaps": pack(gaps, offsets),
-                "counts": pack(counts[order].ravel(), offsets * counts.shape[1]),
+                "counts": pack(counts.ravel(), offsets * counts.shape[1]),
             }
         )
 
-    @staticmethod
-    def answer(requests: DataFrame) -> DataFrame:
-        """One row of totals for each row of requests."""
-        schema = "shard long, bucket long, totals binary"
-        return requests.groupBy("bucket").applyInArrow(_answer_bucket, schema)
 
-    @staticmethod
-    def totals(hashes: np.ndarray, answers: pa.Table, counters: int = 1) -> np.ndarray:
-        """The corpus totals of the hashes that a shard asked for, in the shape of its counts."""
-        values, _ = unpack(answers.sort_by("bucket")["totals"])
-        totals = np.empty((len(hashes), counters), np.int64)
-        totals[np.argsort(hashes, kind="stable")] = values.reshape(-1, counters)
-        return totals
+class _Bucket:
+    """The distinct ``keys`` of some requests, less the bucket's first, and their ``sums``."""
+
+    def __init__(self, requests: pa.Table):
+        self._senders = requests.select(["shard", "bucket"])
+        gaps, self._offsets = unpack(requests["gaps"])
+        counts = unpack(requests["counts"])[0].reshape(len(gaps), -1)
+        running = offsets_of(gaps)
+        sent = running[1:] - np.repeat(running[self._offsets[:-1]], np.diff(self._offsets))
+        encoded = pa.array(sent).dictionary_encode()
+        self.keys, self._slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        self.sums = np.column_stack([np.bincount(self._slots, counter) for counter in counts.T])
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """For each request, its keys' rows of ``totals``."""
+        packed = pack(totals[self._slots].ravel(), self._offsets * totals.shape[1])
+        return self._senders.append_column("totals", packed)
 
 
 def _answer_bucket(requests: pa.Table) -> pa.Table:
-    gaps, offsets = unpack(requests["gaps"])
-    counts, count_offsets = unpack(requests["counts"])
-    running = offsets_of(gaps)
-    keys = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
-    slots = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = [np.bincount(slots, counter)[slots] for counter in counts.reshape(len(keys), -1).T]
-    packed = pack(np.column_stack(totals).ravel(), count_offsets)
-    return requests.select(["shard", "bucket"]).append_column("totals", packed)
+    bucket = _Bucket(requests)
+    return bucket.answers(bucket.sums)
+
+
+def _hand_down(requests: pa.Table, replies: pa.Table) -> pa.Table:
+    bucket = _Bucket(requests)
+    return bucket.answers(CountPool.totals(bucket.keys, replies, bucket.sums.shape[1]))

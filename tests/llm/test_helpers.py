@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm import arrays
+from shelfrank.llm import arrays, shards
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.shards import CountPool
 from shelfrank.llm.texts import Memo, Texts, text_function
@@ -55,25 +56,43 @@ def test_a_memo_stays_within_its_memory(monkeypatch):
     assert all(memo[str(n)] == str(n).encode() for n in range(1_000)) and len(memo) < 20
 
 
-def test_pooled_counts_are_the_sums_over_all_shards(spark):
+@pytest.mark.parametrize("team_size", [shards.TEAM_SIZE, 4, 2])
+def test_pooled_counts_are_the_sums_over_all_shards(spark, monkeypatch, team_size):
     ship_package(spark)
+    monkeypatch.setattr(shards, "TEAM_SIZE", team_size)
     draw = np.random.default_rng(1)
     keys = draw.integers(0, 2**64, 300, np.uint64)
-    pool = CountPool(n_keys=7_000_000, spare_bits=20)
-    shards = [draw.choice(keys, size, replace=False) for size in (0, 1, 200, 300)]
-    counts = [draw.integers(0, 10**9, (len(own), 2)) for own in shards]
-    requests = pa.concat_tables(map(pool.request, range(4), shards, counts))
-    answers = CountPool.answer(spark.createDataFrame(requests)).toArrow()
+    held = [draw.choice(keys, size, replace=False) for size in (0, 1, 200, *[300] * 4)]
+    pool = CountPool(n_keys=7_000_000, spare_bits=20, n_shards=len(held))
+    counts = [draw.integers(0, 10**9, (len(own), 2)) for own in held]
+    requests = pa.concat_tables(map(pool.request, range(len(held)), held, counts))
+
+    def answer_few(senders):
+        assert len(senders) <= team_size
+        return shards._answer_bucket(senders)
+
+    monkeypatch.setattr(shards, "_answer_bucket", answer_few)
+    answers = pool.answer(spark.createDataFrame(requests)).toArrow()
 
     expected = Counter()
-    for key, count in zip(np.concatenate(shards), np.concatenate(counts)):
+    for key, count in zip(np.concatenate(held), np.concatenate(counts)):
         expected[key] += count
-    assert len(answers["bucket"].unique()) == 7
-    for shard, own in enumerate(shards):
+    assert len(answers["bucket"].unique()) == {shards.TEAM_SIZE: 7, 4: 4, 2: 2}[team_size]
+    for shard, own in enumerate(held):
         totals = CountPool.totals(own, answers.filter(answers["shard"].to_numpy() == shard), 2)
         assert totals.tolist() == [expected[key].tolist() for key in own]
 
 
+def test_a_small_pool_has_a_bucket_for_every_task_and_can_keep_whole_hashes(spark, configure):
+    configure("spark.sql.shuffle.partitions", 50)
+    pool = shards.Shards(documents(spark, [(1, "tiny")]), 1 << 20).pool(1, spare_bits=None)
+    hashes = np.random.default_rng(0).integers(0, 2**62, 999, np.uint64) * 4
+    hashes = np.concatenate([hashes, hashes + 2])
+    requests = pool.request(0, hashes, np.ones((len(hashes), 1), int))
+    answers = pool.answer(spark.createDataFrame(requests)).toArrow()
+    assert len(requests) >= 50 and (CountPool.totals(hashes, answers) == 1).all()
+
+
 def test_components_of_a_long_path_a_star_and_a_cycle(spark):
     path = random.Random(0).sample(range(100, 140), 40)
     star, cycle = [(50, n) for n in range(20, 40)], [(1, 2), (2, 3), (3, 1), (1, 2)]
