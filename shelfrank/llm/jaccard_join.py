@@ -3,15 +3,14 @@
 1. Every shingle is counted over the corpus. A document with too many shingles of its own can have
    no partner and is done, which is true of most.
 2. Documents with equal sets are represented by one of them.
-3. These are dealt to inverted indexes of bounded size, similar sets mostly to the same one.
-4. Two similar sets share one of their rarest few shingles (Chaudhuri et al., 2006). So a set is a
-   query only to its own index and to those in which such a shingle of it occurs.
-5. An index answers its queries, a bounded batch per task, by T-occurrence search. It reports link
-   counts and a spanning forest instead of pairs, and the forests are joined into components.
+3. Two similar sets share one of their rarest few shingles (Chaudhuri et al., 2006), and the later
+   that comes, the smaller they must be (Xiao et al., 2008). By these shingles ``linking`` deals the
+   sets to inverted indexes of bounded size.
+4. An index answers each query by T-occurrence search, which finds every link that is used.
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,220 +18,144 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import flat_bytes, owners, sums, tally
-from shelfrank.llm.components import UnionFind, connected_components
+from shelfrank.llm.arrays import flat_bytes, offsets_of, ranges, sums
 from shelfrank.llm.divide_skip import InvertedIndex
+from shelfrank.llm.linking import link_sets, with_classes
 from shelfrank.llm.shards import BYTES_PER_WORD, CountPool, Shards
-from shelfrank.llm.texts import Texts, chain_hash
-from shelfrank.operators.joins import look_up
-from shelfrank.operators.ordering import task_count
+from shelfrank.llm.shingles import Threshold, shingle_sets
+from shelfrank.llm.texts import Texts
 from shelfrank.sources.scratch import materialize
 
 _SETS = (
-    "doc_id long, n_shingles long, set_key binary, min_hash long,"
-    " shingles binary, rarest array<long>"
+    "doc_id long, n_shingles long, set_key binary, shingles binary, typicality long,"
+    " signs array<struct<sign:long,reach:long>>"
 )
-_LINKS = "set_key binary, n_links long, node long, neighbour long"
 # A count that is too high only lets a document through to the search, so short keys will do.
 _SPARE_BITS = 6
-# Indexes shrink to give every task one, but not so far that sets mostly visit other indexes.
-_MIN_INDEX_SHINGLES = 50_000
 
 
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     shard_bytes: int = 8 << 20,
     index_shingles: int = 500_000,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it reaches.
 
     Words lie between white space, with A to Z in lower case. A document's set is its distinct runs
     of ``shingle_words`` words, compared by 64-bit hashes; a shorter text is one shingle. Two
-    documents link if their intersection is at least ``threshold`` of their union. ``n_links``
-    counts the other rows that a row links to, and ``component_id`` is the smallest id it reaches.
+    documents link if their intersection is at least ``threshold`` of their union. ``count_links``
+    adds ``n_links``, the other rows that a row links to; unlike the components, that takes
+    quadratic time in a group of near copies.
 
     A text without words, or null, links to nothing. Neither does a row without an id, whose
-    component is null. Repeated rows link like any copies, rows that share an id share a component,
-    and an empty table gives no rows.
+    component is null. Each row is judged by its own text, so repeated rows link like any copies.
+    A very long text is compared whole, in one task. Other columns are not read, whatever their
+    names, and an empty table gives no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive and threshold lie in (0, 1]")
-    shards = Shards(docs, shard_bytes)
-    pool = CountPool(shards.text_bytes // BYTES_PER_WORD, _SPARE_BITS)
-    join = _Join(shingle_words, Fraction(threshold).limit_denominator(1_000_000), pool)
-    counts = CountPool.answer(shards.apply(join.count_shingles, CountPool.REQUESTS))
-    sets = materialize(shards.apply_with(counts, join.describe_sets, _SETS), "shingle-sets")
-
-    distinct = materialize(
-        sets.where(F.isnotnull("set_key"))
-        .groupBy("set_key", "n_shingles", "min_hash")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
-        "distinct-sets",
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
+    bar, shards = Threshold(threshold), Shards(docs, shard_bytes)
+    pool = shards.pool(shards.text_bytes // BYTES_PER_WORD, _SPARE_BITS)
+    passes = _ShardPasses(shingle_words, bar, pool)
+    counts = pool.answer(shards.apply(passes.count_shingles, CountPool.REQUESTS))
+    rows = materialize(shards.apply_with(counts, passes.describe_sets, _SETS), "shingle-sets")
+
+    described = rows.where(F.isnotnull("typicality"))
+    sets = (
+        rows.where(F.isnotnull("set_key"))
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .join(described.drop("shingles"), ["set_key", "doc_id"])
     )
-    contents = sets.select("set_key", "doc_id", "shingles").dropna()
-    dealt = _search_tasks(sets, distinct, index_shingles).join(contents, ["set_key", "doc_id"])
-    by_task = dealt.groupBy("index", "batch")
-    links = materialize(by_task.applyInArrow(lambda rows: join.search(rows), _LINKS), "links")
-
-    roots = connected_components(links.where("node != neighbour"))
-    to_others = links.groupBy("set_key").agg(F.sum("n_links").alias("to_others"))
-    per_set = (
-        distinct.join(to_others, "set_key", "left")
-        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select(
-            "set_key",
-            F.coalesce("root", "doc_id").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))).alias("n_links"),
-        )
-    )
-    # The many rows without a set key stay out of the join, in which they would all meet.
-    alone = sets.where(F.isnull("set_key")).select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    keyed = sets.where(F.isnotnull("set_key")).select("doc_id", "n_shingles", "set_key")
-    linked = look_up(keyed, per_set, ["set_key"]).drop("set_key")
-    return linked.union(alone).withColumnRenamed("root", "component_id")
+    contents = described.select("set_key", "doc_id", "shingles")
+    search = partial(OverlapSearch, bar)
+    return with_classes(rows, link_sets(sets, contents, search, index_shingles, count_links))
 
 
 def one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
-    """Of each component of ``near_duplicates`` the document with the smallest id, once."""
-    later = components.where("doc_id != component_id").select("doc_id")
-    later = materialize(later, "later-duplicates")
-    firsts = docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
-    return firsts.dropDuplicates(["doc_id", "text"])
+    """Of each component of ``near_duplicates`` the document with the smallest id, once.
 
+    Only the texts of an id that occurs on several rows are shuffled to be compared.
+    """
+    is_later = F.coalesce(F.bool_and(F.col("doc_id") != F.col("component_id")), F.lit(False))
+    by_id = components.groupBy("doc_id").agg(is_later.alias("is_later"), F.count("*").alias("n"))
+    special = materialize(by_id.where("is_later OR n > 1").drop("n"), "later-or-repeated")
+    plain = docs.join(special, docs["doc_id"].eqNullSafe(special["doc_id"]), "left_anti")
+    repeated = special.where("NOT is_later")
+    if repeated.isEmpty():
+        return plain
+    again = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
+    return plain.union(again.dropDuplicates(["doc_id", "text"]))
 
-def _search_tasks(sets: DataFrame, distinct: DataFrame, index_shingles: int) -> DataFrame:
-    """Each distinct set with its ``home``, and each ``index`` and ``batch`` that must be sent it.
 
-    Sets with the same smallest hash share a home, unless they are too many for one index. An index
-    with many visitors is built several times, each time for one batch of them.
-    """
-    total = distinct.agg(F.sum("n_shingles")).first()[0] or 0
-    per_task = max(total // task_count(sets.sparkSession), _MIN_INDEX_SHINGLES)
-    capacity = min(index_shingles, per_task)
-
-    def overfull(rows: DataFrame, key: str) -> DataFrame:
-        parts = F.ceil(F.sum("n_shingles") / capacity).alias("parts")
-        return materialize(rows.groupBy(key).agg(parts).where("parts > 1"), "overfull")
-
-    parts = F.coalesce("parts", F.lit(1))
-    home = F.xxhash64("min_hash", F.pmod(F.xxhash64("set_key"), parts))
-    placed = (
-        distinct.join(overfull(distinct, "min_hash"), "min_hash", "left")
-        .withColumn("home", F.pmod(home, F.lit(1 + total // capacity)))
-        .drop("min_hash", "parts")
-    )
-    visits = materialize(_visits(sets, placed), "visits")
-    every_batch = F.sequence(F.lit(0), parts - 1)
-    one_batch = F.array(F.pmod(F.xxhash64("set_key", "index"), parts))
-    batches = F.when(F.col("index") == F.col("home"), every_batch).otherwise(one_batch)
-    return (
-        visits.unionByName(placed.withColumn("index", F.col("home")))
-        .join(overfull(visits, "index"), "index", "left")
-        .withColumn("batch", F.explode(batches))
-        .drop("parts")
-    )
+class OverlapSearch:
+    """Finds a set's partners among the first ``n_hosts`` of a task's sets, which rise in size."""
 
+    def __init__(self, threshold: Threshold, sets: pa.Table, n_hosts: int):
+        data, offsets = flat_bytes(sets["shingles"])
+        self._threshold, self._shingles, self._offsets = threshold, data.view("u8"), offsets // 8
+        self._sizes = sizes = np.diff(self._offsets)
+        hosts = self._offsets[: n_hosts + 1]
+        self._index = InvertedIndex(self._shingles[: hosts[-1]], hosts)
+        self._needed = threshold.least_overlap(sizes)
+        self._firsts = np.searchsorted(sizes[:n_hosts], self._needed)
+        self._ends = np.searchsorted(sizes[:n_hosts], threshold.reach(sizes, sizes), "right")
 
-def _visits(sets: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each distinct set with every ``index`` before its own that may hold a partner."""
-    rarest = sets.select("set_key", "doc_id", "rarest").dropna()
-    signs = placed.join(rarest, ["set_key", "doc_id"]).withColumn("rarest", F.explode("rarest"))
-    directory = signs.groupBy("rarest").agg(F.sort_array(F.collect_set("home")).alias("indexes"))
-    reached = F.array_distinct(F.flatten(F.collect_set("indexes")))
-    return (
-        look_up(signs, directory.where(F.size("indexes") > 1), ["rarest"], "inner")
-        .groupBy(*placed.columns)
-        .agg(reached.alias("index"))
-        .withColumn("index", F.explode(F.filter("index", lambda index: index < F.col("home"))))
-    )
+    def __call__(self, query: int) -> np.ndarray:
+        tokens = self._shingles[self._offsets[query] : self._offsets[query + 1]]
+        among = range(self._firsts[query], self._ends[query])
+        found, overlaps = self._index.search(tokens, self._needed[query], among)
+        return found[self._threshold.is_met(overlaps, self._sizes[query], self._sizes[found])]
 
 
 @dataclass(frozen=True)
-class _Join:
-    """What tasks do for the join: two passes over each shard, and the search of each index."""
+class _ShardPasses:
+    """What tasks do with each shard: count its shingles, then describe its sets."""
 
     shingle_words: int
-    threshold: Fraction
+    threshold: Threshold
     pool: CountPool
 
     def count_shingles(self, shard: int, docs: pa.Table) -> pa.Table:
-        hashes, members, _ = self._shingle_sets(docs)
-        return self.pool.request(shard, hashes, np.bincount(members)[:, None])
+        shingles, _ = shingle_sets(Texts.of(docs["text"]), self.shingle_words)
+        hashes, counts = np.unique(shingles, return_counts=True)
+        return self.pool.request(shard, hashes, counts[:, None])
 
     def describe_sets(self, _shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """Every set's size; a key if it can have a partner; its content if it is the first such."""
-        hashes, members, offsets = self._shingle_sets(docs)
+        """Every set's size; a key if it can have a partner; the rest if it is the first such."""
+        shingles, offsets = shingle_sets(Texts.of(docs["text"]), self.shingle_words)
+        hashes, members = np.unique(shingles, return_inverse=True)
         frequencies = CountPool.totals(hashes, answers)[members, 0]
         sizes, shared = np.diff(offsets), sums(frequencies > 1, offsets)
-        needed = self._least_overlap(sizes)
+        needed = self.threshold.least_overlap(sizes)
         hopeful = (sizes > 0) & (shared >= needed) & docs["doc_id"].is_valid().to_numpy()
 
-        keys, min_hashes, contents, rarest = ([None] * len(docs) for _ in range(4))
-        seen = set()
+        keys, contents, typicality = ([None] * len(docs) for _ in range(3))
+        seen, signs, n_signs = set(), [shingles[:0]], np.zeros_like(sizes)
         for doc in np.flatnonzero(hopeful):
-            own = slice(offsets[doc], offsets[doc + 1])
-            shingles = hashes[members[own]].view(np.int64)
-            keys[doc], min_hashes[doc] = xxhash.xxh3_128_digest(shingles), shingles[0]
+            span = slice(offsets[doc], offsets[doc + 1])
+            own, counts = shingles[span], frequencies[span]
+            keys[doc] = xxhash.xxh3_128_digest(own)
             if keys[doc] not in seen:
                 seen.add(keys[doc])
-                by_rarity = shingles[np.argsort(frequencies[own], kind="stable")]
-                contents[doc] = shingles.tobytes()
-                rarest[doc] = by_rarity[sizes[doc] - shared[doc] : sizes[doc] - needed[doc] + 1]
+                by_rarity = np.argsort(counts, kind="stable")
+                usual = np.count_nonzero(2 * counts > counts[by_rarity[len(own) // 2]])
+                contents[doc], typicality[doc] = own.tobytes(), 2 * usual - len(own)
+                n_signs[doc] = shared[doc] - needed[doc] + 1
+                signs.append(own[by_rarity[sizes[doc] - shared[doc] :][: n_signs[doc]]])
+
+        reaches = self.threshold.reach(np.repeat(sizes, n_signs), -ranges(-shared, n_signs))
+        pairs = pa.record_batch({"sign": np.concatenate(signs).view(np.int64), "reach": reaches})
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
                 "n_shingles": sizes,
                 "set_key": pa.array(keys, pa.binary()),
-                "min_hash": pa.array(min_hashes, pa.int64()),
                 "shingles": pa.array(contents, pa.binary()),
-                "rarest": pa.array(rarest, pa.list_(pa.int64())),
+                "typicality": pa.array(typicality, pa.int64()),
+                "signs": pa.ListArray.from_arrays(offsets_of(n_signs), pairs.to_struct_array()),
             }
         )
-
-    def search(self, sets: pa.Table) -> pa.Table:
-        """Link an index's sets with a batch of visitors and, in batch 0, with each other."""
-        is_visitor = sets["home"].to_numpy() != sets["index"].to_numpy()
-        sets = sets.take(np.lexsort((sets["n_shingles"].to_numpy(), is_visitor)))
-        doc_ids, sizes, copies = (sets[c].to_numpy() for c in ("doc_id", "n_shingles", "copies"))
-        data, offsets = flat_bytes(sets["shingles"])
-        shingles, offsets, n_own = data.view(np.uint64), offsets // 8, np.sum(~is_visitor)
-        index = InvertedIndex(shingles[: offsets[n_own]], offsets[: n_own + 1])
-
-        share, whole = self.threshold.as_integer_ratio()
-        needed = self._least_overlap(sizes)
-        firsts = np.searchsorted(sizes[:n_own], needed)
-        ends = np.searchsorted(sizes[:n_own], sizes * whole // share, "right")
-        n_links, forest = np.zeros(len(sets), np.int64), UnionFind(len(sets))
-        for query in range(n_own if sets["batch"][0].as_py() else 0, len(sets)):
-            tokens = shingles[offsets[query] : offsets[query + 1]]
-            among = range(firsts[query], min(ends[query], query))
-            found, overlaps = index.search(tokens, needed[query], among)
-            partners = found[whole * overlaps >= share * (sizes[query] + sizes[found] - overlaps)]
-            if len(partners):
-                n_links[query] += copies[partners].sum()
-                n_links[partners] += copies[query]
-                forest.unite(np.append(partners, query))
-
-        roots, smallest = forest.roots(np.arange(len(sets))), doc_ids.copy()
-        np.minimum.at(smallest, roots, doc_ids)
-        links = {"n_links": n_links, "node": doc_ids, "neighbour": smallest[roots]}
-        return pa.table({"set_key": sets["set_key"], **links}).filter(n_links > 0)
-
-    def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
-        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
-
-    def _shingle_sets(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shard's distinct hashes in order, and each set as rising places among them."""
-        words = Texts.of(docs["text"]).lower().words()
-        word_hashes, doc_of = words.hashes(), owners(words.offsets)
-        words_left = words.offsets[1:][doc_of] - np.arange(len(doc_of))
-        runs = word_hashes
-        for step in range(1, self.shingle_words):
-            runs = np.where(words_left > step, chain_hash(runs, np.roll(word_hashes, -step)), runs)
-        is_shingle = words_left >= np.diff(words.offsets).clip(max=self.shingle_words)[doc_of]
-        hashes, places = np.unique(runs[is_shingle], return_inverse=True)
-        members, _ = tally(doc_of[is_shingle] << 32 | places)
-        offsets = np.searchsorted(members, np.arange(len(docs) + 1) << 32)
-        return hashes, members & 0xFFFFFFFF, offsets
