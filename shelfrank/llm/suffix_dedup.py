@@ -8,12 +8,17 @@ have equal anchors. The few dozen consecutive windows that pick the same anchor
 2. Each shard builds the suffix array of its other segments, and finds the repeats within itself
    from the common prefixes of neighbouring suffixes.
 3. The array is divided by anchor, and the sorted runs of an anchor that several shards hold meet in
-   one bucket, which merges them by binary search. No shard is compared with every other, and a
-   window that fills a third of the corpus arrives once per shard.
+   one bucket, which merges them by binary search. No shard is compared with every other.
 4. Each shard cuts its repeats out.
+
+An anchor in a common line is *hot*: it would send one bucket different windows from every shard.
+Its windows therefore travel singly, by a hash of all their bytes. They are merged within teams of
+shards first, whose earliest copies go on to larger teams, so no bucket grows with the corpus.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,19 +38,25 @@ from shelfrank.llm.arrays import (
     unpack,
 )
 from shelfrank.llm.shards import CountPool, Shards
-from shelfrank.llm.texts import GOLDEN, LOW_BYTES, Texts, eight_bytes, hash_strings
+from shelfrank.llm.texts import GOLDEN, LOW_BYTES, Texts, chain_hash, eight_bytes, hash_strings
 
 _MAX_ANCHOR_BYTES = 32
 _WINDOWS_AT_ONCE = 1 << 14
 # A count that is too high only costs a little sorting, so short keys will do.
 _SPARE_BITS = 8
 _NO_ID = np.iinfo(np.int64).max
+# No anchor sends its bucket more than this share of the segments that one shard has.
+_HOT_SHARE = 1 / 16
+_MIN_FAN_IN = 16
+# The anchor under which a hot anchor's windows travel.
+_SINGLE = 0
 
 # A row to a bucket holds either a shard's sorted runs, or the repeats that the shard found itself.
 _REPEAT_COLUMNS = ("repeat_starts", "repeat_windows")
 _RUN_COLUMNS = ("anchors", "doc_ids", "starts", "n_windows", "n_suffixes", "suffixes", "content")
-_REPEATS = "shard long, repeat_starts binary, repeat_windows binary"
-_TO_BUCKETS = f"{_REPEATS}, bucket long, " + ", ".join(f"{name} binary" for name in _RUN_COLUMNS)
+_MESSAGES = "shard long, bucket long, " + ", ".join(
+    f"{name} binary" for name in (*_REPEAT_COLUMNS, *_RUN_COLUMNS)
+)
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
 
@@ -58,19 +69,28 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 3 <
     They can cut a character in two, which is why ``kept`` is binary.
 
     A null text is empty. Rows with the same id are in the order of their texts, so one of several
-    repeated rows keeps its text. Rows without an id come last. An empty table gives no rows.
+    repeated rows keeps its text. Rows without an id come last. A very long text is sorted whole,
+    in one task. Other columns are not read, whatever their names, and an empty table gives no rows.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be 2 or more")
     shards = Shards(docs, shard_bytes)
     anchor_bytes = min(_MAX_ANCHOR_BYTES, (min_bytes + 2) // 3)
-    n_segments = 2 * shards.text_bytes // (min_bytes - anchor_bytes + 2)
-    work = _Dedup(min_bytes, anchor_bytes, shards.count, CountPool(n_segments, _SPARE_BITS))
+    segments_per_byte = 2 / (min_bytes - anchor_bytes + 2)
+    pool = shards.pool(int(segments_per_byte * shards.text_bytes), _SPARE_BITS)
+    fan_in = max(_MIN_FAN_IN, int(_HOT_SHARE * segments_per_byte * shard_bytes))
+    work = _Dedup(min_bytes, anchor_bytes, shards.count, fan_in, pool)
+
+    counts = pool.answer(shards.apply(work.count_anchors, CountPool.REQUESTS))
+    messages, team_size = shards.apply_with(counts, work.sort_shard, _MESSAGES), 1
+    while team_size < shards.count:
+        team_size *= fan_in
+        messages = _merged(messages, partial(work.merge_bucket, team_size))
+    return shards.apply_with(messages.select("shard", *_REPEAT_COLUMNS), work.cut, _RESULT)
 
-    counts = CountPool.answer(shards.apply(work.count_anchors, CountPool.REQUESTS))
-    by_bucket = shards.apply_with(counts, work.sort_shard, _TO_BUCKETS).groupBy("bucket")
-    repeats = by_bucket.applyInArrow(lambda rows: work.merge_bucket(rows), _REPEATS)
-    return shards.apply_with(repeats, work.cut, _RESULT)
+
+def _merged(messages: DataFrame, merge: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return messages.groupBy("bucket").applyInArrow(lambda rows: merge(rows), _MESSAGES)
 
 
 class _Segments(NamedTuple):
@@ -86,42 +106,50 @@ class _Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class _Dedup:
-    """What tasks do in the four steps. Positions count from the start of a shard's texts."""
+    """What tasks do in the four steps. Positions count from the start of a shard's texts.
+
+    A bucket gets at most ``fan_in`` segments of an anchor, or copies of a window from one team.
+    """
 
     window: int
     anchor_bytes: int
-    n_buckets: int
+    n_shards: int
+    fan_in: int
     pool: CountPool
 
     def count_anchors(self, shard: int, docs: pa.Table) -> pa.Table:
         """The shard's request for the corpus counts of its anchors."""
-        anchors, counts = np.unique_counts(self._segments(Texts.of(docs["text"])).anchors)
+        texts = Texts.of(docs["text"])
+        anchors, _, counts = self._count(texts, self._segments(texts))
         return self.pool.request(shard, anchors, counts[:, None])
 
     def sort_shard(self, shard: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """The repeats within a shard, and its sorted runs for the anchors that others hold too."""
         texts = Texts.of(docs["text"])
         segments = self._segments(texts)
-        anchors, _, slots, here = np.unique_all(segments.anchors)
+        anchors, slots, here = self._count(texts, segments)
         totals = CountPool.totals(anchors, answers)[slots, 0]
-        segments, elsewhere = segments.take(totals > 1), (totals > here[slots])[totals > 1]
+        recurs = totals > 1
+        segments, here, totals = segments.take(recurs), here[slots[recurs]], totals[recurs]
 
         ranks, is_first = self._rank_windows(texts, segments)
         windows = ranges(segments.starts, segments.n_windows)
         own_repeats = _repeat_rows(np.full(np.sum(~is_first), shard), windows[~is_first])
-        own_repeats = own_repeats.append_column("bucket", own_repeats["shard"])
 
         segment_of = owners(offsets_of(segments.n_windows))
-        sent = np.flatnonzero(is_first & elsewhere[segment_of])
         doc_of = np.searchsorted(texts.offsets, segments.starts, "right") - 1
         doc_ids = docs["doc_id"].fill_null(_NO_ID).to_numpy()[doc_of]
-        segment_of, windows, ranks = segment_of[sent], windows[sent], ranks[sent]
-        runs = self._run_rows(texts, segments, doc_ids, segment_of, windows, ranks)
+        is_sent, is_hot = is_first & (totals > here)[segment_of], (totals > self.fan_in)[segment_of]
+        sent, hot = np.flatnonzero(is_sent & ~is_hot), np.flatnonzero(is_sent & is_hot)
+        per_window = segment_of[sent], windows[sent], ranks[sent]
+        runs = self._run_rows(texts, segments, doc_ids, *per_window)
         runs = runs.append_column("shard", pa.array(np.full(len(runs), shard)))
-        return pa.concat_tables([own_repeats, runs], promote_options="default")
+        origins = np.stack([np.full(len(hot), shard), doc_ids[segment_of[hot]], windows[hot]])
+        singles = self._single_rows(texts.raw, windows[hot], origins, self.fan_in)
+        return pa.concat_tables([own_repeats, runs, singles], promote_options="default")
 
-    def merge_bucket(self, rows: pa.Table) -> pa.Table:
-        """The repeats between the runs of a bucket, and those that only pass through it."""
+    def merge_bucket(self, team_size: int, rows: pa.Table) -> pa.Table:
+        """A bucket's repeats, those that only pass through it, and its windows for larger teams."""
         runs = rows.select(["shard", *_RUN_COLUMNS]).drop_null()
         anchors, row_offsets = unpack(runs["anchors"])
         doc_ids, starts, n_windows, n_suffixes, suffixes = (
@@ -131,7 +159,9 @@ class _Dedup:
         decompress = zstandard.ZstdDecompressor().decompress
         content = b"".join(map(decompress, runs["content"].to_pylist()))
         arrived_at = offsets_of(n_windows + self.window - 1)
-        offsets = run_offsets(shards, anchors)
+        is_single = anchors == _SINGLE
+        offsets = run_offsets(shards, anchors, np.cumsum(is_single))
+        anchors[is_single] = self._hashes(content, arrived_at[:-1][is_single]).view(np.int64)
         lengths = sums(n_suffixes, offsets)
         suffixes += np.repeat(arrived_at[offsets[:-1]], lengths)
 
@@ -156,7 +186,12 @@ class _Dedup:
         windows = repeats[ranges(firsts[by_shard], counts)] + back_home
         found = _repeat_rows(np.repeat(shards[segments], counts), windows)
         passed_on = rows.select(found.column_names).drop_null().cast(found.schema)
-        return pa.concat_tables([found, passed_on])
+
+        goes_on = is_single[in_order] & (np.diff(firsts) == 0) & (team_size < self.n_shards)
+        origins = np.stack([shards, doc_ids, starts])[:, in_order[goes_on]]
+        places = laid_out.offsets[:-1][goes_on]
+        earliest = self._single_rows(laid_out.raw, places, origins, team_size * self.fan_in)
+        return pa.concat_tables([found, passed_on, earliest], promote_options="default")
 
     def cut(self, _shard: int, docs: pa.Table, repeats: pa.Table) -> pa.Table:
         """The shard's documents without the bytes that its repeated windows cover."""
@@ -186,7 +221,29 @@ class _Dedup:
         inside = starts < window_ends[np.searchsorted(texts.offsets, starts, "right") - 1]
         picks = picks[np.searchsorted(changes, starts[inside], "right") - 1]
         anchors = hash_strings(texts.raw, picks, np.full(len(picks), self.anchor_bytes))
-        return _Segments(anchors, starts[inside], np.diff(cuts)[inside])
+        return _Segments(anchors.clip(min=_SINGLE + 1), starts[inside], np.diff(cuts)[inside])
+
+    def _count(self, texts: Texts, segments: _Segments) -> tuple[np.ndarray, ...]:
+        """The shard's anchors, each segment's slot among them, and what each counts for.
+
+        That is its number of different segments, which the shard would send, and at least two if
+        it recurs here. Segments are told apart by their outer windows, which cover them.
+        """
+        anchors, _, slots, counts = np.unique_all(segments.anchors)
+        recurring = np.flatnonzero(counts[slots] > 2)
+        _, starts, n_windows = segments.take(recurring)
+        outer = (self._hashes(texts.raw, at) for at in (starts, starts + n_windows - 1))
+        _, different = np.unique(chain_hash(*outer), return_index=True)
+        sent = np.bincount(slots[recurring[different]], minlength=len(anchors))
+        return anchors, slots, np.maximum(sent, counts.clip(max=2))
+
+    def _hashes(self, raw: bytes, windows: np.ndarray) -> np.ndarray:
+        """A hash of all bytes of each of these windows."""
+        chunks, hashes = eight_bytes(raw), np.zeros(len(windows), np.uint64)
+        for done in range(0, self.window, 8):
+            chunk = chunks[windows + done] & LOW_BYTES[min(8, self.window - done)]
+            hashes = chain_hash(hashes, chunk)
+        return hashes
 
     def _anchor_changes(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The windows that pick another anchor than the window before, and where that starts.
@@ -237,7 +294,7 @@ class _Dedup:
         """
         n_suffixes = np.bincount(segment_of, minlength=len(doc_ids))
         sent = np.flatnonzero(n_suffixes)
-        buckets = (segments.anchors[sent] % self.n_buckets).astype(np.int64)
+        buckets = (segments.anchors[sent] % self.n_shards).astype(np.int64)
         sent = sent[np.lexsort((segments.anchors[sent], buckets))]
         buckets.sort()
         anchors, starts, n_windows = segments.take(sent)
@@ -255,10 +312,28 @@ class _Dedup:
             buckets[rows[:-1]],
             *(pack(values, rows) for values in per_segment),
             pack(suffixes, offsets_of(n_suffixes[sent])[rows]),
-            pa.array(map(zstandard.ZstdCompressor(level=1).compress, content), pa.binary()),
+            _compressed(content),
         ]
         return pa.table(columns, ["bucket", *_RUN_COLUMNS])
 
+    def _single_rows(
+        self, raw: bytes, windows: np.ndarray, origins: np.ndarray, team_size: int
+    ) -> pa.Table:
+        """A row per shard and bucket with these windows of ``raw``, each as a run of its own.
+
+        The three rows of ``origins`` are each window's shard, document and start in that shard.
+        """
+        teams = (origins[0] // team_size).astype(np.uint64)
+        buckets = (chain_hash(self._hashes(raw, windows), teams) % self.n_shards).astype(np.int64)
+        order = np.lexsort((origins[0], buckets))
+        shards, doc_ids, starts, buckets, windows = np.vstack([origins, buckets, windows])[:, order]
+        rows, ones = run_offsets(buckets, shards), np.ones(len(order), np.int64)
+        content = Texts(_joined(raw, windows, windows + self.window), rows * self.window)
+        per_window = _SINGLE * ones, doc_ids, starts, ones, ones, 0 * ones
+        columns = [*(pack(values, rows) for values in per_window), _compressed(content)]
+        names = ["shard", "bucket", *_RUN_COLUMNS]
+        return pa.table([shards[rows[:-1]], buckets[rows[:-1]], *columns], names)
+
     def _covered(
         self, texts: Texts, starts: np.ndarray, n_windows: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -274,10 +349,14 @@ def _joined(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join(raw[start:end] for start, end in spans)
 
 
+def _compressed(contents: Texts) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, contents), pa.binary())
+
+
 def _repeat_rows(shards: np.ndarray, windows: np.ndarray) -> pa.Table:
-    """A row per shard with these windows, as runs of consecutive ones."""
+    """A row per shard with these windows, as runs of consecutive ones, for its own bucket."""
     runs = run_offsets(shards, windows - np.arange(len(windows)))
     shards = shards[runs[:-1]]
     rows = run_offsets(shards)
-    columns = [shards[rows[:-1]], pack(windows[runs[:-1]], rows), pack(np.diff(runs), rows)]
-    return pa.table(columns, ["shard", *_REPEAT_COLUMNS])
+    columns = [*[shards[rows[:-1]]] * 2, pack(windows[runs[:-1]], rows), pack(np.diff(runs), rows)]
+    return pa.table(columns, ["shard", "bucket", *_REPEAT_COLUMNS])

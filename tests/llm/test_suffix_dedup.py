@@ -1,5 +1,6 @@
 """Suffix arrays against sorting, and the removal of repeats against a set of all windows."""
 
+import hashlib
 import os
 import random
 import re
@@ -10,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm import jobs, suffix_arrays
+from shelfrank.llm import jobs, suffix_arrays, suffix_dedup
+from shelfrank.llm.arrays import unpack
 from shelfrank.llm.suffix_dedup import remove_repeats
-from tests.llm.made_up_corpus import documents, mixed_texts
+from tests.llm.made_up_corpus import documents, mixed_texts, prose
 from tests.support import rows_of, sample_folder
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 9, b"a" * 33]), max_size=40)
@@ -76,5 +78,27 @@ def test_tables_without_any_window_lose_nothing(spark, rows):
 def test_the_report_on_the_sample_counts_what_is_removed(spark):
     folder = sample_folder("sf0.001")
     rows = jobs.read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    expected = [(i, n, n - len(kept), len(spans)) for i, n, spans, kept in plain_removal(rows, 100)]
-    assert rows_of(jobs.repeated_string_report(spark, folder).drop("kept_sha256")) == expected
+    assert rows_of(jobs.repeated_string_report(spark, folder)) == [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in plain_removal(rows, 100)
+    ]
+
+
+@pytest.mark.parametrize("common_bytes", [81, 250])
+def test_a_common_line_fills_no_bucket_as_the_corpus_grows(spark, monkeypatch, common_bytes):
+    line, merged, largest = prose("common", 99)[:common_bytes], suffix_dedup._merged, {}
+
+    def note_largest_bucket(messages, merge):
+        sent = messages.toArrow()
+        runs = sent.select(["bucket", "suffixes"]).drop_null()
+        windows = np.bincount(runs["bucket"], np.diff(unpack(runs["suffixes"])[1]))
+        largest[n_docs] = max(windows.max(), largest.get(n_docs, 0))
+        return merged(spark.createDataFrame(sent), merge)
+
+    monkeypatch.setattr(suffix_dedup, "_merged", note_largest_bucket)
+    for n_docs in (300, 4_800):
+        texts = (f"{prose(n, 20)}\n{line * (n % 3 == 0)}\n{prose(~n, 20)}" for n in range(n_docs))
+        rows = list(enumerate(texts))
+        removed = remove_repeats(documents(spark, rows), shard_bytes=20_000)
+        assert rows_of(removed) == plain_removal(rows, 100)
+    assert largest[4_800] < 1.5 * largest[300]
