@@ -1,14 +1,11 @@
 """Finding benchmark items in documents, even when a few of their words were changed.
 
-An item that may differ by ``k`` edits is cut into ``k + 1`` pieces, of which any occurrence must
-leave one intact. Pieces are looked up exactly at every word of every document, and only the
-surroundings of a hit are compared with the item, by bit-parallel edit distance (Myers, 1999).
+Items are matched by exact hits of their pieces and verified by edit distance (see ``pieces``). The
+documents are read once. A small benchmark is sent to them. Of a large one only a sieve is; the
+documents that hold a run which passes are put aside, and joined to the items by those runs' hashes.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import count, pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.expressions import is_about, text_hash
-from shelfrank.llm.texts import ALPHANUMERIC, Texts, Words, chain_hash, text_function
+from shelfrank.llm.pieces import MATCH_FIELDS, PieceIndex, Sieve, with_pieces
+from shelfrank.llm.texts import ALPHANUMERIC, Texts, text_function
+from shelfrank.shipping import ship_package
 from shelfrank.sources.scratch import materialize
 
-_MATCHES = "array<struct<item_id:long,n_edits:long,last_word:long>>"
-_MATCH_TYPE = pa.struct([(name, pa.int64()) for name in ("item_id", "n_edits", "last_word")])
-# A longer piece is looked up by this many of its first words.
-_MAX_KEY_WORDS = 8
-_FILTER_BITS = 22
+_MATCH = "item_id long, n_edits long, last_word long, is_short boolean"
+_CUT_ITEMS = "item_id long, text string, is_short boolean, keys array<long>, starts array<long>"
+# Items are cut in groups of about this much text, which is enough to see what recurs among them.
+_CUT_BYTES = 1 << 20
+
+# A letter of a script that is written without spaces. The range spares others the script lookup.
+_UNSPACED = (
+    r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{InKatakana}"
+    r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]]"
+)
 
 
 def find_leaks(
@@ -35,32 +39,36 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
-    Texts are compared as sequences of words, whatever their case, spacing and punctuation. An item
-    is found where at most ``error_rate`` times its number of words have to be inserted, removed or
-    replaced, and at least ``min_words`` remain; so a shorter item, which would prove nothing, is
-    never found. The rows have ``doc_id``, ``text_hash``, ``item_id``, and ``n_edits`` and
+    Texts are compared as sequences of words, whatever their case, spacing and punctuation. In
+    scripts without spaces, such as Chinese, Japanese and Thai, every letter is a word. An item is
+    found where at most ``error_rate`` times its number of words, rounded down, have to be inserted,
+    removed or replaced. The rows have ``doc_id``, ``text_hash``, ``item_id``, and ``n_edits`` and
     ``last_word`` (from 0) of the first of the closest occurrences.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each of which costs one scan of
-    the documents. No text is shuffled.
+    Every item with a word is searched. One of under ``min_words``, two unspaced letters counting as
+    a word, may well occur by chance; it is marked ``is_short`` for the caller to judge. A benchmark
+    of under ``block_bytes`` is broadcast, and then no text is shuffled.
 
-    Null and empty texts match nothing. Null ids are carried along, repeated items count once,
-    repeated documents give repeated rows, and an empty table on either side gives none.
+    Null and empty texts match nothing, and very long ones are searched whole. Null ids are carried
+    along, repeated items count once, and repeated documents give repeated rows. Other columns are
+    not read, whatever their names, and an empty table on either side gives no rows.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must lie in [0, 1) and min_words be positive")
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), _folded().alias("text")).distinct()
-    n_blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-
-    def leaks_of(block: int) -> DataFrame:
-        own = items.where((block_of == block) & (F.col("text") != "")).toArrow()
-        index = spark.sparkContext.broadcast(PieceIndex(own, error_rate, min_words))
-        matches = text_function(spark, lambda texts: index.value.search(texts), _MATCHES)
-        return docs.select("doc_id", text_hash(), F.inline(matches(_folded())))
-
-    return reduce(DataFrame.union, map(leaks_of, range(n_blocks)))
+    ship_package(docs.sparkSession)
+    items = benchmark.select(F.col("item_id").cast("long"), _folded("text").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = (
+        items.where(F.col("text") != "")
+        .distinct()
+        .withColumn("is_short", _length_in_words(F.col("text")) < min_words)
+        .groupBy(F.pmod(F.xxhash64("text"), F.lit(1 + size // _CUT_BYTES)))
+        .applyInArrow(lambda some: with_pieces(some, error_rate), _CUT_ITEMS)
+    )
+    texts = docs.select("doc_id", text_hash(), _folded("text").alias("text"))
+    if size < block_bytes:
+        return _by_broadcast(texts, items)
+    return _by_join(texts, items, block_bytes)
 
 
 def items_and_their_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
@@ -68,113 +76,93 @@ def items_and_their_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame
 
     Searching for these also finds what is left of an item in a document that has lost lines.
     """
-
-    def is_long(line: Column) -> Column:
-        return F.regexp_count(line, F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_words
-
-    passages = F.array_union(F.array("text"), F.filter(F.split("text", "\n"), is_long))
+    lines = F.split("text", "\n")
+    long_lines = F.filter(lines, lambda line: _length_in_words(_folded(line)) >= min_words)
+    passages = F.array_union(F.array("text"), long_lines)
     return benchmark.select("item_id", F.explode(passages).alias("text"))
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents, with all their columns, for which ``find_leaks`` gave no row."""
+    """The documents, with all their columns, that have no row among ``leaks``."""
     leaking = materialize(leaks.select("doc_id", "text_hash").distinct(), "leaking-documents")
     return docs.join(leaking, is_about(leaking, docs), "left_anti")
 
 
-def _folded() -> Column:
-    """Lower case, and spaces for signs beyond ASCII; those of ASCII end a word anyway."""
-    return F.regexp_replace(F.lower("text"), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
-
-
-class PieceIndex:
-    """The pieces of a block of benchmark items, by the hash of their words."""
-
-    def __init__(self, items: pa.Table, error_rate: float, min_words: int):
-        words = Texts.of(items["text"]).words(ALPHANUMERIC)
-        self._item_ids = items["item_id"].to_pylist()
-        self._words, self._offsets = words.hashes(), words.offsets
-        sizes = np.diff(words.offsets)
-        self._budgets = np.minimum(np.round(error_rate * sizes, 9).astype(int), sizes - min_words)
-
-        pieces = []
-        for item in np.flatnonzero(self._budgets >= 0):
-            cuts = np.linspace(0, sizes[item], self._budgets[item] + 2, dtype=int)
-            pieces += [(item, at, min(end - at, _MAX_KEY_WORDS)) for at, end in pairwise(cuts)]
-        item_of, starts, widths = np.array(pieces, np.int64).reshape(-1, 3).T
-        self._widths = set(widths.tolist())
-        keys = np.zeros(len(pieces), np.uint64)
-        for width, hashes in self._run_hashes(self._words):
-            keys[widths == width] = hashes[(words.offsets[item_of] + starts)[widths == width]]
-        order = np.argsort(keys)
-        self._keys, self._pieces = keys[order], np.column_stack([item_of, starts])[order]
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[keys >> 64 - _FILTER_BITS] = True
-
-    def search(self, texts: Texts) -> pa.Array:
-        """For each text, the list of items that it holds."""
-        words = texts.words(ALPHANUMERIC)
-        hashes, matches = words.hashes(), [[] for _ in range(len(texts))]
-        for (text, item), starts in self._piece_hits(words, hashes).items():
-            pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-            budget, own = self._budgets[item], hashes[words.offsets[text] : words.offsets[text + 1]]
-            n_edits, last_word = min(
-                min(zip(edit_distances(pattern, own[start:end].tolist()), count(start)))
-                for start, end in _joined(sorted(starts), budget, len(pattern) + budget)
-            )
-            if n_edits <= budget:
-                matches[text].append((self._item_ids[item], n_edits, last_word))
-        return pa.array(matches, pa.list_(_MATCH_TYPE))
-
-    def _piece_hits(self, words: Words, hashes: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each text and item, where in the text the item would start if a piece is right."""
-        starts = defaultdict(set)
-        for _, runs in self._run_hashes(hashes):
-            places = np.flatnonzero(self._filter[(runs >> 64 - _FILTER_BITS).view(np.int64)])
-            firsts, ends = (np.searchsorted(self._keys, runs[places], s) for s in ("left", "right"))
-            text_of = np.searchsorted(words.offsets, places, "right") - 1
-            hits = np.column_stack([text_of, places - words.offsets[text_of], firsts, ends])
-            for text, place, first, end in hits[firsts < ends].tolist():
-                for item, start in self._pieces[first:end].tolist():
-                    starts[text, item].add(place - start)
-        return starts
-
-    def _run_hashes(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each width that a key has, the hash of the run of words from every place."""
-        runs = words
-        for width in range(1, max(self._widths, default=0) + 1):
-            if width > 1:
-                runs = chain_hash(runs[:-1], words[width - 1 :])
-            if width in self._widths:
-                yield width, runs
-
-
-def _joined(places: Sequence[int], back: int, ahead: int) -> list[list[int]]:
-    """The stretches around these rising places, with overlapping ones made one."""
-    stretches = []
-    for place in places:
-        if stretches and place - back <= stretches[-1][1]:
-            stretches[-1][1] = place + ahead
-        else:
-            stretches.append([max(0, place - back), place + ahead])
-    return stretches
-
-
-def edit_distances(pattern: Sequence[int], text: Iterable[int]) -> Iterator[int]:
-    """For each place in ``text``, the fewest edits from a stretch that ends there to ``pattern``.
-
-    One column of the edit matrix is held as two integers, whose bits say where it rises and falls.
+def _folded(text: Column | str) -> Column:
+    """Lower case, with spaces around unspaced letters and instead of signs beyond ASCII."""
+    letters = F.regexp_replace(F.lower(text), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
+    return F.regexp_replace(letters, _UNSPACED + r"\p{M}*", " $0 ")
+
+
+def _length_in_words(folded: Column) -> Column:
+    words = F.regexp_count(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"))
+    return words - F.regexp_count(folded, F.lit(f" {_UNSPACED}")) / 2
+
+
+def _by_broadcast(texts: DataFrame, items: DataFrame) -> DataFrame:
+    spark = texts.sparkSession
+    index = spark.sparkContext.broadcast(PieceIndex(items.toArrow()))
+    search = text_function(spark, lambda some: index.value.search(some), f"array<struct<{_MATCH}>>")
+    return texts.select("doc_id", "text_hash", F.inline(search("text")))
+
+
+def _by_join(texts: DataFrame, items: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the suspects into shards, and bring each shard the items of its keys, block by block.
+
+    A shard asks for each key once, so a phrase that is in most documents makes no key hot.
     """
-    places = defaultdict(int)
-    for place, symbol in enumerate(pattern):
-        places[symbol] |= 1 << place
-    distance, last = len(pattern), 1 << len(pattern) - 1
-    rises = all_rows = 2 * last - 1
-    falls = 0
-    for symbol in text:
-        equal = places.get(symbol, 0)
-        free = ((equal & rises) + rises ^ rises) | equal | falls
-        gains, losses = falls | ~(free | rises), rises & free
-        distance += bool(gains & last) - bool(losses & last)
-        rises, falls = (losses << 1 | ~(free | gains << 1)) & all_rows, gains << 1 & free & all_rows
-        yield distance
+    items = materialize(items.withColumn("item_no", F.monotonically_increasing_id()), "items")
+    size = F.octet_length("text").alias("size")
+    pieces = items.select("item_no", size, F.explode("keys").alias("key"))
+    suspects = materialize(_passing(texts, _sieve_of(pieces)), "suspects")
+    n_shards = 1 + (suspects.agg(F.sum(size)).first()[0] or 0) // block_bytes
+    suspects = suspects.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash"), n_shards))
+
+    asked = suspects.select("shard", F.explode("keys").alias("key")).distinct()
+    wanted = materialize(asked.join(pieces, "key").drop("key").distinct(), "wanted-items")
+    blocks = wanted.groupBy("shard").agg(F.ceil(F.sum("size") / block_bytes).alias("blocks"))
+    one_block = F.pmod(F.xxhash64("item_no"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own_items = wanted.join(blocks, "shard").join(items, "item_no").withColumn("block", one_block)
+    own_texts = suspects.drop("keys").join(blocks, "shard").withColumn("block", every_block)
+
+    task = F.struct("shard", "block").cast("string").alias("task")
+    left = own_texts.select(task, *texts.columns).groupBy("task")
+    right = own_items.select(task, *items.columns).groupBy("task")
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, {_MATCH}"
+    return left.cogroup(right).applyInArrow(_search_shard, schema)
+
+
+def _sieve_of(pieces: DataFrame) -> Sieve:
+    """The sieve of all keys. It has a bounded number of cells, and only those are collected."""
+    sieve = Sieve(pieces.count())
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, bits = sieve.marks(batch["key"].to_numpy().view(np.uint64))
+            yield pa.record_batch({"cell": cells, "bits": bits.view(np.int64)})
+
+    marked = pieces.select("key").mapInArrow(marks, "cell long, bits long")
+    cells, bits = marked.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns
+    return sieve.filled(cells.to_numpy(), bits.to_numpy().view(np.uint64))
+
+
+def _passing(texts: DataFrame, sieve: Sieve) -> DataFrame:
+    """The texts in which some runs of words pass the sieve, with the ``keys`` of those."""
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def keys_in(some: Texts) -> pa.Array:
+        words = some.words(ALPHANUMERIC)
+        places, keys = shared.value.runs_in(words.hashes())
+        return pa.ListArray.from_arrays(np.searchsorted(places, words.offsets), keys.view(np.int64))
+
+    keys = F.array_distinct(text_function(texts.sparkSession, keys_in, "array<long>")("text"))
+    # A generator rather than a filter, which would have the keys computed twice.
+    return texts.withColumn("keys", F.explode(F.filter(F.array(keys), lambda k: F.size(k) > 0)))
+
+
+def _search_shard(texts: pa.Table, items: pa.Table) -> pa.Table:
+    matches = PieceIndex(items).search(Texts.of(texts["text"]))
+    ids = texts.select(["doc_id", "text_hash"]).take(matches.value_parent_indices())
+    columns = [*ids.columns, *matches.flatten().flatten()]
+    return pa.table(columns, [*ids.column_names, *MATCH_FIELDS])

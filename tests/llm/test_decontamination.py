@@ -2,17 +2,17 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm import jobs
-from shelfrank.llm.decontamination import (
-    edit_distances,
-    find_leaks,
-    items_and_their_lines,
-    without_leaks,
-)
+import corpus_pipeline
+from shelfrank.llm import jobs, pieces
+from shelfrank.llm.decontamination import find_leaks, items_and_their_lines, without_leaks
+from shelfrank.llm.pieces import PieceIndex, edit_distances, with_pieces
+from shelfrank.llm.texts import Texts
 from shelfrank.session import small_table
 from tests.llm.made_up_corpus import AWKWARD_TEXTS, documents, edited, prose
 from tests.support import rows_of, sample_folder
@@ -41,7 +41,7 @@ def test_bit_parallel_distances_are_edit_distances(pattern, text):
 
 @pytest.mark.parametrize("rate, block_bytes", [(0.2, 9_999), (0.2, 400), (0, 9_999), (0.5, 9_999)])
 def test_every_occurrence_within_the_budget_is_found(spark, rate, block_bytes):
-    items = [prose(f"item {size}", size) for size in (2, 5, 6, 10, 15, 30, 80)]
+    items = [prose(f"item {size}", size) for size in (2, 5, 6, 10, 15, 30, 200, 80)]
     quotes = [edited(item, n, min(n, item.count(" "))) for item in items for n in (0, 1, 3, 7, 17)]
     texts = [f"{prose(n, n % 3 * 9)} {own} {prose(-n, n % 2 * 9)}" for n, own in enumerate(quotes)]
     halves = items[-1].split()
@@ -51,14 +51,16 @@ def test_every_occurrence_within_the_budget_is_found(spark, rate, block_bytes):
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(map(str.split, items)):
             distances = plain_distances(item, text.split())
-            if min(distances) <= min(int(rate * len(item)), len(item) - 5):
-                expected.append((doc_id, item_id, min(distances), distances.index(min(distances))))
+            if min(distances) <= int(rate * len(item)):
+                closest = min(distances), distances.index(min(distances))
+                expected.append((doc_id, item_id, *closest, len(item) < 5))
     docs = documents(spark, enumerate(texts))
     leaks = find_leaks(docs, benchmark(spark, enumerate(items)), rate, block_bytes=block_bytes)
     assert rows_of(leaks.drop("text_hash")) == expected
 
 
-def test_odd_rows_have_their_stated_results(spark):
+@pytest.mark.parametrize("block_bytes", [8 << 20, 100], ids=["broadcast", "joined"])
+def test_odd_rows_have_their_stated_results(spark, block_bytes):
     # A question made up for the test.
     item = "Which café stands next to the old harbour?"
     reworded = "“WHICH  CAFÉ—stands next\nto the old harbour”"
@@ -66,12 +68,12 @@ def test_odd_rows_have_their_stated_results(spark):
     clean = [(None, "clean"), (1, "clean"), *enumerate(AWKWARD_TEXTS, 10)]
     leaking = [(None, item), (1, reworded), (1, reworded), (2, f"{prose(0, 200_000)} {item}")]
     docs = documents(spark, clean + leaking)
-    leaks = find_leaks(docs, items)
+    leaks = find_leaks(docs, items, block_bytes=block_bytes)
     assert rows_of(leaks.where("item_id = 1")["doc_id", "n_edits"]) == [(i, 0) for i, _ in leaking]
     assert leaks.where("item_id IS NULL").count() == len(leaking)
     assert rows_of(without_leaks(docs, leaks)) == rows_of(documents(spark, clean))
     assert find_leaks(docs, benchmark(spark, [])).collect() == []
-    assert find_leaks(documents(spark, []), items).collect() == []
+    assert find_leaks(documents(spark, []), items, block_bytes=block_bytes).collect() == []
 
 
 def test_a_long_line_of_an_item_can_be_searched_on_its_own(spark):
@@ -91,3 +93,57 @@ def test_the_report_flags_the_sample_documents_that_quote_an_item(spark):
     flagged = {row.doc_id for row in report if row.contaminated}
     assert len(report) == len(docs) and quoting and quoting <= flagged
     assert len(flagged - quoting) <= 2
+
+
+def test_short_and_unspaced_items_are_reported(spark, tmp_path):
+    # Questions made up for the test.
+    chinese, thai = "一列火车每小时行驶六十公里，三小时后它行驶了多少公里？", "เมืองหลวงของประเทศนี้คือเมืองอะไร"
+    english = ["Define photosynthetic quantum yield", "Name the largest known moon"]
+    items = [chinese, thai, *english, "水"]
+    texts = [
+        f"今天的作业是{chinese}请明天交",
+        f"题目：{chinese.replace('六', '八').replace('，', ' ')}",
+        f"คำถาม{thai}ครับ",
+        "First, define photosynthetic quantum yield.",
+        "Name the smallest known moon",
+        "我想喝水",
+        "Define photosynthetic quantum efficiency",
+    ]
+    for name, key, own in ("benchmark", "item_id", items), ("documents", "doc_id", texts):
+        pq.write_table(pa.table({key: range(len(own)), "text": own}), tmp_path / f"{name}.parquet")
+    assert rows_of(jobs.contamination_report(spark, tmp_path)) == [
+        (0, True, 1, 0, 0, 0),
+        (1, True, 1, 0, 0, 1),
+        (2, True, 1, 0, 1, 0),
+        (3, True, 1, 1, 2, 0),
+        (4, True, 1, 0, 3, 1),
+        (5, True, 1, 1, 4, 0),
+        (6, False, 0, 0, None, None),
+    ]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, enumerate(texts)), tmp_path)
+    assert [row[0] for row in rows_of(kept)] == [3, 5, 6]
+
+
+def test_an_opening_that_many_items_share_is_no_piece():
+    opening = "which of the following is"
+    texts = [f"{opening} {prose(n, 6 + n % 20)}" for n in range(1_600)]
+    items = pa.table({"item_id": range(1_600), "text": texts, "is_short": [False] * 1_600})
+    keys = {key for own in with_pieces(items, 0.2)["keys"].to_pylist() for key in own}
+    runs = pieces._run_hashes(Texts.of(pa.array([opening])).words().hashes())
+    assert keys.isdisjoint(key for run in runs for key in run.view("i8").tolist())
+
+
+def test_a_hit_among_other_words_is_not_compared_with_the_item(monkeypatch):
+    words = [f"w{n}" for n in range(30)]
+    item = pa.table({"item_id": [1], "text": [" ".join(words)], "is_short": [False]})
+    monkeypatch.setattr(pieces, "edit_distances", None)
+    texts = pa.array([f"{prose(0, 50)} {' '.join(words[5:25])} {prose(1, 50)}"])
+    assert PieceIndex(with_pieces(item, 0.2)).search(Texts.of(texts)).to_pylist() == [[]]
+
+
+def test_a_benchmark_of_many_blocks_has_each_document_read_once(spark):
+    reads, items = spark.sparkContext.accumulator(0), [prose(n, 30) for n in range(60)]
+    plain = small_table(spark, enumerate(items[:9] + ["clean"]), "doc_id long, text string")
+    docs = plain.mapInArrow(lambda batches: (reads.add(len(b)) or b for b in batches), plain.schema)
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)), block_bytes=1_000)
+    assert rows_of(leaks["doc_id", "item_id"]) == [(n, n) for n in range(9)] and reads.value == 10
