@@ -46,7 +46,8 @@ class BytePairCodec:
     """Column functions for the tokenizer in a JSON file of the tokenizers library.
 
     They give what that library gives without special tokens added, truncation or padding. Rows are
-    independent of each other, so nothing is shuffled and repeated rows give repeated results.
+    independent of each other, so nothing is shuffled and repeated rows give repeated results. A
+    very long text is encoded whole. Only the given column is read, whatever the others are called.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str):
@@ -126,8 +127,7 @@ class BytePairVocabulary:
             if number % 2:
                 yield array("i", [self._special[part]]).tobytes()
             else:
-                end = sys.maxunicode + 1 if _BEYOND_BASIC_PLANE.search(part) else _BASIC_PLANE_END
-                yield b"".join(map(self._ids_of_piece.__getitem__, _splitter(end).findall(part)))
+                yield b"".join(map(self._ids_of_piece.__getitem__, split_into_pieces(part)))
 
     @cached_property
     def _around_special(self) -> re.Pattern:
@@ -170,6 +170,12 @@ def merge_symbols(
     return [symbol for symbol in symbols if symbol != _REMOVED]
 
 
+def split_into_pieces(text: str) -> list[str]:
+    """The matches of ``SPLIT_PATTERN``, found without recursion however long they are."""
+    end = sys.maxunicode + 1 if _BEYOND_BASIC_PLANE.search(text) else _BASIC_PLANE_END
+    return _splitter(end).findall(text)
+
+
 @cache
 def _splitter(end: int) -> re.Pattern:
     """``SPLIT_PATTERN`` for texts of code points below ``end``, with its classes spelled out.

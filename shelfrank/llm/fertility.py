@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import offsets_of, owners, ranges, tally
-from shelfrank.llm.bpe import SPLIT_PATTERN
+from shelfrank.llm.bpe import split_into_pieces
 from shelfrank.llm.text_statistics import main_script, numbered_words, plain_counts
 from shelfrank.llm.texts import Memo, Texts, text_function
 
@@ -84,7 +84,8 @@ def apply_fertility_rules(
 
     A text without words, or null, has counts of 0 and no token measures, and fails the base test.
     With a null, unknown or missing ``lang`` the script alone picks the band. Every row is judged on
-    its own, whatever its id, and an empty table gives no rows.
+    its own, whatever its id, and a very long text is measured whole. Other columns are not read,
+    whatever their names, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     meter = spark.sparkContext.broadcast(FertilityMeter(vocabulary_paths))
@@ -189,12 +190,16 @@ def _load_sentencepiece(content: bytes) -> tuple[Callable[[str], list[int]], lis
 def _load_ranks(content: bytes) -> tuple[Callable[[str], list[int]], list[bool]]:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    model = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    # The model only merges. Its own splitter overflows the stack on a long run of wide spaces.
+    model = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
     broken = {ranks[token] for token in ranks if token.decode(errors="ignore").encode() != token}
     flags = [rank in broken for rank in range(model.n_vocab)]
-    return lambda word: model.encode_ordinary(f" {word}"), flags
+
+    def encode(word: str) -> list[int]:
+        pieces = split_into_pieces(f" {word}")
+        return [token for piece in pieces for token in model.encode_ordinary(piece)]
+
+    return encode, flags
 
 
 _LOADERS = {".model": _load_sentencepiece, ".tiktoken": _load_ranks}

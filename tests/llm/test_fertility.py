@@ -111,3 +111,9 @@ def test_the_standard_bands_keep_well_written_documents(spark):
     rated = judged.join(jobs.read_table(spark, folder, "labels"), "doc_id")
     kept = dict(rated.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_a_million_wide_spaces_are_one_word_and_do_not_crash_the_tokenizers(spark):
+    texts = [f"a{space * 1_100_000}b" for space in ("\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}")]
+    judged = apply_fertility_rules(documents(spark, enumerate(texts)), PATHS)
+    assert rows_of(judged["n_words", "word_chars", "kept"]) == [(1, 1_100_002, False)] * 2
