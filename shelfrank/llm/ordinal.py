@@ -11,12 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_ROUNDS = 25
 _NEW_WEIGHTS = 200
 _SLACK = 0.05
 _MAX_STEPS = 100
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
+_ROUND_TOLERANCE = 1e-5
 
 
 class SparseRows(NamedTuple):
@@ -52,12 +52,13 @@ def fit_cumulative_link(
 
     ``levels`` count from 0. Thresholds are fitted as the first one and the logarithms of their
     gaps, which keeps them in order. Few weights end up other than zero, so each round fits only
-    those that are, together with the most promising others, until no other is worth its penalty.
+    those that are, together with the most promising others. Rounds go on, however many it takes,
+    until one no longer lowers the loss.
     """
     norms = np.sqrt(np.bincount(features.slots, features.values**2, n_slots))
     weights, spacing = np.zeros(n_slots), np.zeros(levels.max(initial=0))
-    newcomers = np.zeros(0, np.int64)
-    for _ in range(_MAX_ROUNDS):
+    newcomers, before = np.zeros(0, np.int64), np.inf
+    while True:
         active = np.union1d(np.flatnonzero(weights), newcomers)
         scales = np.sqrt(features.n_rows) / norms[active]
         columns = features.only(active, scales)
@@ -66,14 +67,14 @@ def fit_cumulative_link(
         best = _minimize(loss, penalty, np.append(weights[active] / scales, spacing))
         weights[active], spacing = best[: len(active)] * scales, best[len(active) :]
 
-        _, gradient = negative_log_likelihood(np.append(weights, spacing), features, levels)
+        value, gradient = negative_log_likelihood(np.append(weights, spacing), features, levels)
+        value += l1 * np.abs(weights).sum()
+        if not before - value > _ROUND_TOLERANCE * max(value, 1):
+            return weights, np.cumsum(_gaps(spacing))
         excess = np.abs(gradient[:n_slots]) - l1
         worthy = np.flatnonzero((weights == 0) & (excess > _SLACK * l1))
         by_promise = np.argsort(-excess[worthy] / norms[worthy], kind="stable")
-        newcomers = worthy[by_promise[:_NEW_WEIGHTS]]
-        if not len(newcomers):
-            break
-    return weights, np.cumsum(_gaps(spacing))
+        newcomers, before = worthy[by_promise[:_NEW_WEIGHTS]], value
 
 
 def negative_log_likelihood(

@@ -107,7 +107,11 @@ def fit_quality_model(
 def grade_documents(
     docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
-    """``doc_id`` and the model's verdict for every row, whether its id is repeated, null or not."""
+    """``doc_id`` and the model's verdict for every row, whether its id is repeated, null or not.
+
+    A very long text is judged whole. Other columns are not read, whatever their names, and an empty
+    table gives no rows.
+    """
     verdict = model.verdict(docs.sparkSession, "text", min_grade, min_probability)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
