@@ -79,7 +79,8 @@ def write_warc(
     system that both Spark and PyArrow know. Returns a row for each archive.
 
     A null page is empty, and a null address is ``about:blank``. Rows without an id come last.
-    Repeated rows each get a record. An empty table gives a folder without archives.
+    Repeated rows each get a record, and a very long page is one whole record. Other columns are not
+    read, whatever their names. An empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     if files.list_names(spark, folder):

@@ -1,15 +1,20 @@
 """The bytes of WARC 1.1 records (ISO 28500) and of ``.warc.zst`` archives with a dictionary."""
 
+import logging
 import struct
 from collections.abc import Iterator, Mapping, Sequence
 
 import zstandard
 
+logger = logging.getLogger(__name__)
+
 # The skippable Zstandard frame that leads an archive and holds its dictionary: magic number, size.
 DICTIONARY_FRAME_MAGIC = 0x184D2A5D
 _FRAME_HEADER = struct.Struct("<II")
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
+# Zstandard learns from three quarters of the records, and needs five to learn from.
+_MIN_TRAINING_RECORDS = 7
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -44,10 +49,10 @@ def http_body(block: bytes) -> bytes:
 
 def train_dictionary(records: Sequence[bytes], size: int, level: int) -> bytes:
     """A dictionary of at most ``size`` bytes; empty if the records are too few to learn from."""
-    try:
-        return zstandard.train_dictionary(size, list(records), k=256, d=8, level=level).as_bytes()
-    except zstandard.ZstdError:
+    if len(records) < _MIN_TRAINING_RECORDS:
+        logger.warning("Writing without a dictionary: %d records are too few for one", len(records))
         return b""
+    return zstandard.train_dictionary(size, list(records), k=256, d=8, level=level).as_bytes()
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
