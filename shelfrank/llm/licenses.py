@@ -43,8 +43,9 @@ def scan_licenses(
     only within a run of ``gram_words`` that the template has too. Diagonals up to ``max_drift``
     apart are merged. Exact templates are found at every place, overlapping ones too.
 
-    A null or empty text has no words and no spans. A null id is carried along, repeated rows give
-    repeated results, and an empty table gives none.
+    A null or empty text has no words and no spans, and a very long one is scanned whole. A null id
+    is carried along, and repeated rows give repeated results. Other columns are not read, whatever
+    their names, and an empty table gives no rows.
     """
     grams, facts, widths = _template_tables(docs.sparkSession, templates, gram_words, max_drift)
     votes = (

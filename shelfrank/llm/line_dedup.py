@@ -28,7 +28,8 @@ def keep_bitmaps(
     ``flips``, so ``[2, 5]`` drops lines 2, 3 and 4.
 
     A null or empty text is one empty line. Rows with the same id count as one document, and so do
-    all rows without an id, which are last in line for a key. An empty table gives no rows.
+    all rows without an id, which are last in line for a key. Very long texts and lines count whole.
+    Other columns are not read, whatever their names, and an empty table gives no rows.
     """
     numbered = F.posexplode(_lines()).alias("line_no", "line")
     key = F.btrim("line", F.lit(_WHITESPACE))
