@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfrank.llm import linking
 from shelfrank.llm.arrays import offsets_of
 from shelfrank.llm.divide_skip import InvertedIndex, merge_skip
-from shelfrank.llm.jaccard_join import near_duplicates
+from shelfrank.llm.jaccard_join import near_duplicates, one_per_component
+from shelfrank.llm.minhash_dedup import minhash_duplicates
 from tests.llm.made_up_corpus import documents, edited, mixed_texts, prose
 from tests.support import executed_plan, rows_of
 
@@ -32,6 +35,18 @@ def every_pair(rows, size, threshold):
     return sorted((row[0], len(sets[n]), classes[n], links[n]) for n, row in enumerate(rows))
 
 
+def tangled_rows():
+    """The mixed texts, a drifting chain, a tight crowd, a loose one, and pages of one template."""
+    chain = [prose("chain", 150)]
+    for step in range(12):
+        chain.append(edited(chain[-1], step, 2))
+    crowd = [edited(prose("crowd", 90), n % 130, 1) for n in range(150)]
+    loose = [edited(prose("loose", 120), n, 1 + n % 4) for n in range(120)]
+    pages = [f"{prose('template', 80)} {prose(n % 50, n % 30)}" for n in range(80)]
+    texts = [*mixed_texts(), *chain, *crowd, *loose, *pages]
+    return list(zip(random.Random(1).sample(range(-99, 999), len(texts)), texts))
+
+
 @settings(deadline=None)
 @given(st.lists(st.sets(st.integers(0, 25), min_size=1), max_size=7), st.integers(1, 7))
 def test_merging_finds_what_is_in_enough_lists(lists, needed):
@@ -54,23 +69,36 @@ def test_the_index_counts_overlaps_across_many_pages():
         assert list(zip(*found)) == [pair for pair in overlaps if pair[1] >= needed]
 
 
+@pytest.mark.parametrize("count_links", [False, True])
 @pytest.mark.parametrize("size, threshold", [(5, "0.8"), (1, "0.3")])
-def test_many_small_shards_and_indexes_lose_no_link(spark, size, threshold):
-    chain = [prose("chain", 150)]
-    for step in range(12):
-        chain.append(edited(chain[-1], step, 2))
-    crowd = [edited(prose("crowd", 90), n % 130, 1) for n in range(150)]
-    texts = [*mixed_texts(), *chain, *crowd]
-    rows = list(zip(random.Random(1).sample(range(-99, 999), len(texts)), texts))
-    docs = documents(spark, rows)
-    joined = near_duplicates(docs, size, float(threshold), shard_bytes=50_000, index_shingles=2_000)
-    assert rows_of(joined) == every_pair(rows, size, threshold)
+def test_many_small_shards_and_indexes_lose_no_link(spark, size, threshold, count_links):
+    rows, small = tangled_rows(), {"shard_bytes": 50_000, "index_shingles": 2_000}
+    joined = near_duplicates(documents(spark, rows), size, float(threshold), count_links, **small)
+    assert rows_of(joined) == [row[: 3 + count_links] for row in every_pair(rows, size, threshold)]
+
+
+@pytest.mark.parametrize("operator", [near_duplicates, minhash_duplicates])
+def test_near_copies_travel_once_and_few_of_them_search(spark, monkeypatch, operator):
+    sent, searched = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    linker = linking._Linker
+
+    def counting(search, sets, n_hosts):
+        sent.add(len(sets))
+        partners_of = search(sets, n_hosts)
+        return lambda query: searched.add(1) or partners_of(query)
+
+    monkeypatch.setattr(linking, "_Linker", lambda s, *rest: linker(partial(counting, s), *rest))
+    copies = [edited(prose("crowd", 200), n, 1) for n in range(3_000)]
+    templated = [f"{prose('template', 140)} {prose(n, 40)}" for n in range(1_500)]
+    classes = operator(documents(spark, enumerate(copies + templated)), index_shingles=20_000)
+    assert [row[2] for row in rows_of(classes)] == [0] * 3_000 + list(range(3_000, 4_500))
+    assert sent.value < 2 * 4_500 and searched.value < 4_500
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
-    joined = near_duplicates(documents(spark, rows), shingle_words=1, threshold=0.85)
+    joined = near_duplicates(documents(spark, rows), 1, threshold=0.85, count_links=True)
     assert rows_of(joined) == [(1, 20, 1, 1), (2, 17, 1, 1), (3, 16, 3, 0)]
 
 
@@ -80,14 +108,14 @@ def test_a_large_group_of_copies_gets_its_class_in_several_tasks(spark, configur
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     docs = spark.range(9_000).selectExpr("id AS doc_id", "string(id * (id % 3) * 3 + id % 3) text")
-    classes = near_duplicates(docs, shard_bytes=50_000)
+    classes = near_duplicates(docs, count_links=True, shard_bytes=50_000)
     assert "skew=true" in executed_plan(classes)
     assert rows_of(classes) == [(n, 1, n, 0) if n % 3 else (n, 1, 0, 2_999) for n in range(9_000)]
 
 
 def test_null_and_repeated_ids_have_their_stated_results(spark):
     rows = [(None, "a b"), (7, "a b"), (7, "a b"), (5, "A  b"), (8, None), (9, None)]
-    assert rows_of(near_duplicates(documents(spark, rows))) == [
+    assert rows_of(near_duplicates(documents(spark, rows), count_links=True)) == [
         (None, 1, None, 0),
         (5, 1, 5, 2),
         (7, 1, 5, 2),
@@ -99,3 +127,10 @@ def test_null_and_repeated_ids_have_their_stated_results(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_keeping_one_of_each_class_shuffles_no_text_if_no_id_is_repeated(spark):
+    docs = documents(spark, [(1, "a b"), (2, "a b"), (3, "c"), (None, "a b")])
+    kept = one_per_component(docs, near_duplicates(docs))
+    assert "Exchange hashpartitioning" not in executed_plan(kept)
+    assert [row[0] for row in rows_of(kept)] == [None, 1, 3]
