@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder, with their production settings.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``.
-Where an operator's output is as large as the corpus, its job reports counts and digests of it.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as
+``<table>.parquet``. Where an operator's output is as large as the corpus, its job reports counts
+and digests of it.
 """
 
 import os
@@ -9,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import line_dedup, warc
+from shelfrank.llm import line_dedup, spelling, warc, whitening
 from shelfrank.llm.bpe import BytePairCodec
 from shelfrank.llm.decontamination import find_leaks
 from shelfrank.llm.fertility import apply_fertility_rules
@@ -17,6 +18,8 @@ from shelfrank.llm.jaccard_join import near_duplicates
 from shelfrank.llm.license_templates import FAMILY_PHRASES
 from shelfrank.llm.licenses import scan_licenses
 from shelfrank.llm.lm_scoring import cross_entropy_difference
+from shelfrank.llm.minhash import MinHasher
+from shelfrank.llm.minhash_dedup import minhash_duplicates
 from shelfrank.llm.quality_classifier import fit_quality_model, grade_documents
 from shelfrank.llm.suffix_dedup import remove_repeats
 from shelfrank.sources.scratch import Scratch
@@ -117,18 +120,22 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each document that holds benchmark items, with their number and the closest one."""
+    """Flag each document that holds benchmark items, with their number and the closest one.
+
+    ``n_short_items`` says how many of them are so short that they may be there by chance.
+    """
     docs = read_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     per_doc = leaks.groupBy("doc_id").agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.count_distinct(F.when(F.col("is_short"), F.struct("item_id"))).alias("n_short_items"),
         F.min(F.struct("n_edits", "item_id")).alias("closest"),
     )
     ids, per_doc = docs.select("doc_id"), per_doc.withColumnRenamed("doc_id", "leaking_id")
     return ids.join(per_doc, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left").select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        *[F.zeroifnull(name).alias(name) for name in ("n_items", "n_short_items")],
         "closest.item_id",
         "closest.n_edits",
     )
@@ -161,6 +168,27 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one of each group of documents that share 85% of their five-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash_duplicates(docs, shingle_words=5, hasher=MinHasher(threshold=0.85))
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = 32, steps_per_unit: int = 64
+) -> DataFrame:
+    """Round the embeddings down to a grid, and whiten them along their leading components."""
+    vector = whitening.quantized("embedding", steps_per_unit).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return whitening.whitened_components(vectors, n_components)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the long words of all documents under ten times commoner ones, one edit away."""
+    occurrences = spelling.word_occurrences(read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(spelling.count_words(occurrences))
+
+
 JOBS = (
     cross_entropy_scores,
     quality_grades,
@@ -172,4 +200,7 @@ JOBS = (
     shared_line_report,
     tokenization_report,
     archive_pages,
+    minhash_classes,
+    whitened_embeddings,
+    spelling_variants,
 )

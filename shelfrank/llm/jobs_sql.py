@@ -39,29 +39,37 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
 FROM docs LEFT JOIN repeats USING (doc_id)
 """
 
-NEAR_DUPLICATE_CLASSES = f"""
-WITH RECURSIVE shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
-    FROM ({_word_runs(f"translate(text, {_LOWER})", _WORD, 4)}) WHERE len(run) = 4 OR place = 0
-),
-sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
-links AS MATERIALIZED (
-    SELECT one, other
-    FROM (
-        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
-        FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL
+
+def _shingle_classes(size: int) -> str:
+    """The components of documents that share 85% of their runs of ``size`` words."""
+    return f"""
+    WITH RECURSIVE shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
+        FROM ({_word_runs(f"translate(text, {_LOWER})", _WORD, size)})
+        WHERE len(run) = {size} OR place = 0
+    ),
+    sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+    links AS MATERIALIZED (
+        SELECT one, other
+        FROM (
+            SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+            FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL
+        )
+        JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        WHERE 100 * shared >= 85 * (a.n + b.n - shared)
+    ),
+    reach (doc_id, reached) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
     )
-    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * shared >= 85 * (a.n + b.n - shared)
-),
-reach (doc_id, reached) AS (
-    SELECT doc_id, doc_id FROM documents
-    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
-)
-SELECT doc_id, coalesce(n, 0) AS n_shingles, min(reached) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
-FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n
-"""
+    SELECT doc_id, coalesce(n, 0) AS n_shingles, min(reached) AS component_id
+    FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n
+    """
+
+
+NEAR_DUPLICATE_CLASSES = _shingle_classes(4)
+
+FIRST_OF_EACH_CLASS = f"SELECT *, doc_id = component_id AS kept FROM ({_shingle_classes(5)})"
 
 LICENSE_FAMILY_PLACES = f"""
 WITH places AS (
@@ -111,3 +119,47 @@ FROM (
     FROM pages
 )
 """
+
+WORD_OCCURRENCES = f"""
+SELECT doc_id, translate(unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')), {_LOWER}) AS word
+FROM documents
+"""
+
+
+def variants_among(occurrences: str) -> str:
+    """The grouped spellings of the ``word`` column. Near words agree once a letter is left out."""
+    return f"""
+    WITH RECURSIVE words AS MATERIALIZED (
+        SELECT word, count(*) AS n FROM ({occurrences}) WHERE length(word) >= 7
+        GROUP BY word HAVING n >= 2
+    ),
+    shortened AS MATERIALIZED (
+        SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+        FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)
+    ),
+    pairs AS (
+        SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest)
+        WHERE a.word < b.word
+        UNION SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)
+    ),
+    near AS (
+        SELECT one AS word, count(*) AS n_near, max(n) AS best_n,
+            first(other ORDER BY n DESC, other) AS best
+        FROM (SELECT word AS one, other FROM pairs UNION ALL SELECT other, word FROM pairs)
+        JOIN words ON words.word = other GROUP BY one
+    ),
+    forms AS MATERIALIZED (
+        SELECT word, if(best_n >= 10 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+            if(best_n >= 10 * n, best_n, NULL) AS form_n
+        FROM words LEFT JOIN near USING (word)
+    ),
+    chains (word, root, onward) AS (
+        SELECT word, word, form FROM forms
+        UNION ALL SELECT c.word, f.word, f.form FROM chains c JOIN forms f ON f.word = c.onward
+    )
+    SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word)
+    WHERE onward IS NULL
+    """
+
+
+SPELLING_VARIANTS = variants_among(WORD_OCCURRENCES)

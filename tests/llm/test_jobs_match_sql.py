@@ -14,6 +14,8 @@ SQL_OF = {
     jobs.license_report: jobs_sql.LICENSE_FAMILY_PLACES,
     jobs.shared_line_report: jobs_sql.SHARED_LINE_REPORT,
     jobs.archive_pages: jobs_sql.ARCHIVE_RECORDS,
+    jobs.minhash_classes: jobs_sql.FIRST_OF_EACH_CLASS,
+    jobs.spelling_variants: jobs_sql.SPELLING_VARIANTS,
 }
 
 
