@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder,
 which also holds ``labels`` and ``benchmark``. All but the last return their input's columns, so
-further columns pass through whatever their names. An empty table passes through every stage.
+further columns pass through whatever their names. Every stage reads very long texts whole, and
+lets an empty table pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from shelfrank.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is probably junk or toxic, and texts that are null or have no words."""
+    """Drop what is probably junk or toxic, and texts that are null or have no words.
+
+    Each row is judged on its own whole text, however long, so repeated rows go or stay together.
+    """
     model = fit_quality_model(docs, jobs.read_ratings(spark, sf_dir))
     return docs.where(model.verdict(spark, "text", min_grade=jobs.CLEAN)["kept"])
 
@@ -26,7 +30,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Leave each long line of three or more documents in just one of them.
 
     A document that loses lines gets a new ``n_chars``, and goes if no word is left. All others,
-    those with a null text too, stay as they are.
+    those with a null text too, stay as they are. Repeated rows count as one document and are
+    shortened alike. Texts and lines may be of any length.
     """
     doc, changed = F.col("doc"), F.col("n_dropped") > 0
     shortened = doc.withField("text", F.col("kept_text"))
@@ -43,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group linked by 80% of their five-word shingles.
 
     Rows without words or without an id belong to no group and stay. A repeated row stays once.
+    Very long texts are compared whole.
     """
     return one_per_component(docs, near_duplicates(docs, shingle_words=5, threshold=0.8))
 
@@ -50,14 +56,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a benchmark item, whatever its id. Null texts stay.
 
-    A long line of an item is enough, because its other lines may have gone as shared ones.
+    A long line of an item is enough, because its other lines may have gone as shared ones. An item
+    of under five words is not, since clean texts hold such phrases too. Very long texts are
+    searched whole, and repeated rows go or stay together.
     """
     passages = items_and_their_lines(jobs.read_table(spark, sf_dir, "benchmark"))
-    return without_leaks(docs, find_leaks(docs, passages))
+    return without_leaks(docs, find_leaks(docs, passages).where("NOT is_short"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and whether they decode to its text; a null text is empty."""
+    """Each row's ``token_ids``, and whether they decode to its text; a null text is empty.
+
+    Very long texts are encoded whole, and repeated rows give repeated results.
+    """
     codec = BytePairCodec(spark, jobs.vocabulary_path(jobs.TOKENIZER_FILE))
     return docs.select("doc_id", "text", codec.round_trip("text").alias("coded")).select(
         "doc_id",
