@@ -1,65 +1,67 @@
-"""Matching a search term against a product's tags."""
+"""Matching a search term against a product's tags.
 
-import re
+Most terms are plain words and take a substring search. A *tame* pattern, on which Java's
+backtracking engine is known to be linear and to agree with Perl, is matched in the JVM. Every other
+term goes to the automaton of ``patterns``, which also decides whether it is valid.
+"""
 
+from collections import defaultdict
+
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numeric import flag
+from shelfrank.functions.patterns import PATTERN_SIGNS, compile_pattern
 from shelfrank.shipping import ship_package
 
-# Characters that make a term mean something other than itself when it is read as a pattern.
-_PATTERN_SIGNS = r"[\\^$.|?*+()\[\]{}]"
+# Only a line feed ends a line.
+_JAVA_FLAGS = "(?d)"
 
-# Only a line feed ends a line, and classes such as \w cover all of Unicode.
-_PATTERN_FLAGS = "(?dU)"
+# Letters, dots, anchors, plain groups and choices, and brackets that are never closed.
+_FIXED = r"[^\\?*+\]{}]*+"
+# One optional part, or one repeated character that begins a word, so that a run is entered once.
+_QUANTIFIER = r"(?<=[^(|^$])\?|(?<=[\p{L}\p{N}])(?<![^ ].)\+"
+_AT_MOST_TWO_CHOICES = r"(?!(?:[^|]*+\|){3})"
+_TAME = rf"(?=.{{0,500}}+\z){_AT_MOST_TWO_CHOICES}{_FIXED}(?:{_QUANTIFIER})?{_FIXED}\z"
+_UNTAMED = rf"(?s)\A(?=.*?{PATTERN_SIGNS})(?!{_TAME})"
+# At the very start a repeat changes no search, but would be entered anew all along a run.
+_LEADING_REPEAT = r"\A([\p{L}\p{N}])\+"
 
-# What Java's engine cannot be given. It recurses for every turn of a repeated group, which
-# overflows the stack on long tags, and it departs from Perl on a lone brace and on brackets and
-# "&&" within a class.
-_BEYOND_JAVA = r"(?s)(\)|\\[RX])[*+]|\{|\[.*(\[|&&)"
 
-# An escape or a counted repetition, or else a brace that is plain text.
-_BRACES = re.compile(r"(\\[pPN]\{[^}]*\}|\\.|\{\d+,?\d*\}|\{,\d+\})|\{", re.DOTALL)
+def needs_automaton(term: Column) -> Column:
+    """Whether a term is a pattern that is not known to be safe in the JVM."""
+    return term.rlike(_UNTAMED)
 
 
 def needs_python(rows: DataFrame, term: str) -> bool:
-    """Whether any row's term is a pattern that the JVM cannot match. If so, prepare the workers."""
-    if rows.where(F.col(term).rlike(_BEYOND_JAVA)).isEmpty():
+    """Whether any row's term ``needs_automaton``. If so, prepare the workers."""
+    if not rows.where(needs_automaton(F.col(term))).count():
         return False
     ship_package(rows.sparkSession)
     return True
 
 
-def matches_pattern(text: Column, pattern: Column, with_python: bool = True) -> Column:
-    """Whether the regular expression matches anywhere in ``text``; null if it is malformed.
-
-    Most terms are plain words; they take a substring search and are never compiled.
-    ``regexp_like`` fails the whole job on a malformed pattern, so each is first compiled on trial.
-    The rare pattern that is beyond Java goes to Python, which gets nulls for all other rows. Where
-    ``needs_python`` has found no such pattern, ``with_python`` can be turned off.
-    """
-    flagged = F.concat(F.lit(_PATTERN_FLAGS), pattern)
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), flagged)
-    found = F.when(~pattern.rlike(_PATTERN_SIGNS), F.contains(text, pattern))
-    if with_python:
-        is_beyond, search = pattern.rlike(_BEYOND_JAVA), F.arrow_udf(_search_rows, "boolean")
-        found = found.when(is_beyond, search(F.when(is_beyond, text), F.when(is_beyond, pattern)))
-    return found.otherwise(F.regexp_like(text, compiled))
-
-
 def term_match_features(
     term: Column, tags: Column, literal: bool = False, with_python: bool = True
 ) -> dict[str, Column]:
     """Whether the term occurs in the tags between plain spaces, and whether it occurs at all.
 
-    The term is a regular expression unless ``literal`` is set. Case and Unicode form matter.
+    The term is a Perl-style regular expression unless ``literal`` is set, and gives null if it is
+    malformed. Case and Unicode form matter. Python gets only the rows that need the automaton, and
+    where no term does, ``with_python`` can be turned off.
     """
+    is_plain, is_untamed = ~term.rlike(PATTERN_SIGNS), needs_automaton(term)
 
     def occurs(text: Column, wanted: Column) -> Column:
-        return F.contains(text, wanted) if literal else matches_pattern(text, wanted, with_python)
+        if literal:
+            return F.contains(text, wanted)
+        found = F.when(is_plain, F.contains(text, wanted))
+        if with_python:
+            arguments = F.when(is_untamed, text), F.when(is_untamed, wanted)
+            found = found.when(is_untamed, F.arrow_udf(_search_rows, "boolean")(*arguments))
+        return found.otherwise(_matches_in_jvm(text, wanted))
 
     return {
         "term_exact_word_match": flag(occurs(_padded(tags), _padded(term))),
@@ -67,20 +69,25 @@ def term_match_features(
     }
 
 
+def _matches_in_jvm(text: Column, pattern: Column) -> Column:
+    """``regexp_like`` fails the whole job on a malformed pattern, so each is compiled on trial."""
+    source = F.concat(F.lit(_JAVA_FLAGS), F.regexp_replace(pattern, _LEADING_REPEAT, "$1"))
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), source)
+    return F.regexp_like(text, compiled)
+
+
 def _padded(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
 
 
 def _search_rows(texts: pa.Array, patterns: pa.Array) -> pa.Array:
-    if patterns.null_count == len(patterns):
-        return pa.nulls(len(patterns), pa.bool_())
-    return pa.array(map(_search, texts.to_pylist(), patterns.to_pylist()), pa.bool_())
-
-
-def _search(text: str | None, pattern: str | None) -> bool | None:
-    if text is None or pattern is None:
-        return None
-    try:
-        return bool(regex.search(_BRACES.sub(lambda found: found[1] or r"\{", pattern), text))
-    except (regex.error, RecursionError):
-        return None
+    """Each distinct pattern searches all its texts at once."""
+    rows = np.flatnonzero(np.logical_and(texts.is_valid(), patterns.is_valid()))
+    by_pattern = defaultdict(list)
+    for row, source in zip(rows, patterns.take(rows).to_pylist()):
+        by_pattern[source].append(row)
+    found, is_null = np.zeros(len(texts), bool), np.ones(len(texts), bool)
+    for source, own in by_pattern.items():
+        if pattern := compile_pattern(source):
+            found[own], is_null[own] = pattern.search(texts.take(own).to_pylist()), False
+    return pa.array(found, mask=is_null)
