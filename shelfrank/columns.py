@@ -10,6 +10,9 @@ HOUR = "ts_hour"
 DAY = "ts_date"
 LAST_SEEN = "last_seen"
 
+# Tells an impression from all others, even from its copies.
+ROW_ID = "row_id"
+
 # Which table an impression came from.
 SIDE = "side"
 TRAIN = "train"

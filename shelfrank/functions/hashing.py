@@ -10,7 +10,13 @@ _DOUBLE_BITS = 53
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A 64-bit hash of a composite key in which null is a value of its own."""
-    return F.xxhash64(*keys, *[F.isnull(key) for key in keys])
+    return F.expr(key_hash_sql(keys))
+
+
+def key_hash_sql(keys: Sequence[str]) -> str:
+    """``key_hash`` in Spark SQL."""
+    parts = [f"`{key}`" for key in keys] + [f"isnull(`{key}`)" for key in keys]
+    return f"xxhash64({', '.join(parts)})"
 
 
 def uniform_draw(identity: Column, seed: int) -> Column:

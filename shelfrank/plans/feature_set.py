@@ -3,7 +3,7 @@
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from shelfrank.columns import (
     LAST_SEEN,
     PAIR,
     PRODUCT,
+    ROW_ID,
     SESSION,
     SIDE,
     SIDES,
@@ -26,24 +27,24 @@ from shelfrank.columns import (
     USER,
 )
 from shelfrank.functions import features
-from shelfrank.functions.text import needs_python, term_match_features
+from shelfrank.functions.hashing import key_hash
+from shelfrank.functions.text import needs_automaton, term_match_features
 from shelfrank.operators import zscores
+from shelfrank.operators.hybrid_join import look_up_hybrid
 from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
-from shelfrank.operators.ordering import long_group_rows
-from shelfrank.operators.salting import PARTS, crowded_keys, look_up_salted
-from shelfrank.operators.sampling import distinct_pairs
+from shelfrank.operators.profiling import Keys, Profile, Scan, profile_inputs
+from shelfrank.operators.salting import crowded_keys, look_up_salted
 from shelfrank.operators.signals import Signal, roll_up_together
 from shelfrank.plans.recipe import Recipe
 from shelfrank.session import concurrently, over_all_cores
+from shelfrank.shipping import ship_package
 from shelfrank.sources import schemas
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
 
 logger = logging.getLogger(__name__)
 
-Keys = tuple[str, ...]
-
 PRICE_KEYS = (PRODUCT, DAY)
 
 # The keys of up to this many impressions may be broadcast to filter the logs.
@@ -91,21 +92,27 @@ def signals_by_key(
 def with_signals(impressions: DataFrame, shop: Shop, signals: Sequence[Signal]) -> DataFrame:
     """Add all columns of ``signals``, which are null where their log does not have the key."""
     shop.open(signal.log for signal in signals)
-    for keys, table in signals_by_key(shop, signals).items():
-        impressions = look_up(impressions, table, keys)
+    tables, salt = signals_by_key(shop, signals), _salt(impressions)
+    hot = profile_inputs(Scan(impressions, list(tables))).hot
+    for keys, table in tables.items():
+        impressions = look_up_hybrid(impressions, [table], keys, hot[keys], salt)
     return impressions
 
 
 @dataclass(frozen=True)
 class Lookups:
-    """Everything that features take from outside the impressions, as one table per join key.
+    """Everything that features take from outside the impressions, by join key.
 
-    Merging the smaller tables first leaves the impressions five joins rather than ten. Only the
-    prices can have several rows per key.
+    Signals with the same key are one table, which shares a shuffle of the impressions with that
+    key's ``metadata``. Only the prices can have several rows per key. With a ``profile`` of the
+    impressions, tables are joined as they are partitioned and only hot keys go another way. Without
+    one they are shuffled anew, so that adaptive execution can split any key.
     """
 
     tables: Mapping[Keys, DataFrame]
     crowded_prices: DataFrame | None
+    metadata: Mapping[Keys, DataFrame] = field(default_factory=dict)
+    profile: Profile | None = None
 
     @classmethod
     def from_tables(cls, tables: Mapping[Keys, DataFrame]) -> "Lookups":
@@ -114,35 +121,50 @@ class Lookups:
 
     @classmethod
     def of(
-        cls, shop: Shop, wanted: Sequence[str] = presets.FEATURES, few: DataFrame | None = None
+        cls,
+        shop: Shop,
+        wanted: Sequence[str] = presets.FEATURES,
+        impressions: DataFrame | None = None,
+        are_few: bool = False,
     ) -> "Lookups":
         """The lookups for the ``wanted`` features, without those of missing or empty logs.
 
-        If only a ``few`` impressions need them, no other log rows are shuffled.
+        One pass profiles the prices and any ``impressions`` that they are for. If those
+        ``are_few``, no other log rows are shuffled.
         """
         needed = [s for s in presets.SIGNALS if not set(wanted).isdisjoint(s.value_columns)]
         shop.open([*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS, *(s.log for s in needed)])
-        tables = signals_by_key(shop, available_signals(shop, needed), few)
-        for keys, table in _METADATA.items():
-            known = shop.read(table)
-            tables[keys] = known.join(tables[keys], [*keys], "full") if keys in tables else known
-        return cls.from_tables({**tables, PRICE_KEYS: daily_prices(shop)})
+        prices, join_keys = daily_prices(shop), {*_METADATA, *(s.keys for s in needed)}
+        scans = [] if impressions is None else [_scan(impressions, sorted(join_keys))]
+        steps = [
+            lambda: profile_inputs(Scan(prices, [PRICE_KEYS]), *scans),
+            lambda: signals_by_key(
+                shop, available_signals(shop, needed), impressions if are_few else None
+            ),
+        ]
+        profile, signals = concurrently(shop.spark, steps)
+        crowded = crowded_keys(prices, PRICE_KEYS) if profile.hot[PRICE_KEYS] else None
+        metadata = {keys: shop.read(table) for keys, table in _METADATA.items()}
+        return cls({**signals, PRICE_KEYS: prices}, crowded, metadata, profile if scans else None)
 
     def add_to(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Join the table with these keys, if there is one."""
-        if keys == PRICE_KEYS:
-            return look_up_salted(rows, self.tables[keys], keys, self.crowded_prices)
-        return look_up(rows, self.tables.get(keys), keys)
-
-    def with_pairs_of(self, impressions: DataFrame) -> "Lookups":
-        """Without the user-product pairs that no impression has, however many those are.
-
-        Both sides are one row per pair and partitioned alike, so only the pairs are shuffled.
-        """
-        if PAIR not in self.tables:
-            return self
-        needed = self.tables[PAIR].join(distinct_pairs(impressions), list(PAIR), "left_semi")
-        return Lookups({**self.tables, PAIR: needed}, self.crowded_prices)
+        """Join the tables with these keys, if there are any."""
+        tables = [source[keys] for source in (self.tables, self.metadata) if keys in source]
+        is_salted = keys == PRICE_KEYS and self.crowded_prices is not None
+        if self.profile and not is_salted:
+            # The prices come straight from a shuffle, so adaptive execution splits their join.
+            hot = () if keys == PRICE_KEYS else self.profile.hot.get(keys, ())
+            return look_up_hybrid(rows, tables, keys, hot, _salt(rows))
+        for table in tables:
+            rows = look_up_salted(rows, table, keys, self.crowded_prices if is_salted else None)
+        return rows
+
+    def merged(self) -> dict[Keys, DataFrame]:
+        """A single table for each key, to be stored."""
+        merged = dict(self.tables)
+        for keys, known in self.metadata.items():
+            merged[keys] = known.join(merged[keys], [*keys], "full") if keys in merged else known
+        return merged
 
     def narrowed_to(self, impressions: DataFrame) -> "Lookups":
         """Only the keys that a few ``impressions`` need.
@@ -153,7 +175,7 @@ class Lookups:
         dated = impressions.withColumn(DAY, F.to_date(HOUR))
         tables = {
             keys: table.join(dated.select(*keys).distinct(), [*keys], "left_semi")
-            for keys, table in self.tables.items()
+            for keys, table in self.merged().items()
         }
         return Lookups(tables, self.crowded_prices)
 
@@ -171,18 +193,17 @@ def raw_features(
     which should come straight from files.
     """
     per_session = {LAST_SEEN: F.max(HOUR)} | zscores.moments(presets.SESSION_ZSCORES.values())
-    probes = [
-        lambda: not literal_terms and needs_python(impressions, TERM),
-        lambda: _of_long_sessions(impressions, lookups, per_session),
-    ]
-    with_python, of_long_sessions = concurrently(impressions.sparkSession, probes)
+    profile = lookups.profile or profile_inputs(_scan(impressions))
+    of_long_sessions = _of_long_sessions(impressions, profile, lookups, per_session)
+    if with_python := profile.has_odd_rows and not literal_terms:
+        ship_package(impressions.sparkSession)
 
     # The long tag texts are used up right after their join, so that no shuffle carries them.
     rows = lookups.add_to(lookups.add_to(over_all_cores(impressions), PRODUCT, TERM), PRODUCT)
     matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms, with_python)
     rows = lookups.add_to(lookups.add_to(rows.withColumns(matches), USER), *PAIR)
     rows = lookups.add_to(rows.withColumns(features.time_features(F.col(HOUR))), *PRICE_KEYS)
-    salt = F.xxhash64(*PAIR, TERM, HOUR, *presets.SESSION_ZSCORES.values())
+    salt = F.xxhash64(_salt(impressions), "update_date", *presets.SESSION_ZSCORES.values())
     rows = zscores.with_group_aggregates(rows, _SESSION_KEYS, per_session, of_long_sessions, salt)
     rows = rows.withColumns(
         features.product_features(F.col(DAY))
@@ -194,25 +215,34 @@ def raw_features(
     return rows.select(*_SESSION_KEYS, PRODUCT, TERM, LAST_SEEN, *present)
 
 
+def _scan(impressions: DataFrame, join_keys: Sequence[Keys] = ()) -> Scan:
+    """What a feature plan must know: long sessions, hot join keys and terms that need Python."""
+    return Scan(impressions, [_SESSION_KEYS, *join_keys], needs_automaton(F.col(TERM)))
+
+
+def _salt(impressions: DataFrame) -> Column:
+    """A repeatable number for spreading rows. It takes a row id to spread exact copies too."""
+    has_ids = ROW_ID in impressions.columns
+    return F.col(ROW_ID) if has_ids else F.xxhash64(SESSION, *PAIR, TERM, HOUR)
+
+
 def _of_long_sessions(
-    impressions: DataFrame, lookups: Lookups, aggregates: Mapping[str, Column]
+    impressions: DataFrame, profile: Profile, lookups: Lookups, aggregates: Mapping[str, Column]
 ) -> DataFrame | None:
     """The aggregates of the sessions that, with their prices, have too many rows for one task."""
-    limit = long_group_rows(impressions.sparkSession)
-    dated = impressions.withColumn(DAY, F.to_date(HOUR))
-    prices = F.lit(None) if lookups.crowded_prices is None else F.col(PARTS) * limit
-    long_sessions = (
-        look_up(dated, lookups.crowded_prices, PRICE_KEYS)
-        .groupBy(*_SESSION_KEYS)
-        .agg(F.sum(F.coalesce(prices, F.lit(1))).alias("rows"))
-        .where(F.col("rows") > limit)
-    )
-    if long_sessions.isEmpty():
+    if not profile.hot[_SESSION_KEYS] and lookups.crowded_prices is None:
         return None
-    own = look_up(dated, materialize(long_sessions, "long-sessions"), _SESSION_KEYS, "left_semi")
+    dated = impressions.withColumn(DAY, F.to_date(HOUR))
+    own = dated.where(key_hash(_SESSION_KEYS).isin(*profile.hot[_SESSION_KEYS]))
+    if lookups.crowded_prices is not None:
+        multiplied = look_up(dated, lookups.crowded_prices, PRICE_KEYS, "left_semi")
+        sessions = own.union(multiplied).select(*_SESSION_KEYS).distinct()
+        own = look_up(dated, materialize(sessions, "long-sessions"), _SESSION_KEYS, "left_semi")
     prices = Lookups({PRICE_KEYS: lookups.tables[PRICE_KEYS]}, lookups.crowded_prices)
     priced = prices.narrowed_to(own).add_to(own, *PRICE_KEYS)
-    return materialize(zscores.group_aggregates(priced, _SESSION_KEYS, aggregates), "moments")
+    moments = materialize(zscores.group_aggregates(priced, _SESSION_KEYS, aggregates), "moments")
+    # A profile lists a bounded number of sessions, but crowded prices can lengthen any number.
+    return F.broadcast(moments) if lookups.crowded_prices is None else moments
 
 
 def shop_features(
@@ -222,10 +252,9 @@ def shop_features(
     literal_terms: bool = False,
 ) -> DataFrame:
     """``raw_features`` of the shop's own impressions."""
-    impressions = shop.impressions(sides)
+    impressions = shop.impressions(sides, with_row_id=True)
     are_few = TRAIN not in sides and impressions.count() <= FEW_IMPRESSIONS
-    lookups = Lookups.of(shop, wanted, impressions if are_few else None)
-    lookups = lookups if are_few else lookups.with_pairs_of(impressions)
+    lookups = Lookups.of(shop, wanted, impressions, are_few)
     return raw_features(impressions, lookups, wanted, literal_terms)
 
 

@@ -55,7 +55,7 @@ def impression_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def impression_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every impression with the totals, rates and flags of all nine behaviour signals."""
     shop = Shop(spark, data_dir)
-    rows = with_signals(over_all_cores(shop.impressions()), shop, presets.SIGNALS)
+    rows = with_signals(shop.impressions(with_row_id=True), shop, presets.SIGNALS)
     values = [name for signal in presets.SIGNALS for name in signal.value_columns]
     return rows.select(*_IDS_WITH_USER, TERM, *values)
 

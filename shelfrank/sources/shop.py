@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.columns import DAY, HOUR, SIDE, SIDES, TEST, TRAIN
+from shelfrank.columns import DAY, HOUR, ROW_ID, SIDE, SIDES, TEST, TRAIN
+from shelfrank.functions.hashing import stored_row_id
 from shelfrank.operators.joins import stack
 from shelfrank.session import concurrently, small_table
 from shelfrank.sources import files, schemas
@@ -75,10 +76,24 @@ class Shop:
         concurrently(self.spark, [partial(self._probe, log) for log in unknown])
         return [log for log in logs if self._has_rows[self.layout.source_of(log).name]]
 
-    def impressions(self, sides: Sequence[str] = SIDES) -> DataFrame:
+    def impressions(self, sides: Sequence[str] = SIDES, with_row_id: bool = False) -> DataFrame:
         """The session tables stacked, with a ``side`` column. Test rows have null labels."""
         self.open(SESSION_TABLES[side] for side in sides)
-        return stack(self.read(SESSION_TABLES[s]).withColumn(SIDE, F.lit(s)) for s in sides)
+
+        def marked(side: str) -> DataFrame:
+            rows = self.read(SESSION_TABLES[side])
+            row_id = {ROW_ID: stored_row_id(rows)} if with_row_id else {}
+            return rows.withColumns({SIDE: F.lit(side), **row_id})
+
+        return stack(map(marked, sides))
+
+    def version_of(self, tables: Sequence[Table]) -> str:
+        """A name that changes whenever a file of these required tables does. No file is read."""
+        self.open(tables)
+        paths = list(map(self.path, tables))
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(listing.agg(digest).first()[0])
 
     def has_times(self, table: Table) -> bool:
         """Whether a session table came with its time column."""

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank import presets
+from shelfrank.operators.hybrid_join import look_up_hybrid
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.ordering import LONG_GROUP_SETTING
+from shelfrank.operators.profiling import Scan, profile_inputs
 from shelfrank.operators.salting import crowded_keys, look_up_salted
 from shelfrank.operators.signals import roll_up_together
 from shelfrank.plans import pair_log, signals
@@ -58,6 +60,21 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, configure, nar
     assert "skew=true" in executed_plan(lookups.add_to(facts, "key"))
 
 
+def test_a_hybrid_join_spreads_hot_and_null_keys_evenly(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure(LONG_GROUP_SETTING, 2_000)
+    facts = spark.range(30_000).selectExpr("id", "array(7, NULL, id)[int(id % 3)] AS key")
+    totals = facts.where("id % 5 > 0").groupBy("key").count()
+    profile = profile_inputs(Scan(facts, [("key",)], F.col("id") == 12_345))
+    assert len(profile.hot["key",]) == 2 and profile.has_odd_rows
+    joined = look_up_hybrid(facts, [totals], ["key"], profile.hot["key",], F.col("id"))
+    rows = rows_of(joined.select("id", "key", "count", F.spark_partition_id()))
+    assert max(Counter(row[-1] for row in rows).values()) < 1.2 * 30_000 / 8
+    expected = facts.join(totals, "key", "left").select("id", "key", "count")
+    assert [row[:-1] for row in rows] == rows_of(expected)
+
+
 def test_salting_a_crowded_lookup_changes_no_row(spark, configure):
     configure(LONG_GROUP_SETTING, 2)
     rows = small_table(spark, zip(["hot", "hot", "mild", "unknown", None]), "key string")

@@ -1,12 +1,13 @@
 """The shape of the physical plans that decide the cost on large tables."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
 from shelfrank.operators.ordering import LONG_GROUP_SETTING
 from shelfrank.plans import evaluation, pair_log, scoring, signals
-from shelfrank.plans.feature_set import shop_features
+from shelfrank.plans.feature_set import Lookups, raw_features, shop_features
 from shelfrank.sources.shop import Shop
 from tests.support import assert_same_table, executed_plan
 
@@ -40,11 +41,30 @@ def test_features_need_no_python_product_or_forced_broadcast(spark, odd_shop):
         assert unused not in plan
 
 
-def test_features_join_the_prices_once_and_only_the_pairs_of_sessions(spark, odd_shop):
+def test_features_read_every_table_once_and_shuffle_no_aggregate_again(spark, odd_shop):
     plan = executed_plan(shop_features(Shop(spark, odd_shop)))
-    assert plan.count("content_price_reviews.parquet") == 1
-    assert re.search(r"Join \[user_id_hashed#\d+, content_id_hashed#\d+\].*LeftSemi", plan)
-    assert plan.count("Exchange") <= 19
+    assert plan.count("content_price_reviews.parquet") == plan.count("train_sessions.parquet") == 1
+    assert plan.count("Exchange") <= 14
+    steps = re.findall(r"Exchange|Join|Scan|\[partial_sum|\[sum", plan)
+    assert steps.count("[sum") == 4 and ("Exchange", "[sum") not in pairwise(steps)
+
+
+def test_hot_keys_change_no_feature_and_add_no_shuffle_or_scan(spark, odd_shop, configure):
+    expected = shop_features(Shop(spark, odd_shop)).toArrow()
+    configure(LONG_GROUP_SETTING, 20)
+    features = shop_features(Shop(spark, odd_shop))
+    plan = executed_plan(features)
+    assert plan.count("- Exchange") <= 14 and plan.count("hashpartitioning(_route") >= 3
+    assert plan.count("user_sitewide_log.parquet") == plan.count("train_sessions.parquet") == 1
+    assert_same_table(features, expected)
+
+
+def test_one_pass_profiles_the_impressions_for_the_feature_plan(spark, odd_shop):
+    shop, reads = Shop(spark, odd_shop), spark.sparkContext.accumulator(0)
+    rows = shop.impressions()
+    counted = rows.mapInArrow(lambda some: (reads.add(len(b)) or b for b in some), rows.schema)
+    raw_features(counted, Lookups.of(shop, impressions=counted))
+    assert reads.value == rows.count()
 
 
 def test_a_long_session_is_spread_over_the_tasks_of_the_window(spark, odd_shop, configure):
