@@ -21,9 +21,9 @@ class Output:
         """Where the result called ``name`` lies."""
         return f"{self.folder}/{name}"
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as Parquet and return what was written."""
-        rows.write.mode("overwrite").parquet(self._replaceable(name))
+    def write_table(self, name: str, rows: DataFrame, **options: str | int) -> DataFrame:
+        """Store ``rows`` as Parquet, with any writer ``options``, and return what was written."""
+        rows.write.mode("overwrite").options(**options).parquet(self._replaceable(name))
         logger.info("Wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 

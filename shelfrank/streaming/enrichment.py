@@ -1,8 +1,5 @@
 """Adding catalogue, price and user data to impressions as they arrive."""
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +7,15 @@ from shelfrank.columns import DAY, HOUR, PRODUCT, USER
 from shelfrank.functions import features
 from shelfrank.plans.feature_set import PRICE_KEYS, Lookups
 from shelfrank.session import small_table
-from shelfrank.sources import files
+from shelfrank.sources import files, schemas
 from shelfrank.sources.schemas import TEST_SESSIONS
 from shelfrank.sources.scratch import short_lived
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run
+from shelfrank.streaming.static_tables import StaticTables
+
+_SOURCES = (schemas.CONTENT_METADATA, schemas.CONTENT_PRICE_REVIEWS, schemas.USER_METADATA)
 
 ADDED_COLUMNS = (
     "leaf_category_name",
@@ -39,31 +39,26 @@ def stream_enrich_impressions(
     """Append each arriving impression to a table, with its product, same-day prices and user.
 
     The table is partitioned by ``batch``, so a batch that is repeated after a stop replaces itself.
+    The shop's tables are stored by key, anew only if they have changed since the last run, and a
+    batch reads just the files of its own keys.
     """
-    lookups = Lookups.of(Shop(spark, data_dir), wanted=())
+    shop = Shop(spark, data_dir)
+    version = shop.version_of(_SOURCES)
+    static = StaticTables(spark, output_dir, version, lambda: Lookups.of(shop, wanted=()).merged())
     table = Output(spark, f"{output_dir}/enriched_impressions")
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with short_lived():
-            table.write_table(f"batch={batch_id}", enrich(batch, for_batch(lookups, batch)))
+            table.write_table(f"batch={batch_id}", enrich(batch, static.lookups_for(batch)))
 
     impressions = read_arrivals(spark, arrivals_dir, TEST_SESSIONS, files_per_batch)
     run(impressions.writeStream.foreachBatch(append), output_dir, every)
-    nothing = enrich(small_table(spark, [], TEST_SESSIONS.ddl), Lookups(lookups.tables, None))
+    nothing = enrich(small_table(spark, [], TEST_SESSIONS.ddl), Lookups(static.whole(), None))
     if not files.exists(spark, table.folder):
         return nothing
     return spark.read.schema(nothing.schema).parquet(table.folder).drop("batch")
 
 
-def for_batch(lookups: Lookups, batch: DataFrame) -> Lookups:
-    """Only the keys of a batch, so that no static table is shuffled, and its days' price rows."""
-    first, last = batch.agg(F.min(F.to_date(HOUR)), F.max(F.to_date(HOUR))).first()
-    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last and last + timedelta(1)))
-    updated = F.col("update_date")
-    prices = lookups.tables[PRICE_KEYS].where((updated >= start) & (updated < end))
-    return replace(lookups, tables={**lookups.tables, PRICE_KEYS: prices}).narrowed_to(batch)
-
-
 def enrich(impressions: DataFrame, lookups: Lookups) -> DataFrame:
     """The impressions with the ``ADDED_COLUMNS``, once per same-day price."""
     rows = lookups.add_to(impressions.withColumn(DAY, F.to_date(HOUR)), PRODUCT)

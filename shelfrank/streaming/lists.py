@@ -3,12 +3,12 @@
 A session's z-scores depend on all its rows, so one late row can reorder the earlier ones. Arrived
 impressions are therefore appended to a history. A second stream follows that history and remembers,
 in Spark's state store, which files hold rows of each session. A batch thus reads only the files of
-the sessions that it touches, however long the history has become.
+the sessions that it touches, however long the history has become, and of the static tables only
+the files of those sessions' keys.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +23,13 @@ from shelfrank.plans.feature_set import Lookups, raw_features
 from shelfrank.plans.recipe import FILL_VALUES, Recipe, matches_literally
 from shelfrank.plans.scoring import RANKED_LISTS, blended, saved_rankers, saved_recipe
 from shelfrank.ranking.model import Ranker
-from shelfrank.session import concurrently
-from shelfrank.sources import files
 from shelfrank.sources.keyed_table import KeyedTable, newest_wins
 from shelfrank.sources.schemas import TEST_SESSIONS
 from shelfrank.sources.scratch import materialize, short_lived
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, batch_name, read_arrivals, run_chain
-
-_LOOKUPS = "lookups"
-_KEY_SEPARATOR = "-"
+from shelfrank.streaming.static_tables import StaticTables
 
 
 @dataclass(frozen=True)
@@ -41,12 +37,12 @@ class _ListMaker:
     """Everything that ranking needs beside the impressions themselves."""
 
     rankers: Sequence[Ranker]
-    lookups: Lookups
+    static: StaticTables
     recipe: Recipe
 
     def lists_of(self, impressions: DataFrame) -> DataFrame:
         """The lists of whole sessions, whose rows are stored and so of a known size."""
-        lookups = self.lookups.narrowed_to(impressions)
+        lookups = self.static.lookups_for(impressions)
         marked = impressions.withColumn(SIDE, F.lit(TEST))
         raw = raw_features(marked, lookups, literal_terms=self.recipe.literal_terms)
         rows = self.recipe.imputer.transform(materialize(raw, "features"))
@@ -107,22 +103,14 @@ def stored_lists(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/{RANKED_LISTS}", schema, newest_wins([SESSION]))
 
 
-def _static_inputs(shop: Shop, output_dir: str, literal_terms: bool) -> tuple[Lookups, Recipe]:
-    """The stored lookups and fill values. The latter are written last and so mark both as whole."""
+def _static_inputs(shop: Shop, output_dir: str, literal_terms: bool) -> tuple[StaticTables, Recipe]:
+    """The lookups and fill values that the first run stored, so that all lists are made alike."""
     spark, output = shop.spark, Output(shop.spark, output_dir)
+    static = StaticTables(spark, output_dir, "first run", lambda: Lookups.of(shop).merged())
     if recipe := Recipe.find(spark, output.folder):
-        names = files.list_names(spark, output.path(_LOOKUPS))
-        reads = [partial(spark.read.parquet, output.path(f"{_LOOKUPS}/{name}")) for name in names]
-        keys = [tuple(name.split(_KEY_SEPARATOR)) for name in names]
-        lookups = Lookups.from_tables(dict(zip(keys, concurrently(spark, reads))))
-        return lookups, recipe
-
-    tables = Lookups.of(shop).tables
-    writes = [
-        partial(output.write_table, f"{_LOOKUPS}/{_KEY_SEPARATOR.join(keys)}", table)
-        for keys, table in tables.items()
-    ]
-    lookups = Lookups.from_tables(dict(zip(tables, concurrently(spark, writes))))
+        return static, recipe
+
+    lookups = Lookups.from_tables(static.whole())
     train = raw_features(shop.impressions([TRAIN]), lookups)
     features = [name for name in presets.FEATURES if name in train.columns]
     with_medians = [name for name in features if name in presets.MEDIAN_FILLED]
@@ -130,7 +118,7 @@ def _static_inputs(shop: Shop, output_dir: str, literal_terms: bool) -> tuple[Lo
         stored = materialize(train.select(*with_medians), "features")
         recipe = Recipe(Imputer.fit(stored, features, with_medians), literal_terms)
     output.write_table(FILL_VALUES, recipe.table(spark))
-    return lookups, recipe
+    return static, recipe
 
 
 JOBS = (stream_ranked_lists,)

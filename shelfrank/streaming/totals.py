@@ -14,10 +14,10 @@ from shelfrank.operators.sampling import distinct_pairs
 from shelfrank.operators.signals import Signal
 from shelfrank.session import small_table
 from shelfrank.sources.keyed_table import KeyedTable, newest_wins
-from shelfrank.sources.schemas import TRAIN_SESSIONS
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.schemas import TEST_SESSIONS, TRAIN_SESSIONS
 from shelfrank.sources.shop import Shop
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run, upsert_batches
+from shelfrank.streaming.static_tables import StaticTables
 
 
 def stream_content_search_signals(
@@ -75,15 +75,19 @@ def stream_session_pair_signals(
     """Keep search totals up to date for just the user-product pairs of the shop's sessions.
 
     A batch is summed before it meets the pairs, so a crawler's pair reaches the join as one row.
+    The pairs are stored by user, anew only if the sessions have changed since the last run, and a
+    batch reads just the files of its own.
     """
-    signal = presets.USER_CONTENT_SEARCH
-    pairs = materialize(distinct_pairs(Shop(spark, data_dir).impressions()), "session-pairs")
+    signal, shop = presets.USER_CONTENT_SEARCH, Shop(spark, data_dir)
+    version = shop.version_of([TRAIN_SESSIONS, TEST_SESSIONS])
+    pairs = {PAIR: distinct_pairs(shop.impressions())}
+    static = StaticTables(spark, output_dir, version, lambda: pairs)
     log = read_arrivals(spark, arrivals_dir, signal.log, files_per_batch)
     table = stored_signal(spark, output_dir, signal)
 
     def changes(batch: DataFrame) -> DataFrame:
         # Unlike a semi join, an inner one lets Spark broadcast the batch when that is small.
-        return signal.roll_up(batch).join(pairs, list(PAIR))
+        return signal.roll_up(batch).join(static.parts_for(batch)[PAIR], list(PAIR))
 
     run(upsert_batches(log, table, changes), output_dir, every)
     return table.read()

@@ -14,11 +14,14 @@ from pyspark.errors import StreamingQueryException
 from shelfrank.plans import scoring_sql, sessions_sql, signals_sql
 from shelfrank.plans.feature_set import Lookups
 from shelfrank.session import small_table
+from shelfrank.sources import key_layout
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.schemas import TEST_SESSIONS
 from shelfrank.sources.shop import Shop
 from shelfrank.streaming import enrichment, enrichment_sql, lists, totals
-from tests.support import assert_same_table, executed_plan, sql_result
+from shelfrank.streaming.static_tables import StaticTables
+from tests.made_up_shop import write_made_up_shop
+from tests.support import assert_same_table, executed_plan, rows_of, sample_folder, sql_result
 
 FILES = 3
 
@@ -113,17 +116,58 @@ def test_enriched_rows_are_appended_once_even_if_a_commit_is_lost(spark, odd_sho
     assert_same_table(run(), sql_result(odd_shop, enrichment_sql.ENRICHED_IMPRESSIONS))
 
 
-def test_a_batch_of_impressions_has_no_static_table_shuffled(spark, odd_shop, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", 600)
-    configure("spark.sql.maxMetadataStringLength", 1_000)
-    shop = Shop(spark, odd_shop)
+def bytes_of(table):
+    return sum(os.path.getsize(name.removeprefix("file:")) for name in table.inputFiles())
+
+
+def test_a_small_batch_reads_few_static_bytes_and_shuffles_none(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(key_layout, "ROWS_PER_FILE", 100)
+    shop = Shop(spark, sample_folder("sf0.01"))
+    lookups = Lookups.of(shop, wanted=())
+    static = StaticTables(spark, tmp_path, "1", lookups.merged)
     batch = small_table(spark, shop.read(TEST_SESSIONS).dropna().take(2), TEST_SESSIONS.ddl)
-    lookups = enrichment.for_batch(Lookups.of(shop, wanted=()), batch)
-    steps = executed_plan(enrichment.enrich(batch, lookups)).splitlines()
+    expected = enrichment.enrich(batch, lookups).toArrow()
+
+    configure("spark.sql.autoBroadcastJoinThreshold", 600)
+    enriched = enrichment.enrich(batch, static.lookups_for(batch))
+    assert bytes_of(enriched) < sum(map(bytes_of, static.whole().values())) / 10
+    steps = executed_plan(enriched).splitlines()
     scans = [at for at, step in enumerate(steps) if "FileScan" in step]
-    assert len(scans) == 3 and any("LessThan(update_date" in steps[at] for at in scans)
+    assert len(scans) == 3
     for at in scans:
         assert "LeftSemi" in next(step for step in steps[at::-1] if re.search("Join|Exch", step))
+    assert_same_table(enriched, expected)
+
+
+def test_a_hot_first_key_fills_many_files_of_which_a_pair_needs_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_layout, "ROWS_PER_FILE", 100)
+    keys = "user", "item"
+    pairs = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id % 200) AS user", "id AS item")
+    static = StaticTables(spark, tmp_path, "1", lambda: {keys: pairs})
+    part = rows_of(static.parts_for(pairs.where("item = 900"))[keys])
+    assert (0, 900) in part and len(part) <= 100
+    assert static.parts_for(pairs.limit(0))[keys].count() == 0
+    assert static.parts_for(pairs)[keys].count() == 3_000
+    monkeypatch.setattr(key_layout, "MAX_SOUGHT_KEYS", 1)
+    assert static.parts_for(pairs.where("item < 2"))[keys].count() == 3_000
+
+
+def test_static_tables_are_stored_anew_only_after_their_source_has_changed(spark, tmp_path):
+    folder, computed = write_made_up_shop(tmp_path / "shop"), []
+
+    def stored_rows():
+        shop = Shop(spark, folder)
+        tables = {("session_id",): shop.read(TEST_SESSIONS)}
+        version = shop.version_of([TEST_SESSIONS])
+        static = StaticTables(spark, tmp_path, version, lambda: computed.append(version) or tables)
+        return static.whole()["session_id",].count()
+
+    assert stored_rows() == stored_rows() > 5 and len(computed) == 1
+    path = f"{folder}/test_sessions.parquet"
+    pq.write_table(pq.read_table(path)[:5], path)
+    assert stored_rows() == 5
 
 
 def test_a_batch_reads_only_the_history_of_its_own_sessions(spark, odd_shop, tmp_path, monkeypatch):
