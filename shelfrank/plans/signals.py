@@ -122,11 +122,8 @@ def build_point_in_time_signals(
     table also has the labels. Returns both tables, marked by ``side``.
     """
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
-    wanted = presets.LOG_FEATURES
-    signals = [s for s in presets.SIGNALS if not set(wanted).isdisjoint(s.value_columns)]
-    shop.open(signal.log for signal in signals)
-    rows = with_signals_as_of(shop.impressions(), signals, [shop.read(s.log) for s in signals])
-    columns = [SESSION, USER, PRODUCT, TERM, HOUR, *wanted]
+    rows = with_past_signals(shop.impressions(), shop)
+    columns = [SESSION, USER, PRODUCT, TERM, HOUR, *presets.LOG_FEATURES]
     both = materialize(rows.select(SIDE, *columns, *LABELS), "point-in-time", [SIDE])
 
     def write(side: str) -> DataFrame:
@@ -137,6 +134,14 @@ def build_point_in_time_signals(
     return stack(concurrently(spark, [partial(write, side) for side in SIDES]))
 
 
+def with_past_signals(impressions: DataFrame, shop: Shop) -> DataFrame:
+    """Add the model's behaviour features as they stood before each impression."""
+    wanted = set(presets.LOG_FEATURES)
+    signals = [signal for signal in presets.SIGNALS if not wanted.isdisjoint(signal.value_columns)]
+    shop.open(signal.log for signal in signals)
+    return with_signals_as_of(impressions, signals, [shop.read(s.log) for s in signals])
+
+
 def signal_table(shop: Shop, signal: Signal) -> DataFrame:
     """One signal from the shop's log."""
     table = signal.roll_up(shop.read(signal.log))

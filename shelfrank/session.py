@@ -62,9 +62,11 @@ def is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_once: int | None = None
+) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         in_session = inheritable_thread_target(spark)
         futures = [pool.submit(copy_context().run, in_session(task)) for task in tasks]
         return [future.result() for future in futures]
