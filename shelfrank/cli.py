@@ -9,8 +9,10 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.plans import (
+    backtest,
     end_to_end,
     evaluation,
+    explanation,
     features,
     impressions,
     inputs,
@@ -19,6 +21,7 @@ from shelfrank.plans import (
     screening,
     sessions,
     signals,
+    terms,
     training,
 )
 from shelfrank.session import build_session
@@ -33,11 +36,14 @@ _JOB_MODULES = (
     pair_log,
     sessions,
     impressions,
+    terms,
     features,
     screening,
     training,
     scoring,
     evaluation,
+    explanation,
+    backtest,
     totals,
     enrichment,
     lists,
