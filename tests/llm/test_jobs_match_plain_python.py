@@ -27,7 +27,7 @@ def folder(request, odd_corpus):
 
 
 def contents(folder, table="documents", columns=("doc_id", "text")):
-    ids, texts = pq.read_table(f"{folder}/{table}.parquet", columns=columns).to_pydict().values()
+    ids, texts = pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()
     return sorted(zip(ids, [(text or "").encode() for text in texts]))
 
 
