@@ -178,16 +178,17 @@ class _Linker:
         """A task's links as a spanning forest on the sets' nodes, and how many each set found."""
         sets = sets.sort_by([("is_host", "descending"), ("n_shingles", "ascending")])
         nodes, copies, is_host = (sets[name].to_numpy() for name in ("node", "copies", "is_host"))
-        n_hosts = int(is_host.sum())
-        partners_of, forest = self.search(sets, n_hosts), UnionFind(len(sets))
-        hosts = range(n_hosts) if self.count_links else _unsettled(sets[:n_hosts], forest)
-        n_links = np.zeros(len(sets), np.int64)
-        for query in chain(range(n_hosts, len(sets)), hosts if among_hosts else ()):
-            partners = partners_of(query)
-            if len(partners := partners[partners != query]):
-                n_links[query] += copies[partners].sum()
-                n_links[partners] += 0 if is_host[query] else copies[query]
-                forest.unite(np.append(partners, query))
+        n_links, forest = np.zeros(len(sets), np.int64), UnionFind(len(sets))
+        # Envoys may come to a part of their crowd that happened to get no set.
+        if n_hosts := int(is_host.sum()):
+            partners_of = self.search(sets, n_hosts)
+            hosts = range(n_hosts) if self.count_links else _unsettled(sets[:n_hosts], forest)
+            for query in chain(range(n_hosts, len(sets)), hosts if among_hosts else ()):
+                partners = partners_of(query)
+                if len(partners := partners[partners != query]):
+                    n_links[query] += copies[partners].sum()
+                    n_links[partners] += 0 if is_host[query] else copies[query]
+                    forest.unite(np.append(partners, query))
 
         roots, smallest = forest.roots(np.arange(len(sets))), nodes.copy()
         np.minimum.at(smallest, roots, nodes)
@@ -201,7 +202,7 @@ class _Linker:
         return materialize(links, "links")
 
     def _overfull(self, rows: DataFrame, key: str, *more: Column) -> DataFrame:
-        parts = F.ceil(F.sum("n_shingles") / self.capacity).alias("parts")
+        parts = F.least(F.ceil(F.sum("n_shingles") / self.capacity), F.count("*")).alias("parts")
         return materialize(rows.groupBy(key).agg(parts, *more).where("parts > 1"), "overfull")
 
 

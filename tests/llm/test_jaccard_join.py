@@ -95,6 +95,12 @@ def test_near_copies_travel_once_and_few_of_them_search(spark, monkeypatch, oper
     assert sent.value < 2 * 4_500 and searched.value < 4_500
 
 
+def test_near_copies_that_are_each_larger_than_an_index_link(spark):
+    texts = [edited(prose(n // 2, 300), n, 1) for n in range(20)]
+    classes = near_duplicates(documents(spark, enumerate(texts)), index_shingles=50)
+    assert [row[2] for row in rows_of(classes)] == [n // 2 * 2 for n in range(20)]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
