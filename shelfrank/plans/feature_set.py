@@ -41,7 +41,7 @@ from shelfrank.session import concurrently, over_all_cores
 from shelfrank.shipping import ship_package
 from shelfrank.sources import schemas
 from shelfrank.sources.scratch import materialize
-from shelfrank.sources.shop import Shop
+from shelfrank.sources.shop import SESSION_TABLES, Shop
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ FEW_IMPRESSIONS = 500_000
 _SESSION_KEYS = (SIDE, SESSION)
 
 _METADATA = {(PRODUCT,): schemas.CONTENT_METADATA, (USER,): schemas.USER_METADATA}
+REQUIRED_LOOKUPS = (*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS)
 
 
 def daily_prices(shop: Shop) -> DataFrame:
@@ -133,7 +134,7 @@ class Lookups:
         ``are_few``, no other log rows are shuffled.
         """
         needed = [s for s in presets.SIGNALS if not set(wanted).isdisjoint(s.value_columns)]
-        shop.open([*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS, *(s.log for s in needed)])
+        shop.open(REQUIRED_LOOKUPS)
         prices, join_keys = daily_prices(shop), {*_METADATA, *(s.keys for s in needed)}
         scans = [] if impressions is None else [_scan(impressions, sorted(join_keys))]
         steps = [
@@ -198,8 +199,9 @@ def raw_features(
     if with_python := profile.has_odd_rows and not literal_terms:
         ship_package(impressions.sparkSession)
 
+    rows = over_all_cores(impressions, SESSION, PRODUCT)
     # The long tag texts are used up right after their join, so that no shuffle carries them.
-    rows = lookups.add_to(lookups.add_to(over_all_cores(impressions), PRODUCT, TERM), PRODUCT)
+    rows = lookups.add_to(lookups.add_to(rows, PRODUCT, TERM), PRODUCT)
     matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms, with_python)
     rows = lookups.add_to(lookups.add_to(rows.withColumns(matches), USER), *PAIR)
     rows = lookups.add_to(rows.withColumns(features.time_features(F.col(HOUR))), *PRICE_KEYS)
@@ -252,6 +254,7 @@ def shop_features(
     literal_terms: bool = False,
 ) -> DataFrame:
     """``raw_features`` of the shop's own impressions."""
+    shop.open([*map(SESSION_TABLES.get, sides), *REQUIRED_LOOKUPS])
     impressions = shop.impressions(sides, with_row_id=True)
     are_few = TRAIN not in sides and impressions.count() <= FEW_IMPRESSIONS
     lookups = Lookups.of(shop, wanted, impressions, are_few)

@@ -13,7 +13,7 @@ from shelfrank.functions.text import needs_python, term_match_features
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.zscores import with_zscores
 from shelfrank.plans.feature_set import with_daily_prices, with_signals
-from shelfrank.session import over_all_cores
+from shelfrank.session import concurrently, over_all_cores
 from shelfrank.sources.schemas import CONTENT_METADATA, CONTENT_PRICE_REVIEWS, USER_METADATA
 from shelfrank.sources.shop import Shop
 
@@ -79,8 +79,14 @@ def session_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _term_matches(shop: Shop, literal: bool) -> DataFrame:
-    rows = look_up(over_all_cores(shop.impressions()), shop.read(CONTENT_METADATA), [PRODUCT])
-    with_python = not literal and needs_python(shop.impressions(), TERM)
+    impressions = shop.impressions()
+
+    def with_tags() -> DataFrame:
+        spread = over_all_cores(impressions, SESSION, PRODUCT)
+        return look_up(spread, shop.read(CONTENT_METADATA), [PRODUCT])
+
+    steps = [with_tags, lambda: not literal and needs_python(impressions, TERM)]
+    rows, with_python = concurrently(shop.spark, steps)
     matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal, with_python)
     return rows.withColumns(matches).select(*_IDS, TERM, *matches)
 

@@ -32,7 +32,7 @@ def audit_terms_against_catalogue(spark: SparkSession, data_dir: str) -> DataFra
     totals = F.sum("count").alias("impressions"), F.zeroifnull(F.sum("matches")).alias("shown")
     terms = materialize(shown.agg(*totals), "terms")
 
-    counts = count_matching_texts(terms, over_all_cores(catalogue))
+    counts = count_matching_texts(terms, over_all_cores(catalogue, PRODUCT))
     # On any text at all, a flag is null exactly if its pattern is malformed.
     as_words, anywhere = term_match_features(term, F.lit(""), with_python=with_python).values()
     matching = F.when(anywhere.isNotNull(), F.zeroifnull("as_pattern"))

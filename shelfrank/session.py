@@ -72,10 +72,13 @@ def concurrently(
         return [future.result() for future in futures]
 
 
-def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of very few file splits, whose joins might otherwise run in as few tasks."""
+def over_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan of very few file splits, whose joins might otherwise run in as few tasks.
+
+    Spreading by ``keys`` spares those few tasks the sort that dealing rows out in turn needs.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if scan.rdd.getNumPartitions() < cores else scan
+    return scan.hint("rebalance", *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def small_table(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.columns import DAY, HOUR, PRODUCT, USER
 from shelfrank.functions import features
-from shelfrank.plans.feature_set import PRICE_KEYS, Lookups
+from shelfrank.plans.feature_set import PRICE_KEYS, REQUIRED_LOOKUPS, Lookups
 from shelfrank.session import small_table
-from shelfrank.sources import files, schemas
+from shelfrank.sources import files
 from shelfrank.sources.schemas import TEST_SESSIONS
 from shelfrank.sources.scratch import short_lived
 from shelfrank.sources.shop import Shop
@@ -15,8 +15,6 @@ from shelfrank.sources.sinks import Output
 from shelfrank.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run
 from shelfrank.streaming.static_tables import StaticTables
 
-_SOURCES = (schemas.CONTENT_METADATA, schemas.CONTENT_PRICE_REVIEWS, schemas.USER_METADATA)
-
 ADDED_COLUMNS = (
     "leaf_category_name",
     "merchant_count",
@@ -43,7 +41,7 @@ def stream_enrich_impressions(
     batch reads just the files of its own keys.
     """
     shop = Shop(spark, data_dir)
-    version = shop.version_of(_SOURCES)
+    version = shop.version_of(REQUIRED_LOOKUPS)
     static = StaticTables(spark, output_dir, version, lambda: Lookups.of(shop, wanted=()).merged())
     table = Output(spark, f"{output_dir}/enriched_impressions")
 
