@@ -10,11 +10,12 @@ import pytest
 from shelfrank import presets
 from shelfrank.columns import LABELS, OBJECTIVE_LABELS
 from shelfrank.plans import end_to_end, evaluation, features_sql, scoring, training
-from shelfrank.plans.splits import Splits
+from shelfrank.plans.splits import Splits, split_features
 from shelfrank.ranking.boosting import train_rankers
 from shelfrank.ranking.model import load_rankers
-from shelfrank.ranking.scoring import with_scores
+from shelfrank.ranking.scoring import with_objective_scores, with_scores
 from shelfrank.sources import schemas
+from shelfrank.sources.shop import Shop
 from tests import brute_force
 from tests.made_up_shop import write_made_up_shop
 from tests.support import assert_same_table, rows_of, sample_folder, sql_result
@@ -160,6 +161,40 @@ def test_a_stored_search_sets_the_parameters_of_a_later_training(spark, odd_spli
     assert len(pq.read_table(out / "fill_values")) == len(presets.FEATURES)
     training.train_ranker_ensemble(spark, odd_splits, tmp_path, specs=ENSEMBLE, tuning_path=stored)
     assert saved_in(spark, tmp_path) == saved_in(spark, out)
+    training.train_ranker_ensemble(spark, odd_splits, tmp_path, specs=ENSEMBLE)
+    for untuned, ranker in zip(saved_in(spark, tmp_path), saved_in(spark, out), strict=True):
+        assert (untuned == ranker) == (ranker.objective != "click")
+
+
+def test_rankers_from_a_stored_search_beat_the_click_through_rate(spark, sample_shop, tmp_path):
+    winner = {name: getattr(CLICK, name) for name in presets.ADOPTED_PARAMETERS} | {"leaves": 12}
+    stored = {"objective": "click", "candidate_no": 1, "is_best": True, **winner}
+    pd.DataFrame([stored]).to_parquet(tmp_path / "tuning")
+    specs = [replace(spec, leaves=15) for spec in ENSEMBLE]
+    job = training.train_ensemble_from_saved_tuning
+    fit = sql_result(sample_shop, features_sql.TRAINING_ROWS).to_pandas().query("split == 'fit'")
+    for row in job(spark, sample_shop, tmp_path / "tuning", specs=specs).collect():
+        label = OBJECTIVE_LABELS[row.objective]
+        baseline, _ = brute_force.mean_metric(brute_force.ndcg, fit, label, "content_ctr")
+        assert row.fit_ndcg > baseline
+
+
+def test_an_undated_run_is_tuned_and_beats_the_click_through_rate(spark, tmp_path):
+    shop, out = tmp_path / "shop", tmp_path / "out"
+    shop.mkdir()
+    for table in schemas.FLAT.tables:
+        rows = pq.read_table(f"{sample_folder('sf0.01')}/{table.name}.parquet")
+        undated = rows.drop_columns(["ts_hour"] if table.name.endswith("_sessions") else [])
+        pq.write_table(undated, shop / f"{table.name}.parquet")
+    grid = {"leaves": (8, 15), "learning_rate": (0.3,), "max_rounds": (4,)}
+    end_to_end.rank_sessions_end_to_end(spark, shop, out, grid=grid, specs=ENSEMBLE)
+    assert pd.read_parquet(out / "reports" / "tuning")["is_best"].sum() == 2
+
+    _, splits = split_features(Shop(spark, shop, may_lack_times=True), ["train"])
+    fit = with_objective_scores(splits.fit, saved_in(spark, out), ["click", "order"]).toPandas()
+    for label, score in ("clicked", "click_score"), ("ordered", "order_score"):
+        learned = brute_force.mean_metric(brute_force.ndcg, fit, label, score)
+        assert learned > brute_force.mean_metric(brute_force.ndcg, fit, label, "content_ctr")
 
 
 def test_sessions_without_times_are_split_at_random_and_meet_no_price(spark, tmp_path, caplog):
