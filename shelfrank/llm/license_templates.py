@@ -24,6 +24,9 @@ LICENSE_NAMES = (
     Template("agpl", "Affero General Public License", exact=True),
     Template("apache-2.0", "Apache License, Version 2.0", exact=True),
     Template("apache-2.0", "Apache License 2.0", exact=True),
+    Template("bsd-2-clause", "BSD 2-Clause", exact=True),
+    Template("bsd-3-clause", "BSD 3-Clause", exact=True),
+    Template("bsd-4-clause", "BSD 4-Clause", exact=True),
     Template("cc-by-nc", "CC BY-NC", exact=True),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", exact=True),
     Template("cc-by-nd", "CC BY-ND", exact=True),
@@ -81,4 +84,18 @@ NOTICES = (
     ),
 )
 
-STANDARD_TEMPLATES = FAMILY_PHRASES + LICENSE_NAMES + NOTICES
+# The BSD licenses share their first two conditions and differ in the words that follow them.
+BSD_VARIANTS = tuple(
+    Template(label, f"provided with the distribution. {following}", exact=True)
+    for label, following in (
+        ("bsd-2-clause", "This software is provided"),
+        ("bsd-3-clause", "Neither the"),
+        ("bsd-3-clause", "3. Neither the"),
+        ("bsd-3-clause", "The name of"),
+        ("bsd-3-clause", "3. The name of"),
+        ("bsd-4-clause", "All advertising materials"),
+        ("bsd-4-clause", "3. All advertising materials"),
+    )
+)
+
+STANDARD_TEMPLATES = FAMILY_PHRASES + LICENSE_NAMES + NOTICES + BSD_VARIANTS

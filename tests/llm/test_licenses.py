@@ -1,5 +1,7 @@
 """License scans: exact phrases, reworded notices and odd rows."""
 
+import random
+
 import pytest
 
 from shelfrank.llm.license_templates import NOTICES, Template
@@ -30,6 +32,61 @@ def test_edits_shift_the_diagonal_and_lower_the_score(spark):
     assert spans_of(spark, texts, [Template("own", " ".join(WORDS))]) == list(expected)
 
 
+def word_distance(ours, theirs):
+    row = list(range(len(theirs) + 1))
+    for at, word in enumerate(ours, 1):
+        above, row = row, [at]
+        for other, diagonal, upper in zip(theirs, above, above[1:]):
+            row.append(min(diagonal + (word != other), upper + 1, row[-1] + 1))
+    return row[-1]
+
+
+def reworded(draw, places, new_words):
+    words = list(WORDS)
+    for place in sorted(places, reverse=True):
+        new = draw.choice(new_words)
+        words[place : place + 1] = draw.choice([[], [new], [new, words[place]]])
+    return words
+
+
+def test_scattered_edits_score_as_the_plain_edit_distance(spark):
+    draw, texts, expected = random.Random(0), [], []
+    for before in range(150):
+        words = reworded(draw, draw.sample(range(3, 37, 4), draw.randint(0, 9)), ["new"])
+        texts.append(" ".join(["x"] * before + words + ["y"] * (before % 3)))
+        score = 1 - word_distance(words, WORDS) / len(WORDS)
+        expected.append([(before, before + len(words) - 1, "own", score)] * (score >= 0.84))
+    assert 0 < expected.count([]) < len(texts)
+    assert spans_of(spark, texts, [Template("own", " ".join(WORDS))], 3, 4, 0.84) == expected
+
+
+def test_no_span_scores_above_its_plain_edit_distance(spark):
+    draw = random.Random(1)
+    texts = [reworded(draw, draw.sample(range(40), n % 12), WORDS) for n in range(300)]
+    found = spans_of(spark, map(" ".join, texts), [Template("own", " ".join(WORDS))])
+    assert sum(map(len, found)) > 150
+    for words, spans in zip(texts, found):
+        for first, last, _, score in spans:
+            assert score <= 1 - word_distance(words[first : last + 1], WORDS) / len(WORDS)
+
+
+def test_bsd_licenses_are_told_apart_by_their_conditions(spark):
+    opening = next(notice.text for notice in NOTICES if notice.label == "bsd")
+    source = "Redistributions of source code must retain the above copyright notice."
+    binary = "Binaries must reproduce it in other materials provided with the distribution."
+    names = "Neither the name of the holder nor those of its contributors may be used."
+    advertising = "All advertising materials must display an acknowledgement."
+    variants = [[source, binary], [source, binary, names], [source, binary, advertising, names]]
+    texts = [
+        "\n".join([opening, *(mark.format(n) + text for n, text in enumerate(conditions, 1))])
+        + '\n\nTHIS SOFTWARE IS PROVIDED "AS IS".'
+        for mark in ("{}. ", " * ")
+        for conditions in variants
+    ]
+    labels = [[span[2] for span in spans] for spans in spans_of(spark, texts)]
+    assert labels == [["bsd", f"bsd-{n}-clause"] for n in (2, 3, 4)] * 2
+
+
 def test_verification_rejects_a_span_whose_votes_are_all_for_one_part(spark):
     assert spans_of(spark, ["w0 w1 w2 " * 20], [Template("own", " ".join(WORDS))]) == [[]]
 
