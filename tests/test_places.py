@@ -1,4 +1,4 @@
-"""Look-arounds, large counts and possessive characters are matched without backtracking."""
+"""Look-arounds, large counts, atomic groups and possessive repeats need no backtracking."""
 
 import random
 import re
@@ -16,6 +16,7 @@ from shelfrank.shipping import ship_package
 ATOMS = ["a", "b", "é", " ", ".", r"\w", r"\s", "[ab]", "[^a]", r"\n"]
 ANCHORS = ["^", "$", r"\b", r"\A", "(?m:^)", "(?m:$)"]
 REPEATS = ["", "", "", "*", "+", "?", "*?", "{2}", "{0}", "{1,3}", "{2,}", "{,2}"]
+LAZY = ["+?", "??", "{1,3}?", "{2,}?"]
 POSSESSIVE = ["*+", "++", "?+", "{1,2}+"]
 
 
@@ -45,6 +46,51 @@ def test_generated_patterns_agree_with_a_backtracking_engine(engine, looks, monk
         assert compile_pattern(source).search(texts).tolist() == expected, source
 
 
+def made_up_atomic_body(draw, depth=2):
+    def part():
+        if depth and draw.random() < 0.5:
+            body = f"(?{draw.choice(':::>>=!')}{made_up_atomic_body(draw, depth - 1)})"
+        else:
+            body = draw.choice(["a", "a", "b", ".", "[ab]", "(?:)", r"(?:\b)"])
+        return body + draw.choice(REPEATS + LAZY)
+
+    lengths = [draw.randint(1, 2) for _ in range(draw.choice([1, 2]))]
+    return "|".join("".join(part() for _ in range(length)) for length in lengths)
+
+
+def test_a_generated_atomic_group_ends_where_a_backtracking_engine_ends_it():
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("aaabb ", k=size % 7)) for size in range(30)]
+    for _ in range(1_000):
+        body, repeat = made_up_atomic_body(draw), draw.choice(["", "", *POSSESSIVE])
+        atomic = f"(?>(?:{body}){repeat[:-1]})"
+        frame = draw.choice(["^{}$", "^{}.$", "^{}..$", "{}b", "^(?={}a)", "^(?:{}.)*$"])
+        source = frame.format(f"(?:{body}){repeat}" if repeat else atomic)
+        expected = [bool(re.search(frame.format(atomic), text)) for text in texts]
+        assert compile_pattern(source).search(texts).tolist() == expected, source
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "(?>a.*.*.*#)",
+        "(?>(a+)+#)",
+        "(?>(a|aa)+?#)",
+        "(?:(a|aa)+a*a*#)++",
+        "(?=(?>a(((a*)*)+)*#))",
+        "^# (?:(?>aa|a))+#",
+        "(?=(?:(?>aa|a))+#)",
+        "(?>(a|aa){100,200}#)",
+    ],
+)
+def test_hostile_atomic_groups_are_answered_quickly_on_long_tags(source):
+    # The automaton cannot refute the second choice, so both texts reach the exact search.
+    pattern = compile_pattern(source + "|(?>#+)#| (?!a)")
+    tags, start = "# " + "a" * 20_000, time.process_time()
+    assert pattern.search([tags, tags + "#"]).tolist() == [False, True]
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize(
     "source, ending",
     [
@@ -68,15 +114,17 @@ def test_what_depends_on_the_way_taken_is_still_exact():
         (r"(?=(a+))\1b", "aab", "aa"),
         ("(?>a|ab)c", "ac", "abc"),
         ("(?:ab)++a", "aba", "abab"),
+        ("(?<=x(?>ab))c", "xabc", "abc"),
     ]
     for source, matching, other in cases:
         assert compile_pattern(source).search([matching, other]).tolist() == [True, False]
 
 
-def test_a_hostile_look_ahead_does_not_stall_the_features(spark):
+@pytest.mark.parametrize("term", ["(?=.*.*.*#)red", "(?=(?>.*.*.*#))red"])
+def test_a_hostile_look_ahead_does_not_stall_the_features(spark, term):
     ship_package(spark)
     tags = ["red " * 5_000, "red " * 5_000 + "#", "", None]
     rows = spark.createDataFrame(list(enumerate(tags)), "id int, tags string")
-    matches = term_match_features(F.lit("(?=.*.*.*#)red"), F.col("tags"))
+    matches = term_match_features(F.lit(term), F.col("tags"))
     found = rows.withColumns(matches).orderBy("id").select(*matches).collect()
     assert [tuple(row) for row in found] == [(0, 0), (1, 1), (0, 0), (None, None)]
