@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import owners
+from shelfrank.llm.arrays import owners, run_offsets
 from shelfrank.llm.shards import BYTES_PER_WORD, CountPool, Shards
 from shelfrank.llm.texts import Texts, chain_hash
 
@@ -89,7 +89,9 @@ class _Stream:
 
     def count(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For a key per token: the distinct keys, each token's slot, and both models' counts."""
-        distinct, slots = np.unique(keys, return_inverse=True)
+        encoded = pa.array(keys).dictionary_encode()
+        distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        slots = ranks[encoded.indices.to_numpy()]
         in_target = np.bincount(slots[self.in_target[self.doc_of]], minlength=len(distinct))
         return distinct, slots, np.column_stack([np.bincount(slots), in_target])
 
@@ -101,8 +103,11 @@ class _Stream:
 
     def without_own(self, totals: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """Each token's totals, less what its own document added to them."""
-        _, own_slots, own = np.unique(self.doc_of << 32 | slots, False, True, True)
-        rest, own = totals[slots], own[own_slots]
+        by_slot = np.sort(slots << 32 | np.arange(len(slots)))
+        places, own = by_slot & 0xFFFFFFFF, np.empty_like(slots)
+        repeats = np.diff(run_offsets(by_slot >> 32, self.doc_of[places]))
+        own[places] = np.repeat(repeats, repeats)
+        rest = totals.take(slots, axis=0)
         rest[:, _BACKGROUND] -= own
         rest[:, _TARGET] -= own * self.in_target[self.doc_of]
         return rest
@@ -169,13 +174,18 @@ class _Models:
         totals = CountPool.totals(words, _about(news, "words"), 2)
         is_word = words != _BOUNDARY
         known = is_word & (totals[:, _TARGET] >= self.min_count)
-        stream.tokens[(is_word & ~known)[slots]] = _UNKNOWN
+        words = np.where(is_word & ~known, _UNKNOWN, words)
+        stream.tokens = words[slots]
         share = round(_WHOLE_WORD * (here[known, _BACKGROUND] / totals[known, _BACKGROUND]).sum())
 
-        grams = np.full(len(stream.tokens), _TOKEN_COUNT)
         size = np.array([_VOCABULARY_SIZE]), None, np.array([[share, 0]])
-        counted = [size, stream.count(grams)]
-        for length in range(self.order):
+        n_tokens = np.array([_TOKEN_COUNT]), np.zeros_like(slots), here.sum(axis=0, keepdims=True)
+        # Single words are counted already; only the unknown ones have to be added up.
+        singles = chain_hash(np.full(len(words), _TOKEN_COUNT), words)
+        keys, merged = np.unique(singles, return_inverse=True)
+        counts = np.column_stack([np.bincount(merged, own) for own in here.T]).astype(np.int64)
+        counted, grams = [size, n_tokens, (keys, merged[slots], counts)], singles[slots]
+        for length in range(1, self.order):
             grams = chain_hash(stream.before(grams, _TOKEN_COUNT + length), stream.tokens)
             counted.append(stream.count(grams))
         return counted
