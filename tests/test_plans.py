@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from shelfrank.operators.ordering import LONG_GROUP_SETTING
-from shelfrank.plans import evaluation, pair_log, scoring, signals
+from shelfrank.plans import evaluation, impressions, pair_log, scoring, signals
 from shelfrank.plans.feature_set import Lookups, raw_features, shop_features
 from shelfrank.sources.shop import Shop
 from tests.support import assert_same_table, executed_plan
@@ -49,6 +49,19 @@ def test_features_read_every_table_once_and_shuffle_no_aggregate_again(spark, od
     assert steps.count("[sum") == 4 and ("Exchange", "[sum") not in pairwise(steps)
 
 
+@pytest.mark.parametrize("long_group_rows", [20, 100_000])
+def test_all_joins_by_product_share_one_shuffle(spark, odd_shop, configure, long_group_rows):
+    configure(LONG_GROUP_SETTING, long_group_rows)
+    plan = executed_plan(shop_features(Shop(spark, odd_shop)))
+    steps = re.findall("Exchange|Join", plan.partition("train_sessions.parquet")[0])
+    assert steps.count("Exchange") == 3 and steps[-8:-3] == [*["Join"] * 4, "Exchange"]
+
+
+def test_nine_signals_take_four_shuffles_of_the_impressions(spark, odd_shop):
+    plan = executed_plan(impressions.impression_signal_features(spark, odd_shop))
+    assert plan.partition("train_sessions.parquet")[0].count("Exchange") == 4
+
+
 def test_hot_keys_change_no_feature_and_add_no_shuffle_or_scan(spark, odd_shop, configure):
     expected = shop_features(Shop(spark, odd_shop)).toArrow()
     configure(LONG_GROUP_SETTING, 20)

@@ -1,7 +1,9 @@
 """The jobs around the learner. They train only a few small trees here, to stay quick."""
 
+import os
 from collections import Counter
 from dataclasses import astuple, replace
+from urllib.parse import urlparse
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -44,6 +46,19 @@ def assert_lists_hold_every_test_row(lists, shop):
     assert len(lists) == len(set(rows["session_id"]))
 
 
+def test_a_stopped_run_frees_its_rows_before_the_restart(spark, odd_splits, monkeypatch):
+    stored, still_there = [], []
+
+    def note_files(data, *arguments):
+        stored.append(urlparse(data.blocks.inputFiles()[0]).path)
+        still_there.append(list(map(os.path.exists, stored)))
+        return train_rankers(data, *arguments)
+
+    monkeypatch.setattr(training.boosting, "train_rankers", note_files)
+    training.resume_ranker_training(spark, odd_splits, stop_after=2, spec=CLICK)
+    assert still_there == [[True], [False, True]]
+
+
 def test_the_standard_set_up():
     assert Counter(spec.label for spec in presets.ENSEMBLE) == dict.fromkeys(LABELS, 5)
     assert {spec.seed for spec in presets.ENSEMBLE} == {42, 43, 44, 45, 46}
