@@ -1,9 +1,11 @@
 """Rates, flags and weighted sums."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,4 +30,11 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
 
 def as_doubles(columns: Iterable[str]) -> Column:
     """The named columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+    doubles = ", ".join(f"double(`{name}`)" for name in columns)
+    return F.expr(f"array({doubles})" if doubles else "cast(array() AS array<double>)")
+
+
+def from_doubles(arrays: pa.Array, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """In a task, the columns of a batch of ``as_doubles``, with NaN for null."""
+    values = arrays.flatten().to_numpy(zero_copy_only=False)
+    return dict(zip(columns, values.reshape(len(arrays), len(columns)).T.copy()))

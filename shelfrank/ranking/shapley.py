@@ -4,20 +4,25 @@ Where a feature is unknown, a tree averages its two sides by their *covers*: the
 went there. If each feature is known with chance ``t``, a leaf's weight is a product with one linear
 factor per feature on its path. A feature's Shapley value is the integral over ``t`` of that
 product's derivative (Owen, 1972), a polynomial for which a few Gauss-Legendre points are exact. One
-walk down and up each tree thus explains all rows and features at once.
+walk down and up a tree thus explains many rows and all features at once.
+
+What a few neighbouring leaves contribute depends only on the dozen tests above them. So a tree is
+explained part by part, and of the rows that answer a part's tests alike only one is walked.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import cache
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numeric import as_doubles, from_doubles
 from shelfrank.ranking.blocks import Batches
 from shelfrank.ranking.forest import Columns, Forest
+from shelfrank.ranking.kinds import Kinds
 from shelfrank.ranking.model import Ranker, check_size
 from shelfrank.ranking.scoring import required_features
 from shelfrank.ranking.tree import Tree
@@ -25,6 +30,12 @@ from shelfrank.shipping import ship_package
 
 BASE_SCORE = "base_score"
 
+# Rows are explained in batches that are large against the ways to answer the tests of a part.
+_BATCH_ROWS = 60_000
+_PART_TESTS = 12
+# A part may always have this many tests more than its longest path.
+_FURTHER_TESTS = 3
+
 # A row at a branch has left the path at an earlier split on its feature, leaves it here, or stays.
 _WAS_ON_PATH, _IS_ON_PATH = np.array([[0], [1], [1]]), np.array([[0], [0], [1]])
 
@@ -59,15 +70,16 @@ def with_contributions(
     shared, names = spark.sparkContext.broadcast(games), list(map(contribution_column, features))
 
     @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
-    def explain(*columns: pa.Array) -> pa.Array:
-        values = {name: c.to_numpy(zero_copy_only=False) for name, c in zip(used, columns)}
-        totals = defaultdict(lambda: np.zeros(len(columns[0])))
-        for game in shared.value:
-            game.add_contributions(values, totals)
-        return pa.StructArray.from_arrays([totals[name] for name in features], names)
+    def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for doubles in _enlarged(batches):
+            values = from_doubles(doubles, used)
+            totals = defaultdict(partial(np.zeros, len(doubles)))
+            for game in shared.value:
+                game.add_contributions(values, totals)
+            yield pa.StructArray.from_arrays([totals[name] for name in features], names)
 
     base = F.lit(float(sum(game.base for game in games))).alias(BASE_SCORE)
-    explained = rows.withColumn("_parts", explain(*used or [F.lit(0.0)]))
+    explained = rows.withColumn("_parts", explain(as_doubles(used)))
     return explained.select(*rows.columns, base, "_parts.*")
 
 
@@ -117,30 +129,64 @@ class TreeGame:
         leaves = zip(tree.leaf_value, reversed(paths))
         self.base = sum(value * np.prod(list(path.values())) for value, path in leaves)
         self._n_points = (max(map(len, paths)) + 1) // 2
+        self._parts = self._cut_into_parts() if nodes else []
 
     def add_contributions(self, columns: Columns, totals: Mapping[str, np.ndarray]) -> None:
         """Add each row's Shapley values in this tree to the ``totals`` of the features."""
         tree = self._tree
         if not tree.threshold:
             return
-        factors, credits = self._branch_tables()
+        tables = self._branch_tables()
+        goes_left = [columns[name] <= at for name, at in zip(tree.split_feature, tree.threshold)]
+        for nodes, leaves in self._parts:
+            kinds = _kinds_by_answers([goes_left[node] for node in nodes])
+            answers = {node: goes_left[node][kinds.examples] for node in nodes}
+            for feature, values in self._walk(answers, leaves, *tables).items():
+                totals[feature] += values.take(kinds.of_row, mode="wrap")
+
+    def _walk(
+        self,
+        goes_left: Mapping[int, np.ndarray],
+        leaves: Sequence[int],
+        factors: np.ndarray,
+        credits: np.ndarray,
+    ) -> dict[str, np.ndarray]:
+        """Each feature's Shapley values in some ``leaves``, from the answers at the nodes above."""
+        tree, totals = self._tree, defaultdict(float)
 
         def worth(node: int, reach: np.ndarray, on_path: Mapping[str, np.ndarray]) -> np.ndarray:
             """For each row and point, the weighted leaves below a node of weight ``reach``."""
             if node < 0:
                 return reach * tree.leaf_value[~node]
             feature, below = tree.split_feature[node], []
-            goes_left = columns[feature] <= tree.threshold[node]
             before = on_path.get(feature, np.uint8(1))
-            for child, goes in zip(self._children(node), (goes_left, ~goes_left)):
+            for child, goes in zip(self._children(node), (goes_left[node], ~goes_left[node])):
+                if child not in goes_left and child not in leaves:
+                    continue
                 stays = before & goes.view(np.uint8)
                 state = (before + stays).astype(np.intp)
                 weight = reach * factors[child].take(state, axis=0)
                 below.append(worth(child, weight, {**on_path, feature: stays}))
                 totals[feature] += np.einsum("ij,ij->i", below[-1], credits[child].take(state, 0))
-            return below[0] + below[1]
+            return sum(below[1:], below[0])
 
         worth(0, np.ones(1), {})
+        return totals
+
+    def _cut_into_parts(self) -> list[tuple[list[int], list[int]]]:
+        """Runs of neighbouring leaves, as the nodes above them and the leaves' child numbers."""
+        parts, waiting = [], [(0, [])]
+        while waiting:
+            node, path = waiting.pop()
+            if node >= 0:
+                waiting += [(child, [*path, node]) for child in self._children(node)]
+                continue
+            nodes = sorted({*parts[-1][0], *path}) if parts else None
+            if nodes and len(nodes) <= max(_PART_TESTS, len(path) + _FURTHER_TESTS):
+                parts[-1] = nodes, [*parts[-1][1], node]
+            else:
+                parts.append((path, [node]))
+        return parts
 
     def _children(self, node: int) -> tuple[int, int]:
         return self._tree.left_child[node], self._tree.right_child[node]
@@ -156,6 +202,31 @@ class TreeGame:
         return _quotient(factor, factor_above), weights * (slope - slope_above)
 
 
+def _enlarged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _BATCH_ROWS:
+            yield pa.concat_arrays(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
+def _kinds_by_answers(answers: Sequence[np.ndarray]) -> Kinds:
+    def as_bits(some: Sequence[np.ndarray]) -> tuple[np.ndarray, int]:
+        codes = np.zeros(len(some[0]), np.uint16)
+        for answer in some:
+            codes += codes
+            codes += answer.view(np.uint8)
+        return codes, 2 ** len(some)
+
+    kinds = Kinds.by(*as_bits(answers[:_PART_TESTS]))
+    for start in range(_PART_TESTS, len(answers), _FURTHER_TESTS):
+        kinds = kinds.split_by(*as_bits(answers[start:][:_FURTHER_TESTS]))
+    return kinds
+
+
 @cache
 def _gauss_legendre(n_points: int) -> tuple[np.ndarray, np.ndarray]:
     points, weights = np.polynomial.legendre.leggauss(n_points)

@@ -12,7 +12,7 @@ from shelfrank import presets
 from shelfrank.plans import explanation, scoring_sql
 from shelfrank.ranking.agreement import scorer_agreement
 from shelfrank.ranking.model import Ranker
-from shelfrank.ranking.shapley import with_contributions
+from shelfrank.ranking.shapley import TreeGame, with_contributions
 from shelfrank.ranking.tree import Tree
 from shelfrank.session import small_table
 from tests.made_up_shop import write_made_up_shop
@@ -62,6 +62,21 @@ def test_contributions_are_the_mean_gains_over_all_orders_of_the_features(spark)
         assert list(row[6:]) == pytest.approx(expected, abs=1e-12) and row.shap_f == 0
 
 
+def test_rows_that_answer_alike_are_walked_once_even_in_a_deep_tree(monkeypatch):
+    draw, tree = np.random.default_rng(0), Tree()
+    for size in range(1, 25):
+        tree = tree.with_splits([(size - 1, FEATURES[size % 3], size / 30)], draw.random(size + 1))
+    columns = dict(zip(FEATURES, draw.random((6, 20_000))))
+    game = TreeGame(tree, np.bincount(tree.leaves_of(columns, 20_000), minlength=25))
+    walked, walk = [], game._walk
+    monkeypatch.setattr(game, "_walk", lambda *a: walked.append(len(a[0][0])) or walk(*a))
+    totals = defaultdict(lambda: np.zeros(20_000))
+    game.add_contributions(columns, totals)
+    assert len(walked) > 1 and max(walked) <= 9**3
+    explained = game.base + sum(totals.values())
+    np.testing.assert_allclose(explained, tree.predict(columns, 20_000), rtol=0, atol=1e-12)
+
+
 def test_stored_contributions_add_up_to_the_blended_score(spark, odd_shop, tmp_path):
     explanation.explain_blended_scores(spark, odd_shop, output_dir=tmp_path)
     table = spark.read.parquet(str(tmp_path / explanation.CONTRIBUTIONS)).toArrow()
