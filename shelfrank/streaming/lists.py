@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank import presets
-from shelfrank.columns import FINAL_SCORE, PREDICTION, SESSION, SIDE, TEST, TRAIN
+from shelfrank.columns import DAY, FINAL_SCORE, HOUR, PREDICTION, SESSION, SIDE, TEST, TRAIN
 from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
 from shelfrank.operators.lists import ranked_lists
-from shelfrank.plans.feature_set import Lookups, raw_features
+from shelfrank.plans.feature_set import FEW_IMPRESSIONS, Lookups, raw_features
 from shelfrank.plans.recipe import FILL_VALUES, Recipe, matches_literally
 from shelfrank.plans.scoring import RANKED_LISTS, blended, saved_rankers, saved_recipe
 from shelfrank.ranking.model import Ranker
@@ -42,8 +42,9 @@ class _ListMaker:
 
     def lists_of(self, impressions: DataFrame) -> DataFrame:
         """The lists of whole sessions, whose rows are stored and so of a known size."""
-        lookups = self.static.lookups_for(impressions)
         marked = impressions.withColumn(SIDE, F.lit(TEST))
+        parts = self.static.parts_for(marked.withColumn(DAY, F.to_date(HOUR)))
+        lookups = Lookups.placed(marked, parts, are_few=marked.count() <= FEW_IMPRESSIONS)
         raw = raw_features(marked, lookups, literal_terms=self.recipe.literal_terms)
         rows = self.recipe.imputer.transform(materialize(raw, "features"))
         return ranked_lists(blended(rows, self.rankers), FINAL_SCORE)
@@ -110,8 +111,8 @@ def _static_inputs(shop: Shop, output_dir: str, literal_terms: bool) -> tuple[St
     if recipe := Recipe.find(spark, output.folder):
         return static, recipe
 
-    lookups = Lookups.from_tables(static.whole())
-    train = raw_features(shop.impressions([TRAIN]), lookups)
+    impressions = shop.impressions([TRAIN], with_row_id=True)
+    train = raw_features(impressions, Lookups.placed(impressions, static.whole()))
     features = [name for name in presets.FEATURES if name in train.columns]
     with_medians = [name for name in features if name in presets.MEDIAN_FILLED]
     with short_lived():

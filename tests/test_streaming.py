@@ -186,3 +186,20 @@ def test_a_batch_reads_only_the_history_of_its_own_sessions(spark, odd_shop, tmp
     result = lists.stream_ranked_lists(spark, data_dir=odd_shop, **feed.options, files_per_batch=1)
     assert files_read == [1, 1, 2, 0]
     assert_same_table(result, sql_result(odd_shop, scoring_sql.RANKED_LISTS))
+
+
+def test_medians_and_batches_shuffle_their_impressions_three_times(
+    spark, odd_shop, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    feed, shuffles, build = Feed(odd_shop, "test_sessions", tmp_path), [], lists.raw_features
+    pq.write_table(feed.rows, feed.folder / "all.parquet")
+
+    def count_shuffles(*arguments, **options):
+        rows = build(*arguments, **options)
+        shuffles.append(executed_plan(rows).partition("FileScan")[0].count("Exchange"))
+        return rows
+
+    monkeypatch.setattr(lists, "raw_features", count_shuffles)
+    lists.stream_ranked_lists(spark, data_dir=odd_shop, **feed.options)
+    assert shuffles == [3, 3]
