@@ -270,7 +270,8 @@ def _by_key(logs: Iterable[tuple[Signal, DataFrame]]) -> dict[Keys, list[tuple[S
 
 def _scan(impressions: DataFrame, join_keys: Sequence[Keys] = ()) -> Scan:
     """What a feature plan must know: long sessions, hot join keys and terms that need Python."""
-    return Scan(impressions, [_SESSION_KEYS, *join_keys], needs_automaton(F.col(TERM)))
+    sessions = [_SESSION_KEYS] if SIDE in impressions.columns else []
+    return Scan(impressions, [*sessions, *join_keys], needs_automaton(F.col(TERM)))
 
 
 def _salt(impressions: DataFrame) -> Column:

@@ -49,12 +49,13 @@ def test_features_read_every_table_once_and_shuffle_no_aggregate_again(spark, od
     assert steps.count("[sum") == 4 and ("Exchange", "[sum") not in pairwise(steps)
 
 
-@pytest.mark.parametrize("long_group_rows", [20, 100_000])
-def test_all_joins_by_product_share_one_shuffle(spark, odd_shop, configure, long_group_rows):
-    configure(LONG_GROUP_SETTING, long_group_rows)
+@pytest.mark.parametrize(("limit", "joins"), [(20, 6), (100_000, 5)])
+def test_all_joins_by_product_share_one_shuffle(spark, odd_shop, configure, limit, joins):
+    configure(LONG_GROUP_SETTING, limit)
     plan = executed_plan(shop_features(Shop(spark, odd_shop)))
     steps = re.findall("Exchange|Join", plan.partition("train_sessions.parquet")[0])
-    assert steps.count("Exchange") == 3 and steps[-8:-3] == [*["Join"] * 4, "Exchange"]
+    assert steps.count("Exchange") == 3
+    assert steps[: joins + 2] == ["Exchange", *["Join"] * joins, "Exchange"]
 
 
 def test_nine_signals_take_four_shuffles_of_the_impressions(spark, odd_shop):
