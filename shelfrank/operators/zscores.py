@@ -35,20 +35,27 @@ def with_group_aggregates(
     aggregates: Mapping[str, Column],
     of_long_groups: DataFrame | None,
     salt: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each row its group's ``aggregates``, in a single shuffle of the rows.
 
     The groups that are too long for one task come with their aggregates in ``of_long_groups``, so
-    their rows can be spread by ``salt``.
+    their rows can be spread by ``salt``. Given a number of ``tasks``, the groups are dealt into as
+    many by their last key; otherwise Spark chooses.
     """
+
+    def dealt(table: DataFrame, *further_keys: str) -> DataFrame:
+        return table.repartition(tasks, keys[-1], *further_keys) if tasks else table
+
     if of_long_groups is None:
-        group = Window.partitionBy(*keys)
+        rows, group = dealt(rows), Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
     known = look_up(rows, of_long_groups.withColumn("_is_long", F.lit(True)), keys)
     is_long = F.isnotnull("_is_long")
-    part = Window.partitionBy(*keys, F.when(is_long, salt))
+    known = dealt(known.withColumn("_window_part", F.when(is_long, salt)), "_window_part")
+    part = Window.partitionBy(*keys, "_window_part")
     values = {n: F.when(is_long, F.col(n)).otherwise(a.over(part)) for n, a in aggregates.items()}
-    return known.withColumns(values).drop("_is_long")
+    return known.withColumns(values).drop("_is_long", "_window_part")
 
 
 def group_aggregates(

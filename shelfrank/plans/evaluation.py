@@ -255,7 +255,7 @@ def ranking_quality_by_term(
     Without the log that they come from, it and the baseline are null.
     """
     shop = Shop(spark, data_dir)
-    scored = _scored_training_rows(shop, rankers_path)
+    scored = _scored_training_rows(shop, rankers_path, with_terms=True)
     scorers = [name for name in (FINAL_SCORE, BASELINE) if name in scored.columns]
     quality = metrics.session_quality(scored, scorers, ["clicked"], [SESSION, TERM])
     model, baseline = (
@@ -289,10 +289,12 @@ def _splits_and_rankers(
     return tuple(concurrently(spark, tasks))
 
 
-def _scored_training_rows(shop: Shop, rankers_path: str | None) -> DataFrame:
+def _scored_training_rows(
+    shop: Shop, rankers_path: str | None, with_terms: bool = False
+) -> DataFrame:
     trees = saved_trees(shop, rankers_path)
     literal = matches_literally(saved_recipe(shop.spark, shop.folder, rankers_path))
-    features = partial(FeatureSet, shop, [TRAIN], literal_terms=literal)
+    features = partial(FeatureSet, shop, [TRAIN], literal_terms=literal, with_terms=with_terms)
     tasks = [lambda: features().train, partial(load_rankers, trees)]
     return scoring.with_blended_score(*concurrently(shop.spark, tasks), presets.BLEND_WEIGHTS)
 

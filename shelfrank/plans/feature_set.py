@@ -1,6 +1,7 @@
 """From a shop's raw tables to model features: the part that most jobs begin with."""
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -29,11 +30,13 @@ from shelfrank.columns import (
 from shelfrank.functions import features
 from shelfrank.functions.hashing import key_hash
 from shelfrank.functions.ids import pack_ids, unpack_ids
+from shelfrank.functions.packing import Field, with_words, without_words
 from shelfrank.functions.text import needs_automaton, term_match_features
 from shelfrank.operators import zscores
 from shelfrank.operators.hybrid_join import look_up_hybrid
 from shelfrank.operators.imputation import Imputer
 from shelfrank.operators.joins import look_up
+from shelfrank.operators.ordering import task_count
 from shelfrank.operators.placement import ROUTE, Placement
 from shelfrank.operators.profiling import Keys, Profile, Scan, profile_inputs
 from shelfrank.operators.salting import crowded_keys, look_up_salted
@@ -52,12 +55,58 @@ PRICE_KEYS = (PRODUCT, DAY)
 # The keys of up to this many impressions may be broadcast to filter the logs.
 FEW_IMPRESSIONS = 500_000
 
+# The session window gets at least one task for this many profiled rows.
+SORTED_ROWS_PER_TASK = 2_000_000
+
 _SESSION_KEYS = (SIDE, SESSION)
 _SALT = "_salt"
 
 _METADATA = {(PRODUCT,): schemas.CONTENT_METADATA, (USER,): schemas.USER_METADATA}
 REQUIRED_LOOKUPS = (*_METADATA.values(), schemas.CONTENT_PRICE_REVIEWS)
 
+# How looked-up values pass through later shuffles. Rates travel as their sums. The sizes suit most
+# rows of a shop; a value beyond them costs its row some bytes and changes no result.
+_FLAG = Field(2)
+_WORDS = {
+    "user": {
+        "user_search_impr": Field(14),
+        "user_search_click": Field(12),
+        "user_total_click": Field(12),
+        "user_total_order": Field(8, lowest=-8),
+        "user_age": Field(8, lowest=-64),
+        **dict.fromkeys(["user_is_young", "user_new", "user_old"], _FLAG),
+        **dict.fromkeys(["user_is_female", "user_is_male"], _FLAG),
+    },
+    "impression": {
+        **dict.fromkeys([*LABELS, "term_exact_word_match", "term_in_cv_tags"], _FLAG),
+        "is_new_product": _FLAG,
+        "content_freshness_days": Field(18, lowest=-1024),
+    },
+    "listing": {
+        "multi_merchant": _FLAG,
+        "attribute_type_count": Field(7),
+        "merchant_count": Field(7),
+        "content_review_wth_media_count": Field(16),
+        "content_review_count": Field(24),
+    },
+    "product": {
+        "content_impr": Field(19),
+        "content_click": Field(16),
+        "content_total_click": Field(16),
+        "content_total_order": Field(13, lowest=-8),
+    },
+    "history": {
+        "term_content_impr": Field(15),
+        "term_content_click": Field(12),
+        "user_content_impr": Field(10),
+        "user_content_click": Field(7),
+        "user_content_total_click": Field(8),
+        "user_content_total_order": Field(4, lowest=-2),
+        "user_content_total_cart": Field(4),
+        "user_content_total_fav": Field(4),
+    },
+}
+
 
 def daily_prices(shop: Shop) -> DataFrame:
     """The price updates with their calendar day. An impression sees only those of its own day."""
@@ -80,7 +129,8 @@ def with_signals(impressions: DataFrame, shop: Shop, signals: Sequence[Signal])
     """Add all columns of ``signals``, which are null where their log does not have the key."""
     shop.open(signal.log for signal in signals)
     lookups = Lookups.placed(impressions, logs=[(s, shop.read(s.log)) for s in signals])
-    return unpack_ids(lookups.add_all_to(pack_ids(impressions))).drop(_SALT)
+    rows = lookups.add_by_product(lookups.add_by_other_keys(pack_ids(impressions)))
+    return unpack_ids(_restored(rows, signals)).drop(_SALT)
 
 
 @dataclass(frozen=True)
@@ -170,26 +220,34 @@ class Lookups:
             tables[keys] = sum_counters(log, signals, group)
         return cls(tables, crowded, metadata, profile, placement)
 
-    def add_all_to(self, impressions: DataFrame) -> DataFrame:
-        """Join all tables, and give each impression a small number for spreading rows.
+    def add_by_other_keys(self, impressions: DataFrame) -> DataFrame:
+        """Join the tables that do not go by product, and add a small number for spreading rows."""
+        rows = impressions if self.placement else over_all_cores(impressions, SESSION, PRODUCT)
+        rows = rows.withColumn(_SALT, _salt(impressions).bitwiseAND(0xFFFF))
+        for keys in [keys for keys in self._join_order() if PRODUCT not in keys]:
+            rows = self.add_to(rows, *keys)
+        return rows
+
+    def add_by_product(self, rows: DataFrame) -> DataFrame:
+        """Join the remaining tables to the rows of ``add_by_other_keys``, which travel packed.
 
         The many columns that go by product come after the few others, and last of all the long tag
         texts, so that no shuffle between the joins carries them.
         """
-        every = sorted({*self.tables, *self.metadata})
-        every.sort(key=lambda keys: (-len(keys), keys == PRICE_KEYS))
-        rows = impressions if self.placement else over_all_cores(impressions, SESSION, PRODUCT)
-        rows = rows.withColumn(_SALT, _salt(impressions).bitwiseAND(0xFFFF))
-        for keys in [keys for keys in every if PRODUCT not in keys]:
-            rows = self.add_to(rows, *keys)
+        rows = with_words(rows, {"user": _WORDS["user"]})
         if self.placement:
             rows = self.placement.deal(self.placement.route_facts(rows, F.col(_SALT)))
-        for keys in [keys for keys in every if PRODUCT in keys]:
-            rows = self.add_to(rows, *keys)
+        for keys in [keys for keys in self._join_order() if PRODUCT in keys]:
+            dated = rows.withColumn(DAY, F.to_date(HOUR)) if DAY in keys else rows
+            rows = self.add_to(dated, *keys)
         return rows.drop(ROUTE)
 
+    def _join_order(self) -> list[Keys]:
+        every = sorted({*self.tables, *self.metadata})
+        return sorted(every, key=lambda keys: (-len(keys), keys == PRICE_KEYS))
+
     def add_to(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Join the tables with these keys, if there are any: one step of ``add_all_to``."""
+        """Join the tables with these keys, if there are any."""
         tables = [source[keys] for source in (self.tables, self.metadata) if keys in source]
         crowded = self.crowded_prices if keys == PRICE_KEYS else None
         if self.placement and PRODUCT not in keys:
@@ -248,19 +306,38 @@ def raw_features(
         ship_package(impressions.sparkSession)
 
     matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms, with_python)
-    rows = lookups.add_all_to(impressions.withColumn(DAY, F.to_date(HOUR))).withColumns(matches)
+    matches = {name: match for name, match in matches.items() if name in wanted}
+    rows = lookups.add_by_other_keys(impressions)
+    rows = lookups.add_by_product(rows.withColumns(features.user_features(rows.columns)))
+    rows = with_words(rows.withColumns(matches | features.product_features(F.col(DAY))), _WORDS)
+
     salt = F.xxhash64(_SALT, "update_date", *presets.SESSION_ZSCORES.values())
-    rows = zscores.with_group_aggregates(rows, _SESSION_KEYS, per_session, of_long_sessions, salt)
-    rows = rows.withColumns(features.time_features(F.col(HOUR))).withColumns(
-        features.product_features(F.col(DAY))
+    rows = zscores.with_group_aggregates(
+        rows, _SESSION_KEYS, per_session, of_long_sessions, salt, _tasks(rows, profile)
+    )
+    looked_up = set(rows.columns) - set(impressions.columns)
+    rows = _restored(rows, [s for s in presets.SIGNALS if looked_up.issuperset(s.totals)])
+    rows = rows.withColumns(
+        features.time_features(F.col(HOUR))
         | features.price_features()
-        | features.user_features(rows.columns)
         | {name: zscores.zscore(column) for name, column in presets.SESSION_ZSCORES.items()}
     )
     present = [name for name in (*wanted, *LABELS) if name in rows.columns]
     return unpack_ids(rows.select(*_SESSION_KEYS, PRODUCT, TERM, LAST_SEEN, *present))
 
 
+def _restored(rows: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    """The rows after their last shuffle: unpacked, with the rates and flags of ``signals``."""
+    derived = {name: value for signal in signals for name, value in signal.derived().items()}
+    return without_words(rows, _WORDS).withColumns(derived)
+
+
+def _tasks(rows: DataFrame, profile: Profile) -> int | None:
+    """How many tasks can sort the sessions in memory, if the shuffle partitions are too few."""
+    needed = math.ceil(profile.rows / SORTED_ROWS_PER_TASK)
+    return needed if needed > task_count(rows.sparkSession) else None
+
+
 def _by_key(logs: Iterable[tuple[Signal, DataFrame]]) -> dict[Keys, list[tuple[Signal, DataFrame]]]:
     by_key = defaultdict(list)
     for signal, log in logs:
@@ -317,7 +394,8 @@ class FeatureSet:
     """A shop's feature rows, computed once and stored, and the views of them that jobs need.
 
     Both sides go through one plan, so each log is rolled up only once. Rows are stored unfilled;
-    filling is a cheap expression that is applied on reading.
+    filling is a cheap expression that is applied on reading. The search terms, which no model
+    reads, are kept only ``with_terms``.
     """
 
     def __init__(
@@ -326,8 +404,10 @@ class FeatureSet:
         sides: Sequence[str] = SIDES,
         wanted: Sequence[str] = presets.FEATURES,
         literal_terms: bool = False,
+        with_terms: bool = False,
     ):
         rows = shop_features(shop, sides, wanted, literal_terms)
+        rows = rows if with_terms else rows.drop(TERM)
         self.names = [name for name in wanted if name in rows.columns]
         level = logging.INFO if len(self.names) == len(wanted) else logging.WARNING
         logger.log(level, "Using %d of %d features", len(self.names), len(wanted))

@@ -34,7 +34,8 @@ def build_feature_tables(
         "test_features": features.test.select(*columns),
         FILL_VALUES: features.recipe.table(spark),
     }
-    written = concurrently(spark, [partial(output.write_table, *table) for table in tables.items()])
+    writes = [partial(output.write_table, *table, compression="zstd") for table in tables.items()]
+    written = concurrently(spark, writes)
     return stack(rows.select(F.lit(side).alias(SIDE), "*") for side, rows in zip(SIDES, written))
 
 

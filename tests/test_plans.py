@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from shelfrank.operators.ordering import LONG_GROUP_SETTING
-from shelfrank.plans import evaluation, impressions, pair_log, scoring, signals
+from shelfrank.plans import evaluation, feature_set, impressions, pair_log, scoring, signals
 from shelfrank.plans.feature_set import Lookups, raw_features, shop_features
 from shelfrank.sources.shop import Shop
 from tests.support import assert_same_table, executed_plan
@@ -58,6 +58,35 @@ def test_all_joins_by_product_share_one_shuffle(spark, odd_shop, configure, limi
     assert steps[: joins + 2] == ["Exchange", *["Join"] * joins, "Exchange"]
 
 
+def last_shuffled_columns(plan):
+    return next(step for step in plan.partition("Exchange")[2].splitlines() if "Project" in step)
+
+
+def test_looked_up_values_go_packed_through_the_session_shuffle(spark, odd_shop):
+    carried = last_shuffled_columns(executed_plan(shop_features(Shop(spark, odd_shop))))
+    assert len(set(re.findall(r"_word_\w+", carried))) == 5
+    assert not re.search("_ctr|_cvr|_ratio|user_gender|more fields", carried)
+
+
+def test_signal_rates_are_worked_out_after_the_last_shuffle(spark, odd_shop):
+    plan = executed_plan(impressions.impression_signal_features(spark, odd_shop))
+    assert not re.search("_ctr|_cvr", plan.partition("Exchange")[2])
+
+
+@pytest.mark.parametrize("limit", [100, 100_000])
+def test_the_session_window_gets_more_tasks_for_more_rows(
+    spark, odd_shop, configure, monkeypatch, limit
+):
+    expected = shop_features(Shop(spark, odd_shop), ["train"]).toArrow()
+    configure(LONG_GROUP_SETTING, limit)
+    monkeypatch.setattr(feature_set, "SORTED_ROWS_PER_TASK", 100)
+    features = shop_features(Shop(spark, odd_shop), ["train"])
+    way = executed_plan(features).partition("train_sessions.parquet")[0]
+    (tasks,) = re.findall(r"hashpartitioning\(session_id.*, (\d+)\), REPARTITION_BY_NUM", way)
+    assert int(tasks) > 8 and way.count("Exchange") == 3
+    assert_same_table(features, expected)
+
+
 def test_nine_signals_take_four_shuffles_of_the_impressions(spark, odd_shop):
     plan = executed_plan(impressions.impression_signal_features(spark, odd_shop))
     assert plan.partition("train_sessions.parquet")[0].count("Exchange") == 4
