@@ -64,7 +64,7 @@ class Splits:
         """Store each part with its keys, features and labels, and return what was written."""
         columns = [SESSION, PRODUCT, *self.features, *LABELS]
         writes = [
-            partial(output.write_table, name, rows.select(*columns))
+            partial(output.write_table, name, rows.select(*columns), compression="zstd")
             for name, rows in zip(_PARTS, (self.fit, self.validation))
         ]
         return self._of_parts(concurrently(output.spark, writes), self.recipe)
