@@ -64,7 +64,7 @@ def last_shuffled_columns(plan):
 
 def test_looked_up_values_go_packed_through_the_session_shuffle(spark, odd_shop):
     carried = last_shuffled_columns(executed_plan(shop_features(Shop(spark, odd_shop))))
-    assert len(set(re.findall(r"_word_\w+", carried))) == 5
+    assert len(set(re.findall(r"\b_word_\w+", carried))) == 5
     assert not re.search("_ctr|_cvr|_ratio|user_gender|more fields", carried)
 
 
