@@ -5,28 +5,37 @@ lower-case hex digits travels as its 8 bytes instead. Any other text is padded t
 so packed ids are equal exactly if the ids are, and every id comes back as it was.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.columns import PRODUCT, SESSION, USER
 
+_NO_CAPITALS = " AND ".join(f"NOT contains({{0}}, '{digit}')" for digit in "ABCDEF")
 _PACKED = (
-    "coalesce(if(octet_length({0}) = 16 AND lower({0}) = {0}, unhex({0}), NULL), "
+    "coalesce(if(octet_length({0}) = 16 AND " + _NO_CAPITALS + ", unhex({0}), NULL), "
     "binary(concat(space(9), {0})))"
 )
 _UNPACKED = "if(length({0}) = 8, lower(hex({0})), string(substring({0}, 10)))"
 
 
 def pack_ids(rows: DataFrame) -> DataFrame:
-    """The rows with their session, user and product ids as bytes."""
-    return _converted(rows, "string", _PACKED)
+    """The rows with their session, user and product ids as bytes, each worked out once.
+
+    They come from a generator. Spark would copy a plain column's expression into every filter that
+    uses it, and work it out anew for each use.
+    """
+    packed = _converted(rows, "string", _PACKED)
+    if not packed:
+        return rows
+    ids = F.inline(F.array(F.struct(*[value.alias(name) for name, value in packed.items()])))
+    return rows.select(*[name for name in rows.columns if name not in packed], ids)[rows.columns]
 
 
 def unpack_ids(rows: DataFrame) -> DataFrame:
     """The rows with their packed ids as text again."""
-    return _converted(rows, "binary", _UNPACKED)
+    return rows.withColumns(_converted(rows, "binary", _UNPACKED))
 
 
-def _converted(rows: DataFrame, from_type: str, template: str) -> DataFrame:
+def _converted(rows: DataFrame, from_type: str, template: str) -> dict[str, Column]:
     names = [name for name in (SESSION, USER, PRODUCT) if (name, from_type) in rows.dtypes]
-    return rows.withColumns({name: F.expr(template.format(name)) for name in names})
+    return {name: F.expr(template.format(name)) for name in names}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.hashing import key_hash_sql
 from shelfrank.operators.joins import stack
-from shelfrank.operators.ordering import long_group_rows, task_count
+from shelfrank.operators.ordering import Step, long_group_rows, task_count
 
 Keys = tuple[str, ...]
 
@@ -24,11 +24,15 @@ _ALL_ROWS = -2
 
 
 class Scan(NamedTuple):
-    """``rows``, the ``keys`` by which they will be shuffled, and what makes a row odd."""
+    """``rows``, the ``keys`` by which they will be shuffled, and what makes a row odd.
+
+    ``encode`` gives the keys the form that they have in the shuffle. Only the sample takes it.
+    """
 
     rows: DataFrame
     keys: Sequence[Keys]
     is_odd: Column | None = None
+    encode: Step | None = None
 
 
 class Profile(NamedTuple):
@@ -63,7 +67,9 @@ def profile_inputs(*scans: Scan) -> Profile:
         )
         is_odd = F.lit(False) if scan.is_odd is None else scan.is_odd
         marked = scan.rows.withColumns({"_is_drawn": F.rand(0) < rate, "_is_odd": is_odd})
-        return marked.where("_is_drawn OR _is_odd").selectExpr(f"inline(array({entries}))")
+        sample = marked.where("_is_drawn OR _is_odd")
+        sample = scan.encode(sample) if scan.encode else sample
+        return sample.selectExpr(f"inline(array({entries}))")
 
     counts = stack(map(sightings, scans)).groupBy("kind", "key").count()
     notable = counts.where(f"kind < 0 OR kind >= 0 AND count > {limit * rate}")

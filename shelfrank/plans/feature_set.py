@@ -190,9 +190,7 @@ class Lookups:
         One pass profiles everything that takes part in it. ``logs`` are summed in the tasks that
         join them. If the impressions ``are_few``, logs and ``tables`` are first cut to their keys.
         """
-        impressions, logs = pack_ids(impressions), [(signal, pack_ids(log)) for signal, log in logs]
-        tables = {keys: pack_ids(table) for keys, table in (tables or {}).items()}
-        metadata = {keys: pack_ids(table) for keys, table in (metadata or {}).items()}
+        tables, metadata, logs = tables or {}, metadata or {}, list(logs)
         inputs = [*tables.items(), *metadata.items(), *((s.keys, log) for s, log in logs)]
         others = sorted({keys for keys, _ in inputs if PRODUCT not in keys})
         scans = [
@@ -200,7 +198,12 @@ class Lookups:
             for keys, table in inputs
             if PRODUCT in keys
         ]
-        profile = profile_inputs(_scan(impressions, [(PRODUCT,), PAIR, *others]), *scans)
+        scans = [_scan(impressions, [(PRODUCT,), PAIR, *others]), *scans]
+        profile = profile_inputs(*[scan._replace(encode=pack_ids) for scan in scans])
+
+        impressions, logs = pack_ids(impressions), [(signal, pack_ids(log)) for signal, log in logs]
+        tables = {keys: pack_ids(table) for keys, table in tables.items()}
+        metadata = {keys: pack_ids(table) for keys, table in metadata.items()}
         placement = Placement.of(impressions.sparkSession, profile, PRODUCT, PAIR)
         is_crowded = profile.hot.get(PRICE_KEYS)
         crowded = crowded_keys(tables[PRICE_KEYS], PRICE_KEYS) if is_crowded else None

@@ -58,6 +58,13 @@ def test_all_joins_by_product_share_one_shuffle(spark, odd_shop, configure, limi
     assert steps[: joins + 2] == ["Exchange", *["Join"] * joins, "Exchange"]
 
 
+def test_no_filter_packs_an_id_again(spark, odd_shop, configure):
+    configure(LONG_GROUP_SETTING, 20)
+    steps = executed_plan(shop_features(Shop(spark, odd_shop))).splitlines()
+    packing = [step for step in steps if "unhex" in step]
+    assert packing and all("Generate" in step for step in packing)
+
+
 def last_shuffled_columns(plan):
     return next(step for step in plan.partition("Exchange")[2].splitlines() if "Project" in step)
 
