@@ -17,7 +17,6 @@ from shelfrank.ranking import scoring, shapley
 from shelfrank.ranking.agreement import scorer_agreement
 from shelfrank.ranking.model import Ranker
 from shelfrank.session import small_table
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.sinks import Output
 
@@ -54,10 +53,10 @@ def ranker_agreement_report(
     Over the sessions that neither ties completely, it gives their number, their mean Kendall tau-b
     (0 if there are none) and in how many of them both rankers put the same product first.
     """
-    features, rankers = _features_and_rankers(spark, data_dir, rankers_path)
+    features, rankers = _features_and_rankers(spark, data_dir, rankers_path, for_scoring=True)
     scorers = {f"score_{place}": [ranker] for place, ranker in enumerate(rankers)}
     scored = scoring.with_scores(features.test, scorers).select(SESSION, PRODUCT, *scorers)
-    agreement = scorer_agreement(materialize(scored, "ranker-scores"), list(scorers))
+    agreement = scorer_agreement(scored, list(scorers))
     named = [(place, ranker.objective, ranker.member_no) for place, ranker in enumerate(rankers)]
     pairs = small_table(
         spark,
@@ -69,11 +68,12 @@ def ranker_agreement_report(
 
 
 def _features_and_rankers(
-    spark: SparkSession, data_dir: str, rankers_path: str | None
+    spark: SparkSession, data_dir: str, rankers_path: str | None, for_scoring: bool = False
 ) -> tuple[FeatureSet, list[Ranker]]:
     shop = Shop(spark, data_dir)
     rankers, recipe = saved_rankers(shop, rankers_path), saved_recipe(spark, data_dir, rankers_path)
-    return FeatureSet(shop, literal_terms=matches_literally(recipe)), rankers
+    literal = matches_literally(recipe)
+    return FeatureSet(shop, literal_terms=literal, for_scoring=for_scoring), rankers
 
 
 JOBS = (explain_blended_scores, ranker_agreement_report)

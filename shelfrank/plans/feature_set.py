@@ -294,12 +294,14 @@ def raw_features(
     lookups: Lookups,
     wanted: Sequence[str] = presets.FEATURES,
     literal_terms: bool = False,
+    for_scoring: bool = False,
 ) -> DataFrame:
     """One row per impression and same-day price update, with its features still unfilled.
 
     Of the ``wanted`` features it has those whose inputs exist. Beside them stand the side,
     session, product and term, the session's ``last_seen``, and any labels of ``impressions``,
-    which should come straight from files.
+    which should come straight from files. ``for_scoring``, training rows only have to give their
+    medians, so their product and the features that no median fills are null.
     """
     per_session = {LAST_SEEN: F.max(HOUR)} | zscores.moments(presets.SESSION_ZSCORES.values())
     impressions = pack_ids(impressions) if lookups.placement else impressions
@@ -308,11 +310,16 @@ def raw_features(
     if with_python := profile.has_odd_rows and not literal_terms:
         ship_package(impressions.sparkSession)
 
+    def unless_spared(name: str, value: Column) -> Column:
+        is_spared = for_scoring and name not in presets.MEDIAN_FILLED
+        return F.when(F.col(SIDE) == TEST, value) if is_spared else value
+
     matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms, with_python)
-    matches = {name: match for name, match in matches.items() if name in wanted}
+    matches = {name: unless_spared(name, own) for name, own in matches.items() if name in wanted}
     rows = lookups.add_by_other_keys(impressions)
     rows = lookups.add_by_product(rows.withColumns(features.user_features(rows.columns)))
     rows = with_words(rows.withColumns(matches | features.product_features(F.col(DAY))), _WORDS)
+    rows = rows.withColumn(PRODUCT, unless_spared(PRODUCT, F.col(PRODUCT)))
 
     salt = F.xxhash64(_SALT, "update_date", *presets.SESSION_ZSCORES.values())
     rows = zscores.with_group_aggregates(
@@ -325,7 +332,8 @@ def raw_features(
         | features.price_features()
         | {name: zscores.zscore(column) for name, column in presets.SESSION_ZSCORES.items()}
     )
-    present = [name for name in (*wanted, *LABELS) if name in rows.columns]
+    names = [name for name in (*wanted, *LABELS) if name in rows.columns]
+    present = [unless_spared(name, F.col(name)).alias(name) for name in names]
     return unpack_ids(rows.select(*_SESSION_KEYS, PRODUCT, TERM, LAST_SEEN, *present))
 
 
@@ -384,13 +392,15 @@ def shop_features(
     sides: Sequence[str] = SIDES,
     wanted: Sequence[str] = presets.FEATURES,
     literal_terms: bool = False,
+    for_scoring: bool = False,
 ) -> DataFrame:
     """``raw_features`` of the shop's own impressions."""
     shop.open([*map(SESSION_TABLES.get, sides), *REQUIRED_LOOKUPS])
     impressions = shop.impressions(sides, with_row_id=True)
+    impressions = impressions.drop(*LABELS) if for_scoring else impressions
     are_few = TRAIN not in sides and impressions.count() <= FEW_IMPRESSIONS
     lookups = Lookups.of(shop, wanted, impressions, are_few)
-    return raw_features(impressions, lookups, wanted, literal_terms)
+    return raw_features(impressions, lookups, wanted, literal_terms, for_scoring)
 
 
 class FeatureSet:
@@ -399,6 +409,8 @@ class FeatureSet:
     Both sides go through one plan, so each log is rolled up only once. Rows are stored unfilled;
     filling is a cheap expression that is applied on reading. The search terms, which no model
     reads, are kept only ``with_terms``.
+
+    A set ``for_scoring`` keeps of the training rows only what fills the test rows.
     """
 
     def __init__(
@@ -408,14 +420,15 @@ class FeatureSet:
         wanted: Sequence[str] = presets.FEATURES,
         literal_terms: bool = False,
         with_terms: bool = False,
+        for_scoring: bool = False,
     ):
-        rows = shop_features(shop, sides, wanted, literal_terms)
+        rows = shop_features(shop, sides, wanted, literal_terms, for_scoring)
         rows = rows if with_terms else rows.drop(TERM)
         self.names = [name for name in wanted if name in rows.columns]
         level = logging.INFO if len(self.names) == len(wanted) else logging.WARNING
         logger.log(level, "Using %d of %d features", len(self.names), len(wanted))
         self.raw = materialize(rows, "features", [SIDE], compression="zstd")
-        self.literal_terms = literal_terms
+        self.literal_terms, self._for_scoring = literal_terms, for_scoring
 
     @property
     def recipe(self) -> Recipe:
@@ -430,6 +443,8 @@ class FeatureSet:
     @cached_property
     def train(self) -> DataFrame:
         """The filled training rows, with a null label as 0."""
+        if self._for_scoring:
+            raise ValueError("A feature set for scoring has no whole training rows")
         labels = {name: F.zeroifnull(name) for name in LABELS}
         return self.imputer.transform(self._side(TRAIN)).withColumns(labels)
 

@@ -42,13 +42,17 @@ def scorer_agreement(
     A session counts if neither scorer ties all its rows. The result has the ``session_count``, the
     ``mean_tau`` of those sessions, and the ``same_top_sessions`` in which both put the same item
     first, ties going to the smaller item. Two scorers without such a session have no row. Scores
-    must not be null, and ``rows`` should be cheap to read again.
+    must not be null. They are read once, but the session column should be cheap to read again.
     """
     ship_package(rows.sparkSession)
     scores = F.array(*[F.col(name).cast("double") + 0.0 for name in scorers]).cast("array<double>")
     keys = F.col(session).cast("string").alias("_session"), F.col(item).alias("item")
     scored = rows.select(*keys, scores.alias("scores")).where(F.lit(len(scorers) > 1))
-    sums = ordering.by_group_size(scored, ["_session"], _whole, _sliced, at_most=blocks.BLOCK_ROWS)
+
+    def long(sessions: DataFrame) -> DataFrame:
+        return _sliced(materialize(sessions, "long-session-scores"))
+
+    sums = ordering.by_group_size(scored, ["_session"], _whole, long, at_most=blocks.BLOCK_ROWS)
     mean = F.sum("tau") / F.sum("sessions")
     return sums.where("sessions > 0").groupBy(*_PAIR).agg(
         F.sum("sessions").alias("session_count"),

@@ -3,8 +3,13 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from shelfrank import presets
+from shelfrank.columns import PRODUCT
+from shelfrank.plans import explanation
 from shelfrank.plans.features import build_feature_tables
+from shelfrank.sources.scratch import Scratch
 
 
 def codecs(folder):
@@ -19,3 +24,25 @@ def test_feature_tables_are_compressed_tightly(spark, odd_shop, tmp_path):
 
 def test_training_splits_are_compressed_tightly(odd_splits):
     assert codecs(f"{odd_splits}/fit") == codecs(f"{odd_splits}/validation") == {"ZSTD"}
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The scratch tables that are written during a test."""
+    tables, store = [], Scratch.store
+
+    def note_table(*given, **options):
+        tables.append(table := store(*given, **options))
+        return table
+
+    monkeypatch.setattr(Scratch, "store", note_table)
+    return tables
+
+
+@pytest.mark.parametrize("job", [explanation.ranker_agreement_report])
+def test_scoring_stores_no_scores_and_only_the_medians_inputs(spark, sample_shop, stored, job):
+    job(spark, sample_shop)
+    (rows,) = stored
+    train = rows.where("side = 'train'").toArrow()
+    known = {name for name in (PRODUCT, *presets.FEATURES) if train[name].null_count < len(train)}
+    assert known == set(presets.MEDIAN_FILLED)
