@@ -152,8 +152,8 @@ def _test_rows_and_rankers(
 
     def test_rows() -> DataFrame:
         if not fill_values_path:
-            recipe = saved_recipe(spark, data_dir, rankers_path)
-            return FeatureSet(shop, literal_terms=matches_literally(recipe, literal_terms)).test
+            literal = matches_literally(saved_recipe(spark, data_dir, rankers_path), literal_terms)
+            return FeatureSet(shop, literal_terms=literal, for_scoring=True).test
         recipe = Recipe.load(spark, fill_values_path)
         features = FeatureSet(shop, [TEST], literal_terms=matches_literally(recipe, literal_terms))
         return recipe.imputer.transform(features.raw)

@@ -7,7 +7,7 @@ import pytest
 
 from shelfrank import presets
 from shelfrank.columns import PRODUCT
-from shelfrank.plans import explanation
+from shelfrank.plans import explanation, scoring
 from shelfrank.plans.features import build_feature_tables
 from shelfrank.sources.scratch import Scratch
 
@@ -39,7 +39,7 @@ def stored(monkeypatch):
     return tables
 
 
-@pytest.mark.parametrize("job", [explanation.ranker_agreement_report])
+@pytest.mark.parametrize("job", [explanation.ranker_agreement_report, scoring.write_ranked_lists])
 def test_scoring_stores_no_scores_and_only_the_medians_inputs(spark, sample_shop, stored, job):
     job(spark, sample_shop)
     (rows,) = stored
