@@ -408,7 +408,7 @@ class FeatureSet:
 
     Both sides go through one plan, so each log is rolled up only once. Rows are stored unfilled;
     filling is a cheap expression that is applied on reading. The search terms, which no model
-    reads, are kept only ``with_terms``.
+    reads, are kept only ``with_terms``, and the product ids only ``with_products``.
 
     A set ``for_scoring`` keeps of the training rows only what fills the test rows.
     """
@@ -421,9 +421,11 @@ class FeatureSet:
         literal_terms: bool = False,
         with_terms: bool = False,
         for_scoring: bool = False,
+        with_products: bool = True,
     ):
         rows = shop_features(shop, sides, wanted, literal_terms, for_scoring)
         rows = rows if with_terms else rows.drop(TERM)
+        rows = rows if with_products else rows.drop(PRODUCT)
         self.names = [name for name in wanted if name in rows.columns]
         level = logging.INFO if len(self.names) == len(wanted) else logging.WARNING
         logger.log(level, "Using %d of %d features", len(self.names), len(wanted))

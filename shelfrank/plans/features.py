@@ -79,7 +79,7 @@ def approx_train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each side and feature, how many rows have to be filled and with which value."""
-    features = FeatureSet(Shop(spark, data_dir))
+    features = FeatureSet(Shop(spark, data_dir), with_products=False)
     known = [F.count(name).alias(name) for name in features.names]
     fill_values = constant(features.imputer.fill_values, "map<string, double>")
     return (

@@ -7,7 +7,7 @@ import pytest
 
 from shelfrank import presets
 from shelfrank.columns import PRODUCT
-from shelfrank.plans import explanation, scoring
+from shelfrank.plans import explanation, features, scoring
 from shelfrank.plans.features import build_feature_tables
 from shelfrank.sources.scratch import Scratch
 
@@ -46,3 +46,14 @@ def test_scoring_stores_no_scores_and_only_the_medians_inputs(spark, sample_shop
     train = rows.where("side = 'train'").toArrow()
     known = {name for name in (PRODUCT, *presets.FEATURES) if train[name].null_count < len(train)}
     assert known == set(presets.MEDIAN_FILLED)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.feature_fill_report,
+    ],
+)
+def test_a_report_that_names_no_product_stores_none(spark, sample_shop, stored, job):
+    job(spark, sample_shop)
+    assert stored and not any(PRODUCT in table.columns for table in stored)
