@@ -5,7 +5,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -226,11 +226,21 @@ class Lookups:
     def add_by_other_keys(self, impressions: DataFrame) -> DataFrame:
         """Join the tables that do not go by product, and add a small number for spreading rows."""
         rows = impressions if self.placement else over_all_cores(impressions, SESSION, PRODUCT)
-        rows = rows.withColumn(_SALT, _salt(impressions).bitwiseAND(0xFFFF))
+        salt = _salt(impressions).bitwiseAND(0xFFFF)
+        rows = rows.withColumn(_SALT, F.when(self._may_be_spread(), salt).otherwise(0))
         for keys in [keys for keys in self._join_order() if PRODUCT not in keys]:
             rows = self.add_to(rows, *keys)
         return rows
 
+    def _may_be_spread(self) -> Column:
+        """Whether an impression can need its salt, which does not compress in a shuffle."""
+        if self.profile is None or self.crowded_prices is not None:
+            return F.lit(True)
+        # The rows of a hot product are spread by their users.
+        hot = {keys: own for keys, own in self.profile.hot.items() if own and keys != (PRODUCT,)}
+        is_hot = [key_hash(keys).isin(*own) for keys, own in hot.items() if keys != PRICE_KEYS]
+        return reduce(lambda a, b: a | b, is_hot, F.lit(False))
+
     def add_by_product(self, rows: DataFrame) -> DataFrame:
         """Join the remaining tables to the rows of ``add_by_other_keys``, which travel packed.
 

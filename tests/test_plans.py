@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pytest
 
+from shelfrank.functions.ids import pack_ids
 from shelfrank.operators.ordering import LONG_GROUP_SETTING
 from shelfrank.plans import evaluation, feature_set, impressions, pair_log, scoring, signals
 from shelfrank.plans.feature_set import Lookups, raw_features, shop_features
@@ -109,6 +110,18 @@ def test_hot_keys_change_no_feature_and_add_no_shuffle_or_scan(spark, odd_shop,
     assert_same_table(features, expected)
 
 
+def test_only_impressions_with_a_hot_key_carry_a_salt(spark, configure):
+    configure(LONG_GROUP_SETTING, 100)
+    rows = spark.range(1_000).selectExpr(
+        "id + 1 AS row_id",
+        "string(if(id < 300, 0, id)) AS user_id_hashed",
+        "string(if(id < 600, 0, id)) AS content_id_hashed",
+        "'shoes' AS search_term_normalized",
+    )
+    salted = Lookups.placed(rows).add_by_other_keys(pack_ids(rows)).where("_salt != 0")
+    assert sorted(row.row_id for row in salted.collect()) == list(range(1, 301))
+
+
 def test_one_pass_profiles_the_impressions_for_the_feature_plan(spark, odd_shop):
     shop, reads = Shop(spark, odd_shop), spark.sparkContext.accumulator(0)
     rows = shop.impressions()
