@@ -38,7 +38,7 @@ def approx_feature_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean session AUC for clicks and orders when one feature alone is taken as the score."""
-    splits = Splits.open(spark, data_dir)
+    splits = Splits.open(spark, data_dir, with_products=False)
     return _feature_aucs(splits.fit, splits.features, "mean_auc")
 
 

@@ -38,12 +38,21 @@ class Splits:
     recipe: Recipe | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, literal_terms: bool = False) -> "Splits":
-        """The splits that were written to ``folder``, or else those of the raw tables in it."""
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        literal_terms: bool = False,
+        with_products: bool = True,
+    ) -> "Splits":
+        """The splits that were written to ``folder``, or else those of the raw tables in it.
+
+        The latter have their product ids, which training needs, only ``with_products``.
+        """
         if all(files.is_complete(spark, f"{folder}/{part}") for part in _PARTS):
             parts = [spark.read.parquet(f"{folder}/{part}") for part in _PARTS]
             return cls._of_parts(parts, Recipe.find(spark, folder))
-        return split_features(Shop(spark, folder), [TRAIN], literal_terms=literal_terms)[1]
+        return split_features(Shop(spark, folder), [TRAIN], None, literal_terms, with_products)[1]
 
     @property
     def features(self) -> list[str]:
@@ -81,7 +90,11 @@ def stored_session_summary(shop: Shop) -> DataFrame:
 
 
 def split_features(
-    shop: Shop, sides: Sequence[str], holdout_by: str | None = None, literal_terms: bool = False
+    shop: Shop,
+    sides: Sequence[str],
+    holdout_by: str | None = None,
+    literal_terms: bool = False,
+    with_products: bool = True,
 ) -> tuple[FeatureSet, Splits]:
     """Build the features and, meanwhile, choose the sessions to hold out.
 
@@ -94,7 +107,7 @@ def split_features(
     if holdout_by not in HOLDOUT_RULES:
         raise ValueError(f"holdout_by must be one of {list(HOLDOUT_RULES)}, not {holdout_by!r}")
     tasks = [
-        lambda: FeatureSet(shop, sides, literal_terms=literal_terms),
+        lambda: FeatureSet(shop, sides, literal_terms=literal_terms, with_products=with_products),
         lambda: HOLDOUT_RULES[holdout_by](stored_session_summary(shop)),
     ]
     features, is_held_out = concurrently(shop.spark, tasks)
