@@ -27,12 +27,12 @@ def feature_spearman(
     spark: SparkSession, data_dir: str, top: int = reports.TOP_CORRELATIONS
 ) -> DataFrame:
     """The features with the highest absolute Spearman correlation with clicks and with orders."""
-    return reports.top_correlations(Splits.open(spark, data_dir), top)
+    return reports.top_correlations(Splits.open(spark, data_dir, with_products=False), top)
 
 
 def approx_feature_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute Spearman correlation of all features with all labels, to within 0.004."""
-    splits = Splits.open(spark, data_dir)
+    splits = Splits.open(spark, data_dir, with_products=False)
     return correlation.approximate_spearman(splits.fit, splits.features, LABELS)
 
 

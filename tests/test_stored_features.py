@@ -54,6 +54,7 @@ def test_scoring_stores_no_scores_and_only_the_medians_inputs(spark, sample_shop
         features.feature_fill_report,
         features.feature_drift_report,
         screening.single_feature_auc,
+        screening.feature_spearman,
     ],
 )
 def test_a_report_that_names_no_product_stores_none(spark, sample_shop, stored, job):
