@@ -285,8 +285,8 @@ def _splits_and_rankers(
 ) -> tuple[Splits, list[Ranker]]:
     trees = saved_trees(Shop(spark, data_dir), rankers_path)
     literal = matches_literally(saved_recipe(spark, data_dir, rankers_path))
-    tasks = [partial(Splits.open, spark, data_dir, literal), partial(load_rankers, trees)]
-    return tuple(concurrently(spark, tasks))
+    splits = partial(Splits.open, spark, data_dir, literal, with_products=False)
+    return tuple(concurrently(spark, [splits, partial(load_rankers, trees)]))
 
 
 def _scored_training_rows(

@@ -7,7 +7,7 @@ import pytest
 
 from shelfrank import presets
 from shelfrank.columns import PRODUCT
-from shelfrank.plans import explanation, features, scoring, screening
+from shelfrank.plans import evaluation, explanation, features, scoring, screening
 from shelfrank.plans.features import build_feature_tables
 from shelfrank.sources.scratch import Scratch
 
@@ -55,6 +55,7 @@ def test_scoring_stores_no_scores_and_only_the_medians_inputs(spark, sample_shop
         features.feature_drift_report,
         screening.single_feature_auc,
         screening.feature_spearman,
+        evaluation.ranking_report,
     ],
 )
 def test_a_report_that_names_no_product_stores_none(spark, sample_shop, stored, job):
