@@ -295,7 +295,7 @@ def _scored_training_rows(
     trees = saved_trees(shop, rankers_path)
     literal = matches_literally(saved_recipe(shop.spark, shop.folder, rankers_path))
     features = partial(FeatureSet, shop, [TRAIN], literal_terms=literal, with_terms=with_terms)
-    tasks = [lambda: features().train, partial(load_rankers, trees)]
+    tasks = [lambda: features(with_products=False).train, partial(load_rankers, trees)]
     return scoring.with_blended_score(*concurrently(shop.spark, tasks), presets.BLEND_WEIGHTS)
 
 
