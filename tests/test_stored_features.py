@@ -57,6 +57,7 @@ def test_scoring_stores_no_scores_and_only_the_medians_inputs(spark, sample_shop
         screening.feature_spearman,
         evaluation.ranking_report,
         evaluation.ranking_quality_by_term,
+        evaluation.ranking_quality_by_user_band,
     ],
 )
 def test_a_report_that_names_no_product_stores_none(spark, sample_shop, stored, job):
