@@ -107,6 +107,13 @@ _WORDS = {
     },
 }
 
+_MEDIAN_INPUTS = {
+    source
+    for name in presets.MEDIAN_FILLED
+    for signal in presets.SIGNALS
+    for source in signal.rates.get(name, [name])
+}
+
 
 def daily_prices(shop: Shop) -> DataFrame:
     """The price updates with their calendar day. An impression sees only those of its own day."""
@@ -324,10 +331,20 @@ def raw_features(
         is_spared = for_scoring and name not in presets.MEDIAN_FILLED
         return F.when(F.col(SIDE) == TEST, value) if is_spared else value
 
+    def slimmed(rows: DataFrame, names: Iterable[str], time: Column) -> DataFrame:
+        """Training rows get this ``time``, and null for the ``names`` that no median needs."""
+        if not for_scoring:
+            return rows
+        spared = set(rows.columns).intersection(names) - _MEDIAN_INPUTS
+        values = {name: unless_spared(name, F.col(name)) for name in spared}
+        time = unless_spared(HOUR, F.col(HOUR)).otherwise(time.cast(rows.schema[HOUR].dataType))
+        return rows.withColumns(values | {HOUR: time})
+
     matches = term_match_features(F.col(TERM), F.col("cv_tags"), literal_terms, with_python)
     matches = {name: unless_spared(name, own) for name, own in matches.items() if name in wanted}
     rows = lookups.add_by_other_keys(impressions)
-    rows = lookups.add_by_product(rows.withColumns(features.user_features(rows.columns)))
+    rows = rows.withColumns(features.user_features(rows.columns))
+    rows = lookups.add_by_product(slimmed(rows, _WORDS["user"], F.to_date(HOUR)))
     rows = with_words(rows.withColumns(matches | features.product_features(F.col(DAY))), _WORDS)
     rows = rows.withColumn(PRODUCT, unless_spared(PRODUCT, F.col(PRODUCT)))
 
