@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -345,7 +346,8 @@ def raw_features(
     rows = lookups.add_by_other_keys(impressions)
     rows = rows.withColumns(features.user_features(rows.columns))
     rows = lookups.add_by_product(slimmed(rows, _WORDS["user"], F.to_date(HOUR)))
-    rows = with_words(rows.withColumns(matches | features.product_features(F.col(DAY))), _WORDS)
+    rows = rows.withColumns(matches | features.product_features(F.col(DAY)))
+    rows = with_words(slimmed(rows, chain(*_WORDS.values()), F.lit(None)), _WORDS)
     rows = rows.withColumn(PRODUCT, unless_spared(PRODUCT, F.col(PRODUCT)))
 
     salt = F.xxhash64(_SALT, "update_date", *presets.SESSION_ZSCORES.values())

@@ -29,3 +29,10 @@ def test_training_rows_meet_their_products_without_hours_or_user_bands(shuffled)
     assert set(rows[HOUR].dropna().dt.hour) == {0}
     assert not rows[["user_search_impr", "user_is_young", "user_is_male"]].count().any()
     assert rows[["user_age", "user_total_click"]].count().all()
+
+
+def test_training_rows_meet_their_sessions_without_times_or_unused_counts(shuffled):
+    rows = shuffled[1].toPandas()
+    unused = [HOUR, "content_review_wth_media_count", "user_content_total_cart", "is_new_product"]
+    assert not rows[unused].count().any()
+    assert rows[["content_review_count", "user_content_total_click"]].count().all()
