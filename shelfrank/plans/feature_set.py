@@ -319,7 +319,7 @@ def raw_features(
     Of the ``wanted`` features it has those whose inputs exist. Beside them stand the side,
     session, product and term, the session's ``last_seen``, and any labels of ``impressions``,
     which should come straight from files. ``for_scoring``, training rows only have to give their
-    medians, so their product and the features that no median fills are null.
+    medians, so their ids and the features that no median fills are null.
     """
     per_session = {LAST_SEEN: F.max(HOUR)} | zscores.moments(presets.SESSION_ZSCORES.values())
     impressions = pack_ids(impressions) if lookups.placement else impressions
@@ -363,7 +363,8 @@ def raw_features(
     )
     names = [name for name in (*wanted, *LABELS) if name in rows.columns]
     present = [unless_spared(name, F.col(name)).alias(name) for name in names]
-    return unpack_ids(rows.select(*_SESSION_KEYS, PRODUCT, TERM, LAST_SEEN, *present))
+    session = unless_spared(SESSION, F.col(SESSION)).alias(SESSION)
+    return unpack_ids(rows.select(SIDE, session, PRODUCT, TERM, LAST_SEEN, *present))
 
 
 def _restored(rows: DataFrame, signals: Sequence[Signal]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfrank.columns import HOUR
+from shelfrank.columns import HOUR, SESSION
 from shelfrank.plans import feature_set
 from shelfrank.plans.feature_set import FeatureSet, shop_features
 from shelfrank.sources.shop import Shop
@@ -36,3 +36,9 @@ def test_training_rows_meet_their_sessions_without_times_or_unused_counts(shuffl
     unused = [HOUR, "content_review_wth_media_count", "user_content_total_cart", "is_new_product"]
     assert not rows[unused].count().any()
     assert rows[["content_review_count", "user_content_total_click"]].count().all()
+
+
+def test_training_rows_are_stored_without_their_session(spark, odd_shop):
+    stored = FeatureSet(Shop(spark, odd_shop), for_scoring=True).raw.toPandas()
+    assert set(stored["side"]) == {"train", "test"}
+    assert stored[SESSION].isna().tolist() == (stored["side"] == "train").tolist()
